@@ -1,0 +1,62 @@
+"""Runs the SQL definitions that lie beside the queries in DuckDB, and compares results."""
+
+from __future__ import annotations
+
+import math
+import re
+from collections.abc import Iterable, Sequence
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+import footlights
+from footlights.sources.landing import SCHEMAS
+
+SQL_FILES = {path.stem: path for path in Path(footlights.__file__).parent.rglob("*.sql")}
+
+
+class Definitions:
+    """An in-process DuckDB with a view for each landed table and a table for each definition."""
+
+    def __init__(self, input_dir: str) -> None:
+        self.db = duckdb.connect()
+        self._built: set[str] = set()
+        for table in SCHEMAS:
+            path = Path(input_dir, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            self.db.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        self.db.execute(SQL_FILES["reading_values"].read_text(encoding="utf-8"))
+
+    def result(self, name: str) -> duckdb.DuckDBPyRelation:
+        """The rows of one definition, after building those it reads."""
+        if name not in self._built:
+            sql = SQL_FILES[name].read_text(encoding="utf-8")
+            for used in set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", sql)) & set(SQL_FILES):
+                self.result(used)
+            self.db.execute(f"CREATE TABLE {name} AS {sql}")
+            self._built.add(name)
+        return self.db.table(name)
+
+    def assert_matches(self, rows: DataFrame, name: str) -> None:
+        """Assert that a frame has the columns and rows of a definition."""
+        expected = self.result(name)
+        assert rows.columns == expected.columns
+        assert_same_rows(rows.collect(), expected.fetchall())
+
+
+def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+    """Assert equal rows in any order. Only doubles may differ, and only by rounding."""
+
+    def exact_part(row: Sequence) -> str:
+        return repr([value for value in row if not isinstance(value, float)])
+
+    def same(a: object, b: object) -> bool:
+        if isinstance(a, float) and isinstance(b, float):
+            return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return type(a) is type(b) and a == b
+
+    actual, expected = sorted(actual, key=exact_part), sorted(expected, key=exact_part)
+    for got, wanted in zip(actual, expected):
+        assert len(got) == len(wanted) and all(map(same, got, wanted)), f"{got} is not {wanted}"
+    assert len(actual) == len(expected)
