@@ -1 +1,5 @@
-"""Column expressions that read loosely written text, numbers, times, JSON and ad tags."""
+"""Column expressions that read loosely written text, numbers, times, JSON and ad tags.
+
+Columns are immutable, and building a large one takes thousands of calls into the JVM. Functions
+that build one from constants alone are therefore cached, here and in the jobs.
+"""

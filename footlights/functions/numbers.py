@@ -9,14 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footlights.functions.text import (
-    SPACE_PATTERN,
-    ColumnOrName,
-    as_column,
-    matches_whole,
-    or_default,
-    trimmed,
-)
+from footlights.functions.text import ColumnOrName, as_column, matches_padded, or_default, trimmed
 
 MONEY = "decimal(18,2)"
 MINOR_UNITS = 100
@@ -27,23 +20,19 @@ _NUMBER = r"-?\d{1,12}(?:\.\d+)?"
 _ZERO = r"-?0+(?:\.0+)?"
 
 
-def _matches_padded(text: ColumnOrName, pattern: str) -> Column:
-    return matches_whole(text, f"{SPACE_PATTERN}*+{pattern}{SPACE_PATTERN}*+")
-
-
 def is_number_text(text: ColumnOrName) -> Column:
     """Whether the text is a plain decimal number with at most 12 digits before the point."""
-    return _matches_padded(text, _NUMBER)
+    return matches_padded(text, _NUMBER)
 
 
 def is_zero_text(text: ColumnOrName) -> Column:
     """Whether the text is some spelling of zero."""
-    return _matches_padded(text, _ZERO)
+    return matches_padded(text, _ZERO)
 
 
 def read_integer(text: ColumnOrName) -> Column:
     """An integer of up to 18 digits; '12.5' is unreadable."""
-    return F.when(_matches_padded(text, _INTEGER), trimmed(text).try_cast("bigint"))
+    return F.when(matches_padded(text, _INTEGER), trimmed(text).try_cast("bigint"))
 
 
 def read_number(text: ColumnOrName, as_type: str = MONEY) -> Column:

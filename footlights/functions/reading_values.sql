@@ -44,7 +44,7 @@ CREATE MACRO zone_minutes(clean) AS
 
 CREATE MACRO time_text(raw) AS
     list_transform([trimmed(raw)], lambda t: CASE
-        WHEN regexp_full_match(t, '.{10}([T ]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?')
+        WHEN regexp_full_match(t, '.{10}([T ]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?')
          AND t[5] = '-'
         THEN wall_clock(t, '%Y-%m-%d') + to_minutes(180 - zone_minutes(t))
         WHEN regexp_full_match(t, '.{10}( ([01]\d|2[0-3])(:[0-5]\d){2})?')

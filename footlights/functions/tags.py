@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,10 @@ UTM_SCHEMA = ", ".join(f"{column} string" for column in UTM_COLUMNS)
 UNKNOWN = "unknown"
 
 # A content tag names the advertised show as city, day and month, such as 'kazan_14_02'.
-CONTENT_TAG = r"\A([a-zA-Zа-яА-Я-]+)_(\d\d)_(\d\d)\z"
+# Day and month are each checked for their range, but not against the calendar.
+_CITY_CODE = "[a-zA-Zа-яА-Я-]++"
+CONTENT_TAG = rf"\A({_CITY_CODE})_(0[1-9]|[12]\d|3[01])_(0[1-9]|1[0-2])\z"
+CONTENT_TAG_FORM = rf"\A{_CITY_CODE}_\d\d_\d\d\z"
 
 
 def link_parameter(link: ColumnOrName, name: str) -> Column:
@@ -27,9 +32,10 @@ def link_parameter(link: ColumnOrName, name: str) -> Column:
     return trimmed(F.try_url_decode(F.regexp_replace(value, "%(?![0-9a-fA-F]{2})", "%25")))
 
 
-def link_tags(link: ColumnOrName) -> list[Column]:
+@cache
+def link_tags(link: str) -> tuple[Column, ...]:
     """The five utm_ columns of a link."""
-    return [link_parameter(link, column).alias(column) for column in UTM_COLUMNS]
+    return tuple(link_parameter(link, column).alias(column) for column in UTM_COLUMNS)
 
 
 def content_tag(city: ColumnOrName, day: ColumnOrName, month: ColumnOrName) -> Column:

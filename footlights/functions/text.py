@@ -37,8 +37,9 @@ def folded(text: ColumnOrName) -> Column:
 
 def first_non_empty(*texts: ColumnOrName, default: str = "") -> Column:
     """The first of the texts that is neither null nor ''."""
+    *preferred, last = (*texts, F.lit(default)) if default else texts
     empty = F.lit("")
-    return F.coalesce(*(F.nullif(text, empty) for text in texts), F.lit(default))
+    return F.coalesce(*(F.nullif(text, empty) for text in preferred), last, empty)
 
 
 def first_non_blank(*texts: ColumnOrName, default: str = "") -> Column:
@@ -54,3 +55,8 @@ def single_spaced(text: ColumnOrName) -> Column:
 def matches_whole(text: ColumnOrName, pattern: str) -> Column:
     """Whether the pattern covers the whole text. Unlike `$`, it allows no final line break."""
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
+
+
+def matches_padded(text: ColumnOrName, pattern: str) -> Column:
+    """Whether the pattern covers the whole text, apart from white space at either end."""
+    return matches_whole(text, f"{SPACE_PATTERN}*+(?:{pattern}){SPACE_PATTERN}*+")

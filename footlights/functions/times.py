@@ -6,13 +6,14 @@ Nothing here converts through the session time zone, so results are the same on
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footlights.clock import UTC_OFFSET_MINUTES
-from footlights.functions.text import ColumnOrName, as_column, matches_whole, trimmed
+from footlights.functions.text import ColumnOrName, as_column, matches_padded, matches_whole, trimmed
 
 ISO_DATE = "yyyy-MM-dd"
 DOTTED_DATE = "dd.MM.yyyy"
@@ -21,16 +22,16 @@ MONTH_FIRST_DATE = "MM/dd/yyyy"
 
 _YEAR = r"(?!0000)\d{4}"
 _CLOCK = r"\d\d:\d\d:\d\d"
-_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _ISO_CLOCK = rf"[T ]{_CLOCK}(?:\.\d+)?"
 _DOTTED_DAY = rf"(\d\d)\.(\d\d)\.({_YEAR})"
-_ISO_LENGTH_TO_SECONDS = len("2026-01-20T18:00:00")
+_EPOCH = datetime(1970, 1, 1)
 
 
 def local_time(moment: datetime) -> Column:
     """A zone-less timestamp constant. F.lit would read it in the machine's time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def day_of(moment: ColumnOrName) -> Column:
@@ -53,20 +54,16 @@ def read_time(text: ColumnOrName) -> Column:
 
     A missing time means midnight and a missing zone means UTC.
     """
-    text = trimmed(text)
-    iso = F.substring(text, 1, _ISO_LENGTH_TO_SECONDS)
-    offset = F.substring(text, -len("+03:00"), len("+03:00")).try_cast("interval hour to minute")
-    utc = (
-        F.when(
-            matches_whole(text, _ISO_DAY + _ISO_CLOCK + _OFFSET),
-            iso.try_cast("timestamp_ntz") - offset,
-        )
-        .when(matches_whole(text, f"{_ISO_DAY}(?:{_ISO_CLOCK}Z?)?"), iso.try_cast("timestamp_ntz"))
-        .when(
-            matches_whole(text, f"{_DOTTED_DAY}(?: {_CLOCK})?"),
-            F.regexp_replace(text, _DOTTED_DAY, "$3-$2-$1").try_cast("timestamp_ntz"),
-        )
-    )
+    clean = trimmed(text)
+    since_epoch = F.unix_seconds(clean.try_cast("timestamp_ltz")).cast("interval second")
+    without_fraction = F.substring_index(clean, ".", 1)
+    year_first = F.regexp_replace(clean, _DOTTED_DAY, "$3-$2-$1")
+    forms = {
+        _ISO_DAY + _ISO_CLOCK + _ZONE: local_time(_EPOCH) + since_epoch,
+        f"{_ISO_DAY}(?:{_ISO_CLOCK})?": without_fraction.try_cast("timestamp_ntz"),
+        f"{_DOTTED_DAY}(?: {_CLOCK})?": year_first.try_cast("timestamp_ntz"),
+    }
+    utc = F.coalesce(*(F.when(matches_padded(text, form), value) for form, value in forms.items()))
     local = utc + F.expr(f"INTERVAL {UTC_OFFSET_MINUTES} MINUTES")
     # "Never" is often written as the last second of 9999, which the shift moves off the calendar.
     off_calendar = local_time(datetime.max)
@@ -90,7 +87,7 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def ticks_between(start: ColumnOrName, end: ColumnOrName, unit_seconds: int) -> Column:
     """How often the clock starts a new unit, such as a minute or an hour, from `start` to `end`."""
-    origin = local_time(datetime(1970, 1, 1))
+    origin = local_time(_EPOCH)
     first, last = (F.floor(seconds_between(origin, at) / unit_seconds) for at in (start, end))
     return (last - first).cast("bigint")
 
@@ -105,6 +102,12 @@ def within(day: ColumnOrName, first: date | None = None, last: date | None = Non
     return condition
 
 
+def on_days(moment: str, days: Iterable[date]) -> Column:
+    """Whether a date or timestamp column falls on one of the days."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"CAST({moment} AS date) IN ({listed})" if listed else "false")
+
+
 def is_weekend(day: ColumnOrName) -> Column:
     """Whether the day is a Saturday or a Sunday."""
     return F.weekday(day) >= 5

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footlights.functions.tags import CONTENT_TAG
-from footlights.functions.text import first_non_empty, folded
+from footlights.functions.tags import CONTENT_TAG, CONTENT_TAG_FORM
+from footlights.functions.text import folded
 from footlights.operators.versions import latest_by
 
 SHOW_SCHEMA = "utm_city string, utm_day int, utm_month int"
@@ -30,30 +32,25 @@ def canonical_city(rows: DataFrame, aliases: DataFrame, column: str = "city") ->
     )
 
 
+@cache
+def _tag_columns() -> dict[str, Column]:
+    city, day, month = (F.regexp_extract("utm_content", CONTENT_TAG, part) for part in (1, 2, 3))
+    decoded = {"utm_city": F.lower(city), "utm_day": day.cast("int"), "utm_month": month.cast("int")}
+    tag = F.col("utm_content")
+    return {
+        name: F.when(tag.rlike(CONTENT_TAG), decoded[name]).when(~tag.rlike(CONTENT_TAG_FORM), blank)
+        for name, blank in UNDECODED.items()
+    }
+
+
 def decode_content_tags(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add utm_city, utm_day and utm_month, read from a city_dd_mm tag in utm_content.
 
     A tag of another form gives '', 0 and 0. One with an impossible day or month gives nulls.
     """
-
-    def part(group: int) -> Column:
-        return F.regexp_extract("utm_content", CONTENT_TAG, group)
-
-    parts = rows.withColumns(
-        {
-            "_tagged": F.col("utm_content").rlike(CONTENT_TAG),
-            "utm_city": F.lower(part(1)),
-            "utm_day": first_non_empty(part(2), default="0").cast("int"),
-            "utm_month": first_non_empty(part(3), default="0").cast("int"),
-        }
-    )
-    untagged = ~F.col("_tagged")
-    possible = F.col("utm_day").between(1, 31) & F.col("utm_month").between(1, 12)
-    decoded = {
-        name: F.when(untagged, blank).when(possible, F.col(name))
-        for name, blank in UNDECODED.items()
-    }
-    return canonical_city(parts, aliases, "utm_city").withColumns(decoded).drop("_tagged")
+    named = canonical_city(rows.withColumns(_tag_columns()), aliases, "utm_city")
+    # No tag means no city, even if someone has entered an alias for the empty text.
+    return named.withColumn("utm_city", F.expr("if(utm_day = 0, '', utm_city)"))
 
 
 def with_advertised_show(rows: DataFrame, aliases: DataFrame) -> DataFrame:

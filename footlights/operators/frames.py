@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, datetime
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,6 @@ from pyspark.sql.types import ArrayType, StructType
 
 from footlights.clock import DateRange
 from footlights.functions.numbers import sum_money
-from footlights.functions.times import local_time
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,13 +41,11 @@ def money_sums(*columns: str) -> list[Column]:
 
 
 def constant_array(schema: str, rows: Iterable[Sequence[object]]) -> Column:
-    """A few parameter rows as an array of structs."""
-
-    def constant(value: object) -> Column:
-        return local_time(value) if isinstance(value, datetime) else F.lit(value)
-
-    structs = [F.struct(*map(constant, row)) for row in rows]
-    return F.array(*structs).cast(ArrayType(StructType.fromDDL(schema)))
+    """A few parameter rows as an array of structs, handed to Spark in one piece."""
+    row_type = StructType.fromDDL(schema)
+    records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
+    text = F.lit(json.dumps(records, default=lambda moment: moment.isoformat()))
+    return F.from_json(text, ArrayType(row_type), {"mode": "FAILFAST"})
 
 
 def constant_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:

@@ -3,29 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_by(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One whole row per key, that with the greatest version. Null is a key value like any other."""
-    return _first_per_key(rows, key, [F.desc(name) for name in version])
+    return _first_per_key(rows, key, [f"{name} DESC" for name in version])
 
 
 def earliest_by(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """One whole row per key, that with the least version."""
-    return _first_per_key(rows, key, [F.asc(name) for name in version])
+    return _first_per_key(rows, key, version)
 
 
-def _first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     # Spark applies the limit of one row before the shuffle too, so a key with a billion versions
     # sends one row per input partition. The sort compares only its first column cheaply; leading
     # a compound key with its hash spares most full comparisons.
-    group = [F.xxhash64(*key), *key] if len(key) > 1 else key
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    columns = ", ".join(key)
+    group = f"xxhash64({columns}), {columns}" if len(key) > 1 else columns
+    place = F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY {', '.join(order)})")
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
@@ -36,7 +35,7 @@ def latest_known(column: str, version: str) -> Column:
 
 def same_key(left: str, right: str, key: Sequence[str]) -> Column:
     """Join condition between two aliased frames under which null matches null."""
-    return reduce(and_, (F.equal_null(f"{left}.{name}", f"{right}.{name}") for name in key))
+    return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in key))
 
 
 def only_new(rows: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import uuid
 from datetime import date, datetime
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW
@@ -42,18 +43,21 @@ AD_STAGING = Table(
 )
 
 
+@cache
+def _first_city_candidate() -> Column:
+    candidates = (
+        F.struct(F.lit(name).alias("source"), folded(name).alias("text")) for name in CITY_SOURCES
+    )
+    return F.get(F.filter(F.array(*candidates), lambda entry: looks_like_city(entry["text"])), 0)
+
+
 def located_ads(objects: DataFrame) -> DataFrame:
     """The described ads with their guessed `city` and the `source` that gave it."""
-    candidates = F.array(
-        *(F.struct(F.lit(name).alias("source"), folded(name).alias("text")) for name in CITY_SOURCES)
-    )
-    guess = F.get(F.filter(candidates, lambda candidate: looks_like_city(candidate["text"])), 0)
+    ads = described_ads(objects)
     return (
-        described_ads(objects)
-        .join(campaign_names(objects), "campaign_id", "left")
-        .withColumn("guess", guess)
-        .withColumns({"city": standard_spelling(F.col("guess.text")), "source": F.col("guess.source")})
-        .drop("guess", "campaign_name")
+        ads.join(campaign_names(objects), "campaign_id", "left")
+        .withColumn("guess", _first_city_candidate())
+        .select(*ads.columns, standard_spelling(F.col("guess.text")).alias("city"), "guess.source")
     )
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW
@@ -41,25 +42,28 @@ _TAG_HEADERS = {f"utm_{tag}": f"Utm{tag.title()}" for tag in TAG_NAMES}
 _HEADERS = ("Date", "Cost", *_COUNT_HEADERS.values(), *_TAG_HEADERS.values())
 
 
-def report_lines(files: DataFrame) -> DataFrame:
+@cache
+def _typed_fields() -> dict[str, Column]:
+    return {
+        "stat_date": read_date("Date", ISO_DATE, DOTTED_DATE),
+        **{name: read_integer(or_default(header, "0")) for name, header in _COUNT_HEADERS.items()},
+        "spend": read_number(or_default("Cost", "0")),
+        **{name: trimmed(header) for name, header in _TAG_HEADERS.items()},
+    }
+
+
+def search_lines(files: DataFrame) -> DataFrame:
     """The lines of all search reports; `accepted` unless ragged or partly unreadable.
 
     A number column that a report lacks altogether counts as 0.
     """
     grids = files.where("kind = 'search_ads'").withColumn("grid", tsv_grid("body"))
-    not_empty = F.col("cells") != F.array(F.lit(""))
+    fields = _typed_fields()
     lines = (
         named_cells(grids, _HEADERS)
-        .where(not_empty)
-        .select(
-            read_date("Date", ISO_DATE, DOTTED_DATE).alias("stat_date"),
-            "account",
-            *(read_integer(or_default(h, "0")).alias(name) for name, h in _COUNT_HEADERS.items()),
-            read_number(or_default("Cost", "0")).alias("spend"),
-            *(trimmed(header).alias(name) for name, header in _TAG_HEADERS.items()),
-            *SEARCH_ADS.version,
-            (F.array_size("cells") == F.array_size("header")).alias("is_whole"),
-        )
+        .where("cells <> array('')")
+        .withColumns(fields)
+        .selectExpr("account", *fields, *SEARCH_ADS.version, "size(cells) = size(header) AS is_whole")
     )
     readable = " AND ".join(f"{c} IS NOT NULL" for c in ("stat_date", "spend", *_COUNT_HEADERS))
     return with_verdict(lines, "accepted", F.expr(f"is_whole AND {readable}")).drop("is_whole")
@@ -78,7 +82,7 @@ def search_ads_ingest(
     """Upsert daily search ad facts, in which restated lines replace earlier ones."""
     with job_run("search_ads_ingest", spark, output_dir, now) as run:
         landing = Landing(spark, input_dir, since)
-        lines = run.accepted(report_lines(landing.read("report_files")), "dropped_lines")
+        lines = run.accepted(search_lines(landing.read("report_files")), "dropped_lines")
         wanted = lines.where(within("stat_date", date_from, date_to))
         run.warehouse.upsert(SEARCH_ADS, with_advertised_show(wanted, landing.read("city_aliases")))
     return run.warehouse.read(SEARCH_ADS)

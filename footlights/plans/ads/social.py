@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW
@@ -34,20 +35,25 @@ SOCIAL_ADS = Table(
 )
 
 
+@cache
+def _entry_columns() -> dict[str, Column]:
+    return {
+        "stat_date": read_date(F.substring("entry.day", 1, len(ISO_DATE)), ISO_DATE),
+        "impressions": or_default("entry.impressions", 0),
+        "clicks": or_default("entry.clicks", 0),
+        "spend": or_default(read_number("entry.spent"), 0),
+    }
+
+
 def stat_entries(stats: DataFrame) -> DataFrame:
     """One row per fetched day of an ad; `accepted` unless it lacks the ad or a readable day."""
-    entries = stats.withColumn("city_tag", folded("city_tag")).select(
-        "*", F.posexplode("stats").alias("entry_no", "entry")
+    entries = (
+        stats.withColumn("city_tag", folded("city_tag"))
+        .selectExpr("* EXCEPT (stats)", "posexplode(stats) AS (entry_no, entry)")
+        .withColumns(_entry_columns())
     )
-    day = read_date(F.substring("entry.day", 1, len(ISO_DATE)), ISO_DATE)
-    return with_verdict(entries, "stat_date", day).select(
-        *AD_DAY_KEY,
-        "city_tag",
-        or_default("entry.impressions", 0).alias("impressions"),
-        or_default("entry.clicks", 0).alias("clicks"),
-        or_default(read_number("entry.spent"), 0).alias("spend"),
-        *ENTRY_VERSION,
-        (F.isnotnull("ad_id") & F.isnotnull("stat_date")).alias("accepted"),
+    return with_verdict(entries, "stat_date", F.col("stat_date")).selectExpr(
+        "* EXCEPT (entry)", "ad_id IS NOT NULL AND stat_date IS NOT NULL AS accepted"
     )
 
 

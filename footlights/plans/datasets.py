@@ -20,7 +20,7 @@ from footlights.operators.cities import canonical_city
 from footlights.operators.frames import stack_labelled
 from footlights.plans.ads.export import AD_STAGING, named_ad_days
 from footlights.plans.ads.figures import AD_FIGURES, ad_figure_versions
-from footlights.plans.ads.search import SEARCH_ADS, report_lines
+from footlights.plans.ads.search import SEARCH_ADS, search_lines
 from footlights.plans.ads.social import SOCIAL_ADS, described_ads, social_ad_days, stat_entries
 from footlights.plans.marts.order_state import CHANGE_LOG, live_orders, log_entries
 from footlights.plans.marts.report_lines import REPORT_LINES, report_line_versions
@@ -159,7 +159,7 @@ class Datasets:
             "search": self._either(
                 SEARCH_ADS,
                 lambda: SEARCH_ADS.one_per_key(
-                    report_lines(self.landed("report_files")).where("accepted")
+                    search_lines(self.landed("report_files")).where("accepted")
                 ),
             ),
         }

@@ -6,6 +6,8 @@ personal data leave the scan.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,7 @@ def _sale_time_text() -> Column:
     return F.when(F.col("payed_at") != "", F.col("payed_at")).otherwise(F.col("created_at"))
 
 
+@cache
 def sale_time() -> Column:
     """When a copy was paid, or created if it has no payment time; null if that is unreadable."""
     return read_time(_sale_time_text())
@@ -65,8 +68,12 @@ def _city() -> Column:
     return folded(first_non_empty("city", of_baskets))
 
 
+@cache
 def _sold_lines() -> Column:
-    """Price and quantity of the baskets that were neither refunded nor cancelled."""
+    """Price and quantity of the baskets that were neither refunded nor cancelled.
+
+    The quantity is null wherever it means one ticket, which spares most lines any parsing.
+    """
 
     def is_sold(basket: Column) -> Column:
         withdrawn = (
@@ -78,8 +85,8 @@ def _sold_lines() -> Column:
 
     def line(basket: Column) -> Column:
         quantity = basket["quantity"]
-        given = F.when((quantity != "") & ~is_zero_text(quantity), quantity)
-        return F.struct(basket["price"].alias("price"), or_default(given, "1").alias("quantity"))
+        unusual = F.when(~quantity.isin("", "1") & ~is_zero_text(quantity), quantity)
+        return F.struct(basket["price"].alias("price"), unusual.alias("quantity"))
 
     return F.transform(F.filter("baskets", is_sold), line)
 
@@ -93,34 +100,43 @@ def _tickets(lines: str) -> Column:
 
 def _revenue(lines: str) -> Column:
     def add(total: Column, line: Column) -> Column:
-        amount = read_number(line["price"], _FACTOR) * read_number(line["quantity"], _FACTOR)
-        return (total + or_default(amount.try_cast(_SUBTOTAL), 0)).try_cast(_SUBTOTAL)
+        price, quantity = line["price"], line["quantity"]
+        product = read_number(price, _FACTOR) * read_number(quantity, _FACTOR)
+        amount = F.nvl2(quantity, product.try_cast(_SUBTOTAL), read_number(price, _SUBTOTAL))
+        return F.coalesce((total + amount).try_cast(_SUBTOTAL), total)
 
     return F.aggregate(F.coalesce(lines, F.array()), F.lit(0).cast(_SUBTOTAL), add).try_cast(MONEY)
 
 
-def assess_copies(orders: DataFrame) -> DataFrame:
-    """Every copy as a flat sale, with the first `reason` why it is none, or null."""
-    flat = orders.withColumn("lines", _sold_lines()).withColumns(
-        {
-            "event_id": _event_id(),
-            "city": _city(),
-            **{f"utm_{tag}": first_non_blank(f"tracking.{tag}", f"utm.{tag}") for tag in TAG_NAMES},
-            "sale_ts": sale_time(),
-            "tickets_sold": _tickets("lines"),
-            "revenue": _revenue("lines"),
-            "currency": F.upper(first_non_empty("currency", default=DEFAULT_CURRENCY)),
-        }
-    )
-    reason = (
+@cache
+def _sale_columns() -> dict[str, Column]:
+    return {
+        "event_id": _event_id(),
+        "city": _city(),
+        **{f"utm_{tag}": first_non_blank(f"tracking.{tag}", f"utm.{tag}") for tag in TAG_NAMES},
+        "sale_ts": sale_time(),
+        "tickets_sold": _tickets("lines"),
+        "revenue": _revenue("lines"),
+        "currency": F.upper(first_non_empty("currency", default=DEFAULT_CURRENCY)),
+    }
+
+
+@cache
+def _reason() -> Column:
+    return (
         F.when(~is_paid(), "not_paid")
         .when(F.isnull("order_id"), "no_order_id")
         .when(or_default(_sale_time_text(), "") == "", "no_timestamp")
         .when(F.isnull("sale_ts"), "bad_timestamp")
         .when(F.isnull("event_id"), "no_event")
     )
-    kept = (*SALES.schema.names, "client_id", *COPY_VERSION)
-    return with_verdict(flat, "reason", reason).select(*kept, "reason")
+
+
+def assess_copies(orders: DataFrame) -> DataFrame:
+    """Every copy as a flat sale, with the first `reason` why it is none, or null."""
+    flat = orders.withColumn("lines", _sold_lines()).withColumns(_sale_columns())
+    kept = (*SALES.schema.names, "client_id", *COPY_VERSION, "reason")
+    return with_verdict(flat, "reason", _reason()).selectExpr(*kept)
 
 
 def order_versions(copies: DataFrame) -> DataFrame:

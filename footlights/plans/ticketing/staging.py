@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW
+from footlights.functions.times import on_days
 from footlights.operators.frames import days_in
 from footlights.operators.versions import only_new
 from footlights.plans.ticketing.facts import (
@@ -64,7 +65,7 @@ def _refresh_touched_days(
     before = warehouse.stored_near(table, versions).join(versions, "order_id", "left_semi")
     with cached(versions.unionByName(before)) as touched:
         days = days_in(touched.where(~F.col(DELETED)), "sales_date")
-        unchanged = warehouse.stored(table).where(F.col("sales_date").isin(days))
+        unchanged = warehouse.stored(table).where(on_days("sales_date", days))
         changed = table.one_per_key(touched)
         sales = only_new(unchanged, changed, table.key).unionByName(changed).where(~F.col(DELETED))
         for totals, build in rollups.items():

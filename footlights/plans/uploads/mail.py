@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,24 +84,25 @@ def _figure(cell: str) -> Column:
     return F.translate(F.regexp_replace(cell, "[^0-9.,-]", ""), ",", ".")
 
 
+@cache
+def _typed_cells() -> dict[str, Column]:
+    return {
+        "event_date": read_date(trimmed("event_date"), ISO_DATE, DOTTED_DATE, DAY_FIRST_DATE),
+        **{name: trimmed(name) for name in ("city", "event_name", "event_id")},
+        "tickets_sold": or_default(read_count(_figure("tickets_sold")), 0),
+        "revenue": or_default(read_number(_figure("revenue")), 0),
+        "refunds": or_default(read_number(_figure("refunds")), 0),
+        "currency": first_non_blank("currency", default=DEFAULT_CURRENCY).substr(1, CURRENCY_LENGTH),
+    }
+
+
 def mailed_rows(contents: DataFrame) -> DataFrame:
     """The data rows of all mailed tables; `accepted` if they have a date and a city."""
     grids = attachment_grids(contents).unionByName(body_grids(contents))
     header = F.transform(header_row(), _column_for)
-    rows = named_cells(grids, list(HEADER_SYNONYMS), header, leftmost=True).select(
-        read_date(trimmed("event_date"), ISO_DATE, DOTTED_DATE, DAY_FIRST_DATE).alias("event_date"),
-        *(trimmed(name).alias(name) for name in ("city", "event_name", "event_id")),
-        or_default(read_count(_figure("tickets_sold")), 0).alias("tickets_sold"),
-        or_default(read_number(_figure("revenue")), 0).alias("revenue"),
-        or_default(read_number(_figure("refunds")), 0).alias("refunds"),
-        first_non_blank("currency", default=DEFAULT_CURRENCY)
-        .substr(1, CURRENCY_LENGTH)
-        .alias("currency"),
-        "message_id",
-        *MAIL_SALES.version,
-    )
+    rows = named_cells(grids, HEADER_SYNONYMS, header, leftmost=True).withColumns(_typed_cells())
     row_hash = F.sha2(F.to_json(F.struct(*MAIL_SALES.schema.names)), 256)
-    keyed = rows.withColumns({"city_key": F.lower("city"), "row_hash": row_hash})
+    keyed = MAIL_SALES.as_stored(rows.withColumns({"city_key": F.lower("city"), "row_hash": row_hash}))
     return with_verdict(keyed, "accepted", F.expr("event_date IS NOT NULL AND city <> ''"))
 
 
@@ -130,7 +132,7 @@ def mail_sales_ingest(
     if dry_run:
         return MAIL_SALES.current(mailed_rows(landing.read("mail_contents")).where("accepted"))
     with job_run("mail_sales_ingest", spark, output_dir, now) as run:
-        rows = run.accepted(mailed_rows(landing.read("mail_contents")), "dropped_rows")
+        rows = run.cache(run.accepted(mailed_rows(landing.read("mail_contents")), "dropped_rows"))
         run.warehouse.append_new(MAIL_STAGING, rows)
         run.warehouse.upsert(MAIL_SALES, rows)
     return run.warehouse.read(MAIL_SALES)

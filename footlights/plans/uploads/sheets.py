@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ class SheetTab:
         """Stage the accepted rows that are `wanted`, merge them into the table and return them."""
         refused = check_headers(reads).where((F.col("tab") == self.name) & ~F.col("passed"))
         run.note(refused_reads=refused.count())
-        rows = run.accepted(self.versions(reads), "dropped_rows")
+        rows = run.cache(run.accepted(self.versions(reads), "dropped_rows"))
         if wanted is not None:
             rows = rows.where(wanted)
         run.warehouse.append_new(self.staging, rows)
@@ -64,6 +65,7 @@ class SheetTab:
         return rows
 
 
+@cache
 def _sales_cells() -> dict[str, Column]:
     return {
         "sale_date": sheet_date("date"),
@@ -92,6 +94,7 @@ SALES_TAB = SheetTab(
 )
 
 
+@cache
 def _stock_cells() -> dict[str, Column]:
     total, left = sheet_count("tickets_total"), sheet_count("tickets_left")
     return {"tickets_total": total, "tickets_left": left, "tickets_sold": total - left}
@@ -114,6 +117,7 @@ INVENTORY_TAB = SheetTab(
 )
 
 
+@cache
 def _event_cells() -> dict[str, Column]:
     named = {"event_name": trimmed("event_name"), "start_date": sheet_date("event_date")}
     return named | _stock_cells()

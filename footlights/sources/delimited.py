@@ -7,6 +7,8 @@ possessive, which keeps matching linear and off the stack however long a field i
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,7 +58,8 @@ def csv_grid(text: ColumnOrName, separator: str = ",") -> Column:
     return F.transform(F.array_remove(F.regexp_extract_all(text, F.lit(record)), ""), fields)
 
 
-def sniffed_csv_grid(text: ColumnOrName) -> Column:
+@cache
+def sniffed_csv_grid(text: str) -> Column:
     """Like `csv_grid`, split by ';' if the header line contains one and by ',' otherwise."""
-    uses_semicolon = as_column(text).rlike(r"\A(?:\r?\n)*+[^\n;]*+;")
+    uses_semicolon = F.col(text).rlike(r"\A(?:\r?\n)*+[^\n;]*+;")
     return F.when(uses_semicolon, csv_grid(text, ";")).otherwise(csv_grid(text, ","))

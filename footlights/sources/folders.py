@@ -15,7 +15,8 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    names = (entry.getName() for entry in paths)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

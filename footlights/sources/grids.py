@@ -6,7 +6,8 @@ array<array<string>> whose first row is the header. Every grid is read by its ow
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,20 +40,25 @@ def position_of(name: Column, leftmost: bool = False) -> Column:
     return (F.array_size("header") - from_right).cast("int")
 
 
+@cache
+def _lookup(name: str, leftmost: bool) -> tuple[Column, Column]:
+    """A name's position in the header, and its cell once column `name` holds that position."""
+    return position_of(F.lit(name), leftmost), F.when(F.isnotnull(name), cell_at(name))
+
+
 def named_cells(
-    grids: DataFrame, names: Sequence[str], header: Column | None = None, leftmost: bool = False
+    grids: DataFrame, names: Iterable[str], header: Column | None = None, leftmost: bool = False
 ) -> DataFrame:
     """The data rows with one text column for each name, null only if the header lacks that name.
 
     `header` stands in for the grid's first row where names must be tidied before they match.
     Positions are looked up once per grid, not once per row.
     """
-    located = grids.withColumn("header", header_row() if header is None else header).withColumns(
-        {name: position_of(F.lit(name), leftmost) for name in names}
-    )
-    return data_rows(located).withColumns(
-        {name: F.when(F.isnotnull(name), cell_at(name)) for name in names}
-    )
+    positions, cells = {}, {}
+    for name in names:
+        positions[name], cells[name] = _lookup(name, leftmost)
+    headed = grids.withColumn("header", header_row() if header is None else header)
+    return data_rows(headed.withColumns(positions)).withColumns(cells)
 
 
 def all_cells(grids: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.functions.times import local_time
@@ -39,6 +40,7 @@ class Run:
         self.metrics: dict[str, object] = {}
         self.failure: str | None = None
         self._caches = caches
+        self._rejects: dict[str, tuple[Observation, DataFrame]] = {}
         self._started = time.monotonic()
 
     def cache(self, rows: DataFrame) -> DataFrame:
@@ -56,10 +58,23 @@ class Run:
         log.error("%s: %s", self.job, message)
 
     def accepted(self, rows: DataFrame, counter: str) -> DataFrame:
-        """The rows whose column `accepted` is true. The others are counted under `counter`."""
-        rows = self.cache(rows)
-        self.note(**{counter: rows.where("NOT accepted").count()})
-        return rows.where("accepted")
+        """The rows whose column `accepted` is true. The job must go on to write them.
+
+        The others are counted under `counter` as they pass, which takes no scan of its own.
+        """
+        passing = Observation()
+        self._rejects[counter] = (passing, rows.where("NOT accepted"))
+        return rows.observe(passing, F.expr("count_if(NOT accepted) AS rejects")).where("accepted")
+
+    def count_rejects(self) -> None:
+        """Note how many rows `accepted` has turned away."""
+        for counter, (passing, rejects) in self._rejects.items():
+            try:
+                found = passing.get["rejects"]
+            except Py4JJavaError:
+                # Spark drops a stage that yields no rows from the plan, along with its counter.
+                found = rejects.count()
+            self.note(**{counter: found})
 
     def is_first(self) -> bool:
         """Whether no successful run of this job started before this one."""
@@ -101,6 +116,7 @@ def job_run(job: str, spark: SparkSession, output_dir: str | None, now: datetime
         run = Run(job, Warehouse(spark, output_dir or scratch_dir(spark, job)), now, caches)
         try:
             yield run
+            run.count_rejects()
         except Exception as error:
             run.failure = f"{type(error).__name__}: {error}"
             try:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footlights.functions.times import day_of, local_time
-from footlights.operators.frames import constant_rows
+from footlights.functions.times import local_time, on_days
+from footlights.operators.frames import constant_rows, stack
 from footlights.operators.versions import only_new, same_key
 from footlights.session import cached
 from footlights.sources import folders
@@ -50,7 +50,7 @@ class Warehouse:
             return self._scan(table, self._partitions(table))
         days = list(days)
         rows = self._scan(table, _partitions_of(table, days) & self._partitions(table))
-        return rows.where(day_of(table.layout.source).isin(days))
+        return rows.where(on_days(table.layout.source, days))
 
     def stored_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows from only the folders and row groups that `rows` would fall into."""
@@ -101,7 +101,7 @@ class Warehouse:
         if days is not None:
             days = list(days)
             partitions &= _partitions_of(table, days)
-            replaced = day_of(table.layout.source).isin(days)
+            replaced = on_days(table.layout.source, days)
             rows = rows.where(replaced)
             if partitions and table.layout.name != table.layout.source:
                 rows = rows.unionByName(self._scan(table, partitions).where(~replaced))
@@ -143,10 +143,10 @@ class Warehouse:
         # is overwritten with a single delete mark.
         emptied = partitions - self._write(table, rows, "overwrite")
         if emptied:
-            layout = table.layout
-            schema = f"{layout.name} {layout.type}, {DELETED} boolean"
-            marks = constant_rows(self.spark, schema, [(name, True) for name in sorted(emptied)])
-            marks = self._scan(table, set()).unionByName(marks, allowMissingColumns=True)
+            name = table.layout.name
+            flags = [(partition, True) for partition in sorted(emptied)]
+            marks = constant_rows(self.spark, f"{name} string, {DELETED} boolean", flags)
+            marks = stack([self._scan(table, set()).drop(name), marks])
             tasks = min(len(emptied), self.spark.sparkContext.defaultParallelism)
             self._save(table, marks.repartition(tasks), "overwrite")
 
@@ -166,8 +166,9 @@ class Warehouse:
             .sortWithinPartitions(layout.name, layout.source)
         )
         self._save(table, arranged, mode)
-        self.rows_written[table.name] += written.get["rows"]
-        return set(map(str, written.get["partitions"]))
+        figures = written.get
+        self.rows_written[table.name] += figures["rows"]
+        return set(map(str, figures["partitions"]))
 
     def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
