@@ -6,11 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from footlights.plans import replays
+from footlights.plans import land_files, replays
 from footlights.plans.ads import export, search, social
 from footlights.plans.marts import incremental, order_state, rebuild, report_lines, retention
 from footlights.plans.models import buyers, city_models, estimates, forecast
-from footlights.plans.monitoring import alerts, controls, freshness, indicators, jobs, quality
+from footlights.plans.monitoring import (
+    alerts,
+    controls,
+    freshness,
+    indicators,
+    jobs,
+    loads,
+    quality,
+)
 from footlights.plans.reports import (
     attribution,
     city_returns,
@@ -30,6 +38,7 @@ def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., Da
 
 # Jobs write to a warehouse and record their run: f(spark, input_dir, output_dir, *, now, ...).
 JOBS = _by_name(
+    land_files.land_raw_files,
     full_load.ticketing_api_load,
     staging.orders_ingest,
     staging.orders_reject_report,
@@ -102,6 +111,7 @@ REPORTS = _by_name(
     order_sales.plan_vs_fact,
     event_sales.event_sales_dashboard,
     event_sales.recent_sales_with_inventory,
+    event_sales.event_sales_14d,
     event_sales.top_inventory_sold,
     city_returns.bi_ads_daily,
     city_returns.roi_daily,
@@ -113,6 +123,7 @@ REPORTS = _by_name(
     attribution.marketing_daily_status,
     attribution.marketing_by_channel,
     attribution.ad_channel_totals,
+    attribution.social_campaigns_daily,
     attribution.campaign_performance,
     freshness.source_freshness,
     freshness.load_freshness_lights,
@@ -126,6 +137,11 @@ REPORTS = _by_name(
     quality.sales_quality_profile,
     quality.sales_distribution,
     quality.utm_coverage,
+    loads.load_quality_checks,
+    loads.sheet_load_summary,
+    loads.mart_profile,
+    loads.capture_windows,
+    alerts.recent_alerts,
     controls.staging_mart_reconciliation,
     controls.sanity_totals,
     controls.smoke_check_suite,

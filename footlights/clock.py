@@ -10,9 +10,10 @@ import re
 from calendar import monthrange
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
-UTC_OFFSET_MINUTES = 180
+UTC_OFFSET = timedelta(hours=3)
+LOCAL_ZONE = timezone(UTC_OFFSET)
 DEFAULT_NOW = datetime(2026, 1, 20, 18)
 
 

@@ -38,12 +38,11 @@ def with_document(rows: DataFrame, text_column: str, name: str = "document") ->
     )
 
 
-def field(item: ColumnOrName, path: str, *fallbacks: str) -> Column:
+def field(item: ColumnOrName, *paths: str) -> Column:
     """The value at a dotted path; the next path's where it is missing, null, '', 0 or false."""
-    value = F.try_variant_get(item, f"$.{path}", "variant")
-    if not fallbacks:
-        return value
-    return F.when(~F.to_json(value).isin(*_NOT_GIVEN), value).otherwise(field(item, *fallbacks))
+    *preferred, last = (F.try_variant_get(item, f"$.{path}", "variant") for path in paths)
+    given = (F.when(~F.to_json(value).isin(*_NOT_GIVEN), value) for value in preferred)
+    return F.coalesce(*given, last) if preferred else last
 
 
 def elements(value: ColumnOrName, path: str = "$") -> Column:

@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footlights.clock import UTC_OFFSET_MINUTES
+from footlights.clock import UTC_OFFSET
 from footlights.functions.text import ColumnOrName, as_column, matches_padded, matches_whole, trimmed
 
 ISO_DATE = "yyyy-MM-dd"
@@ -34,6 +34,11 @@ def local_time(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def as_local_time(instant: Column) -> Column:
+    """A timestamp with a zone as local time in whole seconds."""
+    return local_time(_EPOCH + UTC_OFFSET) + F.unix_seconds(instant).cast("interval second")
+
+
 def day_of(moment: ColumnOrName) -> Column:
     """The date of a local timestamp."""
     return as_column(moment).cast("date")
@@ -55,16 +60,14 @@ def read_time(text: ColumnOrName) -> Column:
     A missing time means midnight and a missing zone means UTC.
     """
     clean = trimmed(text)
-    since_epoch = F.unix_seconds(clean.try_cast("timestamp_ltz")).cast("interval second")
-    without_fraction = F.substring_index(clean, ".", 1)
-    year_first = F.regexp_replace(clean, _DOTTED_DAY, "$3-$2-$1")
+    without_fraction = F.substring_index(clean, ".", 1).try_cast("timestamp_ntz")
+    year_first = F.regexp_replace(clean, _DOTTED_DAY, "$3-$2-$1").try_cast("timestamp_ntz")
     forms = {
-        _ISO_DAY + _ISO_CLOCK + _ZONE: local_time(_EPOCH) + since_epoch,
-        f"{_ISO_DAY}(?:{_ISO_CLOCK})?": without_fraction.try_cast("timestamp_ntz"),
-        f"{_DOTTED_DAY}(?: {_CLOCK})?": year_first.try_cast("timestamp_ntz"),
+        _ISO_DAY + _ISO_CLOCK + _ZONE: as_local_time(clean.try_cast("timestamp_ltz")),
+        f"{_ISO_DAY}(?:{_ISO_CLOCK})?": without_fraction + F.lit(UTC_OFFSET),
+        f"{_DOTTED_DAY}(?: {_CLOCK})?": year_first + F.lit(UTC_OFFSET),
     }
-    utc = F.coalesce(*(F.when(matches_padded(text, form), value) for form, value in forms.items()))
-    local = utc + F.expr(f"INTERVAL {UTC_OFFSET_MINUTES} MINUTES")
+    local = F.coalesce(*(F.when(matches_padded(text, form), time) for form, time in forms.items()))
     # "Never" is often written as the last second of 9999, which the shift moves off the calendar.
     off_calendar = local_time(datetime.max)
     return F.nullif(F.least(local, off_calendar), off_calendar)

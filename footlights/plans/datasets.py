@@ -54,12 +54,13 @@ class Datasets:
         self.landed = Landing(spark, input_dir, before=landed_before).read
         self._warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
 
-    def _either(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
+    def stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table if there is a warehouse, else what `derive` makes of the inputs."""
         return self._warehouse.read(table) if self._warehouse else derive()
 
     def _merged(self, table: Table, parse: Callable[..., DataFrame], landed: str) -> DataFrame:
         """The table of a load that upserts the rows that `parse` accepts from one input."""
-        return self._either(table, lambda: table.current(parse(self.landed(landed)).where("accepted")))
+        return self.stored_or(table, lambda: table.current(parse(self.landed(landed)).where("accepted")))
 
     def aliases(self) -> DataFrame:
         """City codes and spellings with the cities they stand for."""
@@ -73,17 +74,17 @@ class Datasets:
 
     def daily_sales(self) -> DataFrame:
         """Tickets and revenue of paid orders per day, event and city."""
-        return self._either(SALES_DAILY, lambda: sum_sales(self.sales()))
+        return self.stored_or(SALES_DAILY, lambda: sum_sales(self.sales()))
 
     def events(self) -> DataFrame:
         """The event dimension."""
-        return self._either(
+        return self.stored_or(
             EVENTS, lambda: EVENTS.current(event_versions(self.landed("event_catalog")))
         )
 
     def inventory(self) -> DataFrame:
         """The history of stock snapshots per event."""
-        return self._either(
+        return self.stored_or(
             INVENTORY_SNAPSHOTS,
             lambda: inventory_snapshots(self.landed("api_responses"), self.events()),
         )
@@ -112,7 +113,7 @@ class Datasets:
 
     def change_log(self, first_day: date | None = None) -> DataFrame:
         """The order changes booked from a day on. Derived ones include rows delivered twice."""
-        log = self._either(CHANGE_LOG, lambda: log_entries(self.landed("order_changes")))
+        log = self.stored_or(CHANGE_LOG, lambda: log_entries(self.landed("order_changes")))
         return log.where(within("event_date", first_day))
 
     def orders_by_city(self) -> DataFrame:
@@ -139,11 +140,11 @@ class Datasets:
             stats, objects = self.landed("ad_stats"), self.landed("ad_objects")
             return AD_FIGURES.current(ad_figure_versions(stats, objects, self.now))
 
-        return canonical_city(self._either(AD_FIGURES, derive), self.aliases())
+        return canonical_city(self.stored_or(AD_FIGURES, derive), self.aliases())
 
     def staged_ads(self) -> DataFrame:
         """Daily social ad figures with names, a guessed city and spend in minor units."""
-        return self._either(
+        return self.stored_or(
             AD_STAGING, lambda: named_ad_days(self.landed("ad_stats"), self.landed("ad_objects"))
         )
 
@@ -155,8 +156,8 @@ class Datasets:
             return social_ad_days(entries, described_ads(self.landed("ad_objects")))
 
         networks = {
-            "social": self._either(SOCIAL_ADS, derive_social),
-            "search": self._either(
+            "social": self.stored_or(SOCIAL_ADS, derive_social),
+            "search": self.stored_or(
                 SEARCH_ADS,
                 lambda: SEARCH_ADS.one_per_key(
                     search_lines(self.landed("report_files")).where("accepted")
@@ -169,4 +170,4 @@ class Datasets:
 
     def job_runs(self) -> DataFrame:
         """The warehouse's own run log, or else the landed one."""
-        return self._either(JOB_RUNS, lambda: self.landed("job_runs"))
+        return self.stored_or(JOB_RUNS, lambda: self.landed("job_runs"))

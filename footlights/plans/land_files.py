@@ -1,0 +1,48 @@
+"""The job that fills the landing area from raw files."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from footlights.clock import DEFAULT_NOW
+from footlights.operators.frames import constant_rows
+from footlights.sources import folders
+from footlights.sources.landing import SCHEMAS, Landing
+from footlights.sources.raw_files import CONVERTERS, read_files
+from footlights.warehouse import job_run
+
+
+def _land(landing: Landing, table: str, files: DataFrame) -> int:
+    """Append the rows of the files that the table lacks, and return their number."""
+    rows = CONVERTERS[table](files).to(StructType.fromDDL(SCHEMAS[table]))
+    if folders.entries(landing.spark, landing.path(table)):
+        rows = rows.join(landing.read(table), rows.columns[0], "left_anti")
+    added = Observation()
+    counted = rows.hint("rebalance").observe(added, F.count("*").alias("rows"))
+    counted.write.mode("append").parquet(landing.path(table))
+    return added.get["rows"]
+
+
+def land_raw_files(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    raw_dir: str,
+    now: datetime = DEFAULT_NOW,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Add raw JSON, CSV, TSV and mail files to the landed tables; a rerun adds nothing."""
+    with job_run("land_raw_files", spark, output_dir, now) as run:
+        landing = Landing(spark, input_dir)
+        added = {
+            table: _land(landing, table, read_files(spark, f"{raw_dir}/{table}", since))
+            for table in folders.entries(spark, raw_dir)
+            if table in CONVERTERS
+        }
+        run.warehouse.rows_written.update(added)
+    return constant_rows(spark, "table_name string, added_rows bigint", added.items())

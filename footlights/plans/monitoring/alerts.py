@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW, DateRange
+from footlights.functions.text import or_default
 from footlights.functions.times import local_time
 from footlights.operators.frames import constant_rows, stack_labelled
 from footlights.operators.ranking import top_n
@@ -22,7 +23,7 @@ from footlights.plans.monitoring.indicators import (
     LATENCY,
     measure_indicators,
 )
-from footlights.session import checkpointed
+from footlights.session import checkpointed, scratch_dir
 from footlights.warehouse import Table, Warehouse, by_month, job_run
 from footlights.warehouse.runs import FAILED
 
@@ -183,3 +184,25 @@ def failure_alerts(
         for alert in newest_alerts(alerts.drop("details")).collect():
             log.info("%s %s: %s", alert.raised_at, alert.severity, alert.message)
     return found
+
+
+def recent_alerts(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    now: datetime = DEFAULT_NOW,
+    top: int = 20,
+) -> DataFrame:
+    """Show the newest alerts, each with the number of its type in the last 24 hours.
+
+    Without a warehouse, these are the alerts that both guards would raise now.
+    """
+    if warehouse_dir is None:
+        warehouse_dir = scratch_dir(spark, "alerts")
+        for guard in (slo_guard, failure_alerts):
+            guard(spark, input_dir, warehouse_dir, now=now)
+    alerts = Warehouse(spark, warehouse_dir).read(ALERTS).drop("details")
+    newest = newest_alerts(alerts, top)
+    counted = newest.join(alert_counts(alerts, now), "alert_type", "left")
+    return counted.select(*newest.columns, or_default("alerts", 0).alias("same_type_last_day"))

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW, days_ago
-from footlights.functions.numbers import money, ratio, sum_money
+from footlights.functions.numbers import from_minor, money, ratio, sum_money
 from footlights.functions.tags import UTM_COLUMNS, source_or_unknown
 from footlights.operators.cities import with_advertised_show
 from footlights.operators.frames import money_sums, stack, sums
+from footlights.plans.ads.social import campaign_names
 from footlights.plans.datasets import Datasets
 
 # Revenue per unit of spend from which a day is yellow, and above which it is green.
@@ -119,6 +120,24 @@ def ad_channel_totals(
     return _campaign_totals(Datasets(spark, input_dir, warehouse_dir, now), days, "source")
 
 
+def social_campaigns_daily(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Total social ad figures per campaign and day; a campaign without any keeps one empty row."""
+    data = Datasets(spark, input_dir, warehouse_dir)
+    days = (
+        data.staged_ads()
+        .groupBy("campaign_id", "stat_date")
+        .agg(
+            F.count("*").alias("ads"),
+            *sums("impressions", "clicks"),
+            from_minor(F.sum("spend_minor")).alias("spend"),
+        )
+    )
+    campaigns = campaign_names(data.landed("ad_objects"))
+    return campaigns.join(days, "campaign_id", "full").fillna(0).fillna("")
+
+
 def campaign_performance(
     spark: SparkSession,
     input_dir: str,

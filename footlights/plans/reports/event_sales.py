@@ -12,6 +12,7 @@ from footlights.functions.numbers import money, sum_money
 from footlights.functions.text import first_non_empty
 from footlights.operators.ranking import top_n
 from footlights.plans.datasets import Datasets
+from footlights.plans.ticketing.facts import sum_sales
 from footlights.plans.ticketing.inventory import last_known_stock
 from footlights.plans.uploads.sheets import INVENTORY_TAB
 
@@ -109,6 +110,24 @@ def recent_sales_with_inventory(
     )
 
 
+def event_sales_14d(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    now: datetime = DEFAULT_NOW,
+) -> DataFrame:
+    """Total each event's sales per city over the 14 days that end today, with the event's name."""
+    data = Datasets(spark, input_dir, warehouse_dir, now)
+    recent = data.daily_sales().where(F.col("sales_date") > days_ago(now, 14))
+    return (
+        sum_sales(recent, _EVENT_IN_CITY)
+        .join(data.events().select("event_id", "event_name"), "event_id", "left")
+        .select("event_id", "event_name", "city", "tickets_sold", "revenue")
+        .fillna({"event_name": ""})
+    )
+
+
 def top_inventory_sold(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, *, top: int = 20
 ) -> DataFrame:

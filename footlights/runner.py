@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from footlights.catalog import JOBS
 from footlights.clock import DEFAULT_NOW
 from footlights.functions.times import local_time
+from footlights.operators.versions import only_new
 from footlights.plans.monitoring.alerts import FAILED_JOB, raise_alerts
 from footlights.session import scratch_dir
-from footlights.warehouse import JOB_RUNS, Warehouse
+from footlights.warehouse import JOB_RUNS, Warehouse, job_run
 from footlights.warehouse.runs import FAILED
 
 log = logging.getLogger(__name__)
@@ -60,18 +61,22 @@ def scheduled_job_runner(
         for name in jobs
     ]
 
-    def records() -> DataFrame:
+    # A frame keeps the files it was opened with, so this one never sees the runs below.
+    earlier = warehouse.read(JOB_RUNS)
+
+    def new_records() -> DataFrame:
         scheduled_now = F.col("job").isin(*jobs) & (F.col("started_at") == local_time(now))
-        return warehouse.read(JOB_RUNS).where(scheduled_now)
+        return only_new(warehouse.read(JOB_RUNS).where(scheduled_now), earlier, JOB_RUNS.key)
 
-    # A frame keeps the files it was opened with, so this one never sees the runs below.
-    earlier_attempts = records()
     for name, call in zip(jobs, calls):
         try:
             JOBS[name](*call.args, **call.kwargs)
-        except Exception:
+        except Exception as error:
             log.exception("job %s failed", name)
-    runs = records().join(earlier_attempts, "run_id", "left_anti")
+            if new_records().where(F.col("job") == name).isEmpty():
+                with job_run(name, spark, warehouse.root, now) as run:
+                    run.fail(f"could not start: {error}")
+    runs = new_records()
     raise_alerts(
         warehouse,
         runs.where(F.col("status").isin(*FAILED)),
