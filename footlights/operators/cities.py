@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footlights.functions.tags import CONTENT_TAG, CONTENT_TAG_FORM
 from footlights.functions.text import folded
+from footlights.operators.joins import lookup
 from footlights.operators.versions import latest_by
 
 SHOW_SCHEMA = "utm_city string, utm_day int, utm_month int"
@@ -18,18 +19,13 @@ UNDECODED = {"utm_city": "", "utm_day": 0, "utm_month": 0}
 def canonical_city(rows: DataFrame, aliases: DataFrame, column: str = "city") -> DataFrame:
     """Replace a trimmed, lower-cased city column by its canonical name, where it has one.
 
-    An alias entered twice counts in its last entry, so the join never multiplies rows. There is
-    no broadcast hint: Spark broadcasts the aliases for as long as their files are small enough.
+    An alias entered twice counts in its last entry, so the join never multiplies rows.
     """
     entries = aliases.select(
-        F.lower("alias").alias("_alias"), folded("city").alias("_canonical"), "alias_id"
-    )
-    names = latest_by(entries, ["_alias"], ["alias_id"]).drop("alias_id")
-    return (
-        rows.join(names, F.col(column) == F.col("_alias"), "left")
-        .withColumn(column, F.coalesce("_canonical", column))
-        .drop("_alias", "_canonical")
+        F.lower("alias").alias(column), folded("city").alias("_canonical"), "alias_id"
     )
+    named = lookup(rows, latest_by(entries, [column], ["alias_id"]).drop("alias_id"), column)
+    return named.withColumn(column, F.coalesce("_canonical", column)).drop("_canonical")
 
 
 @cache

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footlights.operators.joins import lookup
 from footlights.session import checkpointed
 
 
@@ -27,9 +28,9 @@ def linked_groups(memberships: DataFrame, node: str, identifier: str) -> DataFra
 
 
 def _with_least_member(neighbours: DataFrame) -> DataFrame:
-    # An aggregate and a join rather than a window, which would give a hot centre to one task.
+    # An aggregate and a lookup rather than a window, which would give a hot centre to one task.
     least = neighbours.groupBy("centre").agg(F.min("member").alias("least"))
-    return neighbours.join(least, "centre")
+    return lookup(neighbours, least, "centre")
 
 
 def _link_to_least(neighbours: DataFrame) -> DataFrame:
@@ -43,9 +44,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node of its neighbourhood."""
     least = _both_ways(links).groupBy("centre").agg(F.min("member").alias("least"))
-    return links.join(least, F.col("low") == F.col("centre")).select(
-        "high", F.least("centre", "least").alias("low")
-    )
+    greater = lookup(links.withColumnRenamed("low", "centre"), least, "centre")
+    return greater.select("high", F.least("centre", "least").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

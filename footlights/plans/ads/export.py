@@ -15,6 +15,7 @@ from footlights.functions.numbers import to_minor
 from footlights.functions.tags import UTM_COLUMNS, UTM_SCHEMA
 from footlights.functions.text import folded
 from footlights.functions.times import within
+from footlights.operators.joins import lookup
 from footlights.plans.ads.social import (
     AD_DAY_KEY,
     ENTRY_LINEAGE,
@@ -55,7 +56,7 @@ def located_ads(objects: DataFrame) -> DataFrame:
     """The described ads with their guessed `city` and the `source` that gave it."""
     ads = described_ads(objects)
     return (
-        ads.join(campaign_names(objects), "campaign_id", "left")
+        lookup(ads, campaign_names(objects), "campaign_id")
         .withColumn("guess", _first_city_candidate())
         .select(*ads.columns, standard_spelling(F.col("guess.text")).alias("city"), "guess.source")
     )
@@ -67,9 +68,9 @@ def named_ad_days(
     """The rows of the ad staging table: latest figures with names, city and a numeric key."""
     entries = stat_entries(stats).where("accepted").where(within("stat_date", date_from, date_to))
     digest = F.md5(F.concat_ws("|", *AD_DAY_KEY, *UTM_COLUMNS))
+    days = social_ad_days(entries, located_ads(objects))
     rows = (
-        social_ad_days(entries, located_ads(objects))
-        .join(campaign_names(objects), "campaign_id", "left")
+        lookup(days, campaign_names(objects), "campaign_id")
         .fillna("", ["campaign_name", "ad_name", "city"])
         .withColumns({column: F.lower(column) for column in UTM_COLUMNS})
         .withColumns(

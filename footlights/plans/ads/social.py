@@ -109,6 +109,6 @@ def social_ads_ingest(
         landing = Landing(spark, input_dir, since)
         entries = run.accepted(stat_entries(landing.read("ad_stats")), "dropped_entries")
         wanted = entries.where(within("stat_date", date_from, date_to))
-        days = social_ad_days(wanted, described_ads(landing.read("ad_objects")))
+        days = with_ad_details(wanted, described_ads(landing.read("ad_objects")), ["account_id"])
         run.warehouse.upsert(SOCIAL_ADS, with_advertised_show(days, landing.read("city_aliases")))
     return run.warehouse.read(SOCIAL_ADS)

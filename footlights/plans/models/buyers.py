@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footlights.functions.text import or_default
 from footlights.operators.components import linked_groups
+from footlights.operators.joins import lookup
 from footlights.plans.datasets import Datasets
 from footlights.session import checkpointed
 
@@ -23,12 +24,11 @@ def identity_groups(profiles: DataFrame) -> DataFrame:
     )
     linked = linked_groups(contacts, "client_id", "contact")
     sizes = linked.groupBy(F.col("root").alias("buyer_id")).agg(F.count("*").alias("others"))
-    return (
-        profiles.join(linked, "client_id", "left")
-        .withColumn("buyer_id", F.coalesce("root", "client_id"))
-        .join(sizes, "buyer_id", "left")
-        .select("client_id", "buyer_id", (or_default("others", 0) + 1).alias("group_size"))
+    buyers = profiles.join(linked, "client_id", "left").select(
+        "client_id", F.coalesce("root", "client_id").alias("buyer_id")
     )
+    group_size = (or_default("others", 0) + 1).alias("group_size")
+    return lookup(buyers, sizes, "buyer_id").select("client_id", "buyer_id", group_size)
 
 
 def buyer_identity_groups(

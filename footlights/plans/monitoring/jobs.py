@@ -12,6 +12,7 @@ from footlights.functions import json_values as J
 from footlights.functions.numbers import ratio
 from footlights.functions.text import or_default
 from footlights.functions.times import local_time, seconds_between
+from footlights.operators.joins import lookup
 from footlights.operators.ranking import top_n
 from footlights.plans.datasets import Datasets
 from footlights.warehouse.runs import FAILED, SUCCEEDED
@@ -107,11 +108,11 @@ def job_error_digest(
     messages = failed.groupBy("job", "message").agg(
         F.count("*").alias("runs"), F.max("started_at").alias("last_run")
     )
-    # A join and not a window: one job may fail with any number of different messages.
+    # A lookup and not a window: one job may fail with any number of different messages.
     jobs = failed.groupBy("job").agg(
         F.count("*").alias("job_failures"), F.max("started_at").alias("job_last_failure")
     )
-    return messages.join(jobs, "job")
+    return lookup(messages, jobs, "job")
 
 
 def recent_job_runs(

@@ -13,6 +13,7 @@ from footlights.functions.numbers import from_minor, money, ratio, sum_money
 from footlights.functions.tags import UTM_COLUMNS, source_or_unknown
 from footlights.operators.cities import with_advertised_show
 from footlights.operators.frames import money_sums, stack, sums
+from footlights.operators.joins import lookup
 from footlights.plans.ads.social import campaign_names
 from footlights.plans.datasets import Datasets
 
@@ -157,9 +158,8 @@ def campaign_performance(
         .groupBy("city")
         .agg(sum_money("revenue").alias("city_revenue"))
     )
-    campaigns = _campaign_totals(data, days)
     return (
-        campaigns.join(city_revenue, "city", "left")
-        .select(*campaigns.columns, "city_revenue", romi("city_revenue", "spend").alias("romi"))
+        lookup(_campaign_totals(data, days), city_revenue, "city")
+        .withColumn("romi", romi("city_revenue", "spend"))
         .orderBy(F.desc_nulls_last("romi"), "campaign", "city")
     )

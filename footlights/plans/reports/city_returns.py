@@ -1,7 +1,8 @@
 """Return on social ad spend by day and city.
 
-Sales and spend are each summed to one row per day and city before they meet, so a city's spend
-counts once however many of its events sold, and the join needs no further shuffle.
+Sales and ad rows are stacked and summed together rather than joined. A city's spend then counts
+once however many of its events sold, and a date filter reaches both scans, which it would not
+through a full outer join.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW, days_ago
-from footlights.functions.numbers import money, ratio
+from footlights.functions.numbers import money, ratio, sum_money
 from footlights.functions.text import or_default
 from footlights.functions.times import within
-from footlights.operators.frames import money_sums, sums
+from footlights.operators.frames import money_sums, stack, sums
 from footlights.operators.ranking import mark_top_n
 from footlights.plans.datasets import Datasets
 
@@ -53,23 +54,22 @@ def roi_daily(
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Set sales against social ad spend for every day and city that has either."""
-    sales = Datasets(spark, input_dir, warehouse_dir, now).city_sales()
-    ads = bi_ads_daily(spark, input_dir, warehouse_dir, now=now)
-    profit = F.col("revenue") - F.col("spend")
-    return sales.join(ads, _CITY_DAY, "full").select(
-        *_CITY_DAY,
-        "revenue",
-        "tickets_sold",
-        "impressions",
-        "clicks",
-        "spend",
-        or_default(ratio("revenue", "spend"), 0.0).alias("roas"),
-        "cpc",
-        ratio("spend", "tickets_sold").alias("cpt"),
+    data = Datasets(spark, input_dir, warehouse_dir, now)
+    sales = data.orders_by_city().withColumnRenamed("net_revenue", "revenue")
+    ads = data.ad_figures_by_city().withColumnsRenamed({"stat_date": "d", "loaded_at": "ads_at"})
+    revenue, profit = F.sum("revenue"), sum_money("revenue") - sum_money("spend")
+    city_days = stack([sales, ads]).groupBy(*_CITY_DAY)
+    return city_days.agg(
+        *money_sums("revenue"),
+        *sums("tickets_sold", "impressions", "clicks"),
+        *money_sums("spend"),
+        or_default(_ratio_of_sums("revenue", "spend"), 0.0).alias("roas"),
+        _ratio_of_sums("spend", "clicks").alias("cpc"),
+        _ratio_of_sums("spend", "tickets_sold").alias("cpt"),
         money(profit).alias("profit"),
-        ratio(profit, "revenue", 100).alias("profit_margin_pct"),
-        ratio("tickets_sold", "clicks", 100).alias("conversion_pct"),
-        F.coalesce(sales["loaded_at"], ads["loaded_at"]).alias("loaded_at"),
+        ratio(profit, revenue, 100).alias("profit_margin_pct"),
+        _ratio_of_sums("tickets_sold", "clicks", 100).alias("conversion_pct"),
+        F.coalesce(F.max("loaded_at"), F.max("ads_at")).alias("loaded_at"),
     )
 
 
@@ -82,19 +82,9 @@ def roi_on_sales_days(
     top: int = 20,
 ) -> DataFrame:
     """Give the return on ad spend where tickets sold, and number last week's newest and best."""
-    sales = Datasets(spark, input_dir, warehouse_dir, now).city_sales()
-    ads = bi_ads_daily(spark, input_dir, warehouse_dir, now=now)
-    rows = sales.join(ads, _CITY_DAY, "left").select(
-        *_CITY_DAY,
-        F.col("revenue").alias("net_revenue"),
-        "tickets_sold",
-        "spend",
-        "clicks",
-        "impressions",
-        ratio("revenue", "spend").alias("roas"),
-        "cpc",
-        ratio("spend", "tickets_sold").alias("cpt"),
-    )
+    sold = roi_daily(spark, input_dir, warehouse_dir, now=now).where("revenue IS NOT NULL")
+    figures = ("tickets_sold", "spend", "clicks", "impressions", "roas", "cpc", "cpt")
+    rows = sold.selectExpr(*_CITY_DAY, "revenue AS net_revenue", *figures)
     order = [F.desc("d"), F.desc("net_revenue"), "city"]
     last_week = F.col("d") >= days_ago(now, 7)
     return mark_top_n(rows.fillna(0), "recent_position", top, order, _CITY_DAY, last_week)

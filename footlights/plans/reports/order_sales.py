@@ -14,7 +14,7 @@ from footlights.functions.tags import content_tag
 from footlights.functions.text import or_default
 from footlights.functions.times import is_weekend
 from footlights.operators.cities import decode_content_tags
-from footlights.operators.frames import constant_array, constant_rows, money_sums, sums
+from footlights.operators.frames import constant_array, constant_rows, money_sums, stack, sums
 from footlights.plans.datasets import Datasets
 from footlights.plans.uploads.sales_plan import SALES_PLAN
 
@@ -121,7 +121,10 @@ def plan_vs_fact(spark: SparkSession, input_dir: str, warehouse_dir: str | None
     def deviation(figure: str) -> Column:
         return ratio(F.col(f"fact_{figure}") - F.col(f"plan_{figure}"), f"plan_{figure}")
 
-    return data.plan().join(facts, list(SALES_PLAN.key), "full").withColumns(
+    # Summing the stacked sides equals a full outer join, but lets a date filter reach the scans.
+    both = stack([data.plan(), facts]).groupBy(*SALES_PLAN.key)
+    planned = [*sums("plan_tickets"), *money_sums("plan_revenue")]
+    return both.agg(*planned, *sums("fact_tickets"), *money_sums("fact_revenue")).withColumns(
         {
             "diff_tickets": difference("tickets"),
             "diff_revenue": money(difference("revenue")),

@@ -13,6 +13,7 @@ from footlights.functions.numbers import DEFAULT_CURRENCY, MONEY, array_sum, rea
 from footlights.functions.text import first_non_empty, or_default
 from footlights.functions.times import day_of
 from footlights.operators.frames import with_verdict
+from footlights.operators.joins import lookup
 from footlights.operators.versions import earliest_by
 from footlights.plans.ticketing.events import EVENTS, event_versions
 from footlights.plans.ticketing.orders import COPY_VERSION, is_paid, sale_time
@@ -49,11 +50,8 @@ def ledger_entries(orders: DataFrame, events: DataFrame) -> DataFrame:
         first_non_empty("currency", default=DEFAULT_CURRENCY).alias("currency"),
         *COPY_VERSION,
     )
-    return (
-        entries.where("sale_date IS NOT NULL")
-        .join(events.select("event_id", "city"), "event_id", "left")
-        .fillna({"city": ""})
-    )
+    dated = entries.where("sale_date IS NOT NULL")
+    return lookup(dated, events.select("event_id", "city"), "event_id").fillna({"city": ""})
 
 
 def show_capacities(responses: DataFrame) -> DataFrame:

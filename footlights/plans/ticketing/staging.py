@@ -49,9 +49,9 @@ def stage_sales(
     versions = table.as_stored(order_versions(copies))
     existing = {totals: build for totals, build in rollups.items() if warehouse.holds(totals)}
     if existing:
-        with cached(versions):
-            _refresh_touched_days(warehouse, table, versions, existing)
-            warehouse.upsert(table, versions)
+        with cached(table.one_per_key(versions)) as latest:
+            _refresh_touched_days(warehouse, table, latest, existing)
+            warehouse.upsert(table, latest)
     else:
         warehouse.upsert(table, versions)
     for totals, build in rollups.items():
