@@ -22,6 +22,11 @@ def days_ago(now: datetime, days: int) -> date:
     return now.date() - timedelta(days=days)
 
 
+def midnight(day: date) -> datetime:
+    """The moment that opens a day."""
+    return datetime.combine(day, time.min)
+
+
 @dataclass(frozen=True)
 class DateRange:
     """The days from `first` to `last`, both included. Iterating yields them in order."""

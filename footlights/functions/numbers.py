@@ -6,6 +6,8 @@ return null for text they cannot read and never raise, whether or not ANSI mode
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,6 +74,12 @@ def ratio(dividend: ColumnOrName, divisor: ColumnOrName, scale: int = 1) -> Colu
     return F.try_divide(scaled, as_column(divisor).cast("double"))
 
 
+def grade(value: Column, limits: Mapping[str, float], beyond: str) -> Column:
+    """The first label whose limit the value does not exceed; `beyond` above all, and for null."""
+    within_limits = (F.when(value <= limit, label) for label, limit in limits.items())
+    return F.coalesce(*within_limits, F.lit(beyond))
+
+
 def array_sum(values: ColumnOrName, as_type: str) -> Column:
     """The sum of an array's non-null numbers; 0 for an empty or null array."""
     return F.aggregate(

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from footlights.functions.text import WHITE_SPACE, ColumnOrName
 
 # An object with one of these fields is a seat; it is free if one of the flags has such a value.
-SEAT_FIELDS = ("seat_id", "available", "admission")
+SEAT_FIELDS = frozenset({"seat_id", "available", "admission"})
 FREE_FLAGS = ("available", "admission", "is_free")
 FREE_VALUES = (True, "1", "true", "True")
+# The only fields below which further seats are looked for.
+CONTAINER_FIELDS = frozenset({"zones", "seats", "offers", "data"})
 
 
 def count_seats(body: ColumnOrName) -> Column:
@@ -42,15 +44,18 @@ def count_seats(body: ColumnOrName) -> Column:
         pending = [document]
         while pending:
             node = pending.pop()
-            if isinstance(node, list):
-                pending += reversed(node)
-            elif isinstance(node, dict):
-                if not node.keys().isdisjoint(SEAT_FIELDS):
+            if isinstance(node, dict):
+                if not SEAT_FIELDS.isdisjoint(node):
                     yield node
-                pending += filter(None, reversed(children(node)))
+                if not CONTAINER_FIELDS.isdisjoint(node):
+                    pending += reversed(children(node))
+            elif isinstance(node, list):
+                pending += reversed(node)
 
     def seat_id(seat: dict) -> str:
-        value = seat.get("id") if seat.get("seat_id") in (None, "", 0) else seat["seat_id"]
+        value = seat.get("seat_id")
+        if value in (None, "", 0):
+            value = seat.get("id")
         return str(value).strip(WHITE_SPACE) if type(value) in (str, int) else ""
 
     def totals(text: str | None) -> tuple[int, int]:

@@ -13,7 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footlights.clock import UTC_OFFSET
-from footlights.functions.text import ColumnOrName, as_column, matches_padded, matches_whole, trimmed
+from footlights.functions.text import (
+    ColumnOrName,
+    as_column,
+    matches_padded,
+    matches_whole,
+    trimmed,
+)
 
 ISO_DATE = "yyyy-MM-dd"
 DOTTED_DATE = "dd.MM.yyyy"

@@ -31,11 +31,11 @@ def canonical_city(rows: DataFrame, aliases: DataFrame, column: str = "city") ->
 @cache
 def _tag_columns() -> dict[str, Column]:
     city, day, month = (F.regexp_extract("utm_content", CONTENT_TAG, part) for part in (1, 2, 3))
-    decoded = {"utm_city": F.lower(city), "utm_day": day.cast("int"), "utm_month": month.cast("int")}
-    tag = F.col("utm_content")
+    parts = (F.lower(city), day.cast("int"), month.cast("int"))
+    is_valid, has_form = (F.col("utm_content").rlike(p) for p in (CONTENT_TAG, CONTENT_TAG_FORM))
     return {
-        name: F.when(tag.rlike(CONTENT_TAG), decoded[name]).when(~tag.rlike(CONTENT_TAG_FORM), blank)
-        for name, blank in UNDECODED.items()
+        name: F.when(is_valid, part).when(~has_form, blank)
+        for (name, blank), part in zip(UNDECODED.items(), parts)
     }
 
 

@@ -68,14 +68,13 @@ def named_ad_days(
     """The rows of the ad staging table: latest figures with names, city and a numeric key."""
     entries = stat_entries(stats).where("accepted").where(within("stat_date", date_from, date_to))
     digest = F.md5(F.concat_ws("|", *AD_DAY_KEY, *UTM_COLUMNS))
+    first_64_bits = F.conv(F.substring(digest, 1, 16), 16, 10)
     days = social_ad_days(entries, located_ads(objects))
     rows = (
         lookup(days, campaign_names(objects), "campaign_id")
         .fillna("", ["campaign_name", "ad_name", "city"])
         .withColumns({column: F.lower(column) for column in UTM_COLUMNS})
-        .withColumns(
-            {"spend_minor": to_minor("spend"), "dedup_key": F.conv(F.left(digest, F.lit(16)), 16, 10)}
-        )
+        .withColumns({"spend_minor": to_minor("spend"), "dedup_key": first_64_bits})
     )
     return AD_STAGING.as_stored(rows)
 
@@ -114,7 +113,8 @@ def social_ads_export(
 
     def named_rows() -> DataFrame:
         landing = Landing(spark, input_dir)
-        return named_ad_days(landing.read("ad_stats"), landing.read("ad_objects"), date_from, date_to)
+        stats, objects = landing.read("ad_stats"), landing.read("ad_objects")
+        return named_ad_days(stats, objects, date_from, date_to)
 
     if dry_run:
         rows = AD_STAGING.as_read(named_rows())

@@ -35,4 +35,5 @@ def ad_figure_versions(stats: DataFrame, objects: DataFrame, now: datetime) -> D
     entries = stat_entries(stats).where(F.col("accepted") & finished)
     city = first_non_empty("city_tag", F.lower("utm_content"), default=UNKNOWN)
     detailed = with_ad_details(entries, described_ads(objects), ["city_tag"])
-    return AD_FIGURES.as_stored(detailed.withColumns({"city": city, "loaded_at": F.col("fetched_at")}))
+    versions = detailed.withColumns({"city": city, "loaded_at": F.col("fetched_at")})
+    return AD_FIGURES.as_stored(versions)

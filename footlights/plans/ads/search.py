@@ -58,15 +58,10 @@ def search_lines(files: DataFrame) -> DataFrame:
     A number column that a report lacks altogether counts as 0.
     """
     grids = files.where("kind = 'search_ads'").withColumn("grid", tsv_grid("body"))
-    fields = _typed_fields()
-    lines = (
-        named_cells(grids, _HEADERS)
-        .where("cells <> array('')")
-        .withColumns(fields)
-        .selectExpr("account", *fields, *SEARCH_ADS.version, "size(cells) = size(header) AS is_whole")
-    )
+    lines = named_cells(grids, _HEADERS).where("cells <> array('')").withColumns(_typed_fields())
     readable = " AND ".join(f"{c} IS NOT NULL" for c in ("stat_date", "spend", *_COUNT_HEADERS))
-    return with_verdict(lines, "accepted", F.expr(f"is_whole AND {readable}")).drop("is_whole")
+    checked = with_verdict(lines, "accepted", F.expr(f"size(cells) = size(header) AND {readable}"))
+    return checked.selectExpr("account", *_typed_fields(), *SEARCH_ADS.version, "accepted")
 
 
 def search_ads_ingest(

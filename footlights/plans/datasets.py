@@ -6,13 +6,14 @@ on the fly from the landed inputs, by the same functions the load uses and with
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footlights.clock import DEFAULT_NOW
+from footlights.clock import DEFAULT_NOW, midnight
 from footlights.functions.numbers import money, sum_money
 from footlights.functions.tags import UTM_COLUMNS
 from footlights.functions.times import within
@@ -28,12 +29,15 @@ from footlights.plans.ticketing.events import EVENTS, event_versions
 from footlights.plans.ticketing.facts import SALES_DAILY, sum_sales
 from footlights.plans.ticketing.inventory import INVENTORY_SNAPSHOTS, inventory_snapshots
 from footlights.plans.ticketing.lists import CLIENTS
-from footlights.plans.ticketing.orders import SALES, current_sales
+from footlights.plans.ticketing.orders import SALES, current_sales, sales_since
 from footlights.plans.uploads.mail import MAIL_SALES, mailed_rows
 from footlights.plans.uploads.sales_plan import SALES_PLAN, plan_records
 from footlights.plans.uploads.sheets import SheetTab
+from footlights.sources import folders
 from footlights.sources.landing import Landing
-from footlights.warehouse import DELETED, JOB_RUNS, Table, Warehouse
+from footlights.warehouse import DELETED, JOB_RUNS, Run, Table, Warehouse
+
+log = logging.getLogger(__name__)
 
 
 class Datasets:
@@ -53,28 +57,47 @@ class Datasets:
         self.now = now
         self.landed = Landing(spark, input_dir, before=landed_before).read
         self._warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else None
+        if self._warehouse and not folders.entries(spark, self._warehouse.root):
+            raise FileNotFoundError(f"there is no warehouse in {warehouse_dir}")
+
+    @classmethod
+    def of_run(
+        cls, run: Run, input_dir: str, staged: bool, landed_before: datetime | None = None
+    ) -> Datasets:
+        """What a job builds on: its own warehouse's tables if `staged`, else the landed inputs."""
+        warehouse_dir = run.warehouse.root if staged else None
+        return cls(run.warehouse.spark, input_dir, warehouse_dir, run.now, landed_before)
 
     def stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if there is a warehouse, else what `derive` makes of the inputs."""
-        return self._warehouse.read(table) if self._warehouse else derive()
+        if self._warehouse is None:
+            return derive()
+        if not self._warehouse.holds(table):
+            log.warning("table %s is empty; has its load run?", table.name)
+        return self._warehouse.read(table)
 
-    def _merged(self, table: Table, parse: Callable[..., DataFrame], landed: str) -> DataFrame:
+    def _merged(self, table: Table, parse: Callable[..., DataFrame], source: str) -> DataFrame:
         """The table of a load that upserts the rows that `parse` accepts from one input."""
-        return self.stored_or(table, lambda: table.current(parse(self.landed(landed)).where("accepted")))
+        return self.stored_or(
+            table, lambda: table.current(parse(self.landed(source)).where("accepted"))
+        )
 
     def aliases(self) -> DataFrame:
         """City codes and spellings with the cities they stand for."""
         return self.landed("city_aliases")
 
-    def sales(self) -> DataFrame:
-        """One sale per paid order, with its sales_date and client_id."""
+    def sales(self, first_day: date | None = None) -> DataFrame:
+        """One sale per paid order, with its sales_date and client_id, optionally from a day on."""
         if self._warehouse:
-            return self._warehouse.stored(SALES).where(~F.col(DELETED))
-        return current_sales(self.landed("ticket_orders"))
+            stored = self._warehouse.stored(SALES)
+            return stored.where(~F.col(DELETED) & within("sales_date", first_day))
+        orders = self.landed("ticket_orders")
+        return sales_since(orders, midnight(first_day)) if first_day else current_sales(orders)
 
-    def daily_sales(self) -> DataFrame:
-        """Tickets and revenue of paid orders per day, event and city."""
-        return self.stored_or(SALES_DAILY, lambda: sum_sales(self.sales()))
+    def daily_sales(self, first_day: date | None = None) -> DataFrame:
+        """Tickets and revenue of paid orders per day, event and city, optionally from a day on."""
+        facts = self.stored_or(SALES_DAILY, lambda: sum_sales(self.sales(first_day)))
+        return facts.where(within("sales_date", first_day))
 
     def events(self) -> DataFrame:
         """The event dimension."""
@@ -155,14 +178,13 @@ class Datasets:
             entries = stat_entries(self.landed("ad_stats")).where("accepted")
             return social_ad_days(entries, described_ads(self.landed("ad_objects")))
 
+        def derive_search() -> DataFrame:
+            lines = search_lines(self.landed("report_files")).where("accepted")
+            return SEARCH_ADS.one_per_key(lines)
+
         networks = {
             "social": self.stored_or(SOCIAL_ADS, derive_social),
-            "search": self.stored_or(
-                SEARCH_ADS,
-                lambda: SEARCH_ADS.one_per_key(
-                    search_lines(self.landed("report_files")).where("accepted")
-                ),
-            ),
+            "search": self.stored_or(SEARCH_ADS, derive_search),
         }
         figures = ["impressions", "clicks", money("spend").alias("spend")]
         columns = [F.col("stat_date").alias("d"), *figures, *UTM_COLUMNS]

@@ -20,7 +20,7 @@ def _land(landing: Landing, table: str, files: DataFrame) -> int:
     """Append the rows of the files that the table lacks, and return their number."""
     rows = CONVERTERS[table](files).to(StructType.fromDDL(SCHEMAS[table]))
     if folders.entries(landing.spark, landing.path(table)):
-        rows = rows.join(landing.read(table), rows.columns[0], "left_anti")
+        rows = rows.join(landing.scan(table), rows.columns[0], "left_anti")
     added = Observation()
     counted = rows.hint("rebalance").observe(added, F.count("*").alias("rows"))
     counted.write.mode("append").parquet(landing.path(table))

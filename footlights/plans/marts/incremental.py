@@ -66,8 +66,7 @@ def refresh_sales_mart(
     change log instead of the landed ones.
     """
     with job_run("refresh_sales_mart", spark, output_dir, now) as run:
-        warehouse = run.warehouse
-        data = Datasets(spark, input_dir, warehouse.root if staged else None, now, landed_before)
+        warehouse, data = run.warehouse, Datasets.of_run(run, input_dir, staged, landed_before)
         affected = None
         if warehouse.holds(LIVE_SALES_MART):
             affected = days_in(data.change_log(days_ago(now, window_days)), "event_date")
@@ -93,8 +92,7 @@ def refresh_ads_mart(
     With `staged`, figures come from the stored capture instead of the landed statistics.
     """
     with job_run("refresh_ads_mart", spark, output_dir, now) as run:
-        warehouse = run.warehouse
-        data = Datasets(spark, input_dir, warehouse.root if staged else None, now, landed_before)
+        warehouse, data = run.warehouse, Datasets.of_run(run, input_dir, staged, landed_before)
         rows, affected = live_ads_rows(data.ad_figures_by_city()), None
         if warehouse.holds(LIVE_ADS_MART):
             rows = run.cache(rows.where(F.col("stat_date") >= days_ago(now, window_days)))

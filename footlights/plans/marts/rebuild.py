@@ -65,7 +65,7 @@ def rebuild_sales_mart(
     instead of the landed reports.
     """
     with job_run("rebuild_sales_mart", spark, output_dir, now) as run:
-        data = Datasets(spark, input_dir, run.warehouse.root if staged else None, now, landed_before)
+        data = Datasets.of_run(run, input_dir, staged, landed_before)
         dates = requested_range(now, date_from, date_to, days)
         run.warehouse.replace(SALES_MART, sales_mart_rows(data.report_lines()), dates)
     return run.warehouse.read(SALES_MART)
@@ -89,7 +89,7 @@ def rebuild_ads_mart(
     instead of the landed statistics.
     """
     with job_run("rebuild_ads_mart", spark, output_dir, now) as run:
-        data = Datasets(spark, input_dir, run.warehouse.root if staged else None, now, landed_before)
+        data = Datasets.of_run(run, input_dir, staged, landed_before)
         dates = requested_range(now, date_from, date_to, days)
         run.warehouse.replace(ADS_MART, ads_mart_rows(data.staged_ads(), data.aliases()), dates)
     return run.warehouse.read(ADS_MART)

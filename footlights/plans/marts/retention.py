@@ -46,14 +46,14 @@ VERSIONED_TABLES = (ORDER_STATE, AD_FIGURES, *(listing.table for listing in LIST
 
 def _store_and_expire(run: Run, input_dir: str, copy: WorkingCopy) -> DataFrame:
     warehouse, table = run.warehouse, copy.table
-    loaded_at = table.layout.source
+    loaded_at, cutoff = table.layout.source, run.now - timedelta(days=copy.lifetime_days)
     since = None
     if warehouse.holds(table):
         # Rows at or before the cutoff must not come back, even if no stored row is newer.
         newest = warehouse.read(table).select(F.max(loaded_at)).first()[0]
-        since = (newest or run.now - timedelta(days=copy.lifetime_days)) + timedelta.resolution
-    warehouse.append(table, Landing(warehouse.spark, input_dir, since).read(copy.source))
-    deleted = warehouse.expire(table, run.now - timedelta(days=copy.lifetime_days))
+        since = (newest or cutoff) + timedelta.resolution
+    warehouse.append(table, Landing(warehouse.spark, input_dir, since).scan(copy.source))
+    deleted = warehouse.expire(table, cutoff)
     run.note(**{f"expired_{copy.name}": deleted})
     return warehouse.read(table).select(
         F.count("*").alias("kept_rows"),
@@ -75,7 +75,8 @@ def staging_retention(
     The landed inputs themselves are only read.
     """
     with job_run("staging_retention", spark, output_dir, now) as run:
-        reports = concurrently(spark, [partial(_store_and_expire, run, input_dir, c) for c in copies])
+        steps = [partial(_store_and_expire, run, input_dir, copy) for copy in copies]
+        reports = concurrently(spark, steps)
     return stack_labelled("table_name", {c.name: report for c, report in zip(copies, reports)})
 
 

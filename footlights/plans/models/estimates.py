@@ -45,7 +45,8 @@ def approx_buyers_by_city(
 def approx_load_lag_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate each day's median and tail delay between an order change and its capture."""
     changes = with_capture_lag(Landing(spark, input_dir).read("order_changes"))
-    quantiles = F.percentile_approx("lag_seconds", [p / 100 for p in PERCENTILES], QUANTILE_ACCURACY)
+    shares = [percentile / 100 for percentile in PERCENTILES]
+    quantiles = F.percentile_approx("lag_seconds", shares, QUANTILE_ACCURACY)
     return (
         changes.select("change_id", "load_date", "lag_seconds")
         .distinct()

@@ -96,9 +96,9 @@ def violations(indicators: DataFrame, objectives: Sequence[Objective], now: date
     )
 
     def beyond(lower_multiple: float, upper_multiple: float) -> Column:
+        value, limit = F.col("value"), F.col("threshold")
         # Rounded, as 0.8 × 0.9 in doubles is a little more than 0.72.
-        lower, upper = (F.round(F.col("threshold") * m, 12) for m in (lower_multiple, upper_multiple))
-        value = F.col("value")
+        lower, upper = F.round(limit * lower_multiple, 12), F.round(limit * upper_multiple, 12)
         return F.when(F.col("metric") == COMPLETENESS, value < lower).otherwise(value > upper)
 
     severity = F.when(beyond(CRITICAL_BELOW, CRITICAL_ABOVE), "critical").otherwise("warning")
@@ -117,15 +117,11 @@ def recent_runs(runs: DataFrame, statuses: Sequence[str], now: datetime) -> Data
 
 def failures(data: Datasets) -> DataFrame:
     """The runs that failed lately and the sources that are more than two days behind."""
-    failed = recent_runs(data.job_runs(), FAILED, data.now)
-    stale = source_lags(data).where(F.col("days_behind") > WARNING_DAYS)
-    return stack_labelled(
-        "kind",
-        {
-            FAILED_JOB: failed.selectExpr("run_id AS subject", "job AS name", "started_at", "message"),
-            STALE_SOURCE: stale.selectExpr("source AS subject", "source AS name", "days_behind"),
-        },
-    )
+    runs = recent_runs(data.job_runs(), FAILED, data.now)
+    failed = runs.selectExpr("run_id AS subject", "job AS name", "started_at", "message")
+    sources = source_lags(data).where(F.col("days_behind") > WARNING_DAYS)
+    stale = sources.selectExpr("source AS subject", "source AS name", "days_behind")
+    return stack_labelled("kind", {FAILED_JOB: failed, STALE_SOURCE: stale})
 
 
 def slo_guard(
@@ -139,7 +135,7 @@ def slo_guard(
 ) -> DataFrame:
     """Raise an alert for each indicator of today or yesterday that misses its objective."""
     with job_run("slo_guard", spark, output_dir, now) as run:
-        data = Datasets(spark, input_dir, run.warehouse.root if staged else None, now)
+        data = Datasets.of_run(run, input_dir, staged)
         indicators = measure_indicators(data, DateRange.ending(now.date(), 2))
         found = checkpointed(violations(indicators, objectives, now))
         subject = F.concat_ws(" ", "mart", "metric", "d")
@@ -165,7 +161,7 @@ def failure_alerts(
 ) -> DataFrame:
     """Raise an alert for each recently failed run and each stale source, and log a digest."""
     with job_run("failure_alerts", spark, output_dir, now) as run:
-        data = Datasets(spark, input_dir, run.warehouse.root if staged else None, now)
+        data = Datasets.of_run(run, input_dir, staged)
         found = checkpointed(failures(data))
         is_run = F.col("kind") == FAILED_JOB
         raise_alerts(

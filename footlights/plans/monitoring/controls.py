@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW, days_ago
-from footlights.functions.numbers import from_minor, sum_money
+from footlights.functions.numbers import from_minor, grade, sum_money
 from footlights.functions.text import or_default
 from footlights.operators.frames import stack, stack_labelled, summarise_each
 from footlights.plans import replays
@@ -148,7 +148,8 @@ def smoke_check_suite(
 
     def result(name: str, status: Column, caption: str, figure: Column) -> Column:
         message = F.concat(F.lit(f"{caption}: "), or_default(figure.cast("string"), "none"))
-        return F.struct(F.lit(name).alias("check_name"), status.alias("status"), message.alias("message"))
+        fields = {"check_name": F.lit(name), "status": status, "message": message}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
 
     def check(name: str, figure: str, rule: str, caption: str) -> Column:
         status = F.when(F.expr(f"{figure} {rule}"), "OK").otherwise("ERROR")
@@ -165,7 +166,7 @@ def smoke_check_suite(
         check("no_critical_alerts", "failures", "= 0", "failed runs in 24 hours"),
     )
     failed = F.array_size(F.array_remove("checks.status", "OK"))
-    grade = F.when(failed == 0, "OK").when(failed <= TOLERATED_FAILURES, "WARNING").otherwise("ERROR")
-    health = result("system_health", grade, "failed checks", failed)
+    overall = grade(failed, {"OK": 0, "WARNING": TOLERATED_FAILURES}, "ERROR")
+    rows = F.array_append("checks", result("system_health", overall, "failed checks", failed))
     evidence = _smoke_evidence(Datasets(spark, input_dir, warehouse_dir, now))
-    return evidence.select(checks.alias("checks")).select(F.inline(F.array_append("checks", health)))
+    return evidence.select(checks.alias("checks")).select(F.inline(rows))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW, DateRange
+from footlights.functions.numbers import grade
 from footlights.functions.times import local_time, ticks_between, within
-from footlights.operators.frames import calendar, stack_labelled, summarise_each
+from footlights.operators.frames import calendar, summarise_each
 from footlights.plans.datasets import Datasets
 from footlights.sources.api_pages import answered
 from footlights.sources.landing import Landing
@@ -25,7 +26,7 @@ LIGHT_HOURS = {"sales": (2, 6), "ads": (3, 8), "overall": (3, 8)}
 def lag_status(days_behind: Column) -> Column:
     """'ok', 'warning' or 'error'; a source without any date is in error."""
     ok, warning, error = STATUSES
-    return F.when(days_behind <= OK_DAYS, ok).when(days_behind <= WARNING_DAYS, warning).otherwise(error)
+    return grade(days_behind, {ok: OK_DAYS, warning: WARNING_DAYS}, error)
 
 
 def source_lags(data: Datasets) -> DataFrame:
@@ -56,9 +57,8 @@ def source_freshness(
     lags = source_lags(Datasets(spark, input_dir, warehouse_dir, now))
     graded = lags.withColumn("status", lag_status(F.col("days_behind")))
     worst = F.max_by("status", F.array_position(F.lit(list(STATUSES)), F.col("status")))
-    return graded.agg(
-        F.collect_list(F.struct("*")).alias("sources"), worst.alias("overall_status")
-    ).select(F.inline("sources"), "overall_status")
+    # The window spans the three summary rows only.
+    return graded.withColumn("overall_status", worst.over(Window.partitionBy()))
 
 
 def load_freshness_lights(
@@ -67,10 +67,10 @@ def load_freshness_lights(
     """Show the time since each feed last delivered, with lights for sales, ads and both."""
     landing = Landing(spark, input_dir)
     deliveries = {
-        "sales": landing.read("order_changes"),
-        "ads": landing.read("ad_stats"),
-        "mail": landing.read("mail_contents").withColumnRenamed("received_at", "fetched_at"),
-        "inventory": answered(landing.read("api_responses"), ["event_seats"]),
+        "sales": landing.scan("order_changes"),
+        "ads": landing.scan("ad_stats"),
+        "mail": landing.scan("mail_contents").withColumnRenamed("received_at", "fetched_at"),
+        "inventory": answered(landing.scan("api_responses"), ["event_seats"]),
     }
     feeds = summarise_each(
         "source",
@@ -86,6 +86,7 @@ def load_freshness_lights(
         F.when(sales <= ads, sales).when(ads < sales, ads).alias("last_loaded_at"),
         F.lit(None).cast("bigint").alias("rows_48h"),
     )
+    # The four summary rows are folded into one, so that no feed is scanned again for the fifth.
     rows = feeds.agg(F.array_append(F.collect_list(F.struct("*")), overall).alias("feeds"))
     return (
         rows.select(F.inline("feeds"))
@@ -102,8 +103,7 @@ def load_freshness_lights(
 
 def _light_of(source: str) -> Column:
     green, yellow = LIGHT_HOURS[source]
-    hours = F.col("hours_since")
-    light = F.when(hours <= green, "green").when(hours <= yellow, "yellow").otherwise("red")
+    light = grade(F.col("hours_since"), {"green": green, "yellow": yellow}, "red")
     return F.when(F.col("source") == source, light)
 
 

@@ -16,7 +16,6 @@ from footlights.plans.datasets import Datasets
 from footlights.plans.marts.order_state import live_orders
 from footlights.warehouse import Table, Warehouse, by_value, job_run
 
-MARTS = ("sales", "ads")
 FRESHNESS, COMPLETENESS, LATENCY = "freshness_hours", "completeness_ratio", "latency_hours"
 HOURS_WITHOUT_DATA = 24.0
 
@@ -37,33 +36,32 @@ def _freshness(last_load: Column, now: datetime) -> Column:
     return _hours_from_zero(last_load, local_time(now), HOURS_WITHOUT_DATA)
 
 
-def measure_indicators(data: Datasets, days: DateRange) -> DataFrame:
-    """One row per day, mart and metric, also for days without any data."""
-    measured = within("d", days.first, days.last)
-    load_span = [F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")]
+def _daily_counts(data: Datasets, days: DateRange) -> DataFrame:
+    """Per day and mart: its staging and mart rows, and its first and last load time."""
     log = data.change_log(days.first)
-    changes = log.groupBy(F.col("event_date").alias("d")).agg(
-        F.count_distinct("change_id").alias("staging_rows"), *load_span
-    )
-    groups = (
-        live_orders(log)
-        .groupBy(F.col("event_date").alias("d"))
-        .agg(F.count_distinct("city", "event_id").alias("mart_rows"))
-    )
-    ads = (
-        data.ad_figures_by_city()
-        .groupBy(F.col("stat_date").alias("d"))
-        .agg(F.count("*").alias("staging_rows"), F.count_distinct("city").alias("mart_rows"), *load_span)
+    ads = data.ad_figures_by_city().withColumnRenamed("stat_date", "d")
+    day = F.col("event_date").alias("d")
+    load_span = [F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")]
+    changes = log.groupBy(day).agg(F.count_distinct("change_id").alias("staging_rows"), *load_span)
+    mart_rows = F.count_distinct("city", "event_id").alias("mart_rows")
+    sales = [changes, live_orders(log).groupBy(day).agg(mart_rows)]
+    ad_counts = ads.groupBy("d").agg(
+        F.count("*").alias("staging_rows"), F.count_distinct("city").alias("mart_rows"), *load_span
     )
     every_day = calendar(log.sparkSession, days)
-    evidence = {"sales": stack([every_day, changes, groups]), "ads": stack([every_day, ads])}
-    totals = (
-        stack_labelled("mart", evidence)
-        .where(measured)
+    parts = {"sales": stack([every_day, *sales]), "ads": stack([every_day, ad_counts])}
+    return (
+        stack_labelled("mart", parts)
+        .where(within("d", days.first, days.last))
         .groupBy("d", "mart")
         .agg(*(F.max(c).alias(c) for c in ("staging_rows", "mart_rows", "first_load", "last_load")))
         .fillna(0)
     )
+
+
+def measure_indicators(data: Datasets, days: DateRange) -> DataFrame:
+    """One row per day, mart and metric. A day without staging rows counts as complete."""
+    totals = _daily_counts(data, days)
     metrics = {
         FRESHNESS: _freshness(F.when(F.col("mart_rows") > 0, F.col("last_load")), data.now),
         COMPLETENESS: F.least(ratio("mart_rows", "staging_rows"), F.lit(1.0)),
@@ -97,6 +95,6 @@ def sli_daily(
     """Measure and store freshness, completeness and latency of both marts for the last days."""
     with job_run("sli_daily", spark, output_dir, now) as run:
         measured = DateRange.ending(now.date(), days)
-        data = Datasets(spark, input_dir, run.warehouse.root if staged else None, now)
+        data = Datasets.of_run(run, input_dir, staged)
         run.warehouse.upsert(INDICATORS, measure_indicators(data, measured))
     return run.warehouse.read(INDICATORS).where(within("d", measured.first, measured.last))

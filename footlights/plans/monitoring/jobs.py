@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footlights.clock import DEFAULT_NOW, days_ago
+from footlights.clock import DEFAULT_NOW, days_ago, midnight
 from footlights.functions import json_values as J
 from footlights.functions.numbers import ratio
 from footlights.functions.text import or_default
@@ -22,8 +22,8 @@ HEALTHY_FOR, LATE_FOR = timedelta(hours=1), timedelta(hours=6)
 
 
 def _runs_of_last_days(data: Datasets, days: int) -> DataFrame:
-    midnight = datetime.combine(days_ago(data.now, days), time.min)
-    return data.job_runs().where(F.col("started_at") >= local_time(midnight))
+    start = midnight(days_ago(data.now, days))
+    return data.job_runs().where(F.col("started_at") >= local_time(start))
 
 
 def job_health(
@@ -72,13 +72,16 @@ def job_run_stats(
     runs = _runs_of_last_days(Datasets(spark, input_dir, warehouse_dir, now), days)
     status = F.col("status")
     outcome = (
-        F.when(status.isin(*SUCCEEDED), "success").when(status.isin(*FAILED), "error").otherwise(status)
+        F.when(status.isin(*SUCCEEDED), "success")
+        .when(status.isin(*FAILED), "error")
+        .otherwise(status)
     )
 
     def job_total(*outcomes: str) -> Column:
         counted = F.when(F.col("outcome").isin(*outcomes), F.col("runs")).otherwise(0)
         return F.sum(counted).over(Window.partitionBy("job"))
 
+    success_rate = ratio(job_total("success"), job_total("success", "error"), 100)
     return (
         J.with_document(runs, "metrics")
         .withColumn("duration", or_default(J.as_integer(J.field("document", "duration")), 0))
@@ -90,7 +93,7 @@ def job_run_stats(
             F.avg("duration").alias("avg_duration"),
             F.max("duration").alias("max_duration"),
         )
-        .withColumn("success_rate_pct", ratio(job_total("success"), job_total("success", "error"), 100))
+        .withColumn("success_rate_pct", success_rate)
     )
 
 
@@ -119,13 +122,8 @@ def recent_job_runs(
     spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, *, top: int = 50
 ) -> DataFrame:
     """Show the newest runs with their duration in minutes, null for those still going."""
-    runs = Datasets(spark, input_dir, warehouse_dir).job_runs().select(
-        "run_id",
-        "job",
-        "started_at",
-        "status",
-        (seconds_between("started_at", "finished_at").cast("double") / 60).alias("duration_minutes"),
-        "rows_processed",
-        "message",
-    )
-    return top_n(runs, top, [F.desc("started_at"), F.desc("run_id")])
+    minutes = seconds_between("started_at", "finished_at").cast("double") / 60
+    shown = ["run_id", "job", "started_at", "status", minutes.alias("duration_minutes")]
+    runs = Datasets(spark, input_dir, warehouse_dir).job_runs()
+    newest_first = [F.desc("started_at"), F.desc("run_id")]
+    return top_n(runs.select(*shown, "rows_processed", "message"), top, newest_first)

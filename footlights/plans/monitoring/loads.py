@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footlights.clock import DEFAULT_NOW
+from footlights.clock import DEFAULT_NOW, midnight
 from footlights.functions.times import day_of, hours_between, local_time
 from footlights.operators.frames import stack, stack_labelled, summarise_each
 from footlights.plans.ads.figures import SOURCE_LAG_DAYS
@@ -23,7 +23,7 @@ from footlights.plans.marts.order_state import live_orders
 from footlights.plans.monitoring.freshness import lag_status
 from footlights.plans.monitoring.quality import PLAUSIBLE_REVENUE, PLAUSIBLE_TICKETS, count_where
 from footlights.plans.ticketing.inventory import INVENTORY_LATEST
-from footlights.plans.uploads.sheets import EVENTS_TAB, INVENTORY_TAB, SALES_TAB, TABS
+from footlights.plans.uploads.sheets import EVENTS_TAB, INVENTORY_TAB, SALES_TAB, TABS, SheetTab
 from footlights.sources.landing import Landing
 from footlights.sources.sheets import check_headers
 from footlights.streaming.capture import PROGRESS_MARKS
@@ -85,15 +85,16 @@ def sheet_load_summary(
     """Show per spreadsheet tab how fresh it is, and how many reads and rows could be loaded."""
     reads = Landing(spark, input_dir).read("sheet_reads")
     checked = check_headers(reads).select("tab", "read_at", "passed")
-    tabs = {
-        tab.name: stack([checked.where(F.col("tab") == tab.name), tab.versions(reads)[["accepted"]]])
-        for tab in TABS
-    }
+
+    def reads_and_rows(tab: SheetTab) -> DataFrame:
+        rows = tab.versions(reads).select("accepted")
+        return stack([checked.where(F.col("tab") == tab.name), rows])
+
     last_sound_read = F.max(F.when(F.col("passed"), F.col("read_at")))
     days_behind = F.datediff(F.lit(now.date()), day_of(last_sound_read))
     return summarise_each(
         "tab",
-        tabs,
+        {tab.name: reads_and_rows(tab) for tab in TABS},
         F.count("passed").alias("reads"),
         F.count_if(~F.col("passed")).alias("refused_reads"),
         F.count_if("accepted").alias("accepted_rows"),
@@ -149,18 +150,17 @@ def capture_windows(
             marks = Warehouse(spark, warehouse_dir).read(PROGRESS_MARKS)
             polls = marks.where(F.col("source") == source).selectExpr("loaded_until AS fetched_at")
         else:
-            polls = Landing(spark, input_dir).read(source)
-        last_poll = F.max("fetched_at")
+            polls = Landing(spark, input_dir).scan(source)
+        last_poll, end = F.max("fetched_at"), moment - lag
         resume_from = last_poll.cast(unit).cast("timestamp_ntz") - F.lit(2 * lag)
         return polls.agg(
             last_poll.alias("captured_until"),
-            F.greatest(resume_from, local_time(moment - lag - CAPTURE_WINDOW)).alias("window_start"),
-            local_time(moment - lag).alias("window_end"),
+            F.greatest(resume_from, local_time(end - CAPTURE_WINDOW)).alias("window_start"),
+            local_time(end).alias("window_end"),
         )
 
-    today, ad_lag = datetime.combine(now.date(), time.min), timedelta(days=SOURCE_LAG_DAYS)
     windows = {
         "order_changes": window("order_changes", now, SAFETY_LAG, "timestamp_ntz"),
-        "ad_stats": window("ad_stats", today, ad_lag, "date"),
+        "ad_stats": window("ad_stats", midnight(now.date()), timedelta(SOURCE_LAG_DAYS), "date"),
     }
     return stack_labelled("source", windows)

@@ -59,7 +59,7 @@ def version_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile the versions and repeated keys that each versioned input holds before compaction."""
     landing = Landing(spark, input_dir)
     tables = {
-        name: _keys_and_versions(landing.read(name), key, ARRIVAL_TIMES[name])
+        name: _keys_and_versions(landing.scan(name), key, ARRIVAL_TIMES[name])
         for name, key in VERSIONED_INPUTS.items()
     }
     total_rows, distinct_keys = or_default(F.sum("copies"), 0), F.count("copies")

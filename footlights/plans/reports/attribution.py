@@ -153,7 +153,7 @@ def campaign_performance(
     """
     data = Datasets(spark, input_dir, warehouse_dir, now)
     city_revenue = (
-        _with_tagged_city(data.sales().where(F.col("sales_date") >= days_ago(now, days)), data)
+        _with_tagged_city(data.sales(days_ago(now, days)), data)
         .where("city <> ''")
         .groupBy("city")
         .agg(sum_money("revenue").alias("city_revenue"))

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footlights.clock import DEFAULT_NOW, days_ago
+from footlights.clock import DEFAULT_NOW, DateRange, days_ago
 from footlights.functions.numbers import money, sum_money
 from footlights.functions.text import first_non_empty
 from footlights.operators.ranking import top_n
@@ -20,10 +20,6 @@ UNNAMED_EVENT = "Unknown Event"
 _EVENT_IN_CITY = ["event_id", "city"]
 
 
-def _two_weeks(data: Datasets) -> DataFrame:
-    return data.daily_sales().where(F.col("sales_date") >= days_ago(data.now, 14))
-
-
 def event_sales_dashboard(
     spark: SparkSession,
     input_dir: str,
@@ -41,7 +37,7 @@ def event_sales_dashboard(
         return F.when(F.col("sales_date") == now.date(), F.col(figure))
 
     sales = (
-        _two_weeks(data)
+        data.daily_sales(days_ago(now, 14))
         .groupBy(*_EVENT_IN_CITY)
         .agg(
             F.sum(today("tickets_sold")).alias("tickets_today"),
@@ -88,10 +84,9 @@ def recent_sales_with_inventory(
         return F.sum(counted).over(Window.partitionBy(*_EVENT_IN_CITY))
 
     return (
-        _two_weeks(data)
-        .withColumns(
-            {"tickets_14d": over_14_days("tickets_sold"), "revenue_14d": money(over_14_days("revenue"))}
-        )
+        data.daily_sales(days_ago(now, 14))
+        .withColumn("tickets_14d", over_14_days("tickets_sold"))
+        .withColumn("revenue_14d", money(over_14_days("revenue")))
         .join(last_known_stock(data.inventory(), _EVENT_IN_CITY), _EVENT_IN_CITY, "left")
         .join(data.events().select("event_id", "event_name"), "event_id", "left")
         .select(
@@ -119,7 +114,7 @@ def event_sales_14d(
 ) -> DataFrame:
     """Total each event's sales per city over the 14 days that end today, with the event's name."""
     data = Datasets(spark, input_dir, warehouse_dir, now)
-    recent = data.daily_sales().where(F.col("sales_date") > days_ago(now, 14))
+    recent = data.daily_sales(DateRange.ending(now.date(), 14).first)
     return (
         sum_sales(recent, _EVENT_IN_CITY)
         .join(data.events().select("event_id", "event_name"), "event_id", "left")

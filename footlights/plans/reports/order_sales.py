@@ -103,7 +103,9 @@ def utm_content_parse(
     return decode_content_tags(tags, data.aliases()).withColumn("standard_tag", standard)
 
 
-def plan_vs_fact(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def plan_vs_fact(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Set planned against actual sales, keeping unplanned sales and plans without sales.
 
     The _pct columns are fractions of the plan, so -0.25 means a quarter short.

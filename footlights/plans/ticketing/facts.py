@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW, DateRange
-from footlights.functions.numbers import MONEY, sum_money
+from footlights.functions.numbers import MONEY
 from footlights.functions.tags import UTM_COLUMNS, UTM_SCHEMA, source_or_unknown
 from footlights.functions.times import local_time
-from footlights.plans.ticketing.orders import COPY_VERSION, current_sales, is_paid, sale_time
+from footlights.operators.frames import money_sums, sums
+from footlights.plans.ticketing.orders import current_sales, sales_since
 from footlights.sources.landing import Landing
 from footlights.warehouse import Table, by_month, job_run
 
@@ -39,9 +40,7 @@ RECENT_SALES_DAILY = Table(
 
 def sum_sales(sales: DataFrame, by: Sequence[str] = FACT_KEY) -> DataFrame:
     """Tickets and revenue per group, by default per day, event and city."""
-    return sales.groupBy(*by).agg(
-        F.sum("tickets_sold").alias("tickets_sold"), sum_money("revenue").alias("revenue")
-    )
+    return sales.groupBy(*by).agg(*sums("tickets_sold"), *money_sums("revenue"))
 
 
 def sum_sales_by_tags(sales: DataFrame) -> DataFrame:
@@ -50,19 +49,6 @@ def sum_sales_by_tags(sales: DataFrame) -> DataFrame:
     return totals.withColumn("utm_group", source_or_unknown("utm_source"))
 
 
-def sales_between(orders: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The current sales made in [start, end).
-
-    Only copies paid in the window are flattened. All others are needed just to tell whether a
-    later copy exists, for which three narrow columns are enough.
-    """
-    in_window = sale_time().between(local_time(start), local_time(end - timedelta.resolution))
-    newest = orders.groupBy("order_id").agg(F.max(F.struct(*COPY_VERSION)).alias("version"))
-    return current_sales(orders.where(is_paid() & in_window)).join(
-        newest.select("order_id", "version.*"), ["order_id", *COPY_VERSION], "left_semi"
-    )
-
-
 def sales_daily_fact(
     spark: SparkSession,
     input_dir: str,
@@ -109,6 +95,7 @@ def refresh_recent_sales(
         start = now - timedelta(hours=backfill_hours if run.is_first() else lookback_hours)
         run.note(window_start=start)
         orders = Landing(spark, input_dir, before=now + timedelta.resolution).read("ticket_orders")
-        facts = sum_sales(sales_between(orders, start, now)).withColumn("run_at", local_time(now))
+        sales = sales_since(orders, start).where(F.col("sale_ts") < local_time(now))
+        facts = sum_sales(sales).withColumn("run_at", local_time(now))
         run.warehouse.replace(RECENT_SALES_DAILY, facts, DateRange.opening_within(start, now))
     return run.warehouse.read(RECENT_SALES_DAILY)

@@ -6,6 +6,7 @@ personal data leave the scan.
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -20,8 +21,9 @@ from footlights.functions.numbers import (
 )
 from footlights.functions.tags import TAG_NAMES, UTM_SCHEMA
 from footlights.functions.text import first_non_blank, first_non_empty, folded, or_default
-from footlights.functions.times import day_of, read_time, time_text
-from footlights.operators.frames import with_verdict
+from footlights.functions.times import day_of, local_time, read_time, time_text
+from footlights.operators.frames import stack, with_verdict
+from footlights.operators.versions import latest_by
 from footlights.warehouse import DELETED, Table, by_id_block
 
 COPY_VERSION = ("fetched_at", "copy_id")
@@ -151,6 +153,18 @@ def current_sales(orders: DataFrame) -> DataFrame:
     return SALES.one_per_key(order_versions(assess_copies(orders))).where(~F.col(DELETED))
 
 
+def sales_since(orders: DataFrame, start: datetime) -> DataFrame:
+    """The current sales that were made from `start` on.
+
+    Only copies paid since then are flattened. The others matter just in that they may be later,
+    so every copy also takes part as a bare version, which loses a tie against its flat form.
+    """
+    recent = assess_copies(orders.where(is_paid() & (sale_time() >= local_time(start))))
+    versions = order_versions(stack([recent, orders.select("order_id", *COPY_VERSION)]))
+    latest = latest_by(versions, SALES.key, [*COPY_VERSION, "sale_ts"])
+    return latest.where(F.isnotnull("sale_ts") & ~F.col(DELETED))
+
+
 def sale_fingerprint() -> Column:
     """MD5 of order, event, time and revenue: equal for copies that describe the same sale."""
     revenue = F.when(F.col("revenue") != 0, F.col("revenue").cast("string")).otherwise("")

@@ -72,6 +72,13 @@ def _refresh_touched_days(
             warehouse.replace(totals, build(sales), days)
 
 
+def _facts_in_use(warehouse: Warehouse) -> Rollups:
+    """The stored daily facts, provided that the sales to rebuild their days from are stored too."""
+    if not warehouse.holds(SALES):
+        return {}
+    return {table: build for table, build in DAILY_FACTS.items() if warehouse.holds(table)}
+
+
 def quarantine(run: Run, copies: DataFrame) -> None:
     """Set aside the assessed copies that are no sale, and count them by reason."""
     rejected = REJECTED_ORDERS.as_stored(copies.where("reason IS NOT NULL"))
@@ -94,8 +101,7 @@ def orders_ingest(
     """
     with job_run("orders_ingest", spark, output_dir, now) as run:
         copies = run.cache(assess_copies(Landing(spark, input_dir, since).read("ticket_orders")))
-        facts = {table: build for table, build in DAILY_FACTS.items() if run.warehouse.holds(table)}
-        stage_sales(run.warehouse, copies, facts if run.warehouse.holds(SALES) else {})
+        stage_sales(run.warehouse, copies, _facts_in_use(run.warehouse))
         quarantine(run, copies)
     return run.warehouse.read(SALES)
 

@@ -76,7 +76,8 @@ def _column_for(header: Column) -> Column:
     """The column that a header stands for, whatever its case and punctuation; else null."""
     columns = {synonym: name for name, synonyms in HEADER_SYNONYMS.items() for synonym in synonyms}
     lookup = F.map_from_arrays(F.lit(list(columns)), F.lit(list(columns.values())))
-    return F.try_element_at(lookup, F.trim(F.regexp_replace(F.lower(header), r"[^\p{L}\p{N}_ ]", "")))
+    words = F.trim(F.regexp_replace(F.lower(header), r"[^\p{L}\p{N}_ ]", ""))
+    return F.try_element_at(lookup, words)
 
 
 def _figure(cell: str) -> Column:
@@ -86,13 +87,14 @@ def _figure(cell: str) -> Column:
 
 @cache
 def _typed_cells() -> dict[str, Column]:
+    currency = first_non_blank("currency", default=DEFAULT_CURRENCY)
     return {
         "event_date": read_date(trimmed("event_date"), ISO_DATE, DOTTED_DATE, DAY_FIRST_DATE),
         **{name: trimmed(name) for name in ("city", "event_name", "event_id")},
         "tickets_sold": or_default(read_count(_figure("tickets_sold")), 0),
         "revenue": or_default(read_number(_figure("revenue")), 0),
         "refunds": or_default(read_number(_figure("refunds")), 0),
-        "currency": first_non_blank("currency", default=DEFAULT_CURRENCY).substr(1, CURRENCY_LENGTH),
+        "currency": F.substring(currency, 1, CURRENCY_LENGTH),
     }
 
 
@@ -102,8 +104,9 @@ def mailed_rows(contents: DataFrame) -> DataFrame:
     header = F.transform(header_row(), _column_for)
     rows = named_cells(grids, HEADER_SYNONYMS, header, leftmost=True).withColumns(_typed_cells())
     row_hash = F.sha2(F.to_json(F.struct(*MAIL_SALES.schema.names)), 256)
-    keyed = MAIL_SALES.as_stored(rows.withColumns({"city_key": F.lower("city"), "row_hash": row_hash}))
-    return with_verdict(keyed, "accepted", F.expr("event_date IS NOT NULL AND city <> ''"))
+    keyed = rows.withColumns({"city_key": F.lower("city"), "row_hash": row_hash})
+    is_complete = F.expr("event_date IS NOT NULL AND city <> ''")
+    return with_verdict(MAIL_SALES.as_stored(keyed), "accepted", is_complete)
 
 
 def mail_csv_extract(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -112,12 +112,9 @@ def archive_rows(reads: DataFrame, key_cells: Mapping[str, Sequence[str]]) -> Da
             "key_positions": F.transform(names_of_tab(key_cells), lambda name: position_of(name)),
         }
     )
-    return _sheet_rows(located).withColumns(
-        {
-            "key_hash": F.sha2(F.array_join(F.transform("key_positions", cell_at), "|"), 256),
-            "payload_json": F.to_json(F.map_from_arrays("names", F.transform("positions", cell_at))),
-        }
-    )
+    key_hash = F.sha2(F.array_join(F.transform("key_positions", cell_at), "|"), 256)
+    payload = F.to_json(F.map_from_arrays("names", F.transform("positions", cell_at)))
+    return _sheet_rows(located).withColumns({"key_hash": key_hash, "payload_json": payload})
 
 
 def sheet_header_check(spark: SparkSession, input_dir: str) -> DataFrame:

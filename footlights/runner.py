@@ -39,6 +39,20 @@ SCHEDULED_OPTIONS = {
 }
 
 
+def _alert_on_failures(warehouse: Warehouse, runs: DataFrame, now: datetime) -> None:
+    failed = runs.where(F.col("status").isin(*FAILED))
+    if not failed.isEmpty():
+        raise_alerts(
+            warehouse,
+            failed,
+            now,
+            alert_type=F.lit(FAILED_JOB),
+            subject=F.col("run_id"),
+            severity=F.lit("critical"),
+            message=F.format_string("job %s failed", "job"),
+        )
+
+
 def scheduled_job_runner(
     spark: SparkSession,
     input_dir: str,
@@ -56,10 +70,9 @@ def scheduled_job_runner(
     if unknown := [name for name in jobs if name not in JOBS]:
         raise ValueError(f"unknown jobs {unknown}; choose from {', '.join(JOBS)}")
     warehouse = Warehouse(spark, output_dir or scratch_dir(spark, "scheduled_jobs"))
-    calls = [
-        signature(JOBS[name]).bind(spark, input_dir, warehouse.root, now=now, **options.get(name, {}))
-        for name in jobs
-    ]
+    place = (spark, input_dir, warehouse.root)
+    for name in jobs:
+        signature(JOBS[name]).bind(*place, now=now, **options.get(name, {}))
 
     # A frame keeps the files it was opened with, so this one never sees the runs below.
     earlier = warehouse.read(JOB_RUNS)
@@ -68,22 +81,14 @@ def scheduled_job_runner(
         scheduled_now = F.col("job").isin(*jobs) & (F.col("started_at") == local_time(now))
         return only_new(warehouse.read(JOB_RUNS).where(scheduled_now), earlier, JOB_RUNS.key)
 
-    for name, call in zip(jobs, calls):
+    for name in jobs:
         try:
-            JOBS[name](*call.args, **call.kwargs)
+            JOBS[name](*place, now=now, **options.get(name, {}))
         except Exception as error:
             log.exception("job %s failed", name)
             if new_records().where(F.col("job") == name).isEmpty():
                 with job_run(name, spark, warehouse.root, now) as run:
                     run.fail(f"could not start: {error}")
     runs = new_records()
-    raise_alerts(
-        warehouse,
-        runs.where(F.col("status").isin(*FAILED)),
-        now,
-        alert_type=F.lit(FAILED_JOB),
-        subject=F.col("run_id"),
-        severity=F.lit("critical"),
-        message=F.format_string("job %s failed", "job"),
-    )
+    _alert_on_failures(warehouse, runs, now)
     return runs.select("job", "started_at", "status", "rows_processed", "message")

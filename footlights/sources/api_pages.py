@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.functions import json_values as J
@@ -62,7 +62,7 @@ def page_items(responses: DataFrame, resources: Sequence[str] = LIST_RESOURCES)
 
 def response_health(responses: DataFrame) -> DataFrame:
     """Per resource: how many responses there are, and how many were refused or cut off."""
-    status: Column = F.col("http_status")
+    status = F.col("http_status")
     return (
         J.with_document(responses, "body")
         .groupBy("resource")

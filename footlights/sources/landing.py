@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footlights.functions.times import local_time
+from footlights.operators.frames import spread
 from footlights.sources import folders
 
 _TAGS = "struct<source: string, medium: string, campaign: string, content: string, term: string>"
@@ -77,6 +78,15 @@ ARRIVAL_TIMES = {
     "job_runs": "started_at",
 }
 
+_COSTLY_TO_PARSE = (
+    "ticket_orders",
+    "api_responses",
+    "ad_stats",
+    "report_files",
+    "sheet_reads",
+    "mail_contents",
+)
+
 
 class SchemaError(ValueError):
     """Landed tables or columns are missing, or have another type than declared."""
@@ -98,8 +108,8 @@ class Landing:
         """Where the table lies."""
         return f"{self.folder}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows."""
+    def scan(self, table: str) -> DataFrame:
+        """The table's rows, partitioned as its files are."""
         rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
         arrival = ARRIVAL_TIMES.get(table)
         if arrival and self.since:
@@ -108,6 +118,10 @@ class Landing:
             rows = rows.where(F.col(arrival) < local_time(self.before))
         return rows
 
+    def read(self, table: str) -> DataFrame:
+        """The table's rows, ready to be parsed on all cores."""
+        return spread(self.scan(table)) if table in _COSTLY_TO_PARSE else self.scan(table)
+
     def require(self, tables: Iterable[str]) -> None:
         """Raise a SchemaError that names every missing table and missing or mistyped column."""
         problems = [problem for table in tables for problem in self._problems(table)]

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footlights.functions.times import local_time
+from footlights.operators.frames import useful_tasks
 from footlights.sources import folders
-from footlights.sources.landing import ARRIVAL_TIMES, SCHEMAS, Landing
+from footlights.sources.landing import ARRIVAL_TIMES, Landing
 from footlights.warehouse import Run, Table, by_value
 
 # Bounds the work that a restart has to repeat while a long history is being caught up.
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark would skip a file that is copied in with a week-old modification time.
+MAX_FILE_AGE = "3650d"
 
 PROGRESS_MARKS = Table(
     "progress_marks",
@@ -32,20 +35,27 @@ PROGRESS_MARKS = Table(
 
 
 def consume(
-    run: Run, landing: Landing, source: str, handle: Callable[[DataFrame], None], batches: int
+    run: Run,
+    landing: Landing,
+    source: str,
+    handle: Callable[[DataFrame], None],
+    batches: int,
+    unused: Sequence[str] = (),
 ) -> int:
     """Pass the rows of `source` that this job has not seen to `handle`, batch by batch.
 
     Batches are sized so that the whole table takes about `batches`. Returns how many were run.
+    Spark cannot prune columns across a batch handler, so `unused` names those not to be read.
     """
     spark, home = landing.spark, f"{run.warehouse.root}/_streams/{run.job}"
-    path = landing.path(source)
+    path, table = landing.path(source), landing.scan(source).drop(*unused)
     if batches > 1 and folders.is_file(spark, path):
-        path = _sliced(landing, source, f"{home}/slices", batches)
+        path = _sliced(table, ARRIVAL_TIMES[source], f"{home}/slices", batches)
     files_per_batch = math.ceil(len(folders.entries(spark, path)) / batches)
     rows = (
-        spark.readStream.schema(SCHEMAS[source])
+        spark.readStream.schema(table.schema)
         .option("maxFilesPerTrigger", max(1, min(files_per_batch, MAX_FILES_PER_BATCH)))
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(_as_pattern(path))
     )
     handled = set()
@@ -79,12 +89,11 @@ def mark_progress(run: Run, source: str, batch: DataFrame) -> None:
     run.warehouse.upsert(PROGRESS_MARKS, mark.where("loaded_until IS NOT NULL"))
 
 
-def _sliced(landing: Landing, source: str, folder: str, batches: int) -> str:
+def _sliced(table: DataFrame, arrival: str, folder: str, batches: int) -> str:
     """Cut a table that came as one bulk file by arrival time, as a batch is at least one file."""
-    if not folders.is_file(landing.spark, f"{folder}/_SUCCESS"):
-        rows = landing.read(source)
-        slices = max(batches, rows.rdd.getNumPartitions())
-        rows.repartitionByRange(slices, ARRIVAL_TIMES[source]).write.mode("append").parquet(folder)
+    if not folders.is_file(table.sparkSession, f"{folder}/_SUCCESS"):
+        slices = table.repartitionByRange(batches * useful_tasks(table), arrival)
+        slices.write.mode("append").parquet(folder)
     return folder
 
 

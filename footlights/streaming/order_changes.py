@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW
-from footlights.functions.numbers import MONEY
+from footlights.functions.numbers import MONEY, grade
 from footlights.functions.text import or_default
 from footlights.operators.frames import days_in
 from footlights.plans.marts.incremental import LIVE_SALES_MART, live_sales_rows
@@ -66,7 +66,8 @@ LATE_CHANGES = Table(
 )
 LATENESS_COUNTS = Table(
     "order_change_lateness",
-    f"load_date date, lateness string, changes bigint, max_lag_seconds bigint, total_amount {MONEY}",
+    f"""load_date date, lateness string, changes bigint, max_lag_seconds bigint,
+    total_amount {MONEY}""",
     by_month("load_date"),
     key=("load_date", "lateness"),
 )
@@ -133,12 +134,11 @@ def stream_change_dedup(
 
 def with_lateness(changes: DataFrame) -> DataFrame:
     """Add whether a change came in time for the polls' overlap, or for the capture window."""
-    lag = F.col("lag_seconds")
-    lateness = (
-        F.when(lag <= (POLL_INTERVAL + 2 * SAFETY_LAG).total_seconds(), "on_time")
-        .when(lag <= (CAPTURE_WINDOW + SAFETY_LAG).total_seconds(), "behind_watermark")
-        .otherwise("outside_window")
-    )
+    limits = {
+        "on_time": (POLL_INTERVAL + 2 * SAFETY_LAG).total_seconds(),
+        "behind_watermark": (CAPTURE_WINDOW + SAFETY_LAG).total_seconds(),
+    }
+    lateness = grade(F.col("lag_seconds"), limits, "outside_window")
     return with_capture_lag(changes).withColumn("lateness", lateness)
 
 

@@ -45,6 +45,8 @@ EVENT_TOTALS = Table(
     key=("event_id", "city"),
 )
 
+_UNUSED = ("client", "note", "price")
+
 
 def _sales_behind(totals: Table) -> Table:
     """The table of current sales that feeds some totals, without the columns they never use."""
@@ -74,7 +76,7 @@ def stream_daily_city_totals(
             rollups = {CITY_TOTALS: _city_totals}
             stage_sales(run.warehouse, assess_copies(orders), rollups, _sales_behind(CITY_TOTALS))
 
-        consume(run, Landing(spark, input_dir), "ticket_orders", update, batches)
+        consume(run, Landing(spark, input_dir), "ticket_orders", update, batches, _UNUSED)
     return run.warehouse.read(CITY_TOTALS)
 
 
@@ -115,7 +117,7 @@ def stream_event_totals(
             stage_sales(warehouse, assess_copies(orders), rollups, _sales_behind(EVENT_TOTALS))
             _upsert_changed_events(warehouse, now)
 
-        if not consume(run, Landing(spark, input_dir), "ticket_orders", update, batches):
+        if not consume(run, Landing(spark, input_dir), "ticket_orders", update, batches, _UNUSED):
             # The 14 days move on even when no order arrives.
             _upsert_changed_events(warehouse, now)
     return warehouse.read(EVENT_TOTALS)

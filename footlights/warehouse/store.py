@@ -1,8 +1,9 @@
 """Reading and writing declared tables with Spark's Parquet reader and writer.
 
 Every write is an append or a dynamic partition overwrite. Spark publishes either only after all
-tasks have succeeded, so lost executors and failed jobs leave a table as it was, and every
-method but `append` can be repeated safely. A table takes one writer at a time.
+tasks have succeeded, so lost executors and failed tasks leave a table as it was, and every method
+but `append` can be repeated safely. Overwrites of different partitions may run together; apart
+from that, a table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ class Warehouse:
         """Merge rows by key, so that the version that counts is kept whichever arrives first."""
         batch = table.one_per_key(table.as_stored(rows))
         if not self.holds(table):
-            self._write(table, batch, "append")
+            self._write(table, batch, "append" if table.versioned else "overwrite")
             return
         with cached(batch):
             if table.versioned:
@@ -190,5 +191,6 @@ def _unbeaten(table: Table, rows: DataFrame, rivals: DataFrame, ties_lose: bool)
         return only_new(rows, rivals, table.key) if ties_lose else rows
     own, rival = (F.struct(*(f"{side}.{c}" for c in table.version)) for side in ("own", "rival"))
     worse, better = (rival, own) if table.first_wins else (own, rival)
-    beaten = same_key("own", "rival", table.key) & (better >= worse if ties_lose else better > worse)
+    outranked = better >= worse if ties_lose else better > worse
+    beaten = same_key("own", "rival", table.key) & outranked
     return rows.alias("own").join(rivals.alias("rival"), beaten, "left_anti")

@@ -115,7 +115,9 @@ def ad(object_id: int, **fields: object) -> Row:
     return {"object_id": object_id, "kind": "ad", "account_id": 1, "campaign_id": 900, **fields}
 
 
-def ad_fetch(stat_id: int, ad_id: int | None, spent: dict[str | None, str], **fields: object) -> Row:
+def ad_fetch(
+    stat_id: int, ad_id: int | None, spent: dict[str | None, str], **fields: object
+) -> Row:
     """A fetch of one ad's statistics, with the spend of each day."""
     days = [{"day": d, "impressions": 100, "clicks": 10, "spent": s} for d, s in spent.items()]
     fetched_at = at(20, 6) + timedelta(minutes=stat_id)
@@ -133,7 +135,9 @@ def sheet_read(read_id: int, tab: str, grid: list, **fields: object) -> Row:
     return {**known, "sheet_id": "book", **fields}
 
 
-def mail_part(content_id: int, content: bytes | None, filename: str | None, **fields: object) -> Row:
+def mail_part(
+    content_id: int, content: bytes | None, filename: str | None, **fields: object
+) -> Row:
     return {
         "content_id": content_id,
         "received_at": at(19),

@@ -25,7 +25,7 @@ MOMENTS = [
 DAYS = [date(2025, 11, 1), date(2025, 12, 21), date(2025, 12, 31), date(2026, 3, 1)] + [
     jan(day) for day in (2, 3, 6, 13, 15, 16, 17, 18, 19, 20)
 ]
-CITIES = ["Аск", " аск ", "АСК", "ask", "Бёрск", "bersk", "\tВельск\n", "", " ", None]
+CITIES = ["Аск", " аск\xa0", "АСК", "ask", "Бёрск", "bersk", "\tВельск\n", "", " ", None]
 TIMES = [
     "2026-01-19T23:30:00+03:00",
     "2026-01-19T21:00:00Z",
@@ -49,7 +49,19 @@ TIMES = [
     "",
     None,
 ]
-NUMBERS = ["1", "2", " 3 ", "0", "0.0", "-1", "007", "10.005", "-10.005", "0.29", "2.9"] * 2 + [
+NUMBERS = [
+    "1",
+    "2",
+    " 3\u2003",
+    "0",
+    "0.0",
+    "-1",
+    "007",
+    "10.005",
+    "-10.005",
+    "0.29",
+    "2.9",
+] * 2 + [
     "1,5",
     "1 200,50",
     "+4",
@@ -62,21 +74,10 @@ NUMBERS = ["1", "2", " 3 ", "0", "0.0", "-1", "007", "10.005", "-10.005", "0.2
     " ",
     "",
 ]
-TYPED_DAYS = ["2026-01-19", "19.01.2026", "13/01/2026", "01/18/2026", "02/01/2026", "2026-01-18"] * 2 + [
-    " 2026-01-20 ",
-    "2026-02-30",
-    "1.1.2026",
-    "#REF!",
-    "",
-]
-TAGS = ["ask_14_02", "ASK_31_02", "бёрск_01_01", "Вельск_32_01", "a-b_00_05", "zed_01_12", "unknown"] + [
-    "net",
-    "Net",
-    " net ",
-    " ",
-    "",
-    None,
-]
+TYPED_DAYS = ["2026-01-19", "19.01.2026", "13/01/2026", "01/18/2026", "02/01/2026", "2026-01-18"]
+TYPED_DAYS += [*TYPED_DAYS, " 2026-01-20 ", "2026-02-30", "1.1.2026", "#REF!", ""]
+TAGS = ["ask_14_02", "ASK_31_02", "бёрск_01_01", "Вельск_32_01", "a-b_00_05", "zed_01_12"]
+TAGS += ["unknown", "net", "Net", " net ", " ", "", None]
 AMOUNTS = [Decimal(text) for text in ("0", "0.29", "100", "150", "-20.50", "2000000")]
 JSON_IDS = [1, "1", " 2 ", 3, "03", -4, 0, "", " ", None, False, True, 1.0, 2.5, [1], {}]
 JSON_NUMBERS = [0, 0.0, 7, -2.5, 10.005, "0.00", " 12.9 ", "1,5", "", None, True, [3]]
@@ -112,7 +113,7 @@ MAIL_HEADERS = {
     "Событие": ['Шоу "Аск"', "Шоу; часть 2, финал", "две\nстроки", "Шоу"],
     "ИД события": ["1", " 2"],
     "Билетов": NUMBERS,
-    "Сумма продажи *": ["12 345,67 RUB", "1 000", "-5", "-", "10 руб.", "1.005"],
+    "Сумма продажи *": ["12 345,67 RUB", "1\xa0000", "-5", "-", "10 руб.", "1.005"],
     "refund": NUMBERS,
     "Валюта": ["", "kzt", "российский рубль"],
     "Примечание": ["x"],
@@ -140,7 +141,13 @@ class MessyInputs(random.Random):
         for name in ("ticket_orders", "order_changes", "sales_reports", "ad_stats"):
             tables[name] += self.sample(tables[name], 30)
             self.shuffle(tables[name])
-        aliases = [("ask", "Зет"), ("ASK", " Аск "), ("bersk", "Бёрск"), ("бёрск", "Зет"), (" zed", "Зет")]
+        aliases = [
+            ("ask", "Зет"),
+            ("ASK", " Аск "),
+            ("bersk", "Бёрск"),
+            ("бёрск", "Зет"),
+            (" zed", "Зет"),
+        ]
         tables["city_aliases"] = [
             {"alias_id": i, "alias": alias, "city": city} for i, (alias, city) in enumerate(aliases)
         ]
@@ -162,13 +169,17 @@ class MessyInputs(random.Random):
         header = list(pools)
         if self.random() < 0.5:
             header = self.sample(header, len(header) - 1) + self.choices(header, k=2)
-        rows = [[self.choice(pools[name]) or "" for name in header] for _ in range(self.randrange(25))]
+        rows = [
+            [self.choice(pools[name]) or "" for name in header] for _ in range(self.randrange(25))
+        ]
         return [header] + [self.choice([row] * 8 + [row[:2], [*row, "more"], []]) for row in rows]
 
     def _csv(self, grid: list[list], separator: str) -> str:
         text = io.StringIO()
-        ending, quoting = self.choice(["\n", "\r\n"]), self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(text, delimiter=separator, lineterminator=ending, quoting=quoting).writerows(grid)
+        ending = self.choice(["\n", "\r\n"])
+        quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        writer = csv.writer(text, delimiter=separator, lineterminator=ending, quoting=quoting)
+        writer.writerows(grid)
         return self.choice([text.getvalue(), text.getvalue().removesuffix(ending)])
 
     def ticket_orders(self, i: int) -> Row:
@@ -189,7 +200,8 @@ class MessyInputs(random.Random):
                 refunded_amount=[*AMOUNTS, None],
             )
 
-        return {"copy_id": i, "utm": tags(), "tracking": tags(), "baskets": self._list(line)} | self._row(
+        nested = {"copy_id": i, "utm": tags(), "tracking": tags(), "baskets": self._list(line)}
+        return nested | self._row(
             fetched_at=MOMENTS,
             order_id=[*range(200), *[7] * 100, *[None] * 10],
             event_id=[1, 1, 2, 3, 0, 99, None],
@@ -233,7 +245,9 @@ class MessyInputs(random.Random):
 
     def event_catalog(self, i: int) -> Row:
         shows = self._list(lambda: self._row(id=[30, 31, 32, None]))
-        times = dict.fromkeys(["start_date", "start_at", "finish_date", "end_date"], TIMES + [""] * 9)
+        times = dict.fromkeys(
+            ["start_date", "start_at", "finish_date", "end_date"], TIMES + [""] * 9
+        )
         return {"copy_id": i, "shows": shows, "sessions": self._list(lambda: 31)} | self._row(
             fetched_at=MOMENTS[:3],
             event_id=[0, 1, 2, 3, 4, 5, None],
@@ -265,7 +279,8 @@ class MessyInputs(random.Random):
         else:
             counts = dict.fromkeys(["max_quantity", "free_quantity"], JSON_NUMBERS + [5] * 6)
             fields = LIST_FIELDS.get(resource, counts)
-            items = [self._some(id=JSON_IDS, **fields) for _ in range(4)] + ['{"id": 9}', [{}], None]
+            items = [self._some(id=JSON_IDS, **fields) for _ in range(4)]
+            items += ['{"id": 9}', [{}], None]
             self.shuffle(items)
             keyed = dict(zip("abcdefg", items))
             document = self.choice(
@@ -285,17 +300,37 @@ class MessyInputs(random.Random):
         values = ["net", "Net", "ask_14_02", "%D0%90%D1%81%D0%BA", "50%+off", "a b", "+", "", "x=y"]
         names = ["utm_source", "utm_content", "utm_term", "utm_campaign", "UTM_TERM", "xutm_source"]
         query = "&".join(f"{self.choice(names)}={self.choice(values)}" for _ in range(5))
-        labels = ["Акция", " Бёрск  --  Южный ", "г.  Аск!", "г Ask", "Аск (Юг) 2", "Городок №1", "я"]
+        labels = [
+            "Акция",
+            " Бёрск  --  Южный ",
+            "г.  Аск!",
+            "г Ask",
+            "Аск (Юг) 2",
+            "Городок №1",
+            "я",
+        ]
         return {"object_id": i, "account_id": 1} | self._row(
             kind=["ad", "ad", "ad", "campaign"],
             campaign_id=[*range(10), None, None],
             name=[*labels, "Ad 1", "Ad 2", "", None],
-            link_url=[f"https://example.test/e?{query}", f"/e?{query}#utm_term=z", f"/e#?{query}", None],
+            link_url=[
+                f"https://example.test/e?{query}",
+                f"/e?{query}#utm_term=z",
+                f"/e#?{query}",
+                None,
+            ],
             cities=[*labels, "17,204", None],
         )
 
     def ad_stats(self, i: int) -> Row:
-        days = [*map(str, DAYS), "2026-01-19 10:00:00", "2026-01", " 2026-01-19", "2026-02-30", None]
+        days = [
+            *map(str, DAYS),
+            "2026-01-19 10:00:00",
+            "2026-01",
+            " 2026-01-19",
+            "2026-02-30",
+            None,
+        ]
         counts = [0, 0, 7, 1000, None]
         entries = self._list(
             lambda: self._row(day=days, impressions=counts, clicks=counts, spent=[*NUMBERS, None])
@@ -326,13 +361,17 @@ class MessyInputs(random.Random):
         pools = {"date": TYPED_DAYS, "event_date": TYPED_DAYS, "city": CITIES}
         pools |= {"event_id": ["1", " 1", "a", "A", ""], "currency": [" kzt", ""]}
         header, *rows = self._grid({name: pools.get(name, NUMBERS) for name in SHEET_HEADERS[tab]})
-        header = self.choice([header] * 5 + [[f" {name.title()}" for name in header] + [None], None])
+        header = self.choice(
+            [header] * 5 + [[f" {name.title()}" for name in header] + [None], None]
+        )
         grid = self.choice([[header, *rows, None, [None] * 3]] * 9 + [[]])
-        return {"read_id": i, "sheet_id": "book", "tab": tab, "grid": grid} | self._row(read_at=MOMENTS)
+        return {"read_id": i, "sheet_id": "book", "tab": tab, "grid": grid} | self._row(
+            read_at=MOMENTS
+        )
 
     def _html_table(self, grid: list[list]) -> str:
         def cell(text: str) -> str:
-            text = text.replace('"', "&quot;").replace(" ", "&nbsp;").replace("А", "&#x410;")
+            text = text.replace('"', "&quot;").replace("\xa0", "&nbsp;").replace("А", "&#x410;")
             return self.choice(
                 [f"<td>{text}</td>", f"<TH title='a>b'>\n <b>{text}</b> </TH>"] * 4
                 + [f"<td colspan=2>{text}<br/>&laquo;&amp;lt;&apos;&#150;&lt;td&gt; 1 < 2</td >"]
@@ -360,7 +399,12 @@ class MessyInputs(random.Random):
         )
 
     def job_runs(self, i: int) -> Row:
-        durations = ['{"duration": 7}', '{"duration": 7.0}', '{"duration": "7"}', '{"duration": 9} x']
+        durations = [
+            '{"duration": 7}',
+            '{"duration": 7.0}',
+            '{"duration": "7"}',
+            '{"duration": 9} x',
+        ]
         return {"run_id": f"r{i}"} | self._row(
             job=["a", "A", "b", "c", "d", "e", "f", "g"],
             started_at=MOMENTS,

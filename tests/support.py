@@ -124,6 +124,7 @@ def brute_force_groups(memberships: Iterable[tuple]) -> dict:
     """The least node that each node reaches through shared identifiers, by merging sets."""
     group_of, first_holder = {}, {}
     for node, identifier in memberships:
-        merged = group_of.setdefault(node, {node}) | group_of[first_holder.setdefault(identifier, node)]
+        neighbour = first_holder.setdefault(identifier, node)
+        merged = group_of.setdefault(node, {node}) | group_of[neighbour]
         group_of.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in group_of.items()}

@@ -49,7 +49,10 @@ def test_an_export_without_rows_still_has_its_header(spark, inputs, output):
 def test_each_search_report_is_read_by_its_own_header(spark, inputs, output):
     first = "Date\tAdId\tCost\n2026-01-17\t1\t5\n18.01.2026\t1\t6\n2026-01-18\t--\t7\nTotal: 3\n"
     second = "Cost\tDate\tAdId\tExtra\n8\t2026-01-18\t1\tx\n9\t2026-01-19\t1\tx"
-    land(inputs, report_files=[report_file(n, "search_ads", b) for n, b in enumerate([first, second])])
+    land(
+        inputs,
+        report_files=[report_file(n, "search_ads", b) for n, b in enumerate([first, second])],
+    )
     facts = search_ads_ingest(spark, inputs, output, date_to=jan(18))
     assert tuples(facts, "stat_date", "clicks", "spend") == [(jan(17), 0, 5), (jan(18), 0, 8)]
     assert last_run(spark, output)["dropped_lines"] == 2

@@ -35,7 +35,7 @@ def assert_reads_json(spark, column, cases):
 
 
 def test_folding_covers_all_of_unicode(spark):
-    cases = {" ЁЛКА \n": "ёлка", " a  B ": "a  b", "​x": "​x", None: ""}
+    cases = {"\xa0ЁЛКА\u2003\n": "ёлка", " a  B ": "a  b", "\u200bx": "\u200bx", None: ""}
     assert_reads(spark, folded("text"), cases)
 
 
@@ -43,7 +43,7 @@ def test_numbers(spark):
     unreadable = dict.fromkeys(["+1", "1e3", ".5", "1,5", "٣", "1" * 19, "", None])
     money = {" 1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "1" * 13: None}
     assert_reads(spark, numbers.read_number("text"), money | unreadable)
-    assert_reads(spark, numbers.read_integer("text"), {"-07 ": -7, "1.0": None} | unreadable)
+    assert_reads(spark, numbers.read_integer("text"), {"-07\xa0": -7, "1.0": None} | unreadable)
     assert_reads(spark, numbers.read_count("text"), {"-2.9": -2, "0." + "9" * 50: 0} | unreadable)
     assert_reads(spark, numbers.to_minor(numbers.read_number("text")), {"0.29": 29})
 
@@ -83,7 +83,7 @@ def test_city_names(spark):
     cities = dict.fromkeys(["нижний аск", "г ask", "аск (юг) 2", "городок №1"], True)
     others = dict.fromkeys(["акция", "я", "ad 1", "г. аск"], False)
     assert_reads(spark, looks_like_city(F.col("text")), cities | others)
-    spellings = {"бёрск  --  южный": "берск-южный", "аск (юг)!": "аск юг"}
+    spellings = {"бёрск  --  южный": "берск-южный", "аск\xa0(юг)!": "аск юг"}
     assert_reads(spark, standard_spelling(F.col("text")), spellings)
 
 
@@ -94,7 +94,15 @@ def test_json_must_be_valid_as_a_whole(spark):
 
 
 def test_json_fields_fall_back_and_keep_their_type(spark):
-    firsts = {"7": "7", '" 7 "': "7", '"0"': "0", "7.0": "", "[]": "", "true": "", "9" * 25: "9" * 25}
+    firsts = {
+        "7": "7",
+        '" 7 "': "7",
+        '"0"': "0",
+        "7.0": "",
+        "[]": "",
+        "true": "",
+        "9" * 25: "9" * 25,
+    }
     firsts |= dict.fromkeys(["0", "0.0", '""', "false", "null"], "second")
     cases = {f'{{"a": {first}, "b": "second"}}': text for first, text in firsts.items()}
     assert_reads_json(spark, J.as_text(J.field("document", "a", "b")), cases)
@@ -121,7 +129,9 @@ def test_seat_maps(spark):
 
 
 @settings(max_examples=25, deadline=None, derandomize=True, database=None)
-@given(grid=st.lists(st.lists(st.text('я,;" \r\n', max_size=6), min_size=1, max_size=4), max_size=8))
+@given(
+    grid=st.lists(st.lists(st.text('я,;" \r\n', max_size=6), min_size=1, max_size=4), max_size=8)
+)
 def test_csv_round_trip(spark, grid):
     written = io.StringIO()
     csv.writer(written).writerows(grid)

@@ -67,7 +67,9 @@ def data_rows(spark, folder, *readers):
     for part in parts.collect():
         for table_no, grid in enumerate((g for read in readers for g in read(part)), 1):
             for row_no, row in enumerate(grid[1:], 1):
-                yield (part.content_id, table_no, row_no), list(zip(grid[0], row + [""] * len(grid[0])))
+                yield (part.content_id, table_no, row_no), list(
+                    zip(grid[0], row + [""] * len(grid[0]))
+                )
 
 
 def cells(rows):
@@ -95,7 +97,9 @@ def mailed_sales(spark, folder):
             next((text for header, text in tidy if header in synonyms), "")
             for synonyms in mail.HEADER_SYNONYMS.values()
         )
-        amounts = (read_figure(t).quantize(Decimal("0.01"), ROUND_HALF_UP) for t in (revenue, refunds))
+        amounts = (
+            read_figure(t).quantize(Decimal("0.01"), ROUND_HALF_UP) for t in (revenue, refunds)
+        )
         figures = (event_id, int(read_figure(tickets)), *amounts, currency[:8] or "RUB")
         if read_day(day) and city:
             latest[read_day(day), city.lower(), name] = (read_day(day), city, name, *figures)
@@ -103,11 +107,15 @@ def mailed_sales(spark, folder):
 
 
 def test_csv_cells(spark, any_dir):
-    assert tuples(mail.mail_csv_extract(spark, any_dir)) == cells(data_rows(spark, any_dir, csv_grids))
+    assert tuples(mail.mail_csv_extract(spark, any_dir)) == cells(
+        data_rows(spark, any_dir, csv_grids)
+    )
 
 
 def test_html_cells(spark, any_dir):
-    assert tuples(mail.mail_html_extract(spark, any_dir)) == cells(data_rows(spark, any_dir, body_grids))
+    assert tuples(mail.mail_html_extract(spark, any_dir)) == cells(
+        data_rows(spark, any_dir, body_grids)
+    )
 
 
 def test_mailed_sales(spark, any_dir):
@@ -121,7 +129,9 @@ def test_combined_sales_and_their_daily_totals(spark, messy_dir):
         " net_revenue, currency"
     ).fetchall()
     for day, city, name, _, tickets, revenue, refunds, currency in mailed_sales(spark, messy_dir):
-        expected.append(("mail", day, name, city, tickets, revenue, refunds, revenue - refunds, currency))
+        expected.append(
+            ("mail", day, name, city, tickets, revenue, refunds, revenue - refunds, currency)
+        )
     assert tuples(sales_combined(spark, messy_dir)) == sorted(expected)
 
     days = defaultdict(list)
@@ -135,7 +145,10 @@ def test_combined_sales_and_their_daily_totals(spark, messy_dir):
 def test_rows_are_staged_once_and_a_dry_run_writes_nothing(spark, inputs, output):
     # A made-up report with a repeated line, and an attachment that is broken on purpose.
     report = "Дата;Город;Выручка\n" + "18.01.2026;Аск;12 345,67 RUB\n" * 2 + "Итого;;1"
-    parts = [mail_part(1, report.encode("cp1251"), "a.csv"), mail_part(2, b'\x00"\xff\n\x98', "b.csv")]
+    parts = [
+        mail_part(1, report.encode("cp1251"), "a.csv"),
+        mail_part(2, b'\x00"\xff\n\x98', "b.csv"),
+    ]
     land(inputs, mail_contents=parts)
     preview = tuples(mail.mail_sales_ingest(spark, inputs, output, dry_run=True))
     assert not Path(output).exists()

@@ -3,9 +3,9 @@ from decimal import Decimal
 from footlights.plans.marts.incremental import LIVE_SALES_MART, refresh_sales_mart
 from footlights.plans.marts.order_state import ORDER_STATE, order_cdc_state
 from footlights.plans.marts.rebuild import ADS_MART, SALES_MART, marts_backfill, rebuild_sales_mart
+from footlights.plans.marts.report_lines import sales_reports_compaction
 from footlights.plans.marts.retention import WorkingCopy, compact_versions, staging_retention
 from footlights.plans.monitoring.controls import staging_mart_reconciliation
-from footlights.plans.marts.report_lines import sales_reports_compaction
 from footlights.plans.monitoring.indicators import INDICATORS
 from footlights.warehouse import Warehouse
 from tests.inputs import ad_fetch, at, cancellation, change, jan, land, report_line
@@ -37,7 +37,9 @@ def test_rebuilding_the_last_days_leaves_a_stale_date_for_reconciliation(spark,
 def test_a_refresh_clears_recent_dates_whose_orders_are_deleted(spark, inputs, output):
     land(inputs, order_changes=[change(day, day, event_date=jan(day)) for day in (10, 18, 19)])
     refresh_sales_mart(spark, inputs, output)
-    land(inputs, order_changes=[cancellation(day + 20, day, event_date=jan(day)) for day in (10, 18)])
+    land(
+        inputs, order_changes=[cancellation(day + 20, day, event_date=jan(day)) for day in (10, 18)]
+    )
     mart = refresh_sales_mart(spark, inputs, output, now=at(20, 12 + 19 / 60))
     assert mart.columns == LIVE_SALES_MART.schema.names
     assert tuples(mart, "event_date") == [(jan(10),), (jan(19),)]

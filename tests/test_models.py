@@ -85,7 +85,9 @@ def test_the_forecast_does_no_worse_than_the_mean_on_held_out_days(spark, data_r
     means = {c: sum(tickets[c, d] for d in DateRange.ending(jan(5), 28)) / 28 for c in cities}
     forecast = sales_forecast(spark, folder)
     rows = tuples(forecast)
-    assert [r[:4] for r in rows] == [(c, d, tickets[c, d], means[c]) for c in cities for d in HELD_OUT]
+    assert [r[:4] for r in rows] == [
+        (c, d, tickets[c, d], means[c]) for c in cities for d in HELD_OUT
+    ]
     assert all(row[4] >= 0 for row in rows)
     assert 0.5 <= sum(row[4] for row in rows) / sum(row[3] for row in rows) <= 2
     errors = absolute_errors(forecast)

@@ -75,5 +75,7 @@ def test_a_return_of_exactly_one_and_a_half_is_yellow(spark, inputs):
         sales_reports=[report_line(d, jan(d), revenue=Decimal(r)) for d, r in revenues.items()],
         ad_stats=[ad_fetch(1, 1, {str(jan(day)): "0.30" for day in range(1, 5)})],
     )
-    lights = [light for _, light in tuples(marketing_daily_status(spark, inputs), "d", "romi_status")]
+    lights = [
+        light for _, light in tuples(marketing_daily_status(spark, inputs), "d", "romi_status")
+    ]
     assert lights == ["green", "yellow", "yellow", "red", "red"]

@@ -8,7 +8,13 @@ from footlights.operators.components import linked_groups
 from footlights.operators.frames import constant_rows
 from footlights.operators.joins import lookup
 from footlights.operators.ranking import mark_top_n
-from footlights.operators.versions import differences, earliest_by, latest_by, latest_known, only_new
+from footlights.operators.versions import (
+    differences,
+    earliest_by,
+    latest_by,
+    latest_known,
+    only_new,
+)
 from tests.support import brute_force_groups, tuples
 
 VERSIONS = [("a", 1, "old"), ("a", 2, None), ("a", 2, None), (None, 1, "x"), (None, 3, "y")]
@@ -83,5 +89,7 @@ def tangle(size):
 @pytest.mark.parametrize("memberships", [chain(300), tangle(2000), [(1, 1), (1, 1)], []])
 def test_linked_groups_equal_a_brute_force_search(spark, memberships):
     rows = constant_rows(spark, "node int, contact int", memberships)
-    expected = sorted(pair for pair in brute_force_groups(memberships).items() if pair[0] != pair[1])
+    expected = sorted(
+        pair for pair in brute_force_groups(memberships).items() if pair[0] != pair[1]
+    )
     assert tuples(linked_groups(rows, "node", "contact")) == expected

@@ -38,7 +38,10 @@ def test_sales_tabs_merge_while_bad_reads_and_rows_are_counted(spark, inputs, ou
     assert (record["refused_reads"], record["dropped_rows"]) == (1, 1)
     land(inputs, sheet_reads=[sales_read(3, ("2026-01-18", "2 500,00"))])
     facts = sheets.sheet_sales_upsert(spark, inputs, output)
-    assert tuples(facts, "sale_date", "revenue", "currency") == [(jan(17), 1, "RUB"), (jan(18), 2500, "RUB")]
+    assert tuples(facts, "sale_date", "revenue", "currency") == [
+        (jan(17), 1, "RUB"),
+        (jan(18), 2500, "RUB"),
+    ]
     assert Warehouse(spark, output).read(sheets.SALES_TAB.staging).count() == 3
 
 
@@ -51,12 +54,17 @@ def test_a_dry_run_within_date_bounds_writes_nothing(spark, inputs, output):
 def test_negative_stock_is_kept_and_reported(spark, inputs, output):
     grid = [["event_id", "city", "tickets_total", "tickets_left"], ["7", "Аск", "100", "-5"]]
     land(inputs, sheet_reads=[sheet_read(1, "inventory", grid)])
-    assert tuples(sheets.sheet_inventory_upsert(spark, inputs, output)) == [("7", "аск", 100, -5, 105)]
+    assert tuples(sheets.sheet_inventory_upsert(spark, inputs, output)) == [
+        ("7", "аск", 100, -5, 105)
+    ]
     assert last_run(spark, output)["negative_stock_rows"] == 1
 
 
 def test_overlapping_reads_feed_the_sales_mart_once(spark, inputs, output):
-    for read in (sales_read(1, ("01.01.2026", "1"), ("18.01.2026", "2")), sales_read(2, ("18.01.2026", "5"))):
+    for read in (
+        sales_read(1, ("01.01.2026", "1"), ("18.01.2026", "2")),
+        sales_read(2, ("18.01.2026", "5")),
+    ):
         land(inputs, sheet_reads=[read])
         sheets.sheet_reports_load(spark, inputs, output)
     mart = rebuild_sales_mart(spark, inputs, output, staged=True)
@@ -94,14 +102,18 @@ def test_the_archive_equals_a_brute_force_version(spark, any_dir):
 
 
 def test_the_archive_adds_only_unknown_keys(spark, inputs, output):
-    for read in (sales_read(2, ("17.01.2026", "1")), sales_read(1, ("18.01.2026", "1"), ("x", "2"))):
+    for read in (
+        sales_read(2, ("17.01.2026", "1")),
+        sales_read(1, ("18.01.2026", "1"), ("x", "2")),
+    ):
         land(inputs, sheet_reads=[read])
         archive = sheet_new_rows_archive(spark, inputs, output, key_cells={"sales": ["revenue"]})
     assert tuples(archive, "read_id", "row_no") == [(1, 3), (2, 2)]
 
 
 def test_later_plans_revise_earlier_ones_and_undated_records_are_counted(spark, inputs, output):
-    first = 'sales_date,city,plan_tickets\r\n2026-01-18,"Аск, юг",5\r\n2026-01-19,Аск,6\r\nsoon,Аск,7\r\n'
+    first = 'sales_date,city,plan_tickets\r\n2026-01-18,"Аск, юг",5\r\n'
+    first += "2026-01-19,Аск,6\r\nsoon,Аск,7\r\n"
     second = "plan_tickets,sales_date,city\n12.5,2026-01-19, АСК"
     for file_id, body in enumerate([first, second]):
         land(inputs, report_files=[report_file(file_id, "plan", body)])

@@ -52,12 +52,16 @@ def results(request, spark, tmp_path_factory):
         return is_feed and row[ARRIVAL_TIMES[table]] >= at(20, 0)
 
     for late in (False, True):
-        step = {name: [r for r in rows if is_late(name, r) == late] for name, rows in tables.items()}
+        step = {
+            name: [r for r in rows if is_late(name, r) == late] for name, rows in tables.items()
+        }
         land(inputs, **step)
         concurrently(spark, [partial(JOBS[name], spark, inputs, output) for name in LOADS])
     for name in ("refresh_sales_mart", "refresh_ads_mart"):
         JOBS[name](spark, inputs, output, staged=True)
-    work = {name: partial(REPORTS[name], spark, inputs, output) for name in selected(request, "name")}
+    work = {
+        name: partial(REPORTS[name], spark, inputs, output) for name in selected(request, "name")
+    }
     with computed_ahead(work) as futures:
         yield futures, Definitions(inputs)
 

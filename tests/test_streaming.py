@@ -25,7 +25,9 @@ STREAMS = [
 
 
 @pytest.mark.parametrize(("job", "source", "table"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
-def test_a_stopped_stream_resumes_without_loss_or_repeats(spark, inputs, output, job, source, table):
+def test_a_stopped_stream_resumes_without_loss_or_repeats(
+    spark, inputs, output, job, source, table
+):
     tables = MessyInputs(3).tables()
     land(inputs, ad_objects=tables["ad_objects"], **{source: tables[source][::2]})
     job(spark, inputs, output, batches=1)
@@ -43,7 +45,13 @@ def test_a_bulk_file_is_read_in_several_batches_and_only_once(spark, sample_dir,
 
 def test_progress_is_marked_only_after_a_successful_write(spark, inputs, output):
     warehouse = Warehouse(spark, output)
-    land(inputs, order_changes=[change(1, 1, fetched_at=at(19)), change(2, 2, event_id=None, fetched_at=at(18))])
+    land(
+        inputs,
+        order_changes=[
+            change(1, 1, fetched_at=at(19)),
+            change(2, 2, event_id=None, fetched_at=at(18)),
+        ],
+    )
     with stopping_at(CHANGE_LOG):
         order_changes.order_cdc_ingest(spark, inputs, output)
     assert not warehouse.holds(PROGRESS_MARKS)
@@ -57,12 +65,17 @@ def test_the_streamed_mart_rewrites_only_touched_dates(spark, inputs, output):
     order_changes.stream_sales_mart(spark, inputs, output, batches=1)
     untouched = files_in(f"{output}/{order_changes.STREAMED_SALES_MART.name}/event_date={jan(19)}")
     land(inputs, order_changes=[cancellation(3, 1, event_date=jan(1))])
-    assert tuples(order_changes.stream_sales_mart(spark, inputs, output), "event_date") == [(jan(19),)]
+    assert tuples(order_changes.stream_sales_mart(spark, inputs, output), "event_date") == [
+        (jan(19),)
+    ]
     assert untouched and untouched <= files_in(output)
 
 
 def test_event_totals_age_even_when_no_order_arrives(spark, inputs, output):
-    land(inputs, ticket_orders=[order_copy(1, 1, payed_at="2026-01-06"), order_copy(2, 2, event_id=2)])
+    land(
+        inputs,
+        ticket_orders=[order_copy(1, 1, payed_at="2026-01-06"), order_copy(2, 2, event_id=2)],
+    )
     for day, events in [(20, [(1,), (2,)]), (21, [(2,)])]:
         totals = order_totals.stream_event_totals(spark, inputs, output, now=at(day), batches=1)
         assert tuples(totals, "event_id") == events

@@ -26,9 +26,18 @@ def paid_on(day, hour=10):
 
 
 def test_sales_skip_refunds_hold_no_personal_data_and_quarantine_the_rest(spark, inputs, output):
-    lines = [basket("0.004"), basket("0.001", "0"), basket("50", "two"), basket(status="refund"), None]
+    lines = [
+        basket("0.004"),
+        basket("0.001", "0"),
+        basket("50", "two"),
+        basket(status="refund"),
+        None,
+    ]
     buyer = {"email": "buyer@example.test", "phone": "+000000001"}
-    copies = [order_copy(1, 1, baskets=lines, client=buyer), order_copy(2, 2, payed="0", client=buyer)]
+    copies = [
+        order_copy(1, 1, baskets=lines, client=buyer),
+        order_copy(2, 2, payed="0", client=buyer),
+    ]
     land(inputs, ticket_orders=copies * 2)
     sales = orders_ingest(spark, inputs, output)
     assert tuples(sales, "order_id", "tickets_sold", "revenue") == [(1, 3, Decimal("0.01"))]
@@ -41,7 +50,9 @@ def test_sales_skip_refunds_hold_no_personal_data_and_quarantine_the_rest(spark,
 
 def test_the_whole_load_counts_the_same_in_a_dry_run_and_for_real(spark, messy_dir, output):
     definitions = Definitions(messy_dir)
-    expected = {t.name: len(definitions.result(t.name)) for t in TABLES if t is not INVENTORY_LATEST}
+    expected = {
+        t.name: len(definitions.result(t.name)) for t in TABLES if t is not INVENTORY_LATEST
+    }
     expected[INVENTORY_LATEST.name] = len(definitions.result("last_known_stock"))
     assert dict(ticketing_api_load(spark, messy_dir, output, dry_run=True).collect()) == expected
     assert not Path(output).exists()
@@ -78,7 +89,9 @@ def test_unknown_parts_cannot_be_skipped(spark, inputs):
 
 def test_a_refresh_never_overwrites_a_day_with_a_part_of_it(spark, inputs, output):
     sales = [(19, 10), (19, 20), (20, 9)]
-    copies = [order_copy(n, n, payed_at=paid_on(*t), fetched_at=at(*t)) for n, t in enumerate(sales)]
+    copies = [
+        order_copy(n, n, payed_at=paid_on(*t), fetched_at=at(*t)) for n, t in enumerate(sales)
+    ]
     land(inputs, ticket_orders=copies)
     for now in (at(20, 0), at(20, 18), at(20, 18)):
         facts = refresh_recent_sales(spark, inputs, output, now=now)
@@ -87,7 +100,11 @@ def test_a_refresh_never_overwrites_a_day_with_a_part_of_it(spark, inputs, outpu
 
 
 def test_the_ledger_keeps_the_first_sighting(spark, inputs, output):
-    land(inputs, ticket_orders=[order_copy(1, 1, price=Decimal(10))], event_catalog=[event_copy(1, 1)])
+    land(
+        inputs,
+        ticket_orders=[order_copy(1, 1, price=Decimal(10))],
+        event_catalog=[event_copy(1, 1)],
+    )
     order_ledger_append(spark, inputs, output, now=at(19))
     land(inputs, ticket_orders=[order_copy(2, 1, price=Decimal(99)), order_copy(3, 2, event_id=5)])
     ledger = order_ledger_append(spark, inputs, output)
@@ -120,10 +137,17 @@ def test_inventory_falls_back_to_partner_maps_and_tracks_the_latest(spark, input
 
 
 def test_a_later_listing_replaces_the_whole_profile_and_both_stay_as_json(spark, inputs, output):
-    first = {"id": 1, "email": "USER@Example.test", "details": {"phone": "+000000001"}, "score": 7.0}
+    first = {
+        "id": 1,
+        "email": "USER@Example.test",
+        "details": {"phone": "+000000001"},
+        "score": 7.0,
+    }
     land(inputs, api_responses=[response(1, "clients", [first])])
     profiles = lists.client_profiles_load(spark, inputs, output)
-    assert tuples(profiles, "client_id", "email", "phone") == [("1", "user@example.test", "+000000001")]
+    assert tuples(profiles, "client_id", "email", "phone") == [
+        ("1", "user@example.test", "+000000001")
+    ]
     land(inputs, api_responses=[response(2, "clients", {"data": [{"client_id": "1"}]})])
     assert tuples(lists.client_profiles_load(spark, inputs, output), "email", "phone") == [("", "")]
     kept = tuples(Warehouse(spark, output).stored(lists.CLIENTS.table), "response_id", "item_json")

@@ -47,7 +47,11 @@ def test_upserts_keep_the_latest_version_and_leave_other_months_alone(warehouse,
     december = files_in(f"{warehouse.path(table)}/month={DECEMBER}")
     for _ in range(2):
         warehouse.upsert(table, notes((jan(1), "a", 4), (jan(2), None, 2), (jan(2), None, 3)))
-    assert tuples(warehouse.read(table)) == [(DECEMBER, "a", 1), (jan(1), "a", 5), (jan(2), None, 3)]
+    assert tuples(warehouse.read(table)) == [
+        (DECEMBER, "a", 1),
+        (jan(1), "a", 5),
+        (jan(2), None, 3),
+    ]
     assert warehouse.stored(table).count() == (4 if versioned else 3)
     assert december and december <= files_in(warehouse.path(table))
 
@@ -72,7 +76,9 @@ def test_appending_new_keys_never_changes_a_stored_row(warehouse, notes):
 @pytest.mark.parametrize("layout", [by_day("d"), by_month("d")], ids=["by day", "by month"])
 def test_replacing_days_clears_emptied_ones_and_keeps_the_rest(warehouse, notes, layout):
     table = replace(NOTES, layout=layout)
-    warehouse.replace(table, notes(*((day, "old", 1) for day in (DECEMBER, jan(1), jan(2), jan(3)))))
+    warehouse.replace(
+        table, notes(*((day, "old", 1) for day in (DECEMBER, jan(1), jan(2), jan(3))))
+    )
     rebuilt = notes((jan(2), "new", 1), (jan(3), "outside", 1))
     warehouse.replace(table, rebuilt, [DECEMBER, jan(1), jan(2)])
     assert tuples(warehouse.read(table), "d", "k") == [(jan(2), "new"), (jan(3), "old")]
@@ -95,7 +101,9 @@ def test_expired_rows_leave_storage_also_from_a_day_that_stays(spark, warehouse)
     times = [at(1), at(2, 11), at(2, 12), at(2, 13), at(2, 13), at(3)]
     warehouse.append(table, constant_rows(spark, table.columns, zip(times)))
     assert [warehouse.expire(table, at(2, 12)) for _ in range(2)] == [3, 0]
-    assert tuples(spark.read.parquet(warehouse.path(table)).dropna(), "loaded") == list(zip(times[3:]))
+    assert tuples(spark.read.parquet(warehouse.path(table)).dropna(), "loaded") == list(
+        zip(times[3:])
+    )
 
 
 def test_runs_are_recorded_with_their_rows_and_counters(spark, output, notes):
