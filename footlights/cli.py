@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import re
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footlights.catalog import JOBS, REPORTS
+from footlights.plans.monitoring.alerts import Objective
+from footlights.plans.uploads.sheet_checks import SheetColumn
 from footlights.runner import scheduled_job_runner
 from footlights.session import build_session
 from footlights.views import register_views
@@ -28,6 +31,10 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[datetime]: {"nargs": "+", "type": datetime.fromisoformat},
+    Sequence[Objective]: {"nargs": "+", "type": Objective.parse, "metavar": "MART:METRIC:N:N"},
+    Sequence[SheetColumn]: {"nargs": "+", "type": SheetColumn.parse, "metavar": "NAME:TYPE!"},
+    Mapping[str, Sequence[str]]: {"type": json.loads, "metavar": "JSON"},
 }
 _OPTION_KINDS |= {kind | None: settings for kind, settings in _OPTION_KINDS.items()}
 

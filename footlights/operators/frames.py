@@ -14,10 +14,6 @@ from pyspark.sql.types import ArrayType, StructType
 from footlights.clock import DateRange
 from footlights.functions.numbers import sum_money
 
-# Spark gives a scan task at least 4 MB, which in compressed nested input is seconds of parsing.
-_SMALLEST_SCAN_BYTES = 4 << 20
-_WORTHWHILE_TASK_BYTES = 128 << 10
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; columns a frame lacks are null."""
@@ -67,23 +63,6 @@ def each_day(days: DateRange) -> Column:
     return F.explode(F.sequence(F.lit(days.first), F.lit(days.last)))
 
 
-def _file_bytes(scan: DataFrame) -> int:
-    files = scan._jdf.queryExecution().analyzed().collectLeaves().head()
-    return int(str(files.stats().sizeInBytes()))
-
-
-def useful_tasks(scan: DataFrame) -> int:
-    """How many of the cluster's cores the files behind a scan can keep busy."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, _file_bytes(scan) // _WORTHWHILE_TASK_BYTES))
-
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that is too small to reach most cores. Large inputs are left alone."""
-    tasks, scan_tasks = useful_tasks(scan), 1 + _file_bytes(scan) // _SMALLEST_SCAN_BYTES
-    return scan.repartition(tasks) if tasks > 2 * scan_tasks else scan
-
-
 def with_verdict(rows: DataFrame, name: str, verdict: Column) -> DataFrame:
     """Add a column that later filters use without repeating the parsing it depends on.
 

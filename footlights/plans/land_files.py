@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footlights.clock import DEFAULT_NOW
+from footlights.functions.times import day_of
 from footlights.operators.frames import constant_rows
 from footlights.sources import folders
-from footlights.sources.landing import SCHEMAS, Landing
+from footlights.sources.landing import ARRIVAL_TIMES, LANDED_ON, SCHEMAS, Landing
 from footlights.sources.raw_files import CONVERTERS, read_files
 from footlights.warehouse import job_run
 
@@ -19,11 +20,15 @@ from footlights.warehouse import job_run
 def _land(landing: Landing, table: str, files: DataFrame) -> int:
     """Append the rows of the files that the table lacks, and return their number."""
     rows = CONVERTERS[table](files).to(StructType.fromDDL(SCHEMAS[table]))
-    if folders.entries(landing.spark, landing.path(table)):
+    present = folders.entries(landing.spark, landing.path(table))
+    if present:
         rows = rows.join(landing.scan(table), rows.columns[0], "left_anti")
+    # A table that already holds loose files cannot take day folders as well.
+    split_by = [LANDED_ON] if all(name.startswith(LANDED_ON) for name in present) else []
+    dated = rows.withColumns(dict.fromkeys(split_by, day_of(ARRIVAL_TIMES[table])))
     added = Observation()
-    counted = rows.hint("rebalance").observe(added, F.count("*").alias("rows"))
-    counted.write.mode("append").parquet(landing.path(table))
+    counted = dated.hint("rebalance", *split_by).observe(added, F.count("*").alias("rows"))
+    counted.write.mode("append").partitionBy(*split_by).parquet(landing.path(table))
     return added.get["rows"]
 
 
@@ -38,7 +43,7 @@ def land_raw_files(
 ) -> DataFrame:
     """Add raw JSON, CSV, TSV and mail files to the landed tables; a rerun adds nothing."""
     with job_run("land_raw_files", spark, output_dir, now) as run:
-        landing = Landing(spark, input_dir)
+        landing = Landing(spark, input_dir, since)
         added = {
             table: _land(landing, table, read_files(spark, f"{raw_dir}/{table}", since))
             for table in folders.entries(spark, raw_dir)

@@ -49,6 +49,12 @@ class Objective(NamedTuple):
     today: float
     yesterday: float
 
+    @classmethod
+    def parse(cls, text: str) -> Objective:
+        """Read an objective such as 'sales:freshness_hours:2:12'."""
+        mart, metric, today, yesterday = text.split(":")
+        return cls(mart, metric, float(today), float(yesterday))
+
 
 OBJECTIVES = (
     Objective("sales", FRESHNESS, 2.0, 12.0),

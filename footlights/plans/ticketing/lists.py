@@ -1,7 +1,8 @@
 """Staging tables for the ticketing API's lists, each keeping the latest listing of an entry.
 
-The tables are versioned: their keys have no date, so any rewrite would touch all of a table. An
-item's JSON is stored beside its columns, so that it can be read again when the rules change.
+The keys have no date, so merging in place would rewrite all of a table. Versions are appended by
+month of fetch instead, and a load only looks at the months it adds to. An item's JSON is stored
+beside its columns, so that it can be read again when the rules change.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,7 @@ from footlights.functions.times import day_of, read_time
 from footlights.operators.frames import with_verdict
 from footlights.sources.api_pages import ITEM_LINEAGE, ITEM_VERSION, page_items
 from footlights.sources.landing import Landing
-from footlights.warehouse import Run, Table, by_hash, by_month, job_run
+from footlights.warehouse import Run, Table, by_month, job_run
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,11 @@ class ApiList:
 
 
 def _staging(name: str, columns: str, *key: str) -> Table:
-    return Table(name, columns, by_hash(key[0]), key, ITEM_VERSION, ITEM_LINEAGE, versioned=True)
+    layout = by_month("fetched_at")
+    return Table(name, columns, layout, key, ITEM_VERSION, ITEM_LINEAGE, versioned=True)
 
 
+@cache
 def _text(*paths: str) -> Column:
     return J.as_text(J.field("item", *paths))
 

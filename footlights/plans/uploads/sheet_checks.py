@@ -18,6 +18,14 @@ from footlights.sources.landing import Landing
 from footlights.sources.sheets import check_headers, names_of_tab
 from footlights.warehouse import Table, by_month, by_value, job_run
 
+_TYPE_CHECKS = {
+    "text": lambda cell: F.lit(True),
+    "integer": lambda cell: read_integer(cell).isNotNull(),
+    "number": is_number_text,
+    "date": lambda cell: read_date(cell, ISO_DATE).isNotNull(),
+    "time": lambda cell: read_time(cell).isNotNull(),
+}
+
 
 class ValidationError(ValueError):
     """Spreadsheet data breaks the rules that were set for it."""
@@ -31,15 +39,17 @@ class SheetColumn:
     type: Literal["text", "integer", "number", "date", "time"] = "text"
     required: bool = False
 
+    @classmethod
+    def parse(cls, text: str) -> SheetColumn:
+        """Read 'name' or 'name:type'; a final '!' makes the column required."""
+        name, _, kind = text.removesuffix("!").partition(":")
+        if kind and kind not in _TYPE_CHECKS:
+            raise ValueError(f"unknown type {kind!r}; choose from {', '.join(_TYPE_CHECKS)}")
+        return cls(name, kind or "text", text.endswith("!"))
+
     def problem(self, cell: Column) -> Column:
         """'required' or 'type' if the cell breaks that rule, else null."""
-        fits = {
-            "text": lambda: F.lit(True),
-            "integer": lambda: read_integer(cell).isNotNull(),
-            "number": lambda: is_number_text(cell),
-            "date": lambda: read_date(cell, ISO_DATE).isNotNull(),
-            "time": lambda: read_time(cell).isNotNull(),
-        }[self.type]()
+        fits = _TYPE_CHECKS[self.type](cell)
         return F.when(cell == "", "required" if self.required else None).when(~fits, "type")
 
 

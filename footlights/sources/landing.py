@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footlights.functions.times import local_time
-from footlights.operators.frames import spread
+from footlights.functions.times import local_time, within
 from footlights.sources import folders
+from footlights.sources.scans import spread
 
 _TAGS = "struct<source: string, medium: string, campaign: string, content: string, term: string>"
 
@@ -78,6 +78,10 @@ ARRIVAL_TIMES = {
     "job_runs": "started_at",
 }
 
+# A table may be split into folders by the date of its arrival time. Large ones should be: Spark
+# cannot skip Parquet files by a zone-less timestamp, so a recent window would read all history.
+LANDED_ON = "landed_on"
+
 _COSTLY_TO_PARSE = (
     "ticket_orders",
     "api_responses",
@@ -111,6 +115,9 @@ class Landing:
     def scan(self, table: str) -> DataFrame:
         """The table's rows, partitioned as its files are."""
         rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        if LANDED_ON in rows.columns:
+            bounds = (moment and moment.date() for moment in (self.since, self.before))
+            rows = rows.where(within(LANDED_ON, *bounds)).drop(LANDED_ON)
         arrival = ARRIVAL_TIMES.get(table)
         if arrival and self.since:
             rows = rows.where(F.col(arrival) >= local_time(self.since))

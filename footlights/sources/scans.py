@@ -1,0 +1,32 @@
+"""Sizing up a file scan from the listing that Spark has already made for it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Spark gives a scan task at least 4 MB, which in compressed nested input is seconds of parsing.
+_SMALLEST_SCAN_BYTES = 4 << 20
+_WORTHWHILE_TASK_BYTES = 128 << 10
+
+
+def file_count(scan: DataFrame) -> int:
+    """The number of files behind a scan, without fetching all their names."""
+    return len(scan._jdf.inputFiles())
+
+
+def file_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan."""
+    files = scan._jdf.queryExecution().analyzed().collectLeaves().head()
+    return int(str(files.stats().sizeInBytes()))
+
+
+def useful_tasks(scan: DataFrame) -> int:
+    """How many of the cluster's cores the files behind a scan can keep busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, file_bytes(scan) // _WORTHWHILE_TASK_BYTES))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Repartition a scan that is too small to reach most cores. Large inputs are left alone."""
+    tasks, scan_tasks = useful_tasks(scan), 1 + file_bytes(scan) // _SMALLEST_SCAN_BYTES
+    return scan.repartition(tasks) if tasks > 2 * scan_tasks else scan

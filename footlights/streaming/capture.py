@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footlights.functions.times import local_time
-from footlights.operators.frames import useful_tasks
 from footlights.sources import folders
 from footlights.sources.landing import ARRIVAL_TIMES, Landing
+from footlights.sources.scans import file_count, useful_tasks
 from footlights.warehouse import Run, Table, by_value
 
 # Bounds the work that a restart has to repeat while a long history is being caught up.
@@ -51,11 +51,12 @@ def consume(
     path, table = landing.path(source), landing.scan(source).drop(*unused)
     if batches > 1 and folders.is_file(spark, path):
         path = _sliced(table, ARRIVAL_TIMES[source], f"{home}/slices", batches)
-    files_per_batch = math.ceil(len(folders.entries(spark, path)) / batches)
+    files_per_batch = math.ceil(file_count(spark.read.schema(table.schema).parquet(path)) / batches)
     rows = (
         spark.readStream.schema(table.schema)
         .option("maxFilesPerTrigger", max(1, min(files_per_batch, MAX_FILES_PER_BATCH)))
         .option("maxFileAge", MAX_FILE_AGE)
+        .option("recursiveFileLookup", True)
         .parquet(_as_pattern(path))
     )
     handled = set()

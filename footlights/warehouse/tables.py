@@ -71,9 +71,8 @@ class Table:
         version: The columns that order the versions of a key.
         lineage: Further stored columns, such as where a row came from, as a DDL string.
         first_wins: Whether the least version counts instead of the greatest.
-        versioned: Whether upserts only append and readers pick each key's version. Writes then
-            cost no more than the batch. Otherwise upserts rewrite the partitions they touch and
-            reads are plain scans.
+        versioned: Whether upserts only append and readers pick each key's version. Otherwise
+            upserts rewrite the partitions they touch, and reads are plain scans.
     """
 
     name: str

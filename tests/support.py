@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -77,6 +78,13 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted plan, in which scans list their filters and columns in full."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def last_run(spark: SparkSession, output: str) -> dict:
     """The newest record of the run log, with its metrics among its fields."""
     record = Warehouse(spark, output).read(JOB_RUNS).orderBy("started_at", "finished_at").tail(1)[0]

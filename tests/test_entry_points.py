@@ -58,7 +58,20 @@ def test_a_job_takes_its_options_from_the_command_line(spark, inputs, output):
 
 def test_violations_make_the_command_fail(spark, inputs, output):
     land(inputs, sheet_reads=[sheet_read(1, "sales", [["wrong header"]])])
-    assert main(["sheet_cell_validation", "--input", inputs, "--warehouse", output, *NOW]) == 1
+    job = ["sheet_cell_validation", "--input", inputs, "--warehouse", output, *NOW]
+    assert main(job) == 1
+    assert main([*job, "--columns", "wrong header:integer!"]) == 0
+
+
+def test_objectives_can_be_given_on_the_command_line():
+    job = ["slo_guard", "--input", "in", "--warehouse", "out", *NOW]
+    options = build_parser().parse_args([*job, "--objectives", "ads:latency_hours:1:2.5"])
+    assert options.objectives == [("ads", "latency_hours", 1, 2.5)]
+
+
+def test_a_report_refuses_a_warehouse_that_does_not_exist(spark, inputs, output):
+    with pytest.raises(FileNotFoundError):
+        job_health(spark, inputs, output)
 
 
 def test_reports_can_be_printed_or_queried_and_saved(spark, inputs, output, capsys):

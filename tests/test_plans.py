@@ -6,12 +6,7 @@ import pytest
 
 from footlights.catalog import REPORTS
 from footlights.plans.datasets import Datasets
-
-
-def plan_of(rows):
-    """The formatted plan, in which scans list their filters and columns in full."""
-    execution = rows._jdf.queryExecution()
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize(
