@@ -72,7 +72,7 @@ def sanity_totals(
     place = (spark, input_dir, warehouse_dir)
     yesterday, week = F.col("d") == days_ago(now, 1), F.col("d") >= days_ago(now, 7)
     lines = Datasets(*place).report_lines().withColumnRenamed("event_date", "d")
-    month = plan_vs_fact(*place).withColumnRenamed("sales_date", "d")
+    month = plan_vs_fact(*place, date_from=days_ago(now, 30)).withColumnRenamed("sales_date", "d")
 
     def measure(rows: DataFrame, amount: str, returns: Column | None = None) -> DataFrame:
         returns = F.lit(None).cast("double") if returns is None else returns
@@ -96,12 +96,9 @@ def sanity_totals(
     )
     sides = {"plan_30d": "plan_revenue", "fact_30d": "fact_revenue"}
     amounts = (sum_money(column).alias(name) for name, column in sides.items())
-    planned = (
-        month.where(F.col("d") >= days_ago(now, 30))
-        .agg(F.count("*").alias("row_count"), *span, *amounts)
-        .unpivot(["row_count", "min_date", "max_date"], list(sides), "measure", "amount")
-    )
-    return stack([recent, planned])
+    totals = month.agg(F.count("*").alias("row_count"), *span, *amounts)
+    shared = ["row_count", "min_date", "max_date"]
+    return stack([recent, totals.unpivot(shared, list(sides), "measure", "amount")])
 
 
 def _smoke_evidence(data: Datasets) -> DataFrame:

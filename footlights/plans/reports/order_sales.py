@@ -12,7 +12,7 @@ from footlights.clock import DEFAULT_NOW, named_period
 from footlights.functions.numbers import money, ratio, sum_money
 from footlights.functions.tags import content_tag
 from footlights.functions.text import or_default
-from footlights.functions.times import is_weekend
+from footlights.functions.times import is_weekend, within
 from footlights.operators.cities import decode_content_tags
 from footlights.operators.frames import constant_array, constant_rows, money_sums, stack, sums
 from footlights.plans.datasets import Datasets
@@ -104,7 +104,11 @@ def utm_content_parse(
 
 
 def plan_vs_fact(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    date_from: date | None = None,
 ) -> DataFrame:
     """Set planned against actual sales, keeping unplanned sales and plans without sales.
 
@@ -112,7 +116,7 @@ def plan_vs_fact(
     """
     data = Datasets(spark, input_dir, warehouse_dir)
     facts = (
-        data.daily_sales()
+        data.daily_sales(date_from)
         .withColumn("event_id", F.col("event_id").cast("string"))
         .withColumnsRenamed({"tickets_sold": "fact_tickets", "revenue": "fact_revenue"})
     )
@@ -123,8 +127,9 @@ def plan_vs_fact(
     def deviation(figure: str) -> Column:
         return ratio(F.col(f"fact_{figure}") - F.col(f"plan_{figure}"), f"plan_{figure}")
 
+    plan = data.plan().where(within("sales_date", date_from))
     # Summing the stacked sides equals a full outer join, but lets a date filter reach the scans.
-    both = stack([data.plan(), facts]).groupBy(*SALES_PLAN.key)
+    both = stack([plan, facts]).groupBy(*SALES_PLAN.key)
     planned = [*sums("plan_tickets"), *money_sums("plan_revenue")]
     return both.agg(*planned, *sums("fact_tickets"), *money_sums("fact_revenue")).withColumns(
         {

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from footlights.plans.ticketing.facts import (
     sum_sales_by_tags,
 )
 from footlights.plans.ticketing.orders import SALES, assess_copies, order_versions
-from footlights.session import cached
+from footlights.session import cached, concurrently
 from footlights.sources.landing import Landing
 from footlights.warehouse import DELETED, Run, Table, Warehouse, by_month, job_run
 
@@ -100,9 +101,10 @@ def orders_ingest(
     Daily facts that the warehouse already holds are kept in step.
     """
     with job_run("orders_ingest", spark, output_dir, now) as run:
-        copies = run.cache(assess_copies(Landing(spark, input_dir, since).read("ticket_orders")))
-        stage_sales(run.warehouse, copies, _facts_in_use(run.warehouse))
-        quarantine(run, copies)
+        # The reasons need few columns, so a second scan costs less than caching all copies.
+        copies = assess_copies(Landing(spark, input_dir, since).read("ticket_orders"))
+        stage = partial(stage_sales, run.warehouse, copies, _facts_in_use(run.warehouse))
+        concurrently(spark, [stage, partial(quarantine, run, copies)])
     return run.warehouse.read(SALES)
 
 
