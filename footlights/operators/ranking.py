@@ -15,6 +15,7 @@ _FINAL = -1
 
 def top_n(rows: DataFrame, n: int, order: Sequence[ColumnOrName]) -> DataFrame:
     """The first `n` rows by `order`, numbered from 1 in a leading rank_no column."""
+    # Each task keeps its own best n, and the window numbers only the n that remain.
     rank_no = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).select(rank_no.alias("rank_no"), "*")
 

@@ -35,7 +35,7 @@ from footlights.plans.uploads.sales_plan import SALES_PLAN, plan_records
 from footlights.plans.uploads.sheets import SheetTab
 from footlights.sources import folders
 from footlights.sources.landing import Landing
-from footlights.warehouse import DELETED, JOB_RUNS, Run, Table, Warehouse
+from footlights.warehouse import JOB_RUNS, Run, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -68,13 +68,15 @@ class Datasets:
         warehouse_dir = run.warehouse.root if staged else None
         return cls(run.warehouse.spark, input_dir, warehouse_dir, run.now, landed_before)
 
-    def stored_or(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
+    def stored_or(
+        self, table: Table, derive: Callable[[], DataFrame], lineage: bool = False
+    ) -> DataFrame:
         """The stored table if there is a warehouse, else what `derive` makes of the inputs."""
         if self._warehouse is None:
             return derive()
         if not self._warehouse.holds(table):
             log.warning("table %s is empty; has its load run?", table.name)
-        return self._warehouse.read(table)
+        return self._warehouse.read(table, lineage=lineage)
 
     def _merged(self, table: Table, parse: Callable[..., DataFrame], source: str) -> DataFrame:
         """The table of a load that upserts the rows that `parse` accepts from one input."""
@@ -88,11 +90,12 @@ class Datasets:
 
     def sales(self, first_day: date | None = None) -> DataFrame:
         """One sale per paid order, with its sales_date and client_id, optionally from a day on."""
-        if self._warehouse:
-            stored = self._warehouse.stored(SALES)
-            return stored.where(~F.col(DELETED) & within("sales_date", first_day))
-        orders = self.landed("ticket_orders")
-        return sales_since(orders, midnight(first_day)) if first_day else current_sales(orders)
+
+        def derive() -> DataFrame:
+            orders = self.landed("ticket_orders")
+            return sales_since(orders, midnight(first_day)) if first_day else current_sales(orders)
+
+        return self.stored_or(SALES, derive, lineage=True).where(within("sales_date", first_day))
 
     def daily_sales(self, first_day: date | None = None) -> DataFrame:
         """Tickets and revenue of paid orders per day, event and city, optionally from a day on."""
@@ -130,9 +133,11 @@ class Datasets:
 
     def report_lines(self) -> DataFrame:
         """The latest version of every sales report line, with its row_id."""
-        if self._warehouse:
-            return self._warehouse.stored(REPORT_LINES)
-        return REPORT_LINES.one_per_key(report_line_versions(self.landed("sales_reports")))
+
+        def derive() -> DataFrame:
+            return REPORT_LINES.one_per_key(report_line_versions(self.landed("sales_reports")))
+
+        return self.stored_or(REPORT_LINES, derive, lineage=True)
 
     def change_log(self, first_day: date | None = None) -> DataFrame:
         """The order changes booked from a day on. Derived ones include rows delivered twice."""

@@ -92,7 +92,7 @@ def refresh_recent_sales(
     overwrite the whole.
     """
     with job_run("refresh_recent_sales", spark, output_dir, now) as run:
-        start = now - timedelta(hours=backfill_hours if run.is_first() else lookback_hours)
+        start = now - timedelta(hours=lookback_hours if run.last_success() else backfill_hours)
         run.note(window_start=start)
         orders = Landing(spark, input_dir, before=now + timedelta.resolution).read("ticket_orders")
         sales = sales_since(orders, start).where(F.col("sale_ts") < local_time(now))

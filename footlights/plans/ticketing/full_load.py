@@ -57,8 +57,8 @@ def ticketing_api_load(
 ) -> DataFrame:
     """Load everything the ticketing API delivered, and count the rows that each table then holds.
 
-    With `lookback_hours`, only input that landed so recently is read; the first run into a
-    warehouse reads all input regardless, so that no day is built from a part of its orders.
+    With `lookback_hours`, only input that landed so recently, or since the last successful run, is
+    read. The first run reads all input, so that no day is built from a part of its orders.
     `skip` names lists, or 'inventory', to leave out. A dry run writes nothing and counts the rows
     that a first run would store.
     """
@@ -67,8 +67,9 @@ def ticketing_api_load(
     if dry_run:
         return _row_counts(_preview(Landing(spark, input_dir), skip))
     with job_run("ticketing_api_load", spark, output_dir, now) as run:
-        incremental = lookback_hours is not None and not run.is_first()
-        since = now - timedelta(hours=lookback_hours) if incremental else None
+        since = None
+        if lookback_hours is not None and (last_success := run.last_success()):
+            since = min(now - timedelta(hours=lookback_hours), last_success)
         _load(run, Landing(spark, input_dir, since), skip)
     return _row_counts({table: run.warehouse.read(table) for table in TABLES})
 

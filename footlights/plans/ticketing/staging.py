@@ -57,7 +57,7 @@ def stage_sales(
         warehouse.upsert(table, versions)
     for totals, build in rollups.items():
         if totals not in existing:
-            warehouse.replace(totals, build(warehouse.stored(table).where(~F.col(DELETED))))
+            warehouse.replace(totals, build(warehouse.read(table, lineage=True)))
 
 
 def _refresh_touched_days(

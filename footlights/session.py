@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these settings; they only make the jobs faster.
+# Results do not depend on these settings.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     # Recording a call site for every Column call slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Row counts come back as listener events, which a full queue would drop on a big cluster.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "200000",
 }
 
 # Small inputs on one machine: use all cores, and list a year of day folders without a Spark job.

@@ -76,14 +76,14 @@ class Run:
                 found = rejects.count()
             self.note(**{counter: found})
 
-    def is_first(self) -> bool:
-        """Whether no successful run of this job started before this one."""
+    def last_success(self) -> datetime | None:
+        """When this job's latest earlier successful run started; None if there was none."""
         earlier = self.warehouse.read(JOB_RUNS).where(
             (F.col("job") == self.job)
             & F.col("status").isin(*SUCCEEDED)
             & (F.col("started_at") < local_time(self.now))
         )
-        return earlier.isEmpty()
+        return earlier.select(F.max("started_at")).first()[0]
 
     def record(self) -> None:
         """Append the run to the run log."""

@@ -40,10 +40,14 @@ class Warehouse:
         """Whether rows were ever written to the table."""
         return bool(self._partitions(table))
 
-    def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
+    def read(
+        self, table: Table, days: Iterable[date] | None = None, lineage: bool = False
+    ) -> DataFrame:
         """The table's current rows, optionally of some days only; none if it was never written."""
         rows = self.stored(table, days)
-        return table.current(rows) if table.versioned else table.as_read(rows)
+        if table.versioned:
+            rows = table.one_per_key(rows)
+        return rows.where(f"NOT {DELETED}") if lineage else table.as_read(rows)
 
     def stored(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The rows as they lie in storage, with lineage, delete marks and older versions."""

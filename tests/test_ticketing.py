@@ -76,7 +76,8 @@ def test_a_look_back_load_rebuilds_whole_days_and_survives_a_stop(spark, inputs,
     with stopping_at(SALES):
         load(20)
     assert last_run(spark, output)["status"] == "error"
-    load(20)
+    # Long after the new copies have left the 24 hours.
+    load(25)
     for facts in (SALES_DAILY, SALES_UTM_DAILY):
         stored = Warehouse(spark, output).read(facts)
         assert tuples(stored, "sales_date", "tickets_sold") == [(jan(11), 2)]

@@ -126,9 +126,9 @@ def test_a_failed_run_is_recorded_and_does_not_count_as_an_earlier_run(spark, ou
         raise KeyError("it's broken")
     record = last_run(spark, output)
     assert record["status"] == "error" and "it's broken" in record["message"]
-    for day, is_first in [(2, True), (2, True), (3, False)]:
+    for day, last_success in [(2, None), (2, None), (3, at(2))]:
         with job_run("load", spark, output, at(day)) as run:
-            assert run.is_first() == is_first
+            assert run.last_success() == last_success
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
