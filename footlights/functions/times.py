@@ -55,7 +55,9 @@ def read_date(text: ColumnOrName, *formats: str) -> Column:
 
     def attempt(date_format: str) -> Column:
         shape = re.sub("dd|MM", r"\\d\\d", re.escape(date_format)).replace("yyyy", _YEAR)
-        return F.when(matches_whole(text, shape), F.try_to_date(text, date_format))
+        # Without a format, Spark reads ISO dates by a much faster route.
+        day = F.try_to_date(text, None if date_format == ISO_DATE else date_format)
+        return F.when(matches_whole(text, shape), day)
 
     return F.coalesce(*map(attempt, formats))
 

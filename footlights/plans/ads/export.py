@@ -23,7 +23,6 @@ from footlights.plans.ads.social import (
     campaign_names,
     described_ads,
     social_ad_days,
-    stat_entries,
 )
 from footlights.session import scratch_dir
 from footlights.sources.landing import Landing
@@ -66,12 +65,12 @@ def named_ad_days(
     stats: DataFrame, objects: DataFrame, date_from: date | None = None, date_to: date | None = None
 ) -> DataFrame:
     """The rows of the ad staging table: latest figures with names, city and a numeric key."""
-    entries = stat_entries(stats).where("accepted").where(within("stat_date", date_from, date_to))
     digest = F.md5(F.concat_ws("|", *AD_DAY_KEY, *UTM_COLUMNS))
     first_64_bits = F.conv(F.substring(digest, 1, 16), 16, 10)
-    days = social_ad_days(entries, located_ads(objects))
+    days = social_ad_days(stats, located_ads(objects))
     rows = (
         lookup(days, campaign_names(objects), "campaign_id")
+        .where(within("stat_date", date_from, date_to))
         .fillna("", ["campaign_name", "ad_name", "city"])
         .withColumns({column: F.lower(column) for column in UTM_COLUMNS})
         .withColumns({"spend_minor": to_minor("spend"), "dedup_key": first_64_bits})
@@ -123,5 +122,5 @@ def social_ads_export(
     with job_run("social_ads_export", spark, output_dir, now) as run:
         rows = run.cache(named_rows())
         run.note(exported_to=export_csv(AD_STAGING.as_read(rows), run.warehouse.root, now))
-        run.warehouse.upsert(AD_STAGING, rows)
+        run.warehouse.upsert(AD_STAGING, rows, unique=True)
     return run.warehouse.read(AD_STAGING)

@@ -11,7 +11,7 @@ from footlights.clock import days_ago
 from footlights.functions.numbers import MONEY
 from footlights.functions.tags import UNKNOWN
 from footlights.functions.text import first_non_empty
-from footlights.plans.ads.social import described_ads, stat_entries, with_ad_details
+from footlights.plans.ads.social import described_ads, stat_entries
 from footlights.warehouse import Table, by_month
 
 # The network only has complete figures for a day once it is over.
@@ -32,8 +32,7 @@ AD_FIGURES = Table(
 def ad_figure_versions(stats: DataFrame, objects: DataFrame, now: datetime) -> DataFrame:
     """Fetched figures of finished days, under the reported city or else the link's content tag."""
     finished = F.col("stat_date") <= days_ago(now, SOURCE_LAG_DAYS)
-    entries = stat_entries(stats).where(F.col("accepted") & finished)
+    entries = stat_entries(stats, described_ads(objects)).where(F.col("accepted") & finished)
     city = first_non_empty("city_tag", F.lower("utm_content"), default=UNKNOWN)
-    detailed = with_ad_details(entries, described_ads(objects), ["city_tag"])
-    versions = detailed.withColumns({"city": city, "loaded_at": F.col("fetched_at")})
+    versions = entries.withColumns({"city": city, "loaded_at": F.col("fetched_at")})
     return AD_FIGURES.as_stored(versions)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime
 from functools import cache
 
@@ -16,7 +15,7 @@ from footlights.functions.text import folded, or_default
 from footlights.functions.times import ISO_DATE, read_date, within
 from footlights.operators.cities import SHOW_SCHEMA, with_advertised_show
 from footlights.operators.frames import with_verdict
-from footlights.operators.versions import latest_by
+from footlights.operators.joins import lookup
 from footlights.sources.landing import Landing
 from footlights.warehouse import Table, by_month, job_run
 
@@ -45,18 +44,6 @@ def _entry_columns() -> dict[str, Column]:
     }
 
 
-def stat_entries(stats: DataFrame) -> DataFrame:
-    """One row per fetched day of an ad; `accepted` unless it lacks the ad or a readable day."""
-    entries = (
-        stats.withColumn("city_tag", folded("city_tag"))
-        .selectExpr("* EXCEPT (stats)", "posexplode(stats) AS (entry_no, entry)")
-        .withColumns(_entry_columns())
-    )
-    return with_verdict(entries, "stat_date", F.col("stat_date")).selectExpr(
-        "* EXCEPT (entry)", "ad_id IS NOT NULL AND stat_date IS NOT NULL AS accepted"
-    )
-
-
 def described_ads(objects: DataFrame) -> DataFrame:
     """Every ad with its campaign, name, targeting and the tags of its link."""
     return objects.where("kind = 'ad'").select(
@@ -74,24 +61,28 @@ def campaign_names(objects: DataFrame) -> DataFrame:
     return campaigns.selectExpr("object_id AS campaign_id", "name AS campaign_name")
 
 
-def with_ad_details(entries: DataFrame, ads: DataFrame, keep_apart: Sequence[str]) -> DataFrame:
-    """Join the latest entries to their ads, which may have been deleted since.
+def stat_entries(stats: DataFrame, ads: DataFrame) -> DataFrame:
+    """One row per fetched day of an ad, with the ad's details unless it was deleted since.
 
-    Restatements are collapsed before the join, keeping apart only what `keep_apart` names beside
-    day, ad and reported campaign. However often one ad is fetched, it joins with a row per day.
+    An entry is `accepted` if it names an ad and a readable day. Ads are looked up once per fetch,
+    before its days are taken apart.
     """
-    latest = latest_by(entries, ["stat_date", "ad_id", "campaign_id", *keep_apart], ENTRY_VERSION)
-    return (
-        latest.withColumnRenamed("campaign_id", "reported_campaign_id")
-        .join(ads, "ad_id", "left")
-        .withColumn("campaign_id", F.coalesce("campaign_id", "reported_campaign_id", "ad_id"))
+    fetches = lookup(stats.withColumnRenamed("campaign_id", "reported_campaign"), ads, "ad_id")
+    entries = (
+        fetches.withColumn("campaign_id", F.coalesce("campaign_id", "reported_campaign", "ad_id"))
+        .withColumn("city_tag", folded("city_tag"))
         .fillna("", UTM_COLUMNS)
+        .selectExpr("* EXCEPT (stats, reported_campaign)", "posexplode(stats) AS (entry_no, entry)")
+        .withColumns(_entry_columns())
+    )
+    return with_verdict(entries, "stat_date", F.col("stat_date")).selectExpr(
+        "* EXCEPT (entry)", "ad_id IS NOT NULL AND stat_date IS NOT NULL AS accepted"
     )
 
 
-def social_ad_days(entries: DataFrame, ads: DataFrame) -> DataFrame:
+def social_ad_days(stats: DataFrame, ads: DataFrame) -> DataFrame:
     """The latest figures per day, account, campaign and ad, with the ad's details."""
-    return latest_by(with_ad_details(entries, ads, ["account_id"]), AD_DAY_KEY, ENTRY_VERSION)
+    return SOCIAL_ADS.one_per_key(stat_entries(stats, ads).where("accepted"))
 
 
 def social_ads_ingest(
@@ -107,8 +98,8 @@ def social_ads_ingest(
     """Upsert daily social ad facts, with campaign and tags taken from each ad and its link."""
     with job_run("social_ads_ingest", spark, output_dir, now) as run:
         landing = Landing(spark, input_dir, since)
-        entries = run.accepted(stat_entries(landing.read("ad_stats")), "dropped_entries")
-        wanted = entries.where(within("stat_date", date_from, date_to))
-        days = with_ad_details(wanted, described_ads(landing.read("ad_objects")), ["account_id"])
+        entries = stat_entries(landing.read("ad_stats"), described_ads(landing.read("ad_objects")))
+        wanted = within("stat_date", date_from, date_to)
+        days = run.accepted(entries, "dropped_entries").where(wanted)
         run.warehouse.upsert(SOCIAL_ADS, with_advertised_show(days, landing.read("city_aliases")))
     return run.warehouse.read(SOCIAL_ADS)

@@ -22,7 +22,7 @@ from footlights.operators.frames import stack_labelled
 from footlights.plans.ads.export import AD_STAGING, named_ad_days
 from footlights.plans.ads.figures import AD_FIGURES, ad_figure_versions
 from footlights.plans.ads.search import SEARCH_ADS, search_lines
-from footlights.plans.ads.social import SOCIAL_ADS, described_ads, social_ad_days, stat_entries
+from footlights.plans.ads.social import SOCIAL_ADS, described_ads, social_ad_days
 from footlights.plans.marts.order_state import CHANGE_LOG, live_orders, log_entries
 from footlights.plans.marts.report_lines import REPORT_LINES, report_line_versions
 from footlights.plans.ticketing.events import EVENTS, event_versions
@@ -180,8 +180,7 @@ class Datasets:
         """One row per ad and day `d` of both networks, with `source`, figures and tags."""
 
         def derive_social() -> DataFrame:
-            entries = stat_entries(self.landed("ad_stats")).where("accepted")
-            return social_ad_days(entries, described_ads(self.landed("ad_objects")))
+            return social_ad_days(self.landed("ad_stats"), described_ads(self.landed("ad_objects")))
 
         def derive_search() -> DataFrame:
             lines = search_lines(self.landed("report_files")).where("accepted")

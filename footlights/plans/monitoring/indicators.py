@@ -80,7 +80,7 @@ def record_mart_freshness(warehouse: Warehouse, mart: str, table: Table, now: da
         .agg(_freshness(F.max("loaded_at"), now).alias("value"))
         .withColumns({"mart": F.lit(mart), "metric": F.lit(FRESHNESS)})
     )
-    warehouse.upsert(INDICATORS, freshness)
+    warehouse.upsert(INDICATORS, freshness, unique=True)
 
 
 def sli_daily(
@@ -96,5 +96,5 @@ def sli_daily(
     with job_run("sli_daily", spark, output_dir, now) as run:
         measured = DateRange.ending(now.date(), days)
         data = Datasets.of_run(run, input_dir, staged)
-        run.warehouse.upsert(INDICATORS, measure_indicators(data, measured))
+        run.warehouse.upsert(INDICATORS, measure_indicators(data, measured), unique=True)
     return run.warehouse.read(INDICATORS).where(within("d", measured.first, measured.last))

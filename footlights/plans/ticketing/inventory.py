@@ -88,7 +88,7 @@ def last_known_stock(snapshots: DataFrame, by: Sequence[str]) -> DataFrame:
 def store_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Add new snapshots to the history and keep the latest per event and city."""
     with cached(snapshots):
-        warehouse.append_new(INVENTORY_SNAPSHOTS, snapshots)
+        warehouse.append_new(INVENTORY_SNAPSHOTS, snapshots, unique=True)
         warehouse.upsert(INVENTORY_LATEST, snapshots)
 
 

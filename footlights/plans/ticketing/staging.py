@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW
-from footlights.functions.times import on_days
 from footlights.operators.frames import days_in
-from footlights.operators.versions import only_new
 from footlights.plans.ticketing.facts import (
     SALES_DAILY,
     SALES_UTM_DAILY,
@@ -52,7 +50,7 @@ def stage_sales(
     if existing:
         with cached(table.one_per_key(versions)) as latest:
             _refresh_touched_days(warehouse, table, latest, existing)
-            warehouse.upsert(table, latest)
+            warehouse.upsert(table, latest, unique=True)
     else:
         warehouse.upsert(table, versions)
     for totals, build in rollups.items():
@@ -63,14 +61,14 @@ def stage_sales(
 def _refresh_touched_days(
     warehouse: Warehouse, table: Table, versions: DataFrame, rollups: Rollups
 ) -> None:
-    before = warehouse.stored_near(table, versions).join(versions, "order_id", "left_semi")
-    with cached(versions.unionByName(before)) as touched:
-        days = days_in(touched.where(~F.col(DELETED)), "sales_date")
-        unchanged = warehouse.stored(table).where(on_days("sales_date", days))
-        changed = table.one_per_key(touched)
-        sales = only_new(unchanged, changed, table.key).unionByName(changed).where(~F.col(DELETED))
-        for totals, build in rollups.items():
-            warehouse.replace(totals, build(sales), days)
+    near = warehouse.stored_near(table, versions)
+    before = near.join(versions, "order_id", "left_semi")
+    days = days_in(versions.unionByName(before).where(~F.col(DELETED)), "sales_date")
+    kept = table.unbeaten(warehouse.stored(table), versions, ties_lose=True)
+    news = table.unbeaten(versions, near, ties_lose=False)
+    sales = kept.unionByName(news).where(~F.col(DELETED))
+    for totals, build in rollups.items():
+        warehouse.replace(totals, build(sales), days)
 
 
 def _facts_in_use(warehouse: Warehouse) -> Rollups:
@@ -84,7 +82,7 @@ def quarantine(run: Run, copies: DataFrame) -> None:
     """Set aside the assessed copies that are no sale, and count them by reason."""
     rejected = REJECTED_ORDERS.as_stored(copies.where("reason IS NOT NULL"))
     rejected = run.cache(REJECTED_ORDERS.one_per_key(rejected))
-    run.warehouse.append_new(REJECTED_ORDERS, rejected)
+    run.warehouse.append_new(REJECTED_ORDERS, rejected, unique=True)
     run.note(rejected_copies=dict(rejected.groupBy("reason").count().collect()))
 
 

@@ -60,7 +60,7 @@ class SheetTab:
         rows = run.cache(run.accepted(self.versions(reads), "dropped_rows"))
         if wanted is not None:
             rows = rows.where(wanted)
-        run.warehouse.append_new(self.staging, rows)
+        run.warehouse.append_new(self.staging, rows, unique=True)
         run.warehouse.upsert(self.table, rows)
         return rows
 
@@ -223,5 +223,5 @@ def sheet_reports_load(
                 "row_id": F.col("read_id"),
             }
         )
-        run.warehouse.upsert(REPORT_LINES, lines)
+        run.warehouse.upsert(REPORT_LINES, lines, unique=True)
     return run.warehouse.read(REPORT_LINES)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footlights.functions.times import local_time
-from footlights.operators.frames import constant_array
 from footlights.sources import folders
 from footlights.sources.landing import ARRIVAL_TIMES, Landing
 from footlights.sources.scans import file_count, useful_tasks
@@ -82,10 +81,13 @@ def consume(
 
 def mark_progress(run: Run, source: str, batch: DataFrame) -> None:
     """Store the latest arrival time that was captured. Call it after the batch is written."""
-    latest = batch.agg(F.max(ARRIVAL_TIMES[source]).alias("loaded_until")).dropna()
-    owner = constant_array("job string, source string", [(run.job, source)])
-    mark = latest.select("*", F.inline(owner), local_time(run.now).alias("marked_at"))
-    run.warehouse.upsert(PROGRESS_MARKS, mark)
+    mark = batch.select(
+        F.lit(run.job).alias("job"),
+        F.lit(source).alias("source"),
+        F.max(ARRIVAL_TIMES[source]).alias("loaded_until"),
+        local_time(run.now).alias("marked_at"),
+    )
+    run.warehouse.upsert(PROGRESS_MARKS, mark.where("loaded_until IS NOT NULL"), unique=True)
 
 
 def _sliced(table: DataFrame, arrival: str, folder: str, batches: int) -> str:

@@ -97,7 +97,7 @@ def _upsert_changed_events(warehouse: Warehouse, now: datetime) -> None:
         )
     )
     changed = differences(warehouse.read(EVENT_TOTALS), totals, EVENT_TOTALS.key, DELETED)
-    warehouse.upsert(EVENT_TOTALS, changed)
+    warehouse.upsert(EVENT_TOTALS, changed, unique=True)
 
 
 def stream_event_totals(

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from footlights.functions.times import local_time, on_days
 from footlights.operators.frames import constant_rows, stack
-from footlights.operators.versions import only_new, same_key
+from footlights.operators.versions import only_new
 from footlights.session import cached
 from footlights.sources import folders
 from footlights.warehouse.tables import DELETED, Table
@@ -74,29 +74,35 @@ class Warehouse:
         """Add all rows."""
         self._write(table, table.as_stored(rows), "append")
 
-    def append_new(self, table: Table, rows: DataFrame) -> None:
-        """Add one row for each key that the table lacks. Stored rows never change."""
-        batch = table.one_per_key(table.as_stored(rows))
+    def append_new(self, table: Table, rows: DataFrame, unique: bool = False) -> None:
+        """Add one row for each key that the table lacks. Stored rows never change.
+
+        `unique` promises that no key occurs twice in `rows`, which saves a shuffle.
+        """
+        batch = table.as_stored(rows) if unique else table.one_per_key(table.as_stored(rows))
         if not self.holds(table):
             self._write(table, batch, "append")
             return
         with cached(batch):
             self._write(table, only_new(batch, self.stored_near(table, batch), table.key), "append")
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Merge rows by key, so that the version that counts is kept whichever arrives first."""
-        batch = table.one_per_key(table.as_stored(rows))
+    def upsert(self, table: Table, rows: DataFrame, unique: bool = False) -> None:
+        """Merge rows by key, so that the version that counts is kept whichever arrives first.
+
+        `unique` promises that no key occurs twice in `rows`, which saves a shuffle.
+        """
+        batch = table.as_stored(rows) if unique else table.one_per_key(table.as_stored(rows))
         if not self.holds(table):
             self._write(table, batch, "append" if table.versioned else "overwrite")
             return
         with cached(batch):
             if table.versioned:
-                news = _unbeaten(table, batch, self.stored_near(table, batch), ties_lose=True)
+                news = table.unbeaten(batch, self.stored_near(table, batch), ties_lose=True)
                 self._write(table, news, "append")
             else:
                 stored = self._scan(table, _partitions_in(table, batch) & self._partitions(table))
-                kept = _unbeaten(table, stored, batch, ties_lose=True)
-                news = _unbeaten(table, batch, stored, ties_lose=False)
+                kept = table.unbeaten(stored, batch, ties_lose=True)
+                news = table.unbeaten(batch, stored, ties_lose=False)
                 self._write(table, kept.unionByName(news), "overwrite")
 
     def replace(self, table: Table, rows: DataFrame, days: Iterable[date] | None = None) -> None:
@@ -158,11 +164,13 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, mode: str) -> set[str]:
         """Write rows and return the partitions that got any."""
         layout, written = table.layout, Observation()
-        # Rebalancing splits a hot partition over many tasks and packs small ones into few files.
+        # Rebalancing splits a hot group over many tasks and packs small ones into few files.
         # The sort lets readers skip row groups inside a folder.
         arranged = (
             rows.withColumn(layout.name, F.expr(layout.expression))
-            .hint("rebalance", layout.name)
+            .withColumn("_cluster", F.expr(layout.cluster or layout.name))
+            .hint("rebalance", "_cluster")
+            .drop("_cluster")
             .observe(
                 written,
                 F.count("*").alias("rows"),
@@ -187,14 +195,3 @@ def _partitions_of(table: Table, days: Iterable[date]) -> set[str]:
 def _partitions_in(table: Table, rows: DataFrame) -> set[str]:
     partitions = rows.select(F.collect_set(F.expr(table.layout.expression))).first()[0]
     return set(map(str, partitions))
-
-
-def _unbeaten(table: Table, rows: DataFrame, rivals: DataFrame, ties_lose: bool) -> DataFrame:
-    """The rows for which `rivals` hold no better version of the same key."""
-    if not table.version:
-        return only_new(rows, rivals, table.key) if ties_lose else rows
-    own, rival = (F.struct(*(f"{side}.{c}" for c in table.version)) for side in ("own", "rival"))
-    worse, better = (rival, own) if table.first_wins else (own, rival)
-    outranked = better >= worse if ties_lose else better > worse
-    beaten = same_key("own", "rival", table.key) & outranked
-    return rows.alias("own").join(rivals.alias("rival"), beaten, "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footlights.operators.versions import earliest_by, latest_by
+from footlights.operators.versions import earliest_by, latest_by, only_new, same_key
 
 # True on rows that only record that a key or a whole partition is gone. Readers skip them.
 DELETED = "_deleted"
@@ -19,29 +19,41 @@ DELETED = "_deleted"
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is split into folders: partition column `name` is `expression` over `source`."""
+    """How a table is split into folders and files.
+
+    Attributes:
+        source: The table's column that decides where a row goes.
+        name: The partition column.
+        type: The partition column's type.
+        expression: SQL that computes the partition column from `source`.
+        cluster: SQL for a finer grouping within a folder. A group's rows are written together.
+        partition_of_day: For layouts by time, the partition that holds a day.
+    """
 
     source: str
     name: str
     type: str
     expression: str
+    cluster: str | None = None
     partition_of_day: Callable[[date], date] | None = None
 
 
 def by_day(column: str) -> Layout:
     """One folder for each value of a date column."""
-    return Layout(column, column, "date", column, lambda day: day)
+    return Layout(column, column, "date", column, partition_of_day=lambda day: day)
 
 
 def by_load_day(column: str) -> Layout:
     """One folder for each day of a timestamp column."""
-    return Layout(column, "load_day", "date", f"CAST({column} AS date)", lambda day: day)
+    expression = f"CAST({column} AS date)"
+    return Layout(column, "load_day", "date", expression, partition_of_day=lambda day: day)
 
 
 def by_month(column: str) -> Layout:
-    """One folder for each month of a date or timestamp column."""
-    expression = f"trunc(CAST({column} AS date), 'month')"
-    return Layout(column, "month", "date", expression, lambda day: day.replace(day=1))
+    """One folder for each month of a date or timestamp column, its files holding whole days."""
+    by_date = f"CAST({column} AS date)"
+    expression = f"trunc({by_date}, 'month')"
+    return Layout(column, "month", "date", expression, by_date, lambda day: day.replace(day=1))
 
 
 def by_value(column: str) -> Layout:
@@ -56,7 +68,8 @@ def by_hash(column: str, buckets: int = 8) -> Layout:
 
 def by_id_block(column: str, block_size: int = 2**24, blocks: int = 256) -> Layout:
     """Folders of neighbouring ids, so that a batch of recent ids touches only a few of them."""
-    return Layout(column, "block", "bigint", f"pmod({column} div {block_size}, {blocks})")
+    expression = f"pmod({column} div {block_size}, {blocks})"
+    return Layout(column, "block", "bigint", expression, f"{column} div {block_size // 16}")
 
 
 @dataclass(frozen=True)
@@ -112,12 +125,25 @@ class Table:
             return rows.dropDuplicates(list(self.key))
         return (earliest_by if self.first_wins else latest_by)(rows, self.key, self.version)
 
+    def unbeaten(self, rows: DataFrame, rivals: DataFrame, ties_lose: bool) -> DataFrame:
+        """The rows for which `rivals` hold no better version of the same key."""
+        if not self.version:
+            return only_new(rows, rivals, self.key) if ties_lose else rows
+        own, rival = (F.struct(*(f"{side}.{c}" for c in self.version)) for side in ("own", "rival"))
+        lesser, greater = (rival, own) if self.first_wins else (own, rival)
+        outranked = lesser <= greater if ties_lose else lesser < greater
+        beaten = same_key("own", "rival", self.key) & outranked
+        return rows.alias("own").join(rivals.alias("rival"), beaten, "left_anti")
+
     def current(self, versions: DataFrame) -> DataFrame:
         """What a reader would find after these versions were upserted into an empty table."""
         return self.as_read(self.one_per_key(versions))
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    # A frame that already fits stays the same frame, so that a cache of it is recognised.
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     return rows.selectExpr(
         *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
     )
