@@ -17,6 +17,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from footlights.catalog import JOBS, REPORTS
+from footlights.clock import read_local_time
 from footlights.plans.monitoring.alerts import Objective
 from footlights.plans.uploads.sheet_checks import SheetColumn
 from footlights.runner import scheduled_job_runner
@@ -29,9 +30,9 @@ _OPTION_KINDS = {
     int: {"type": int},
     str: {},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
-    datetime: {"type": datetime.fromisoformat, "metavar": "YYYY-MM-DDTHH:MM"},
+    datetime: {"type": read_local_time, "metavar": "YYYY-MM-DDTHH:MM"},
     Sequence[str]: {"nargs": "+"},
-    Sequence[datetime]: {"nargs": "+", "type": datetime.fromisoformat},
+    Sequence[datetime]: {"nargs": "+", "type": read_local_time},
     Sequence[Objective]: {"nargs": "+", "type": Objective.parse, "metavar": "MART:METRIC:N:N"},
     Sequence[SheetColumn]: {"nargs": "+", "type": SheetColumn.parse, "metavar": "NAME:TYPE!"},
     Mapping[str, Sequence[str]]: {"type": json.loads, "metavar": "JSON"},

@@ -17,6 +17,12 @@ LOCAL_ZONE = timezone(UTC_OFFSET)
 DEFAULT_NOW = datetime(2026, 1, 20, 18)
 
 
+def read_local_time(text: str) -> datetime:
+    """An ISO 8601 time as local time. One that names a zone is converted."""
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(LOCAL_ZONE).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def days_ago(now: datetime, days: int) -> date:
     """The date that lies `days` days before today."""
     return now.date() - timedelta(days=days)

@@ -34,7 +34,8 @@ CREATE MACRO date_text(raw, layout) AS
          THEN CAST(try_strptime(raw, layout) AS DATE) END;
 
 CREATE MACRO wall_clock(clean, layout) AS
-    date_text(left(clean, 10), layout) + CAST(coalesce(nullif(substr(clean, 12, 8), ''), '00:00:00') AS TIME);
+    date_text(left(clean, 10), layout)
+        + CAST(coalesce(nullif(substr(clean, 12, 8), ''), '00:00:00') AS TIME);
 
 CREATE MACRO zone_minutes(clean) AS
     CASE WHEN regexp_matches(clean, '[+-]\d\d:\d\d$')
@@ -43,12 +44,13 @@ CREATE MACRO zone_minutes(clean) AS
          ELSE 0 END;
 
 CREATE MACRO time_text(raw) AS
-    list_transform([trimmed(raw)], lambda t: CASE
-        WHEN regexp_full_match(t, '.{10}([T ]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?')
-         AND t[5] = '-'
+    list_filter(list_transform([trimmed(raw)], lambda t: CASE
+        WHEN regexp_full_match(t, '\d{4}-.{5}([T ]([01]\d|2[0-3])(:[0-5]\d){2}(\.\d+)?'
+                                  || '(Z|[+-]((0\d|1[0-7]):[0-5]\d|18:00))?)?')
         THEN wall_clock(t, '%Y-%m-%d') + to_minutes(180 - zone_minutes(t))
         WHEN regexp_full_match(t, '.{10}( ([01]\d|2[0-3])(:[0-5]\d){2})?')
-        THEN wall_clock(t, '%d.%m.%Y') + to_minutes(180) END)[1];
+        THEN wall_clock(t, '%d.%m.%Y') + to_minutes(180) END),
+        lambda moment: year(moment) BETWEEN 1 AND 9999)[1];
 
 CREATE MACRO either(preferred, fallback) AS
     CASE WHEN preferred IS NULL OR CAST(preferred AS VARCHAR) IN ('null', '""', '0', '0.0', 'false')

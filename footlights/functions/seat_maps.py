@@ -58,9 +58,9 @@ def count_seats(body: ColumnOrName) -> Column:
             value = seat.get("id")
         return str(value).strip(WHITE_SPACE) if type(value) in (str, int) else ""
 
-    def totals(text: str | None) -> tuple[int, int]:
+    def totals(text: pa.Scalar) -> tuple[int, int]:
         try:
-            document = json.loads(text or "", parse_constant=refuse)
+            document = json.loads(text.as_py() or "", parse_constant=refuse)
         except (ValueError, RecursionError):
             return 0, 0
         free = {}
@@ -72,6 +72,6 @@ def count_seats(body: ColumnOrName) -> Column:
     @F.arrow_udf("seats_total bigint, seats_left bigint")
     def seat_totals(bodies: pa.Array) -> pa.Array:
         kind = pa.struct({"seats_total": pa.int64(), "seats_left": pa.int64()})
-        return pa.array([totals(text.as_py()) for text in bodies], kind)
+        return pa.array([totals(text) for text in bodies], kind)
 
     return seat_totals(body)

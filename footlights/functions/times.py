@@ -76,9 +76,11 @@ def read_time(text: ColumnOrName) -> Column:
         f"{_DOTTED_DAY}(?: {_CLOCK})?": year_first + F.lit(UTC_OFFSET),
     }
     local = F.coalesce(*(F.when(matches_padded(text, form), time) for form, time in forms.items()))
-    # "Never" is often written as the last second of 9999, which the shift moves off the calendar.
-    off_calendar = local_time(datetime.max)
-    return F.nullif(F.least(local, off_calendar), off_calendar)
+    # "Never" is often written as the start of year 1 or the end of 9999, and a change of zone can
+    # move it off the calendar. Clamping before the comparison evaluates `local` only once.
+    too_early, too_late = F.expr("TIMESTAMP_NTZ '0000-12-31 23:59:59'"), local_time(datetime.max)
+    in_range = F.nullif(F.greatest(local, too_early), too_early)
+    return F.nullif(F.least(in_range, too_late), too_late)
 
 
 def time_text(moment: ColumnOrName) -> Column:

@@ -159,7 +159,8 @@ def sales_since(orders: DataFrame, start: datetime) -> DataFrame:
     Only copies paid since then are flattened. The others matter just in that they may be later,
     so every copy also takes part as a bare version, which loses a tie against its flat form.
     """
-    recent = assess_copies(orders.where(is_paid() & (sale_time() >= local_time(start))))
+    paid = with_verdict(orders.where(is_paid()), "is_recent", sale_time() >= local_time(start))
+    recent = assess_copies(paid.where("is_recent"))
     versions = order_versions(stack([recent, orders.select("order_id", *COPY_VERSION)]))
     latest = latest_by(versions, SALES.key, [*COPY_VERSION, "sale_ts"])
     return latest.where(F.isnotnull("sale_ts") & ~F.col(DELETED))

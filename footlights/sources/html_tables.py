@@ -53,13 +53,20 @@ def html_grids(documents: DataFrame, text_column: str) -> DataFrame:
 def _decode_entities(grid: Column) -> Column:
     """Decode &nbsp;, &#171; and the other 2,000 entities, for which Spark has no function."""
 
-    # Defined here so that it is shipped by value and executors need not have the package.
+    # Defined here so that they are shipped by value and executors need not have the package.
+    def unescape(cell: str) -> str:
+        try:
+            return html.unescape(cell)
+        except ValueError:
+            # A numeric entity with thousands of digits must not stop the other mails.
+            return cell
+
     @F.arrow_udf("array<array<string>>")
     def decode_entities(grids: pa.Array) -> pa.Array:
         rows = grids.values
         cells = rows.values
         escaped = pc.match_substring(cells, "&")
-        decoded = pa.array(map(html.unescape, cells.filter(escaped).to_pylist()), cells.type)
+        decoded = pa.array(map(unescape, cells.filter(escaped).to_pylist()), cells.type)
         cells = pc.replace_with_mask(cells, escaped, decoded)
         rows = pa.ListArray.from_arrays(rows.offsets, cells)
         return pa.ListArray.from_arrays(grids.offsets, rows)

@@ -44,6 +44,11 @@ TIMES = [
     "19.01.2026T10:00:00",
     "2026-1-9",
     "0000-01-01",
+    "0001-01-01T00:00:00",
+    "0001-01-01T00:00:00+05:00",
+    "1582-10-10",
+    "9999-12-31",
+    "9999-12-31T23:59:59Z",
     "soon",
     " ",
     "",

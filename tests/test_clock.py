@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from footlights.clock import DateRange, named_period, requested_range
+from footlights.clock import DateRange, named_period, read_local_time, requested_range
 from tests.inputs import at, jan
 
 
@@ -28,6 +28,10 @@ def test_unknown_periods_are_refused(name):
         named_period(name, jan(20))
 
 
+def test_a_time_with_a_zone_is_converted_to_local_time():
+    assert read_local_time("2026-01-20T15:00Z") == read_local_time("2026-01-20T18:00") == at(20, 18)
+
+
 def test_a_window_covers_the_days_whose_midnight_it_holds():
     assert list(DateRange.opening_within(at(18, 0), at(20, 0))) == [jan(18), jan(19)]
     assert list(DateRange.opening_within(at(19, 18), at(20, 18))) == [jan(20)]

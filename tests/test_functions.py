@@ -58,7 +58,8 @@ def test_times_become_local_time(spark):
         "08.03.2026 02:30:00": datetime(2026, 3, 8, 5, 30),
         "2026-03-08T02:30:00+03:00": datetime(2026, 3, 8, 2, 30),
     }
-    unreadable = ["2026-02-30", "2026-01-19T10:00", "0000-01-01", "9999-12-31 23:59:59", "", None]
+    unreadable = ["2026-02-30", "2026-01-19T10:00", "0000-01-01", "", None]
+    unreadable += ["0001-01-01T00:00:00+05:00", "9999-12-31 23:59:59"]
     assert_reads(spark, times.read_time("text"), cases | dict.fromkeys(unreadable))
 
 
@@ -153,3 +154,8 @@ def test_html_takes_omitted_end_tags_scripts_and_huge_tables(spark):
     huge = "<table>" + "<tr><td><b>x</b></td></tr>" * 50_000 + "</table>"
     grids = [row.grid for row in html_grids(texts(spark, [sloppy, huge, "none"]), "text").collect()]
     assert grids == [[["a", "b"], ["1", "<2>"]], [["x"]] * 50_000]
+
+
+def test_an_absurd_entity_stays_as_written(spark):
+    absurd = f"&#{'9' * 5000};"
+    assert html_grids(texts(spark, [f"<table><tr><td>{absurd}"]), "text").first().grid == [[absurd]]

@@ -6,6 +6,7 @@ import pytest
 
 from footlights.catalog import REPORTS
 from footlights.plans.datasets import Datasets
+from tests.inputs import jan
 from tests.support import plan_of
 
 
@@ -48,6 +49,13 @@ def test_sales_never_read_personal_data_or_notes(spark, sample_dir):
     assert "baskets" in columns and not re.search("email|phone|note", columns)
 
 
+def test_filters_do_not_copy_the_parsing_of_times(spark, sample_dir):
+    data = Datasets(spark, sample_dir)
+    assert plan_of(data.sales()).count("unix_seconds") == 1
+    # Once to pick the recent copies, and once more for those alone.
+    assert plan_of(data.sales(jan(6))).count("unix_seconds") == 2
+
+
 def test_seat_maps_are_parsed_once(spark, sample_dir):
     plan = plan_of(Datasets(spark, sample_dir).inventory())
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
