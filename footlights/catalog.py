@@ -86,6 +86,7 @@ JOBS = _by_name(
     indicators.sli_daily,
     alerts.slo_guard,
     alerts.failure_alerts,
+    loads.mart_health_guard,
 )
 
 # Reports leave the warehouse as it is: f(spark, input_dir, ...).
@@ -117,6 +118,7 @@ REPORTS = _by_name(
     city_returns.roi_daily,
     city_returns.roi_on_sales_days,
     city_returns.dashboard_kpis,
+    city_returns.dashboard_trend,
     city_returns.city_performance,
     attribution.marketing_costs_daily,
     attribution.romi_daily,

@@ -15,6 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footlights.catalog import JOBS, REPORTS
 from footlights.clock import read_local_time
@@ -78,6 +79,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable[..., DataFr
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument("--save", help="write the whole result as Parquet into this new folder")
     parser.add_argument("--show", type=int, default=50, help="or print this many rows of it")
+    parser.add_argument("--fail-if", metavar="SQL", help="exit with 1 if a result row meets this")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -92,9 +94,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand. The exit status is 1 if a job failed."""
+    """Run one subcommand. A job's result is its run record, and its failure gives status 1."""
     options = vars(build_parser().parse_args(argv))
-    name, master, save, show = map(options.pop, ("command", "master", "save", "show"))
+    name, master = options.pop("command"), options.pop("master")
+    save, show, fail_if = options.pop("save"), options.pop("show"), options.pop("fail_if")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footlights").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(master)
@@ -108,4 +111,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(save)
     else:
         result.show(show, truncate=60)
-    return int(name == "run" and not result.where(result.status.isin(*FAILED)).isEmpty())
+    failed = F.expr(fail_if or "false")
+    if name == "run":
+        failed |= F.col("status").isin(*FAILED)
+    return int(not result.where(failed).isEmpty())

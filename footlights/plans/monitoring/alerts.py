@@ -198,7 +198,7 @@ def recent_alerts(
 ) -> DataFrame:
     """Show the newest alerts, each with the number of its type in the last 24 hours.
 
-    Without a warehouse, these are the alerts that both guards would raise now.
+    Without a warehouse, these are the alerts that `slo_guard` and `failure_alerts` would raise now.
     """
     if warehouse_dir is None:
         warehouse_dir = scratch_dir(spark, "alerts")

@@ -8,7 +8,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footlights.clock import DEFAULT_NOW, midnight
+from footlights.clock import DEFAULT_NOW, days_ago, midnight
+from footlights.functions.numbers import from_minor
 from footlights.functions.times import day_of, hours_between, local_time
 from footlights.operators.frames import stack, stack_labelled, summarise_each
 from footlights.plans.ads.figures import SOURCE_LAG_DAYS
@@ -20,15 +21,17 @@ from footlights.plans.marts.incremental import (
     live_sales_rows,
 )
 from footlights.plans.marts.order_state import live_orders
+from footlights.plans.monitoring.alerts import raise_alerts
 from footlights.plans.monitoring.freshness import lag_status
 from footlights.plans.monitoring.quality import PLAUSIBLE_REVENUE, PLAUSIBLE_TICKETS, count_where
 from footlights.plans.ticketing.inventory import INVENTORY_LATEST
 from footlights.plans.uploads.sheets import EVENTS_TAB, INVENTORY_TAB, SALES_TAB, TABS, SheetTab
+from footlights.session import checkpointed
 from footlights.sources.landing import Landing
 from footlights.sources.sheets import check_headers
 from footlights.streaming.capture import PROGRESS_MARKS
 from footlights.streaming.order_changes import CAPTURE_WINDOW, SAFETY_LAG
-from footlights.warehouse import Warehouse
+from footlights.warehouse import Warehouse, job_run
 
 _STOCK_FAULTS = {
     "negative_stock": "tickets_total < 0 OR tickets_left < 0",
@@ -105,6 +108,50 @@ def sheet_load_summary(
     )
 
 
+def _live_marts(data: Datasets) -> dict[str, DataFrame]:
+    """Both live marts as day `d`, load time, and net revenue or spend in minor units."""
+    sales = data.stored_or(LIVE_SALES_MART, lambda: live_sales_rows(live_orders(data.change_log())))
+    ads = data.stored_or(LIVE_ADS_MART, lambda: live_ads_rows(data.ad_figures_by_city()))
+    return {
+        "sales": sales.selectExpr("event_date AS d", "loaded_at", "net_minor AS amount_minor"),
+        "ads": ads.selectExpr("stat_date AS d", "loaded_at", "spend_minor AS amount_minor"),
+    }
+
+
+def mart_health_guard(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    now: datetime = DEFAULT_NOW,
+    staged: bool = False,
+) -> DataFrame:
+    """Check yesterday in both live marts, and raise an alert if it is empty or sums below zero."""
+    with job_run("mart_health_guard", spark, output_dir, now) as run:
+        yesterday = days_ago(now, 1)
+        marts = _live_marts(Datasets.of_run(run, input_dir, staged))
+        row_count, amount = F.count("*"), from_minor(F.sum("amount_minor"))
+        health = summarise_each(
+            "mart",
+            {name: rows.where(F.col("d") == yesterday) for name, rows in marts.items()},
+            F.lit(yesterday).alias("d"),
+            row_count.alias("row_count"),
+            amount.alias("amount"),
+            F.when(row_count == 0, "empty").when(amount < 0, "negative").alias("problem"),
+        )
+        health = checkpointed(health)
+        raise_alerts(
+            run.warehouse,
+            health.where("problem IS NOT NULL"),
+            now,
+            alert_type=F.lit("unhealthy_mart"),
+            subject=F.col("mart"),
+            severity=F.lit("critical"),
+            message=F.expr("concat('the ', mart, ' mart is ', problem, ' on ', d)"),
+        )
+    return health
+
+
 def mart_profile(
     spark: SparkSession,
     input_dir: str,
@@ -113,15 +160,9 @@ def mart_profile(
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Profile both live marts: rows, date range, number of load times and hours since the last."""
-    data = Datasets(spark, input_dir, warehouse_dir, now)
-    sales = data.stored_or(LIVE_SALES_MART, lambda: live_sales_rows(live_orders(data.change_log())))
-    ads = data.stored_or(LIVE_ADS_MART, lambda: live_ads_rows(data.ad_figures_by_city()))
     return summarise_each(
         "mart",
-        {
-            "sales": sales.withColumnRenamed("event_date", "d"),
-            "ads": ads.withColumnRenamed("stat_date", "d"),
-        },
+        _live_marts(Datasets(spark, input_dir, warehouse_dir, now)),
         F.count("*").alias("total_rows"),
         F.min("d").alias("min_date"),
         F.max("d").alias("max_date"),

@@ -15,7 +15,8 @@ WITH expected AS (
 )
 SELECT d, mart, unnest(['freshness_hours', 'completeness_ratio', 'latency_hours']) AS metric,
        unnest([
-           if(mart_rows IS NULL, 24, greatest(epoch(TIMESTAMP '2026-01-20 18:00:00' - last_load) / 3600, 0)),
+           if(mart_rows IS NULL, 24,
+              greatest(epoch(TIMESTAMP '2026-01-20 18:00:00' - last_load) / 3600, 0)),
            if(staging_rows IS NULL, 1, least(coalesce(mart_rows, 0) / staging_rows, 1)),
            greatest(epoch(first_load - d::TIMESTAMP) / 3600, 0)]) AS value
 FROM expected LEFT JOIN staged USING (mart, d) LEFT JOIN served USING (mart, d)

@@ -16,6 +16,7 @@ WITH checks(check_name, holds) AS (
 )
 SELECT check_name, if(holds, 'OK', 'ERROR') AS status FROM checks
 UNION ALL
-SELECT 'system_health', CASE WHEN count(*) = 0 THEN 'OK' WHEN count(*) <= 2 THEN 'WARNING' ELSE 'ERROR' END
+SELECT 'system_health',
+       CASE WHEN count(*) = 0 THEN 'OK' WHEN count(*) <= 2 THEN 'WARNING' ELSE 'ERROR' END
 FROM checks
 WHERE NOT holds

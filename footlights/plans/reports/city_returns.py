@@ -7,6 +7,7 @@ through a full outer join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,6 +100,30 @@ def _returns() -> list[Column]:
     ]
 
 
+def _selection(now: datetime, days: int, cities: Sequence[str]) -> Column:
+    """The dashboards' filters: the days up to today, and some canonical cities or else all."""
+    recent = within("d", days_ago(now, days), now.date())
+    return recent & F.col("city").isin(*cities) if cities else recent
+
+
+def dashboard_trend(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    now: datetime = DEFAULT_NOW,
+    days: int = 30,
+    cities: Sequence[str] = (),
+) -> DataFrame:
+    """Give the daily lines of the dashboards: revenue, tickets, spend and return on spend."""
+    return (
+        roi_daily(spark, input_dir, warehouse_dir, now=now)
+        .where(_selection(now, days, cities))
+        .groupBy("d")
+        .agg(*money_sums("revenue"), *sums("tickets_sold"), *money_sums("spend"), *_returns())
+    )
+
+
 def dashboard_kpis(
     spark: SparkSession,
     input_dir: str,
@@ -106,10 +131,11 @@ def dashboard_kpis(
     *,
     now: datetime = DEFAULT_NOW,
     days: int = 30,
+    cities: Sequence[str] = (),
 ) -> DataFrame:
     """Compute the headline figures of the sales, marketing and city dashboards in one row."""
     daily = roi_daily(spark, input_dir, warehouse_dir, now=now)
-    return daily.where(within("d", days_ago(now, days), now.date())).agg(
+    return daily.where(_selection(now, days, cities)).agg(
         *money_sums("revenue"),
         *sums("tickets_sold"),
         _ratio_of_sums("revenue", "tickets_sold").alias("avg_ticket"),
@@ -127,12 +153,13 @@ def city_performance(
     *,
     now: datetime = DEFAULT_NOW,
     days: int = 30,
+    cities: Sequence[str] = (),
     top: int = 10,
 ) -> DataFrame:
     """Compare cities, and mark the best and, among those with spend, the worst by mean return."""
-    cities = (
+    totals = (
         roi_daily(spark, input_dir, warehouse_dir, now=now)
-        .where(within("d", days_ago(now, days), now.date()))
+        .where(_selection(now, days, cities))
         .groupBy("city")
         .agg(
             *money_sums("revenue"),
@@ -144,5 +171,5 @@ def city_performance(
     )
     # Rounded, so that the order in which doubles were added cannot decide a tie.
     score = F.round("avg_roas", 6)
-    best = mark_top_n(cities, "top_position", top, [score.desc(), "city"], ["city"])
+    best = mark_top_n(totals, "top_position", top, [score.desc(), "city"], ["city"])
     return mark_top_n(best, "bottom_position", top, [score, "city"], ["city"], F.col("spend") > 0)

@@ -22,8 +22,8 @@ SELECT copy_id, fetched_at, order_id, client_id, sold_event AS event_id,
        coalesce(nullif(trimmed(tracking.content), ''), trimmed(utm.content)) AS utm_content,
        coalesce(nullif(trimmed(tracking.term), ''), trimmed(utm.term)) AS utm_term,
        time_text(paid_text) AS sale_ts,
-       coalesce(list_sum(list_transform(sold, lambda l: coalesce(integer_text(l.quantity), 1))), 0)::BIGINT
-           AS tickets_sold,
+       coalesce(list_sum(list_transform(sold, lambda l:
+           coalesce(integer_text(l.quantity), 1))), 0)::BIGINT AS tickets_sold,
        as_money(coalesce(list_sum(list_transform(sold, lambda l:
            number_digits(l.price)::DECIMAL(19, 7) * number_digits(l.quantity)::DECIMAL(19, 7))), 0))
            AS revenue,

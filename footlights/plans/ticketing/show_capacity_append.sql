@@ -7,7 +7,8 @@ WITH firsts AS (
     QUALIFY row_number() OVER (PARTITION BY d, event_id, show_id ORDER BY fetched_at, response_id) = 1
 ), listed AS (
     SELECT d, event_id,
-           if(json_type(page, '$.data') IN ('ARRAY', 'OBJECT'), json_extract(page, '$.data'), page) AS holder
+           if(json_type(page, '$.data') IN ('ARRAY', 'OBJECT'), json_extract(page, '$.data'), page)
+               AS holder
     FROM firsts
 ), seats AS (
     SELECT d, event_id,

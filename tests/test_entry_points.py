@@ -78,6 +78,7 @@ def test_reports_can_be_printed_or_queried_and_saved(spark, inputs, output, caps
     land(inputs, sales_reports=[report_line(1, jan(19))])
     assert main(["top_cities", "--input", inputs, *NOW, "--top", "1"]) == 0
     assert "Аск" in capsys.readouterr().out
+    assert main(["missing_sales_dates", "--input", inputs, *NOW, "--fail-if", "is_missing"]) == 1
     query = "SELECT count(*) AS gaps FROM missing_sales_dates WHERE is_missing"
     main(["sql", "--input", inputs, *NOW, "--query", query, "--save", output])
     assert tuples(spark.read.parquet(output)) == [(6,)]

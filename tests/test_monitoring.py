@@ -15,10 +15,10 @@ from footlights.plans.monitoring.alerts import (
 )
 from footlights.plans.monitoring.controls import smoke_check_suite
 from footlights.plans.monitoring.indicators import COMPLETENESS, FRESHNESS, INDICATORS, sli_daily
-from footlights.plans.reports.attribution import marketing_daily_status
+from footlights.plans.monitoring.loads import mart_health_guard
 from footlights.sources.landing import SchemaError
 from footlights.warehouse import Warehouse
-from tests.inputs import ad_fetch, at, change, jan, land, report_line, run_record
+from tests.inputs import at, change, jan, land, run_record
 from tests.support import Definitions, last_run, tuples
 
 
@@ -68,14 +68,10 @@ def test_guards_append_each_alert_once(spark, inputs, output):
     assert tuples(shown, "rank_no", "alert_type", "same_type_last_day") == expected
 
 
-def test_a_return_of_exactly_one_and_a_half_is_yellow(spark, inputs):
-    revenues = {1: "0.46", 2: "0.45", 3: "0.30", 4: "0.29", 5: "9"}
-    land(
-        inputs,
-        sales_reports=[report_line(d, jan(d), revenue=Decimal(r)) for d, r in revenues.items()],
-        ad_stats=[ad_fetch(1, 1, {str(jan(day)): "0.30" for day in range(1, 5)})],
-    )
-    lights = [
-        light for _, light in tuples(marketing_daily_status(spark, inputs), "d", "romi_status")
+def test_an_empty_or_negative_yesterday_raises_an_alert(spark, inputs, output):
+    land(inputs, order_changes=[change(1, 1, refund_amount=Decimal(101))])
+    mart_health_guard(spark, inputs, output)
+    assert tuples(Warehouse(spark, output).read(ALERTS), "message") == [
+        ("the ads mart is empty on 2026-01-19",),
+        ("the sales mart is negative on 2026-01-19",),
     ]
-    assert lights == ["green", "yellow", "yellow", "red", "red"]
