@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from urllib.parse import urlparse
 
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,19 @@ def build_session(
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder that the session names. Only a single machine may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    in_use = context.getCheckpointDir()
+    if configured:
+        if in_use is None or urlparse(configured).path.rstrip("/") not in in_use:
+            context.setCheckpointDir(configured)
+        return configured
+    if in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="footlights-"))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="footlights-"))
+    return context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

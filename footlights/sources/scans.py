@@ -14,10 +14,10 @@ def file_count(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
 
-def file_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a scan."""
-    files = scan._jdf.queryExecution().analyzed().collectLeaves().head()
-    return int(str(files.stats().sizeInBytes()))
+def file_bytes(rows: DataFrame) -> int:
+    """The size of all files that a frame is computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
 
 
 def useful_tasks(scan: DataFrame) -> int:

@@ -21,7 +21,10 @@ from footlights.operators.frames import constant_rows, stack
 from footlights.operators.versions import only_new
 from footlights.session import cached
 from footlights.sources import folders
-from footlights.warehouse.tables import DELETED, Table
+from footlights.sources.scans import file_bytes
+from footlights.warehouse.tables import DELETED, Layout, Table
+
+_SMALL_INPUT_BYTES = 16 << 20
 
 
 class Warehouse:
@@ -164,18 +167,11 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, mode: str) -> set[str]:
         """Write rows and return the partitions that got any."""
         layout, written = table.layout, Observation()
-        # Rebalancing splits a hot group over many tasks and packs small ones into few files.
+        partitions = F.collect_set(layout.name).alias("partitions")
         # The sort lets readers skip row groups inside a folder.
         arranged = (
-            rows.withColumn(layout.name, F.expr(layout.expression))
-            .withColumn("_cluster", F.expr(layout.cluster or layout.name))
-            .hint("rebalance", "_cluster")
-            .drop("_cluster")
-            .observe(
-                written,
-                F.count("*").alias("rows"),
-                F.collect_set(layout.name).alias("partitions"),
-            )
+            _distribute(rows.withColumn(layout.name, F.expr(layout.expression)), layout)
+            .observe(written, F.count("*").alias("rows"), partitions)
             .sortWithinPartitions(layout.name, layout.source)
         )
         self._save(table, arranged, mode)
@@ -188,8 +184,18 @@ class Warehouse:
         writer.partitionBy(table.layout.name).parquet(self.path(table))
 
 
+def _distribute(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Bring together the rows that belong in one file."""
+    if layout.period == "day" and file_bytes(rows) < _SMALL_INPUT_BYTES:
+        # Rebalancing would leave one task to open hundreds of small files in turn.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, layout.name)
+    # Rebalancing splits a hot group over many tasks and packs small ones into few files.
+    clustered = rows.withColumn("_cluster", F.expr(layout.cluster or layout.name))
+    return clustered.hint("rebalance", "_cluster").drop("_cluster")
+
+
 def _partitions_of(table: Table, days: Iterable[date]) -> set[str]:
-    return {table.layout.partition_of_day(day).isoformat() for day in days}
+    return {table.layout.partition_of(day) for day in days}
 
 
 def _partitions_in(table: Table, rows: DataFrame) -> set[str]:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ class Layout:
         type: The partition column's type.
         expression: SQL that computes the partition column from `source`.
         cluster: SQL for a finer grouping within a folder. A group's rows are written together.
-        partition_of_day: For layouts by time, the partition that holds a day.
+        period: For layouts by time, how much of it one folder holds.
     """
 
     source: str
@@ -35,25 +35,30 @@ class Layout:
     type: str
     expression: str
     cluster: str | None = None
-    partition_of_day: Callable[[date], date] | None = None
+    period: Literal["day", "month"] | None = None
+
+    def partition_of(self, day: date) -> str:
+        """The partition that holds a day, in a layout by time."""
+        if self.period is None:
+            raise ValueError(f"a table that is split by {self.name} cannot be addressed by day")
+        return (day.replace(day=1) if self.period == "month" else day).isoformat()
 
 
 def by_day(column: str) -> Layout:
     """One folder for each value of a date column."""
-    return Layout(column, column, "date", column, partition_of_day=lambda day: day)
+    return Layout(column, column, "date", column, period="day")
 
 
 def by_load_day(column: str) -> Layout:
     """One folder for each day of a timestamp column."""
-    expression = f"CAST({column} AS date)"
-    return Layout(column, "load_day", "date", expression, partition_of_day=lambda day: day)
+    return Layout(column, "load_day", "date", f"CAST({column} AS date)", period="day")
 
 
 def by_month(column: str) -> Layout:
     """One folder for each month of a date or timestamp column, its files holding whole days."""
     by_date = f"CAST({column} AS date)"
     expression = f"trunc({by_date}, 'month')"
-    return Layout(column, "month", "date", expression, by_date, lambda day: day.replace(day=1))
+    return Layout(column, "month", "date", expression, by_date, period="month")
 
 
 def by_value(column: str) -> Layout:

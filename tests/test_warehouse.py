@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footlights.operators.frames import constant_rows
-from footlights.session import scratch_dir
+from footlights.session import checkpointed, scratch_dir
 from footlights.warehouse import (
     DELETED,
     Table,
@@ -135,6 +135,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_dir(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_checkpoints_follow_a_setting_made_after_start_up(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert checkpointed(session.range(3)).count() == 3 and list(tmp_path.rglob("part-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
