@@ -2,12 +2,32 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Mapping
+from itertools import cycle
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footlights.llm import mixing
 from footlights.llm.exact_copies import mark_exact_copies
+from footlights.llm.near_copies import Similarity, mark_near_copies
+from footlights.llm.neighbours import build_index, search_index
+from footlights.llm.packing import pack_documents
+from footlights.llm.quality import learn_quality, score_quality
 from footlights.llm.repeated_passages import remove_repeated_passages
+from footlights.llm.scratch import stored
 from footlights.llm.secret_scan import BASE_RULES, find_secrets
+from footlights.llm.token_counts import UnigramModel, count_tokens, read_pieces
+from footlights.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_SCALE = 1.5
+MAX_EPOCHS = 2
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
+PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -15,6 +35,57 @@ def table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"give the folder that holds {name}, or set TOKENIZER_DIR")
+    return os.path.join(folder, name)
+
+
+def mix_targets(sizes: Mapping[mixing.Source, int]) -> dict[mixing.Source, float]:
+    """Sources weigh 5, 2, 1, 5, ... and share 150% of all words, none more than twice its own."""
+    weights = dict(zip(sizes, cycle(SOURCE_WEIGHTS)))
+    return mixing.capped_targets(sizes, weights, MIX_SCALE * sum(sizes.values()), MAX_EPOCHS)
+
+
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, input_dir: str) -> ToxicityModel:
+    """The lexicon learned from those of the folder's labels that are not held out."""
+    return learn_toxicity(docs, table(spark, input_dir, "labels").where(~is_held_out()))
+
+
+def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
+    """Where each packed piece lies, with a checksum of its ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    place = "doc_tokens", "sequence_id", "offset", "copy"
+    return pieces.select("doc_id", "start", "length", checksum, *place, *more)
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's size, its source's size and target, and the words that the mix takes of it."""
+    sized = mixing.measure(table(spark, input_dir, "documents"))
+    sizes = mixing.source_sizes(sized)
+    targets = mix_targets(sizes)
+    mix = mixing.draw_mix(sized, mixing.plan_quotas(sized, sizes, targets))
+    # Identical rows are drawn together, so each of them is taken once per distinct epoch.
+    documents = (
+        sized.unionByName(mix.select("row.*", "epoch"), allowMissingColumns=True)
+        .groupBy(*sized.columns)
+        .agg(F.count("epoch").alias("draws"), F.expr("count_if(epoch IS NULL) AS twins"))
+        .withColumn("twin", F.explode(F.sequence(F.lit(1), "twins")))
+    )
+    totals = [(source, sizes[source], targets[source]) for source in sizes]
+    schema = "source string, source_size long, target double"
+    return mixing.with_source_row(documents, schema, totals).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * (draws DIV twins) AS taken", "source"
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """What is left of each document once all repeats of 400 bytes or more are cut out."""
     return remove_repeated_passages(table(spark, input_dir, "documents"), length=400).select(
@@ -31,6 +102,18 @@ def exact_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     return mark_exact_copies(table(spark, input_dir, "documents"))
 
 
+def minhash_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's group of near copies, by a similarity of 0.8 in pairs of words."""
+    return mark_near_copies(table(spark, input_dir, "documents"), Similarity(width=2, percent=80))
+
+
+def nearest_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    vectors = table(spark, input_dir, "embeddings")
+    index = stored(build_index(vectors), "vector-index")
+    return search_index(index, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest for the base rules, and the spans of all rules."""
     base_kinds = [rule.kind for rule in BASE_RULES]
@@ -48,3 +131,34 @@ def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was kept from the model."""
+    docs = table(spark, input_dir, "documents")
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, toxicity_model(spark, docs, input_dir)).select(
+        "doc_id", is_held_out().alias("held_out"), "score", predicted, "n_hits", "n_quoted"
+    )
+
+
+def quality_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's quality, learned from the documents alone, and whether it is good enough."""
+    docs = table(spark, input_dir, "documents")
+    return score_quality(docs, learn_quality(docs)).withColumn("kept", F.col("score") >= GOOD_FROM)
+
+
+def unigram_token_counts(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's tokens in its likeliest segmentation by a vocabulary of 32,000 pieces."""
+    model = UnigramModel(read_pieces(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)))
+    return count_tokens(table(spark, input_dir, "documents"), model)
+
+
+def retrieval_packing(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The pieces of all documents in sequences of 2,048 tokens."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return piece_digests(pack_documents(table(spark, input_dir, "documents"), tokenizer))

@@ -85,7 +85,7 @@ class Words:
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of `values`, which has one entry per word."""
-        return np.bincount(self.text_numbers, values, len(self.offsets) - 1)
+        return np.bincount(self.text_numbers, values, len(self.offsets) - 1).astype(float)
 
 
 def hashes(strings: pa.StringArray) -> np.ndarray:
