@@ -6,10 +6,10 @@ long substrings. Spark shuffles suffixes by key, each task sorts those it gets b
 algorithm and compares adjacent prefixes, and no repeat can lie across two shards.
 
 Neighbouring suffixes mostly share their key and travel together as one *piece*. Pieces are counted
-before their bytes are moved. A piece alone under its key has nothing to be sorted against, and
-identical pieces, which repeat each other throughout, are sorted only once. A key that still has many
-pieces, as at the edges of a very common passage, is split by keying its suffixes anew with longer
-substrings, until the key is the hash of the whole window.
+before their bytes are moved. If the substring behind a key occurs only once, no two of its suffixes
+can agree. Identical pieces repeat each other throughout and are sorted only once. A key that still
+has many pieces, as at the edges of a very common passage, is split by keying its suffixes anew with
+longer substrings, until the key is the hash of the whole window.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 # A text is a whole document or an excerpt that begins at byte `origin` of one. `version` tells
 # apart rows that share a doc_id. All starts count from the beginning of the document.
 _TEXT_ID = ("doc_id", "version", "origin")
-_PIECES = "doc_id long, version long, origin long, start long, windows long, key long, digest binary"
+_PIECES = """doc_id long, version long, origin long, start long, windows long, key long,
+    recurs boolean, digest binary"""
 _EXCERPTS = "doc_id long, version long, origin long, key long, rivals long, bytes binary"
 _REPEATS = "doc_id long, version long, start long, windows long"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
@@ -82,16 +83,13 @@ def remove_repeated_passages(
 def _repeats(texts: DataFrame, length: int, choices: int, limit: int, space: Workspace) -> DataFrame:
     """The runs of repeated windows, keying each window by the least of `choices` substrings."""
     pieces = space.keep(texts.mapInArrow(partial(_pieces, length, choices), _PIECES))
-    pieces = space.keep(_sharing(pieces, "key", "holders").drop("holders"))
-    distinct = space.keep(
-        pieces.groupBy("key", "digest").agg(
-            F.count("*").alias("copies"), F.min(F.struct(*_TEXT_ID, "start", "windows")).alias("at")
-        )
-    )
+    pieces = space.keep(_contested(pieces).drop("rivals"))
+    first = F.min(F.struct(*_TEXT_ID, "start", "windows", "recurs")).alias("at")
+    distinct = space.keep(pieces.groupBy("key", "digest").agg(F.count("*").alias("copies"), first))
     copies = distinct.where("copies > 1").select("digest", "copies")
     copied = lookup(pieces, copies, "digest").where("copies IS NOT NULL")
 
-    contested = _sharing(distinct.select("key", "at.*"), "key", "rivals")
+    contested = _contested(distinct.select("key", "at.*"))
     wanted = F.collect_list(F.struct("start", "windows", "key", "rivals")).alias("wanted")
     by_text = _only_key(contested.groupBy(*_TEXT_ID).agg(wanted), "wanted")
     asked = _keyed(texts, *_TEXT_ID).join(by_text, "text_id").select(*_TEXT_ID, "bytes", "wanted")
@@ -108,10 +106,11 @@ def _repeats(texts: DataFrame, length: int, choices: int, limit: int, space: Wor
     return repeats.unionByName(_repeats(crowded, length, fewer, limit, space))
 
 
-def _sharing(rows: DataFrame, key: str, count: str) -> DataFrame:
-    """The rows that share their key with another, and how many hold it."""
-    shared = rows.groupBy(key).agg(F.count("*").alias(count)).where(F.col(count) > 1)
-    return lookup(rows, shared, key).where(F.col(count).isNotNull())
+def _contested(pieces: DataFrame) -> DataFrame:
+    """The pieces whose key has other pieces or recurs in their own text, and the key's pieces."""
+    keys = pieces.groupBy("key").agg(F.count("*").alias("rivals"), F.max("recurs").alias("recurs"))
+    contested = keys.where("rivals > 1 OR recurs").drop("recurs")
+    return lookup(pieces, contested, "key").where("rivals IS NOT NULL")
 
 
 def _text_id(columns: Iterable[str]) -> Column:
@@ -131,7 +130,7 @@ def _rows(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
 
 
 class _WindowKeys:
-    """The least polynomial hash among the `choices` longest substrings that fit in each window."""
+    """Keys each window by the least polynomial hash of its `choices` substrings of one length."""
 
     def __init__(self, length: int, choices: int) -> None:
         self._width, self._choices = length - choices + 1, choices
@@ -140,41 +139,41 @@ class _WindowKeys:
         self._inverses = np.full(size, pow(_HASH_BASE, -1, 1 << 64), np.uint64).cumprod()
         self._inverses *= np.uint64(_HASH_BASE)
 
-    def __call__(self, data: np.ndarray) -> np.ndarray:
+    def runs(self, data: np.ndarray) -> Iterator[tuple[int, int, int, bool]]:
+        """Start, number and key of consecutive windows with one key, and whether that recurs."""
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * self._powers[: len(data)], out=sums[1:])
-        keys = sums[self._width :] - sums[: -self._width]
-        keys *= self._inverses[: len(keys)]
-        keys, covered = keys.view(np.int64), 1
+        hashes = sums[self._width :] - sums[: -self._width]
+        hashes = (hashes * self._inverses[: len(hashes)]).view(np.int64)
+        keys, covered = hashes, 1
         while covered < self._choices:
             step = min(covered, self._choices - covered)
             keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-        return keys
+        starts, sizes = runs(keys)
+        keys, hashes = keys[starts], np.sort(hashes)
+        recurs = hashes.searchsorted(keys, "right") - hashes.searchsorted(keys) > 1
+        return zip(starts.tolist(), sizes.tolist(), keys.tolist(), recurs.tolist(), strict=True)
 
 
 def _pieces(length: int, choices: int, batches: Iterable[pa.RecordBatch]) -> Iterator:
     """Divide the windows of each text into pieces of one key, and name each piece by its bytes."""
     window_keys = _WindowKeys(length, choices)
 
-    def runs_of_one_key(text: bytes) -> Iterator[tuple[int, int, int]]:
-        data = np.frombuffer(text, np.uint8)
-        for first in range(0, len(text) - length + 1, _HASHED_WINDOWS):
-            keys = window_keys(data[first : first + _HASHED_WINDOWS + length - 1])
-            starts, sizes = runs(keys)
-            yield from zip((first + starts).tolist(), sizes.tolist(), keys[starts].tolist())
-
-    for batch in bounded(batches, column="bytes"):
-        found = []
-        for row, (origin, text) in enumerate(_rows(batch, "origin", "bytes")):
-            for first, size, key in runs_of_one_key(text):
+    def pieces_of(text: bytes, origin: int) -> Iterator[tuple]:
+        for offset in range(0, len(text) - length + 1, _HASHED_WINDOWS):
+            part = text[offset : offset + _HASHED_WINDOWS + length - 1]
+            for first, size, key, recurs in window_keys.runs(np.frombuffer(part, np.uint8)):
                 for start in range(first, first + size, _PIECE_WINDOWS):
                     windows = min(_PIECE_WINDOWS, first + size - start)
-                    digest = xxhash.xxh3_128_digest(text[start : start + windows + length - 1])
-                    found.append((row, origin + start, windows, key, digest))
-        if found:
+                    digest = xxhash.xxh3_128_digest(part[start : start + windows + length - 1])
+                    yield origin + offset + start, windows, key, recurs, digest
+
+    names = [*_TEXT_ID, "start", "windows", "key", "recurs", "digest"]
+    for batch in bounded(batches, column="bytes"):
+        texts = enumerate(_rows(batch, "bytes", "origin"))
+        if found := [(row, *piece) for row, text in texts for piece in pieces_of(*text)]:
             rows, *columns = map(pa.array, zip(*found, strict=True))
-            ids = batch.select(_TEXT_ID).take(rows).columns
-            yield pa.record_batch(ids + columns, [*_TEXT_ID, "start", "windows", "key", "digest"])
+            yield pa.record_batch(batch.select(_TEXT_ID).take(rows).columns + columns, names)
 
 
 def _excerpts(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
