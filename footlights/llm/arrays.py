@@ -1,4 +1,4 @@
-"""NumPy helpers for lists of lists that are kept as one flat array with offsets."""
+"""NumPy helpers, mostly for lists of lists that are kept as one flat array with offsets."""
 
 from __future__ import annotations
 
@@ -39,3 +39,8 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
     return mixed ^ (mixed >> np.uint64(31))
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities that have these log odds, without overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))

@@ -53,9 +53,7 @@ class Contexts:
         starts, ends = self._window(places, QUOTE_WINDOW)
         opened, closed = _last(self._openers, places), _last(self._closers, places - 1)
         closes = _last(self._closers, ends - 1) >= places
-        in_marks = (opened >= starts) & (opened >= closed) & closes
-        # A mark that both opens and closes its word, unless it is this word, is done with.
-        in_marks &= opened != closed
+        in_marks = (opened >= starts) & (opened > closed) & closes
         reported = _last(self._reporting, places - 1) >= self._window(places, CUE_WINDOW)[0]
         return in_marks | reported & ~self.is_addressed(places)
 

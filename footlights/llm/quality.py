@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footlights.llm.arrays import offsets_of, owners
+from footlights.llm.arrays import offsets_of, owners, sigmoid
 from footlights.llm.text_profile import TextProfile
 from footlights.llm.texts import bounded, id_and_text
 
@@ -87,7 +87,7 @@ class LabelModel:
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that the document is good."""
         odds = np.log(self.confusion[1] / self.confusion[0])[np.arange(votes.shape[1]), votes]
-        return _sigmoid(odds.sum(axis=1) + np.log(self.prior / (1 - self.prior)))
+        return sigmoid(odds.sum(axis=1) + np.log(self.prior / (1 - self.prior)))
 
     @property
     def accuracies(self) -> np.ndarray:
@@ -148,17 +148,13 @@ def _fit_scorer(examples: pa.Table) -> np.ndarray:
     values = examples["values"].combine_chunks().flatten().to_numpy()
     weights, squares = np.zeros(DIMENSION), np.ones(DIMENSION)
     for _ in range(_GRADIENT_STEPS):
-        errors = _sigmoid(np.bincount(rows, weights[slots] * values, len(labels))) - labels
+        errors = sigmoid(np.bincount(rows, weights[slots] * values, len(labels))) - labels
         gradient = np.bincount(slots, errors[rows] * values, DIMENSION) + _RIDGE * weights
         squares += gradient**2
         weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
     return weights
 
 
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 def _place_values(labellers: Sequence[Labeller]) -> np.ndarray:
     return 3 ** np.arange(len(labellers))
 
@@ -192,7 +188,7 @@ def _scores(model: QualityModel, batches: Iterable[pa.RecordBatch]) -> Iterator[
     for batch in bounded(batches):
         profile = TextProfile(batch["text"])
         texts, slots, values = profile.features(len(model.weights))
-        scores = _sigmoid(np.bincount(texts, model.weights[slots] * values))
+        scores = sigmoid(np.bincount(texts, model.weights[slots] * values))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],

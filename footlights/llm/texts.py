@@ -6,6 +6,7 @@ batch, so whatever is slow is done once per distinct word and spread to the rest
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,13 +22,17 @@ from footlights.llm.arrays import offsets_of, owners, runs, scramble
 BATCH_BYTES = 2 << 20
 
 # Marks that may stand around a word without being part of it.
-PUNCTUATION = "!\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»‘’‚“”„…–—"
+PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
+
+
+def whole_text() -> Column:
+    """The column `text` as tasks need it: null is empty, and broken UTF-8 is replaced."""
+    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only doc_id and text, so that no other column can clash. A null text is empty."""
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"))
+    """Only doc_id and the whole text, so that no other column can clash."""
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
 def bounded(

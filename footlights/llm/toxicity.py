@@ -1,52 +1,72 @@
 """Toxicity scores from a learned lexicon that also catches misspellings and spares quotations.
 
-Learning keeps the words whose unquoted use is tied to toxic labels far beyond chance. The labelled
-vocabulary is then looked up in that lexicon by Levenshtein automata, which shows for each term how
-far its near spellings can be trusted and which of them are ordinary words.
-
-Scoring looks up every word in the same way. Each distinct hit is independent evidence, counted twice
-where it is aimed at the reader. Of quoted hits only the strongest counts, and only by a fraction.
+Learning keeps the words whose unquoted use is tied to toxic labels far beyond chance, each weighted
+by its log odds ratio. The labelled vocabulary is then looked up in that lexicon by Levenshtein
+automata, which shows how far each term's near spellings can be trusted and which are ordinary words.
+
+Scoring looks up every word in the same way. Each distinct hit adds its weight to the document's
+evidence, twice where it is aimed at the reader. Of quoted hits only the strongest counts, and only
+by a fraction. A logistic curve, fitted to the labels, weighs the evidence against what a clean text
+of that length would gather by chance.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footlights.llm.arrays import offsets_of, scramble
+from footlights.llm.arrays import offsets_of, scramble, sigmoid
 from footlights.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LENGTH, FuzzyLexicon
 from footlights.llm.mentions import Contexts
 from footlights.llm.scratch import Workspace
-from footlights.llm.texts import WordMemo, Words, bounded, id_and_text, shingle_sets
+from footlights.llm.texts import WordMemo, Words, bounded, id_and_text, shingle_sets, whole_text
 from footlights.operators.joins import lookup
 
 MAX_LABELS = 100_000
 MAX_TERMS = 2_000
-QUOTATION_WEIGHT = 0.15
 
 # Trust in a spelling at one and at two edits from a term, before any such spelling has been seen.
-_SPELLING_PRIORS = np.array([0.25, 0.08])
+_SPELLING_PRIORS = np.array([0.5, 0.2])
 _PRIOR_SPELLINGS = 2
-_KNOWN_TERM_STRENGTH = 0.9
-_MIN_PRECISION, _MIN_FAMILY_PRECISION = 0.8, 0.95
+_KNOWN_TERM_WEIGHT = 6.0
+_MIN_WEIGHT = math.log(6)
+_MIN_DOCUMENTS = 3
+_FALSE_TERM_SHARE = 0.2
+# However many labels are toxic, a text without evidence scores low, and chance never raises a score.
+_CURVE_LIMITS = (-2.0, math.inf, 0.0)
 _FINGERPRINTS = 8
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """For each term, how surely a hit at 0, 1 and 2 edits means abuse; and words that are no hits."""
+    """A lexicon and the curve that turns its evidence into a probability.
+
+    Attributes:
+        weights: For each term, the evidence that a hit at 0, 1 and 2 edits gives.
+        ordinary_words: Near spellings that are no hits, as clean documents use them.
+        quotation_weight: The share of its evidence that a quoted hit keeps.
+        chance: The evidence per word in clean documents.
+        curve: The intercept, and the slopes in the logs of the evidence and of that due to chance.
+    """
 
-    strengths: Mapping[str, Sequence[float]]
+    weights: Mapping[str, Sequence[float]]
     ordinary_words: frozenset[str] = frozenset()
-    quotation_weight: float = QUOTATION_WEIGHT
+    quotation_weight: float = 0.1
+    chance: float = 0.0
+    curve: Sequence[float] = (-5.0, 3.2, -3.2)
+
+    def features(self, evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """What the curve is applied to, one row per document."""
+        logs = np.log1p(evidence), np.log1p(self.chance * words)
+        return np.stack([np.ones(len(words)), *logs], axis=1)
 
 
 def learn_toxicity(
@@ -58,9 +78,9 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the documents that `labels` (doc_id, toxic) mark with 0 or 1.
 
-    At most `max_labels` labelled documents, picked by hash, are used, and the `max_terms` likeliest
-    words are examined. `known_terms` are in the lexicon whatever the labels say. Null labels and ids
-    are skipped, and a document labelled both ways is toxic. Without labels nothing is learned.
+    At most `max_labels` labelled documents, picked by hash, are used, and at most `max_terms` terms
+    are learned. `known_terms` are in the lexicon whatever the labels say. Null labels and ids are
+    skipped, and a document labelled both ways is toxic. Without labels nothing is learned.
     """
     with Workspace(docs.sparkSession, "toxicity") as space:
         sample = (
@@ -71,23 +91,21 @@ def learn_toxicity(
             .limit(max_labels)
         )
         labelled = space.keep(id_and_text(docs).join(F.broadcast(sample), "doc_id"))
-        partial_counts = _without_toxic_copies(labelled).mapInArrow(
-            _word_counts, "word string, toxic long, clean long"
-        )
+        labelled = _without_toxic_copies(labelled, space)
+        counts = labelled.mapInArrow(_word_counts, "word string, toxic long, clean long")
         sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-        counts = space.keep(partial_counts.groupBy("word").agg(*sums))
-        return _fit(counts, {term.lower() for term in known_terms}, max_terms)
+        counts = space.keep(counts.groupBy("word").agg(*sums).where("toxic + clean > 0"))
+        return _calibrated(_lexicon(counts, known_terms, max_terms), labelled)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For every row: doc_id, score (0 to 1), n_hits and n_quoted (the hits that are only quoted).
+    """For every row: doc_id, score (0 to 1), evidence, n_words, n_hits and n_quoted of those.
 
-    A null or empty text scores 0, as does any text without hits. Long texts are read whole, and
-    rows are scored one by one, so ids may repeat or be null. Other columns are ignored, and an
-    empty table gives no rows.
+    A null or empty text has no evidence and gets the curve's low score for that. Long texts are read
+    whole, and rows are scored one by one, so ids may repeat or be null. Other columns are ignored,
+    and an empty table gives no rows.
     """
-    schema = "doc_id long, score double, n_hits long, n_quoted long"
-    return id_and_text(docs).mapInArrow(partial(_scored_batches, model), schema)
+    return _scored(id_and_text(docs), model)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -100,8 +118,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
             parts = bounded([pa.record_batch([texts], ["text"])])
             yield pa.array(np.concatenate([scorer(part["text"])["score"] for part in parts]))
 
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    return docs.where(score(text) < threshold)
+    return docs.where(score(whole_text()) < threshold)
 
 
 class _Scorer:
@@ -109,49 +126,55 @@ class _Scorer:
 
     def __init__(self, model: ToxicityModel) -> None:
         self._model = model
-        self._lexicon = FuzzyLexicon(list(model.strengths))
-        self._strengths = np.array(list(model.strengths.values())).reshape(-1, MAX_EDITS + 1)
+        self._lexicon = FuzzyLexicon(list(model.weights))
+        self._weights = np.array(list(model.weights.values())).reshape(-1, MAX_EDITS + 1)
         self._ordinary = pa.array(sorted(model.ordinary_words), pa.string())
-        self._strength_of = WordMemo(self._look_up)
+        self._weight_of = WordMemo(self._look_up)
 
     def _look_up(self, words: pa.StringArray) -> pa.Array:
         word, term, distance = self._lexicon.matches(words)
-        strengths = np.zeros(len(words))
-        np.maximum.at(strengths, word, self._strengths[term, distance])
-        return pc.if_else(pc.is_in(words, self._ordinary), 0.0, pa.array(strengths))
+        weights = np.zeros(len(words))
+        np.maximum.at(weights, word, self._weights[term, distance])
+        return pc.if_else(pc.is_in(words, self._ordinary), 0.0, pa.array(weights))
 
     def __call__(self, texts: pa.StringArray) -> dict[str, np.ndarray]:
-        contexts = Contexts(texts)
-        codes = contexts.terms.codes
-        strengths = self._strength_of(contexts.terms.vocabulary).to_numpy()
-        hits = np.flatnonzero((strengths > 0)[codes])
+        contexts, model = Contexts(texts), self._model
+        codes, words = contexts.terms.codes, contexts.terms.counts
+        weights = self._weight_of(contexts.terms.vocabulary).to_numpy()
+        hits = np.flatnonzero((weights > 0)[codes])
         text, is_quoted = contexts.text_of(hits), contexts.is_quoted(hits)
-        strengths = strengths[codes[hits]]
-        doubts = np.where(
-            is_quoted,
-            1 - strengths * self._model.quotation_weight,
-            (1 - strengths) ** (1 + contexts.is_addressed(hits)),
-        )
+        factors = np.where(is_quoted, model.quotation_weight, 1 + contexts.is_addressed(hits))
         # One piece of evidence per text and word, and one for all of a text's quotations.
         kinds, kind = np.unique(text << 32 | (codes[hits] + 1) * ~is_quoted, return_inverse=True)
-        least_doubts, innocence = np.ones(len(kinds)), np.ones(len(texts))
-        np.minimum.at(least_doubts, kind, doubts)
-        order = np.argsort(least_doubts)
-        np.multiply.at(innocence, kinds[order] >> 32, least_doubts[order])
+        strongest = np.zeros(len(kinds))
+        np.maximum.at(strongest, kind, weights[codes[hits]] * factors)
+        # Adding in order of size makes the sums the same whichever texts share a batch.
+        order = np.argsort(strongest)
+        evidence = np.bincount(kinds[order] >> 32, strongest[order], len(texts)).astype(float)
         return {
-            "score": 1 - innocence,
+            "score": sigmoid((model.features(evidence, words) * model.curve).sum(axis=1)),
+            "evidence": evidence,
+            "n_words": words,
             "n_hits": np.bincount(text, minlength=len(texts)),
             "n_quoted": np.bincount(text[is_quoted], minlength=len(texts)),
         }
 
 
-def _scored_batches(model: ToxicityModel, batches: Iterable[pa.RecordBatch]) -> Iterator:
-    scorer = _Scorer(model)
-    for batch in bounded(batches):
-        yield pa.record_batch({"doc_id": batch["doc_id"]} | scorer(batch["text"]))
+def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Replace the column `text` by the scorer's figures."""
+    others = texts.drop("text").schema
 
+    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = _Scorer(model)
+        for batch in bounded(batches):
+            kept = {name: batch[name] for name in others.names}
+            yield pa.record_batch(kept | scorer(batch["text"]))
+
+    figures = "score double, evidence double, n_words long, n_hits long, n_quoted long"
+    return texts.mapInArrow(scored, f"{others.toDDL()}, {figures}")
 
-def _without_toxic_copies(labelled: DataFrame) -> DataFrame:
+
+def _without_toxic_copies(labelled: DataFrame, space: Workspace) -> DataFrame:
     """Leave out toxic documents that closely resemble an earlier one.
 
     Otherwise every rare word of a much copied toxic page would look like an insult.
@@ -172,7 +195,7 @@ def _without_toxic_copies(labelled: DataFrame) -> DataFrame:
     firsts = marks.groupBy("mark").agg(F.min("doc_id").alias("first"))
     copies = lookup(marks, firsts, "mark").where("doc_id > first").select("doc_id").distinct()
     # There are no more copies than labels in the bounded sample.
-    return labelled.join(F.broadcast(copies), "doc_id", "left_anti")
+    return labelled.join(F.broadcast(space.keep(copies)), "doc_id", "left_anti")
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,57 +214,45 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([terms.vocabulary, *counts], ["word", "toxic", "clean"])
 
 
-def _fit(counts: DataFrame, known_terms: set[str], max_terms: int) -> ToxicityModel:
-    size, toxic, clean = counts.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
-    base_rate = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2)
-    # With this much evidence, less than one word of the vocabulary passes by chance.
-    needed = math.log(size + 2)
-    likeliest = (
-        counts.where(f"toxic >= 2 AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
-        .where(F.length("word").between(1, MAX_TERM_LENGTH))
-        .orderBy(F.desc("toxic"), "word")
-        .limit(max_terms)
-    )
-    terms = sorted(known_terms | {row.word for row in likeliest.collect()})
-
-    # For each term and distance: toxic and clean documents, and toxic and ordinary spellings.
-    rings = np.zeros((len(terms), MAX_EDITS + 1, 4))
-    figures = "sum(toxic)", "sum(clean)", "count_if(NOT is_ordinary)", "count_if(is_ordinary)"
-    by_ring = _spellings(counts, terms).groupBy("term", "distance").agg(*map(F.expr, figures))
-    for term, distance, *values in by_ring.collect():
-        rings[term, distance] = values
-
-    strengths = {}
-    for term, ring in zip(terms, rings, strict=True):
-        (toxic, clean), (family_toxic, family_clean) = ring[0, :2], ring[:, :2].sum(axis=0)
-        # A rare term can also be vouched for by its near spellings, if all of them are toxic.
-        is_learned = _evidence(toxic, clean, base_rate, _MIN_PRECISION) >= needed or (
-            _evidence(family_toxic, family_clean, base_rate, _MIN_FAMILY_PRECISION) >= 2 * needed
-        )
-        if is_learned or term in known_terms:
-            exact = toxic / (toxic + clean + 1) if is_learned else _KNOWN_TERM_STRENGTH
-            abusive, ordinary = ring[1:, 2], ring[1:, 3]
-            beyond_chance = np.maximum(0, abusive - ordinary)
-            trust = (beyond_chance + _PRIOR_SPELLINGS * _SPELLING_PRIORS) / (
-                abusive + ordinary + _PRIOR_SPELLINGS
-            )
-            strengths[term] = (float(exact), *(exact * trust).tolist())
-    ordinary = _spellings(counts, list(strengths)).where("is_ordinary").select("word").distinct()
-    ordinary_words = frozenset(row.word for row in ordinary.collect()).difference(strengths)
-    return ToxicityModel(strengths, ordinary_words)
-
-
-def _evidence(toxic: float, clean: float, base_rate: float, min_precision: float) -> float:
-    """The log-likelihood ratio of so many toxic documents against chance; 0 if there are too few."""
-    precision = toxic / max(1, toxic + clean)
-    if precision < max(min_precision, base_rate):
-        return 0.0
-    against = clean * math.log((1 - precision) / (1 - base_rate)) if clean else 0.0
-    return toxic * math.log(precision / base_rate) + against
-
-
-def _spellings(counts: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The counted words that match a term, with the term's number and the distance."""
+def _lexicon(counts: DataFrame, known_terms: Iterable[str], max_terms: int) -> ToxicityModel:
+    """Pick the terms from the documents that each word is in, and weigh their near spellings."""
+    totals = (F.zeroifnull(F.sum(label)) + 1 for label in ("toxic", "clean"))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    is_tested = (toxic + clean >= _MIN_DOCUMENTS) & F.length("word").between(1, MAX_TERM_LENGTH)
+    tested, all_toxic, all_clean = counts.agg(F.count_if(is_tested), *totals).first()
+    base_rate = all_toxic / (all_toxic + all_clean)
+    odds = (toxic + base_rate) / (clean + 1 - base_rate)
+    counts = counts.withColumn("weight", F.log(odds * all_clean / all_toxic))
+
+    def surprise(found: Column, rate: float) -> Column:
+        return F.when(found > 0, found * F.log(found / (rate * (toxic + clean)))).otherwise(0)
+
+    ratio = (surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)).alias("ratio")
+    strong = counts.where(is_tested & (F.col("weight") >= _MIN_WEIGHT)).select("word", "weight", ratio)
+    ranked = strong.orderBy(F.desc("ratio"), "word").limit(max_terms).collect()
+    # Benjamini and Hochberg's rule. The log-likelihood ratio bounds the probability of a fluke.
+    flukes = enumerate((tested * math.exp(-row.ratio) for row in ranked), 1)
+    accepted = max((n for n, expected in flukes if expected <= _FALSE_TERM_SHARE * n), default=0)
+    exact = {row.word: row.weight for row in ranked[:accepted]}
+    for term in map(str.lower, known_terms):
+        exact[term] = max(exact.get(term, 0), _KNOWN_TERM_WEIGHT)
+
+    # For each term and distance, the spellings that are mostly toxic and those that are ordinary.
+    spellings, found = _near_spellings(counts, list(exact)), np.zeros((2, len(exact), MAX_EDITS))
+    for ring in spellings.groupBy("is_ordinary", "term", "distance").count().collect():
+        found[int(ring.is_ordinary), ring.term, ring.distance - 1] = ring["count"]
+    beyond_chance = np.maximum(0, found[0] - found[1]) + _PRIOR_SPELLINGS * _SPELLING_PRIORS
+    trust = beyond_chance / (found.sum(axis=0) + _PRIOR_SPELLINGS)
+    weights = {
+        term: (weight, *(weight * shares).tolist())
+        for (term, weight), shares in zip(exact.items(), trust, strict=True)
+    }
+    ordinary = spellings.where("is_ordinary").select("word").distinct().collect()
+    return ToxicityModel(weights, frozenset(row.word for row in ordinary).difference(weights))
+
+
+def _near_spellings(counts: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """The counted words that are some edits from a term, with its number and the distance."""
 
     def matched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = FuzzyLexicon(terms)
@@ -249,7 +260,23 @@ def _spellings(counts: DataFrame, terms: Sequence[str]) -> DataFrame:
             word, term, distance = map(pa.array, lexicon.matches(batch["word"]))
             yield batch.take(word).append_column("term", term).append_column("distance", distance)
 
-    schema = "word string, toxic long, clean long, term long, distance long"
-    is_ordinary = F.expr(f"toxic < {_MIN_PRECISION} * (toxic + clean)")
-    used = counts.where("toxic + clean > 0")
-    return used.mapInArrow(matched, schema).withColumn("is_ordinary", is_ordinary)
+    words = counts.select("word", (F.col("weight") < _MIN_WEIGHT).alias("is_ordinary"))
+    schema = "word string, is_ordinary boolean, term long, distance long"
+    return words.mapInArrow(matched, schema).where("distance > 0")
+
+
+def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
+    """Fit the curve by Newton's method, with the given one as the mean of a normal prior."""
+    columns = "is_toxic", "evidence", "n_words"
+    per_label = _scored(labelled, model).groupBy("doc_id").agg(*(F.max(c).alias(c) for c in columns))
+    examples = per_label.toArrow().sort_by("doc_id")
+    is_toxic, evidence, words = (examples[column].to_numpy() for column in columns)
+    model = replace(model, chance=float(evidence[~is_toxic].sum() / (1 + words[~is_toxic].sum())))
+    features, curve = model.features(evidence, words), np.array(model.curve)
+    for _ in range(100):
+        predicted = sigmoid(features @ curve)
+        gradient = features.T @ (predicted - is_toxic) + curve - model.curve
+        curvature = features.T * (predicted * (1 - predicted)) @ features + np.eye(len(curve))
+        step = np.linalg.solve(curvature, gradient)
+        curve -= step / max(1, 2 * np.abs(step).max())
+    return replace(model, curve=tuple(np.minimum(curve, _CURVE_LIMITS).tolist()))
