@@ -8,6 +8,7 @@ works on one response at a time and hands back two numbers; no seat is ever shuf
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,9 @@ FREE_VALUES = (True, "1", "true", "True")
 # The only fields below which further seats are looked for.
 CONTAINER_FIELDS = frozenset({"zones", "seats", "offers", "data"})
 
+# A JSON string, a bracket, or a constant that only Python takes for JSON.
+_STRUCTURE = re.compile(r'"(?:[^"\\]++|\\.)*+"|([][{}])|(NaN|Infinity)')
+
 
 def count_seats(body: ColumnOrName) -> Column:
     """A struct of seats_total and seats_left; both are 0 for a null or invalid body."""
@@ -31,6 +35,34 @@ def count_seats(body: ColumnOrName) -> Column:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    def load_level(parts: list[str], inner: list) -> object:
+        values = iter(inner)
+        return json.loads("NaN".join(parts), parse_constant=lambda _: next(values))
+
+    def load_inside_out(text: str) -> object:
+        """Parse each array or object on its own, with NaN standing in for those inside it."""
+        levels, done = [([], [])], 0
+        for token in _STRUCTURE.finditer(text):
+            if token[1] in ("[", "{"):
+                levels[-1][0].append(text[done : token.start()])
+                levels.append(([], []))
+                done = token.start()
+            elif token[1] and len(levels) > 1:
+                parts, inner = levels.pop()
+                levels[-1][1].append(load_level([*parts, text[done : token.end()]], inner))
+                done = token.end()
+            elif token[1] or token[2]:
+                refuse(token[0])
+        if len(levels) > 1:
+            refuse("an open bracket")
+        return load_level([*levels[0][0], text[done:]], levels[0][1])
+
+    def load(text: str) -> object:
+        try:
+            return json.loads(text, parse_constant=refuse)
+        except RecursionError:
+            return load_inside_out(text)
+
     def children(node: dict) -> list:
         zones, seats, offers = node.get("zones"), node.get("seats"), node.get("offers")
         return [
@@ -60,8 +92,8 @@ def count_seats(body: ColumnOrName) -> Column:
 
     def totals(text: pa.Scalar) -> tuple[int, int]:
         try:
-            document = json.loads(text.as_py() or "", parse_constant=refuse)
-        except (ValueError, RecursionError):
+            document = load(text.as_py() or "")
+        except ValueError:
             return 0, 0
         free = {}
         for position, seat in enumerate(seats_in(document)):

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW
-from footlights.operators.frames import constant_rows, stack_labelled
+from footlights.functions.times import day_of, local_time
+from footlights.operators.frames import constant_rows, days_in, stack_labelled
 from footlights.plans.ads.figures import AD_FIGURES
 from footlights.plans.marts.order_state import ORDER_STATE
 from footlights.plans.ticketing.full_load import LISTS
@@ -47,13 +48,18 @@ VERSIONED_TABLES = (ORDER_STATE, AD_FIGURES, *(listing.table for listing in LIST
 def _store_and_expire(run: Run, input_dir: str, copy: WorkingCopy) -> DataFrame:
     warehouse, table = run.warehouse, copy.table
     loaded_at, cutoff = table.layout.source, run.now - timedelta(days=copy.lifetime_days)
-    since = None
     if warehouse.holds(table):
-        # Rows at or before the cutoff must not come back, even if no stored row is newer.
-        newest = warehouse.read(table).select(F.max(loaded_at)).first()[0]
-        since = (newest or cutoff) + timedelta.resolution
-    warehouse.append(table, Landing(warehouse.spark, input_dir, since).scan(copy.source))
-    deleted = warehouse.expire(table, cutoff)
+        # Expired rows must not come back. Landed rows never change, so a day whose count is the
+        # same lacks nothing, however late or tied the new rows are.
+        alive = Landing(warehouse.spark, input_dir, cutoff + timedelta.resolution).read(copy.source)
+        kept = warehouse.read(table).where(F.col(loaded_at) > local_time(cutoff))
+        landed, stored = (r.groupBy(day_of(loaded_at).alias("d")).count() for r in (alive, kept))
+        behind = days_in(landed.exceptAll(stored), "d")
+        deleted = warehouse.expire(table, cutoff)
+        warehouse.replace(table, alive, behind)
+    else:
+        warehouse.append(table, Landing(warehouse.spark, input_dir).read(copy.source))
+        deleted = warehouse.expire(table, cutoff)
     run.note(**{f"expired_{copy.name}": deleted})
     return warehouse.read(table).select(
         F.count("*").alias("kept_rows"),

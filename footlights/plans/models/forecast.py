@@ -16,24 +16,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW, DateRange, days_ago
-from footlights.operators.frames import each_day
 from footlights.plans.datasets import Datasets
 from footlights.session import checkpointed
 
 log = logging.getLogger(__name__)
 
 BASELINE_DAYS = 28
-HISTORY_DAYS = 56
 HALF_LIFE_DAYS = 4
 CAP_QUANTILE = 0.95
 # Tickets credited to every weekday beforehand, which pulls the factors of thin data toward 1.
 WEEKDAY_PRIOR = 50
 
 
-def _every_day(tickets: DataFrame, known_by: date, days: DateRange) -> DataFrame:
-    """Each city that had sold by `known_by` on each of the days, with 0 where nothing sold."""
-    cities = tickets.where(F.col("d") <= known_by).select("city").distinct()
-    return cities.withColumn("d", each_day(days)).join(tickets, ["city", "d"], "left").fillna(0)
+def _every_day(tickets: DataFrame, known_by: date, until: date) -> DataFrame:
+    """Each city that had sold by `known_by` on every day since, with 0 where nothing sold.
+
+    A city that began to sell within the baseline's four weeks gets all of those.
+    """
+    first = F.least(F.min("d"), F.lit(DateRange.ending(known_by, BASELINE_DAYS).first))
+    cities = tickets.where(F.col("d") <= known_by).groupBy("city").agg(first.alias("first"))
+    days = cities.select("city", F.explode(F.sequence("first", F.lit(until))).alias("d"))
+    return days.join(tickets, ["city", "d"], "left").fillna(0)
 
 
 def _fit_levels(history: DataFrame, last_day: date) -> DataFrame:
@@ -55,10 +58,9 @@ def _fit_weekday_factors(history: DataFrame) -> list[float]:
 
 
 def forecast_tickets(tickets: DataFrame, horizon: DateRange) -> DataFrame:
-    """Fit on the (city, d, tickets) rows before `horizon`, and predict each of its days."""
+    """Fit on all (city, d, tickets) rows before `horizon`, and predict each of its days."""
     last_day = horizon.first - timedelta(days=1)
-    span = DateRange(DateRange.ending(last_day, HISTORY_DAYS).first, horizon.last)
-    days = checkpointed(_every_day(tickets, last_day, span))
+    days = checkpointed(_every_day(tickets, last_day, horizon.last))
     cap = F.ceil(F.percentile("tickets", CAP_QUANTILE).over(Window.partitionBy("city")))
     history = days.where(F.col("d") <= last_day).withColumn(
         "capped", F.greatest(F.least("tickets", cap), F.lit(0))

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from footlights.functions.times import local_time
 from footlights.sources import folders
 from footlights.sources.landing import ARRIVAL_TIMES, Landing
-from footlights.sources.scans import file_count, useful_tasks
 from footlights.warehouse import Run, Table, by_value
 
 # Bounds the work that a restart has to repeat while a long history is being caught up.
 MAX_FILES_PER_BATCH = 10_000
-# By default Spark would skip a file that is copied in with a week-old modification time.
-MAX_FILE_AGE = "3650d"
+# Spark skips a new file that is this much older than the newest. Copies can be dated 1970.
+MAX_FILE_AGE = "3650000d"
 
 PROGRESS_MARKS = Table(
     "progress_marks",
@@ -48,10 +47,11 @@ def consume(
     Spark cannot prune columns across a batch handler, so `unused` names those not to be read.
     """
     spark, home = landing.spark, f"{run.warehouse.root}/_streams/{run.job}"
-    path, table = landing.path(source), landing.scan(source).drop(*unused)
+    path, table = landing.path(source), landing.read(source).drop(*unused)
     if batches > 1 and folders.is_file(spark, path):
         path = _sliced(table, ARRIVAL_TIMES[source], f"{home}/slices", batches)
-    files_per_batch = math.ceil(file_count(spark.read.schema(table.schema).parquet(path)) / batches)
+    files = spark.read.schema(table.schema).parquet(path).inputFiles()
+    files_per_batch = math.ceil(len(files) / batches)
     rows = (
         spark.readStream.schema(table.schema)
         .option("maxFilesPerTrigger", max(1, min(files_per_batch, MAX_FILES_PER_BATCH)))
@@ -93,8 +93,8 @@ def mark_progress(run: Run, source: str, batch: DataFrame) -> None:
 def _sliced(table: DataFrame, arrival: str, folder: str, batches: int) -> str:
     """Cut a table that came as one bulk file by arrival time, as a batch is at least one file."""
     if not folders.is_file(table.sparkSession, f"{folder}/_SUCCESS"):
-        slices = table.repartitionByRange(batches * useful_tasks(table), arrival)
-        slices.write.mode("append").parquet(folder)
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        table.repartitionByRange(batches * cores, arrival).write.mode("append").parquet(folder)
     return folder
 
 

@@ -21,11 +21,8 @@ from footlights.operators.frames import constant_rows, stack
 from footlights.operators.versions import only_new
 from footlights.session import cached
 from footlights.sources import folders
-from footlights.sources.scans import file_bytes
 from footlights.warehouse.tables import DELETED, Layout, Table
 
-_SMALL_INPUT_BYTES = 16 << 20
-
 
 class Warehouse:
     """A folder with one partitioned Parquet table in each subfolder."""
@@ -186,9 +183,6 @@ class Warehouse:
 
 def _distribute(rows: DataFrame, layout: Layout) -> DataFrame:
     """Bring together the rows that belong in one file."""
-    if layout.period == "day" and file_bytes(rows) < _SMALL_INPUT_BYTES:
-        # Rebalancing would leave one task to open hundreds of small files in turn.
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, layout.name)
     # Rebalancing splits a hot group over many tasks and packs small ones into few files.
     clustered = rows.withColumn("_cluster", F.expr(layout.cluster or layout.name))
     return clustered.hint("rebalance", "_cluster").drop("_cluster")

@@ -59,6 +59,17 @@ def test_long_pages_and_wide_seat_maps(spark, inputs):
     assert tuples(JOBS["show_capacity_append"](spark, inputs), "tickets_total") == [(MANY,)]
 
 
+def test_very_deep_seat_maps(spark, inputs):
+    def nested(inner):
+        return '{"note": "]}\\"[", "data": [' * MANY + inner + "]}" * MANY
+
+    seat = '{"seat_id": 1, "available": true}'
+    bodies = [nested(seat), nested(seat)[:-1], nested(seat) + "]", nested(f"{seat}, NaN")]
+    land(inputs, api_responses=[response(n, "event_seats", body) for n, body in enumerate(bodies)])
+    found = tuples(REPORTS["seat_map_summary"](spark, inputs), "response_id", "seats_left")
+    assert found == [(0, 1), (1, 0), (2, 0), (3, 0)]
+
+
 def test_a_tag_at_the_end_of_a_long_link_and_a_long_name(spark, inputs):
     link = "/e?" + "a=%&" * MANY + "utm_source=net"
     described = ad(1, link_url=link, name="аск " * MANY)

@@ -75,3 +75,6 @@ def test_a_second_retention_pass_deletes_nothing_and_inputs_stay(spark, inputs,
     assert files_in(inputs) == landed
     land(inputs, order_changes=[change(2, 2)])
     assert expire() == [("changes", 3, 0, at(18, 19))]
+    tied, late = change(3, 3, fetched_at=change(2, 2)["fetched_at"]), change(4, 4, fetched_at=times[2])
+    land(inputs, order_changes=[tied, late])
+    assert expire() == [("changes", 5, 0, at(18, 19))]

@@ -104,3 +104,11 @@ def test_the_forecast_learns_the_week_and_never_sees_the_future(spark):
     future = F.when(F.col("d") < HELD_OUT.first, F.col("tickets")).otherwise(9999)
     altered = forecast_tickets(tickets.withColumn("tickets", future), HELD_OUT)
     assert tuples(altered, "d", "predicted_tickets") == tuples(forecast, "d", "predicted_tickets")
+
+
+def test_the_forecast_learns_from_the_oldest_history_too(spark):
+    year, recent = DateRange.ending(jan(5), 365), DateRange.ending(jan(5), 100)
+    sales = [("аск", d, 300 if d.weekday() == 5 and d < recent.first else 100) for d in year]
+    tickets = constant_rows(spark, "city string, d date, tickets bigint", sales)
+    predicted = dict(tuples(forecast_tickets(tickets, HELD_OUT), "d", "predicted_tickets"))
+    assert predicted[jan(10)] > 2 * predicted[jan(9)]

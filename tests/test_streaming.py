@@ -1,5 +1,7 @@
 """Streams that are stopped, resumed and fed out of order end up like a batch over everything."""
 
+import os
+
 import pytest
 
 from footlights.plans.ads.figures import AD_FIGURES
@@ -43,6 +45,14 @@ def test_a_bulk_file_is_read_in_several_batches_and_only_once(spark, sample_dir,
         assert last_run(spark, output)["batches"] == batches
 
 
+def test_a_new_file_is_captured_however_old_its_date(spark, inputs, output):
+    order_changes.order_cdc_ingest(spark, land(inputs, order_changes=[change(1, 1)]), output)
+    known = files_in(inputs)
+    (new,) = files_in(land(inputs, order_changes=[change(2, 2)])) - known
+    os.utime(new, (0, 0))
+    assert tuples(order_changes.order_cdc_ingest(spark, inputs, output), "change_id") == [(1,), (2,)]
+
+
 def test_progress_is_marked_only_after_a_successful_write(spark, inputs, output):
     warehouse = Warehouse(spark, output)
     land(
