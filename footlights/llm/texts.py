@@ -21,13 +21,15 @@ from footlights.llm.arrays import offsets_of, owners, runs, scramble
 
 BATCH_BYTES = 2 << 20
 
+_MEMO_BITS = 22
+
 # Marks that may stand around a word without being part of it.
 PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„…–—"
 
 
 def whole_text() -> Column:
-    """The column `text` as tasks need it: null is empty, and broken UTF-8 is replaced."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    """The column `text`, with null as the empty text."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
@@ -63,7 +65,7 @@ class Words:
         if empty >= 0:
             blanks = np.flatnonzero(codes == empty)
             codes, offsets = np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets)
-        return cls(encoded.dictionary, codes, offsets)
+        return cls(valid_utf8(encoded.dictionary), codes, offsets)
 
     @property
     def counts(self) -> np.ndarray:
@@ -93,10 +95,23 @@ class Words:
         return np.bincount(self.text_numbers, values, len(self.offsets) - 1).astype(float)
 
 
+def valid_utf8(strings: pa.StringArray) -> pa.StringArray:
+    """The strings with any broken UTF-8, which Spark lets through, replaced by U+FFFD."""
+    try:
+        strings.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([data.decode(errors="replace") for data in as_bytes(strings)])
+    return strings
+
+
+def as_bytes(strings: pa.StringArray) -> np.ndarray:
+    """Each string as a bytes object."""
+    return strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+
+
 def hashes(strings: pa.StringArray) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
-    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(strings))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(strings)), np.uint64, len(strings))
 
 
 def code_points(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,26 +156,26 @@ def word_count(text: Column) -> Column:
 
 
 class WordMemo:
-    """Remembers the results of a function of distinct words from one batch to the next.
+    """Remembers the results of a function of words from one batch to the next.
 
-    It starts afresh once it holds `capacity` bytes, which changes no result.
+    A word is forgotten when another takes its slot, and all are once they fill `capacity` bytes.
+    Neither changes a result.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 32 << 20) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 48 << 20) -> None:
         self._compute, self._capacity = compute, capacity
-        self._words = self._results = None
+        self._places = self._words = self._results = None
 
     def __call__(self, words: pa.StringArray) -> pa.Array:
-        if self._words is None or self._words.nbytes + self._results.nbytes > self._capacity:
+        slots = (hashes(words) >> np.uint64(64 - _MEMO_BITS)).view(np.int64)
+        if not self._words or self._words.nbytes + self._results.nbytes > self._capacity:
             self._words, self._results = words, self._compute(words)
-            return self._results
-        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        places = np.full(len(words), -1)
-        places[asked_as[known]] = known
-        new = np.flatnonzero(places < 0)
-        if len(new):
+            self._places, places = np.zeros(1 << _MEMO_BITS, np.int32), np.arange(len(words))
+        else:
+            places = self._places[slots]
+            new = pc.indices_nonzero(pc.not_equal(self._words.take(places), words)).to_numpy()
             places[new] = len(self._words) + np.arange(len(new))
             results = pa.concat_arrays([self._results, self._compute(words.take(new))])
             self._words, self._results = pa.concat_arrays([self._words, words.take(new)]), results
+        self._places[slots] = places
         return self._results.take(places)
