@@ -84,17 +84,17 @@ def misra_gries(rows: DataFrame, counters: int) -> DataFrame:
     run_ends = F.filter(
         F.sequence(F.lit(1), F.size(keys)), lambda n: ~F.get(keys, n).eqNullSafe(keys[n - 1])
     )
-
-    def counter(end: Column, nth: Column) -> Column:
-        tally = end - F.coalesce(F.get(ends, nth - 1), F.lit(0))
-        return F.struct(tally.alias("tally"), keys[end - 1].alias("key"))
-
-    decrement = F.coalesce(F.get("counts", counters)["tally"], F.lit(0))
+    counts = F.arrays_zip(
+        F.transform(ends, lambda end: keys[end - 1]).alias("key"),
+        F.transform(ends, lambda end, n: end - F.zeroifnull(F.get(ends, n - 1))).alias("tally"),
+    )
+    decrement = F.zeroifnull(F.get(F.reverse(F.sort_array("counts.tally")), counters))
+    # Coming out of a generator, the decrement is computed once per block and not once per counter.
     summaries = (
         blocks.agg(F.sort_array(F.collect_list("key")).alias("keys"))
         .withColumn("ends", run_ends)
-        .select(F.sort_array(F.transform(ends, counter), asc=False).alias("counts"))
-        .select(decrement.alias("decrement"), F.slice("counts", 1, counters).alias("counts"))
+        .select(counts.alias("counts"))
+        .select(F.explode(F.array(decrement)).alias("decrement"), "counts")
         .select("decrement", F.inline_outer("counts"))
         .where("tally > decrement")
     )
