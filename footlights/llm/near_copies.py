@@ -105,6 +105,7 @@ def _connect(stars: DataFrame, sets: DataFrame, percent: int, space: Workspace)
     is_mixed = (F.min("label") != F.max("label")).alias("is_mixed")
     unsettled = lookup(rays, rays.groupBy("bucket").agg(is_mixed), "bucket").where("is_mixed")
     nodes = space.keep(unsettled.select("node", "size", "pull", "label").distinct())
+    sets = space.keep(sets.join(nodes, "node", "left_semi"))
     members, drawn, centres = _rare_shingle_buckets(nodes, sets, percent, space), 0, 1
     while not (members := space.keep(_contested(members))).isEmpty():
         # The smallest member is a centre first. Later rounds add ever more members at random.
@@ -128,14 +129,14 @@ def _rare_shingle_buckets(
     If so, the overlap is at most the shingles from there on in order of rarity. That bounds the
     size of the partner, which is returned as `reach`.
     """
-    held = sets.join(nodes, "node", "left_semi").select("node", F.explode("shingles").alias("bucket"))
+    held = sets.select("node", F.explode("shingles").alias("bucket"))
     counts = held.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = lookup(held, counts, "bucket").where("holders IS NOT NULL").groupBy("node")
-    by_frequency = F.sort_array(F.collect_set(F.struct("holders", "bucket")), asc=False)
-    ranked = shared.agg(by_frequency["bucket"].alias("buckets")).join(nodes, "node")
-    members = ranked.select(*nodes.columns, F.posexplode("buckets").alias("commoner", "bucket"))
-    reach = F.expr(f"(commoner + 1L) * {100 + percent} DIV {percent} - size").alias("reach")
-    is_enough = 100 * (F.col("commoner").cast("long") + 1) >= percent * F.col("size")
+    shared = lookup(held, counts, "bucket").where("holders IS NOT NULL")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    overlap = F.dense_rank().over(commonest_first).cast("long")
+    members = shared.withColumn("overlap", overlap).join(nodes, "node")
+    reach = F.expr(f"overlap * {100 + percent} DIV {percent} - size").alias("reach")
+    is_enough = 100 * F.col("overlap") >= percent * F.col("size")
     return space.keep(members.where(is_enough).select("bucket", *nodes.columns, reach))
 
 
