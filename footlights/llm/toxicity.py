@@ -42,7 +42,7 @@ _MIN_DOCUMENTS = 3
 _FALSE_TERM_SHARE = 0.2
 # However many labels are toxic, a text without evidence scores low, and chance never raises a score.
 _CURVE_LIMITS = (-2.0, math.inf, 0.0)
-_FINGERPRINTS = 8
+_FINGERPRINTS, _SHARED_BY_COPIES = 16, 4
 
 
 @dataclass(frozen=True)
@@ -193,7 +193,8 @@ def _without_toxic_copies(labelled: DataFrame, space: Workspace) -> DataFrame:
     marked = labelled.where("is_toxic").mapInArrow(fingerprints, "doc_id long, marks array<long>")
     marks = marked.select("doc_id", F.explode("marks").alias("mark"))
     firsts = marks.groupBy("mark").agg(F.min("doc_id").alias("first"))
-    copies = lookup(marks, firsts, "mark").where("doc_id > first").select("doc_id").distinct()
+    shared = lookup(marks, firsts, "mark").where("doc_id > first").groupBy("doc_id").count()
+    copies = shared.where(F.col("count") >= _SHARED_BY_COPIES).select("doc_id")
     # There are no more copies than labels in the bounded sample.
     return labelled.join(F.broadcast(space.keep(copies)), "doc_id", "left_anti")
 
