@@ -41,7 +41,7 @@ _MIN_WEIGHT = math.log(6)
 _MIN_DOCUMENTS = 3
 _FALSE_TERM_SHARE = 0.2
 # However many labels are toxic, a text without evidence scores low, and chance never raises a score.
-_CURVE_LIMITS = (-2.0, math.inf, 0.0)
+_CURVE_LIMITS = (-2.0, math.inf, 0.0, math.inf)
 _FINGERPRINTS, _SHARED_BY_COPIES = 16, 4
 
 
@@ -54,18 +54,19 @@ class ToxicityModel:
         ordinary_words: Near spellings that are no hits, as clean documents use them.
         quotation_weight: The share of its evidence that a quoted hit keeps.
         chance: The evidence per word in clean documents.
-        curve: The intercept, and the slopes in the logs of the evidence and of that due to chance.
+        curve: The intercept, and the slopes in the logs of the evidence, of that to be expected by
+            chance, and of the evidence per hundred words.
     """
 
     weights: Mapping[str, Sequence[float]]
     ordinary_words: frozenset[str] = frozenset()
     quotation_weight: float = 0.1
     chance: float = 0.0
-    curve: Sequence[float] = (-5.0, 3.2, -3.2)
+    curve: Sequence[float] = (-5.0, 3.2, -3.2, 0.0)
 
     def features(self, evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
         """What the curve is applied to, one row per document."""
-        logs = np.log1p(evidence), np.log1p(self.chance * words)
+        logs = np.log1p([evidence, self.chance * words, evidence / (1 + words / 100)])
         return np.stack([np.ones(len(words)), *logs], axis=1)
 
 
@@ -270,7 +271,8 @@ def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     """Fit the curve by Newton's method, with the given one as the mean of a normal prior."""
     columns = "is_toxic", "evidence", "n_words"
     per_label = _scored(labelled, model).groupBy("doc_id").agg(*(F.max(c).alias(c) for c in columns))
-    examples = per_label.toArrow().sort_by("doc_id")
+    # Toxic documents that the lexicon misses altogether would only flatten the curve.
+    examples = per_label.where("evidence > 0 OR NOT is_toxic").toArrow().sort_by("doc_id")
     is_toxic, evidence, words = (examples[column].to_numpy() for column in columns)
     model = replace(model, chance=float(evidence[~is_toxic].sum() / (1 + words[~is_toxic].sum())))
     features, curve = model.features(evidence, words), np.array(model.curve)
