@@ -10,7 +10,7 @@ Two texts are equal if they are identical once each run of ASCII white space is
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from footlights.llm.scratch import stored
@@ -54,7 +54,8 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that `mark_exact_copies` keeps, unchanged and with all their columns."""
     winners = frequent_winners(stored(_digests(docs), "digests"), counters)
     rows = _with_winner(_digests(docs, F.struct("*").alias("row")), winners).where(~_is_beaten())
-    return rows.withColumn("nth", F.row_number().over(_by_digest())).where("nth = 1").select("row.*")
+    nth = F.row_number().over(_by_digest())
+    return rows.withColumn("nth", nth).where("nth = 1").select("row.*")
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
@@ -115,5 +116,5 @@ def _is_beaten() -> Column:
     return F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
 
 
-def _by_digest():
+def _by_digest() -> WindowSpec:
     return Window.partitionBy("text_sha256").orderBy(F.asc_nulls_last("doc_id"))

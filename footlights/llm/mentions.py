@@ -30,7 +30,7 @@ ADDRESSING_WORDS = (
 
 
 class Contexts:
-    """The terms of some texts, and the surroundings of any of their words by place in `terms.codes`.
+    """The terms of some texts, and the surroundings of any word by its place in `terms.codes`.
 
     No window reaches into another text.
     """

@@ -38,7 +38,7 @@ _QUOTAS = "source_no long, source string, epochs long, cutoff long, block_width
 
 @dataclass(frozen=True)
 class Quota:
-    """What the mix takes of a source: all of it `epochs` times, and positions below `cutoff` again."""
+    """A source's part in the mix: all of it `epochs` times, then the positions below `cutoff`."""
 
     source: Source
     epochs: int

@@ -4,9 +4,9 @@
 2. Each bucket of one band yields a star: its members are compared with its centre only, so a bucket
    of n documents costs n - 1 comparisons. The centre is the member whose buckets are fullest, which
    in a family of edited copies is the one closest to all. Links are confirmed on the full sets.
-3. A star settles its bucket if it leaves the members connected. Otherwise two members might be close
-   to each other but not to the centre. Those members are regrouped by their rarest shared shingles,
-   which loses no link among them, and further stars are drawn until each such bucket is settled.
+3. A star settles its bucket if it leaves the members connected. Otherwise two members might be
+   close to each other but not to the centre. Those members are regrouped by their rarest shared
+   shingles, which loses no link among them, and more stars are drawn until each bucket is settled.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from footlights.operators.joins import lookup
 
 _CENTRE_GROWTH = 32
 _SKETCHES = "doc_id long, size long, digest binary, buckets array<long>"
+_SETS = "node long, shingles array<long>"
 
 
 @dataclass(frozen=True)
@@ -49,9 +50,9 @@ class Similarity:
 def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: doc_id, n_shingles, component_id (the least id it reaches by links) and kept.
 
-    A null text, or one without words, has no shingles and no links. A row without an id has no links
-    either and is kept. Rows that share an id are one document and get the same component. Long texts
-    are read whole, other columns are ignored, and an empty table gives no rows.
+    A null text, or one without words, has no shingles and no links. A row without an id has no
+    links either and is kept. Rows that share an id are one document and get the same component.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = id_and_text(docs)
     with Workspace(docs.sparkSession, "near-copies") as space:
@@ -61,7 +62,7 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
         nodes = rows.where("doc_id = node").select("node", "size", "buckets")
         stars = space.keep(_band_stars(nodes, space))
         wanted = texts.join(stars.selectExpr("node AS doc_id").distinct(), "doc_id")
-        sets = wanted.mapInArrow(partial(_sets, similarity.width), "node long, shingles array<long>")
+        sets = wanted.mapInArrow(partial(_sets, similarity.width), _SETS)
         roots = _connect(stars, space.keep(sets), similarity.percent, space)
 
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node", "doc_id"))
@@ -179,7 +180,8 @@ def _roots(links: DataFrame) -> DataFrame:
 
 
 def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    return lookup(members, roots, "node").withColumn("label", F.coalesce("root", "node")).drop("root")
+    label = F.coalesce("root", "node")
+    return lookup(members, roots, "node").withColumn("label", label).drop("root")
 
 
 def _sketches(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator:

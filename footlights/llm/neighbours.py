@@ -28,12 +28,13 @@ BUILD_BEAM = 64
 SEARCH_BEAM = 96
 
 _QUERY_BLOCK = 512
-# The arrays are stored as raw bytes: vectors as doubles, neighbours as 32-bit and the rest as 64-bit
-# integers. Node n stands for ids[id_offsets[n]:id_offsets[n + 1]].
+# The arrays are stored as raw bytes: vectors as doubles, neighbours as 32-bit and the rest as
+# 64-bit integers. Node n stands for ids[id_offsets[n]:id_offsets[n + 1]].
 _INDEX = (
     "dimension int, shard long, degree int, "
     "vectors binary, neighbours binary, ids binary, id_offsets binary"
 )
+_FOUND = "query_id long, vec_id long, score double"
 
 
 def build_index(
@@ -53,7 +54,9 @@ def build_index(
     return shards.groupBy("dimension", "shard").applyInArrow(build, _INDEX)
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM) -> DataFrame:
+def search_index(
+    index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM
+) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the `k` nearest found for each of `queries`.
 
     The score is the cosine of the original vectors in double precision, and ties go to the lesser
@@ -70,7 +73,7 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, beam: int = SEARC
         index.unionByName(visits, allowMissingColumns=True)
         .repartition("dimension", "shard")
         .sortWithinPartitions("dimension", "shard", F.col("degree").isNull())
-        .mapInArrow(partial(_search, k, max(beam, k + 1)), "query_id long, vec_id long, score double")
+        .mapInArrow(partial(_search, k, max(beam, k + 1)), _FOUND)
     )
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -1,8 +1,8 @@
 """A quality classifier that needs no hand-made labels.
 
 Overlapping heuristics vote on every document. Expectation-maximisation over the counts of all vote
-patterns (Dawid and Skene, 1979) estimates how each heuristic votes on good and on bad documents. The
-resulting posterior labels train a logistic scorer over hashed features, which also ranks the
+patterns (Dawid and Skene, 1979) estimates how each heuristic votes on good and on bad documents.
+The resulting posterior labels train a logistic scorer over hashed features, which also ranks the
 documents on which the heuristics abstain or disagree.
 """
 
@@ -134,8 +134,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """For every row: doc_id, the scorer's `score` and the label model's `posterior`, both 0 to 1.
 
     Higher is better. A null text, or one without words, scores 0. Long texts are read whole, and
-    rows are scored one by one, so ids may repeat or be null. Other columns are ignored, and an empty
-    table gives no rows.
+    rows are scored one by one, so ids may repeat or be null. Other columns are ignored, and an
+    empty table gives no rows.
     """
     schema = "doc_id long, score double, posterior double"
     return id_and_text(docs).mapInArrow(partial(_scores, model), schema)
@@ -169,7 +169,9 @@ def _vote_patterns(labellers: Sequence[Labeller], batches: Iterable[pa.RecordBat
         yield pa.record_batch([votes @ _place_values(labellers)], ["pattern"])
 
 
-def _examples(labellers: Sequence[Labeller], label_model: LabelModel, batches: Iterable) -> Iterator:
+def _examples(
+    labellers: Sequence[Labeller], label_model: LabelModel, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         profile = TextProfile(batch["text"])
         texts, slots, values = profile.features(DIMENSION)

@@ -67,7 +67,7 @@ def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's size, its source's size and target, and the words that the mix takes of it."""
+    """Each document's size, its source's size and target, and the words the mix takes of it."""
     sized = mixing.measure(table(spark, input_dir, "documents"))
     sizes = mixing.source_sizes(sized)
     targets = mix_targets(sizes)
@@ -115,7 +115,7 @@ def nearest_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest for the base rules, and the spans of all rules."""
+    """Each document's secrets: counts and a digest for the base rules, and all rules' spans."""
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

@@ -2,8 +2,8 @@
 
 Two suffixes matter to each other only if they agree on their first `length` bytes, their *window*.
 So each suffix is given a key that depends on its window alone: the least hash among the window's
-long substrings. Spark shuffles suffixes by key, each task sorts those it gets by the difference-cover
-algorithm and compares adjacent prefixes, and no repeat can lie across two shards.
+long substrings. Spark shuffles suffixes by key, each task sorts those it gets by the
+difference-cover algorithm and compares adjacent prefixes, and no repeat can lie across two shards.
 
 Neighbouring suffixes mostly share their key and travel together as one *piece*. Pieces are counted
 before their bytes are moved. If the substring behind a key occurs only once, no two of its suffixes
@@ -80,7 +80,9 @@ def remove_repeated_passages(
     return marked.select("doc_id", "bytes", "found").mapInArrow(partial(_cut_out, length), _RESULT)
 
 
-def _repeats(texts: DataFrame, length: int, choices: int, limit: int, space: Workspace) -> DataFrame:
+def _repeats(
+    texts: DataFrame, length: int, choices: int, limit: int, space: Workspace
+) -> DataFrame:
     """The runs of repeated windows, keying each window by the least of `choices` substrings."""
     pieces = space.keep(texts.mapInArrow(partial(_pieces, length, choices), _PIECES))
     pieces = space.keep(_contested(pieces).drop("rivals"))

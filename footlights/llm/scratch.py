@@ -12,7 +12,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` and read them back. Their shuffle files are spent then, so Spark may drop them."""
+    """Write `rows` and read them back. Spark may then drop the shuffle files behind them."""
     spark = rows.sparkSession
     cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

@@ -1,9 +1,9 @@
 """Finding credentials in every version of every text, scanning each content only once.
 
 Texts are addressed by their SHA-256. A ledger holds one row for each blob and rule version that has
-been scanned, also where nothing was found. A run scans only the pairs that the ledger lacks, appends
-them, and joins the findings back to all rows that hold the blob. The ledger holds positions, never
-the secrets themselves. Everything is a column expression.
+been scanned, also where nothing was found. A run scans only the pairs that the ledger lacks,
+appends them, and joins the findings back to all rows that hold the blob. The ledger holds
+positions, never the secrets themselves. Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -46,7 +46,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         secret_group=2,
         min_length=8,
     ),
@@ -115,7 +116,8 @@ def scan_unseen(blobs: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> D
         .where("rule_version IS NOT NULL")
     )
     # Spark has no function for the positions of all matches, so they are summed from lengths.
-    matches = scans.select("blob", "rule_version", F.posexplode_outer("matches").alias("nth", "hit"))
+    each_match = F.posexplode_outer("matches").alias("nth", "hit")
+    matches = scans.select("blob", "rule_version", each_match)
     so_far = Window.partitionBy("blob", "rule_version").orderBy("nth")
     placed = matches.withColumn("end", F.sum(F.col("hit.gap") + F.col("hit.whole")).over(so_far))
     span = F.struct((F.col("end") - F.col("hit.whole")).alias("start"), "end")

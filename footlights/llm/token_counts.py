@@ -58,12 +58,12 @@ def read_pieces(path: str) -> dict[str, float]:
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
-    """For every row: doc_id, n_pretokens, and n_tokens and log_probability of its best segmentation.
+    """Per row: doc_id, n_pretokens, and the best segmentation's n_tokens and log_probability.
 
     A pre-token is a word behind the word-start mark. Of equally likely segmentations the one with
-    fewer tokens counts. A null or empty text has no tokens, and long texts and words are read whole.
-    Rows are counted one by one, so ids may repeat or be null. Other columns are ignored, and an
-    empty table gives no rows.
+    fewer tokens counts. A null or empty text has no tokens, and long texts and words are read
+    whole. Rows are counted one by one, so ids may repeat or be null. Other columns are ignored, and
+    an empty table gives no rows.
     """
     schema = "doc_id long, n_pretokens long, n_tokens long, log_probability double"
     return id_and_text(docs).mapInArrow(partial(_counted_batches, model), schema)
@@ -72,8 +72,8 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 def forward_scores(prefixes: Trie, model: UnigramModel) -> tuple[np.ndarray, np.ndarray]:
     """For each node, the score and the token count of the best segmentation of its prefix."""
     scores, tokens = np.zeros(len(prefixes)), np.zeros(len(prefixes), np.int64)
-    # The pieces still open at each node of the last level: where each began, and how far it has come
-    # in the trie of pieces.
+    # The pieces still open at each node of the last level: where each began, and how far it has
+    # come in the trie of pieces.
     origins = states = np.zeros(0, np.int64)
     open_counts, level_start = np.zeros(1, np.int64), ROOT
     for nodes in prefixes.levels():

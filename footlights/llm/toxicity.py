@@ -2,7 +2,8 @@
 
 Learning keeps the words whose unquoted use is tied to toxic labels far beyond chance, each weighted
 by its log odds ratio. The labelled vocabulary is then looked up in that lexicon by Levenshtein
-automata, which shows how far each term's near spellings can be trusted and which are ordinary words.
+automata, which shows how far each term's near spellings can be trusted and which are ordinary
+words.
 
 Scoring looks up every word in the same way. Each distinct hit adds its weight to the document's
 evidence, twice where it is aimed at the reader. Of quoted hits only the strongest counts, and only
@@ -15,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ _KNOWN_TERM_WEIGHT = 6.0
 _MIN_WEIGHT = math.log(6)
 _MIN_DOCUMENTS = 3
 _FALSE_TERM_SHARE = 0.2
-# However many labels are toxic, a text without evidence scores low, and chance never raises a score.
+# Whatever the labels, a text without evidence scores low, and chance never raises a score.
 _CURVE_LIMITS = (-2.0, math.inf, 0.0, math.inf)
 _FINGERPRINTS, _SHARED_BY_COPIES = 16, 4
 
@@ -102,9 +102,9 @@ def learn_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: doc_id, score (0 to 1), evidence, n_words, n_hits and n_quoted of those.
 
-    A null or empty text has no evidence and gets the curve's low score for that. Long texts are read
-    whole, and rows are scored one by one, so ids may repeat or be null. Other columns are ignored,
-    and an empty table gives no rows.
+    A null or empty text has no evidence and gets the curve's low score for that. Long texts are
+    read whole, and rows are scored one by one, so ids may repeat or be null. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return _scored(id_and_text(docs), model)
 
@@ -230,7 +230,7 @@ def _lexicon(counts: DataFrame, known_terms: Iterable[str], max_terms: int) -> T
         return F.when(found > 0, found * F.log(found / (rate * (toxic + clean)))).otherwise(0)
 
     ratio = (surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)).alias("ratio")
-    strong = counts.where(is_tested & (F.col("weight") >= _MIN_WEIGHT)).select("word", "weight", ratio)
+    strong = counts.where(is_tested & (F.col("weight") >= _MIN_WEIGHT)).select("*", ratio)
     ranked = strong.orderBy(F.desc("ratio"), "word").limit(max_terms).collect()
     # Benjamini and Hochberg's rule. The log-likelihood ratio bounds the probability of a fluke.
     flukes = enumerate((tested * math.exp(-row.ratio) for row in ranked), 1)
@@ -270,7 +270,8 @@ def _near_spellings(counts: DataFrame, terms: Sequence[str]) -> DataFrame:
 def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:
     """Fit the curve by Newton's method, with the given one as the mean of a normal prior."""
     columns = "is_toxic", "evidence", "n_words"
-    per_label = _scored(labelled, model).groupBy("doc_id").agg(*(F.max(c).alias(c) for c in columns))
+    greatest = (F.max(column).alias(column) for column in columns)
+    per_label = _scored(labelled, model).groupBy("doc_id").agg(*greatest)
     # Toxic documents that the lexicon misses altogether would only flatten the curve.
     examples = per_label.where("evidence > 0 OR NOT is_toxic").toArrow().sort_by("doc_id")
     is_toxic, evidence, words = (examples[column].to_numpy() for column in columns)

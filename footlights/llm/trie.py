@@ -27,7 +27,8 @@ class Trie:
         self.terminals = np.full(len(strings), ROOT)
         levels, size, growing = [np.array([-1])], 1, np.flatnonzero(lengths)
         while len(growing):
-            wanted = self.terminals[growing] << _CHAR_BITS | chars[starts[growing] + len(levels) - 1]
+            next_chars = chars[starts[growing] + len(levels) - 1]
+            wanted = self.terminals[growing] << _CHAR_BITS | next_chars
             edges, nth = np.unique(wanted, return_inverse=True)
             self.terminals[growing] = size + nth
             growing = growing[lengths[growing] > len(levels)]

@@ -34,7 +34,7 @@ def prose(rng: random.Random, count: int) -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """doc_id, text and source with nulls, blanks, ties, repeats, extreme ids and a very long text."""
+    """doc_id, text and source with nulls, blanks, ties, repeats, extreme ids and a huge text."""
     rng = random.Random(5)
     twice, tied = prose(rng, 90), prose(rng, 120)
     return [

@@ -64,7 +64,7 @@ def test_repeats_must_be_long_enough_and_inside_one_document(spark):
 def test_crowded_keys_are_split_without_changing_the_result(spark, length):
     rng = random.Random(3)
     passage = prose(rng, 40)
-    texts = [f"{prose(rng, 20)} {passage[rng.randrange(150) :]} {prose(rng, 20)}" for _ in range(60)]
+    texts = [prose(rng, 20) + passage[rng.randrange(150) :] + prose(rng, 20) for _ in range(60)]
     texts += ["".join(rng.choices("ab", weights=(20, 1), k=300)) for _ in range(20)]
     rows = [(n // 2, text) for n, text in enumerate(texts)]
     assert_like_brute_force(spark, rows, length, pieces_per_key=3)

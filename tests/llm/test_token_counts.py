@@ -38,7 +38,7 @@ def test_each_terminal_holds_the_best_of_all_segmentations(scores, words):
         if not word:
             return [(0, 0)]
         size = len(word[0].encode())
-        firsts = [(len(piece), score, 1) for piece, score in scores.items() if word.startswith(piece)]
+        firsts = [(len(piece), scores[piece], 1) for piece in scores if word.startswith(piece)]
         return [
             (score + rest, fewer - tokens)
             for length, score, tokens in [*firsts, (1, size * model.byte_score, size)]
