@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from footlights.plans import land_files, replays
+from footlights.plans import replays
 from footlights.plans.ads import export, search, social
 from footlights.plans.marts import incremental, order_state, rebuild, report_lines, retention
 from footlights.plans.models import buyers, city_models, estimates, forecast
@@ -18,18 +18,21 @@ from footlights.plans.monitoring import (
     jobs,
     loads,
     quality,
+    spellings,
 )
+from footlights.plans.raw import landing
 from footlights.plans.reports import (
     attribution,
     city_returns,
     event_sales,
     order_sales,
     reported_sales,
+    sales_overview,
 )
 from footlights.plans.ticketing import events, facts, full_load, inventory, ledgers, lists, staging
 from footlights.plans.uploads import mail, sales_plan, sheet_checks, sheets
 from footlights.sources import api_pages
-from footlights.streaming import ad_stats, order_changes, order_totals
+from footlights.streaming import ad_stats, order_changes, order_totals, raw_returns
 
 
 def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., DataFrame]]:
@@ -38,13 +41,19 @@ def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., Da
 
 # Jobs write to a warehouse and record their run: f(spark, input_dir, output_dir, *, now, ...).
 JOBS = _by_name(
-    land_files.land_raw_files,
+    landing.land_raw_input,
+    landing.raw_orders_landing,
+    landing.raw_changes_landing,
+    landing.raw_events_landing,
+    landing.raw_ad_objects_landing,
+    landing.raw_ad_stats_landing,
+    raw_returns.raw_to_roi_refresh,
     full_load.ticketing_api_load,
     staging.orders_ingest,
     staging.orders_reject_report,
     facts.sales_daily_fact,
     facts.sales_utm_daily_fact,
-    facts.refresh_recent_sales,
+    staging.refresh_recent_sales,
     events.events_dimension_load,
     inventory.inventory_snapshot_load,
     ledgers.order_ledger_append,
@@ -114,6 +123,9 @@ REPORTS = _by_name(
     event_sales.recent_sales_with_inventory,
     event_sales.event_sales_14d,
     event_sales.top_inventory_sold,
+    sales_overview.sales_details,
+    sales_overview.sales_overview,
+    sales_overview.sales_overview_dashboard,
     city_returns.bi_ads_daily,
     city_returns.roi_daily,
     city_returns.roi_on_sales_days,
@@ -139,6 +151,7 @@ REPORTS = _by_name(
     quality.sales_quality_profile,
     quality.sales_distribution,
     quality.utm_coverage,
+    spellings.city_spelling_standardise,
     loads.load_quality_checks,
     loads.sheet_load_summary,
     loads.mart_profile,
@@ -153,6 +166,7 @@ REPORTS = _by_name(
     forecast.sales_forecast,
     city_models.sales_anomaly_days,
     city_models.spend_response_model,
+    replays.land_raw_files,
     replays.orders_lookback_refresh,
     replays.sales_mart_rebuild,
     replays.ads_mart_rebuild,

@@ -33,6 +33,7 @@ _OPTION_KINDS = {
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     datetime: {"type": read_local_time, "metavar": "YYYY-MM-DDTHH:MM"},
     Sequence[str]: {"nargs": "+"},
+    Sequence[int]: {"nargs": "+", "type": int},
     Sequence[datetime]: {"nargs": "+", "type": read_local_time},
     Sequence[Objective]: {"nargs": "+", "type": Objective.parse, "metavar": "MART:METRIC:N:N"},
     Sequence[SheetColumn]: {"nargs": "+", "type": SheetColumn.parse, "metavar": "NAME:TYPE!"},

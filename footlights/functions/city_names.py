@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footlights.functions.text import SPACE_PATTERN, matches_whole, single_spaced, trimmed
+from footlights.functions.text import (
+    SPACE_PATTERN,
+    ColumnOrName,
+    matches_whole,
+    single_spaced,
+    trimmed,
+)
 
 # Marketing words that often stand alone in an ad's name and would pass for a city.
 MARKETING_WORDS = ("реклама", "продвижение", "маркетинг", "продажи", "акция", "скидка")
@@ -31,3 +37,8 @@ def standard_spelling(city: Column) -> Column:
     spaced = single_spaced(F.translate(city, "ё", "е"))
     hyphenated = F.regexp_replace(spaced, " ?-+ ?", "-")
     return trimmed(F.regexp_replace(hyphenated, r"[^\p{L}\p{N}_ -]", ""))
+
+
+def bare_spelling(city: ColumnOrName) -> Column:
+    """A city in lower case with nothing but its letters, digits, underscores and hyphens."""
+    return F.regexp_replace(F.lower(city), r"[^\p{L}\p{N}_-]", "")

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footlights.functions.numbers import MONEY, read_count, read_number
+from footlights.functions.numbers import MONEY, read_count, read_integer, read_number
 from footlights.functions.text import ColumnOrName, as_column, trimmed
 
 # JSON values that count as "not given" where a field has a second name, and those that mean yes.
@@ -45,6 +45,17 @@ def field(item: ColumnOrName, *paths: str) -> Column:
     return F.coalesce(*given, last) if preferred else last
 
 
+def is_set(value: ColumnOrName) -> Column:
+    """Whether a value is there and is none of null, '', 0, false, [] and {}."""
+    return F.coalesce(~F.to_json(value).isin(*_NOT_GIVEN, "[]", "{}"), F.lit(False))
+
+
+def first_set(*values: Column) -> Column:
+    """The first of the values that `is_set`, or else the last."""
+    *preferred, last = values
+    return F.coalesce(F.get(F.filter(F.array(*preferred), is_set), 0), last) if preferred else last
+
+
 def elements(value: ColumnOrName, path: str = "$") -> Column:
     """The elements of the array at `path`; null if there is no array."""
     return F.try_variant_get(value, path, "array<variant>")
@@ -73,6 +84,19 @@ def as_text(value: ColumnOrName) -> Column:
     return trimmed(F.when(readable, as_column(value).try_cast("string")))
 
 
+def as_written(value: Column) -> Column:
+    """A string unchanged; null for anything else."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def as_plain_text(value: ColumnOrName) -> Column:
+    """A string unchanged, a number without an exponent, and anything else but null as JSON."""
+    value = as_column(value)
+    in_full = F.call_function("format_number", value.try_cast("double"), F.lit("0." + "#" * 18))
+    has_exponent = F.schema_of_variant(value) == "DOUBLE"
+    return F.when(has_exponent, in_full).otherwise(value.try_cast("string"))
+
+
 def as_integer(value: Column) -> Column:
     """A JSON integer; null for anything else, also for '7' and 7.0."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
@@ -88,6 +112,11 @@ def as_count(value: Column) -> Column:
     return _number_or_text(value, "bigint", read_count)
 
 
+def as_whole_number(value: Column) -> Column:
+    """A JSON number cut toward zero, or a string that holds an integer; null for anything else."""
+    return _number_or_text(value, "bigint", read_integer)
+
+
 def _number_or_text(value: Column, as_type: str, read: Callable[[Column], Column]) -> Column:
     kind = F.schema_of_variant(value)
     from_text = F.when(kind == "STRING", read(value.try_cast("string")))

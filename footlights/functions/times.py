@@ -33,6 +33,7 @@ _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _ISO_CLOCK = rf"[T ]{_CLOCK}(?:\.\d+)?"
 _DOTTED_DAY = rf"(\d\d)\.(\d\d)\.({_YEAR})"
 _EPOCH = datetime(1970, 1, 1)
+_CALENDAR_REFORM = date(1582, 10, 1)
 
 
 def local_time(moment: datetime) -> Column:
@@ -62,6 +63,11 @@ def read_date(text: ColumnOrName, *formats: str) -> Column:
     return F.coalesce(*map(attempt, formats))
 
 
+def leading_date(text: ColumnOrName) -> Column:
+    """The ISO date in the first ten characters, whatever follows it; else null."""
+    return read_date(F.substring(text, 1, len(ISO_DATE)), ISO_DATE)
+
+
 def read_time(text: ColumnOrName) -> Column:
     """ISO 8601 or 'dd.MM.yyyy[ HH:mm:ss]' as local time in whole seconds, else null.
 
@@ -117,8 +123,12 @@ def within(day: ColumnOrName, first: date | None = None, last: date | None = Non
 
 def on_days(moment: str, days: Iterable[date]) -> Column:
     """Whether a date or timestamp column falls on one of the days."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"CAST({moment} AS date) IN ({listed})" if listed else "false")
+    days, day = list(days), f"CAST({moment} AS date)"
+    if any(each.replace(day=1) == _CALENDAR_REFORM for each in days):
+        # Spark hands filters to Parquet in a calendar that lacks ten days of this month.
+        return F.expr(f"unix_date({day})").isin([(each - _EPOCH.date()).days for each in days])
+    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in days)
+    return F.expr(f"{day} IN ({listed})" if listed else "false")
 
 
 def is_weekend(day: ColumnOrName) -> Column:

@@ -15,6 +15,7 @@ from footlights.functions.numbers import to_minor
 from footlights.functions.tags import UTM_COLUMNS, UTM_SCHEMA
 from footlights.functions.text import folded
 from footlights.functions.times import within
+from footlights.operators.frames import days_in
 from footlights.operators.joins import lookup
 from footlights.plans.ads.social import (
     AD_DAY_KEY,
@@ -122,5 +123,6 @@ def social_ads_export(
     with job_run("social_ads_export", spark, output_dir, now) as run:
         rows = run.cache(named_rows())
         run.note(exported_to=export_csv(AD_STAGING.as_read(rows), run.warehouse.root, now))
-        run.warehouse.upsert(AD_STAGING, rows, unique=True)
+        # Whole days are replaced, as a moved or deleted ad has a new key and must lose its old one.
+        run.warehouse.replace(AD_STAGING, rows, days_in(rows, "stat_date"))
     return run.warehouse.read(AD_STAGING)

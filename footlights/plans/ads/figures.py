@@ -1,38 +1,60 @@
-"""The latest social ad figures per day, reported city and ad, as continuous capture keeps them."""
+"""The latest social ad figures per day, reported city and ad, as continuous capture keeps them.
+
+Only what the network reported is stored. The ad's campaign and link, and which days are over, are
+applied on every read. So an ad that is moved, retagged or deleted never counts twice, and today's
+entries show by themselves tomorrow.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footlights.clock import days_ago
 from footlights.functions.numbers import MONEY
 from footlights.functions.tags import UNKNOWN
 from footlights.functions.text import first_non_empty
-from footlights.plans.ads.social import described_ads, stat_entries
+from footlights.operators.versions import latest_by
+from footlights.plans.ads.social import (
+    ENTRY_LINEAGE,
+    ENTRY_VERSION,
+    described_ads,
+    fetched_entries,
+    with_ad_details,
+)
 from footlights.warehouse import Table, by_month
 
 # The network only has complete figures for a day once it is over.
 SOURCE_LAG_DAYS = 1
+FIGURE_KEY = ("stat_date", "city", "campaign_id", "ad_id")
 
-AD_FIGURES = Table(
-    "ad_figures",
-    f"""stat_date date, city string, campaign_id bigint, ad_id bigint, impressions bigint,
-    clicks bigint, spend {MONEY}, loaded_at timestamp_ntz""",
+AD_ENTRIES = Table(
+    "ad_entries",
+    f"""stat_date date, ad_id bigint, reported_campaign bigint, city_tag string,
+    impressions bigint, clicks bigint, spend {MONEY}, {ENTRY_LINEAGE}""",
     by_month("stat_date"),
-    key=("stat_date", "city", "campaign_id", "ad_id"),
-    version=("loaded_at", "stat_id", "entry_no"),
-    lineage="stat_id bigint, entry_no int",
+    key=("stat_date", "ad_id", "reported_campaign", "city_tag"),
+    version=ENTRY_VERSION,
     versioned=True,
 )
 
 
-def ad_figure_versions(stats: DataFrame, objects: DataFrame, now: datetime) -> DataFrame:
-    """Fetched figures of finished days, under the reported city or else the link's content tag."""
-    finished = F.col("stat_date") <= days_ago(now, SOURCE_LAG_DAYS)
-    entries = stat_entries(stats, described_ads(objects)).where(F.col("accepted") & finished)
+def entry_versions(stats: DataFrame) -> DataFrame:
+    """Every usable entry of some fetches, as a row of the entries table."""
+    return AD_ENTRIES.as_read(fetched_entries(stats).where("accepted"))
+
+
+def ad_figures(entries: DataFrame, objects: DataFrame) -> DataFrame:
+    """The latest entry per day, campaign, ad and city: the reported one, else the link's tag."""
     city = first_non_empty("city_tag", F.lower("utm_content"), default=UNKNOWN)
-    versions = entries.withColumns({"city": city, "loaded_at": F.col("fetched_at")})
-    return AD_FIGURES.as_stored(versions)
+    located = with_ad_details(entries, described_ads(objects)).withColumn("city", city)
+    latest = latest_by(located, FIGURE_KEY, ENTRY_VERSION)
+    loaded_at = F.col("fetched_at").alias("loaded_at")
+    return latest.select(*FIGURE_KEY, "impressions", "clicks", "spend", loaded_at)
+
+
+def is_finished(now: datetime) -> Column:
+    """Whether the network's figures for a row's stat_date are complete."""
+    return F.col("stat_date") <= days_ago(now, SOURCE_LAG_DAYS)

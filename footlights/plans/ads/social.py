@@ -12,9 +12,9 @@ from footlights.clock import DEFAULT_NOW
 from footlights.functions.numbers import MONEY, read_number
 from footlights.functions.tags import UTM_COLUMNS, UTM_SCHEMA, link_tags
 from footlights.functions.text import folded, or_default
-from footlights.functions.times import ISO_DATE, read_date, within
+from footlights.functions.times import leading_date, within
 from footlights.operators.cities import SHOW_SCHEMA, with_advertised_show
-from footlights.operators.frames import with_verdict
+from footlights.operators.frames import days_in, stack, with_verdict
 from footlights.operators.joins import lookup
 from footlights.sources.landing import Landing
 from footlights.warehouse import Table, by_month, job_run
@@ -30,14 +30,14 @@ SOCIAL_ADS = Table(
     by_month("stat_date"),
     key=AD_DAY_KEY,
     version=ENTRY_VERSION,
-    lineage=ENTRY_LINEAGE,
+    lineage=f"{ENTRY_LINEAGE}, reported_campaign bigint",
 )
 
 
 @cache
 def _entry_columns() -> dict[str, Column]:
     return {
-        "stat_date": read_date(F.substring("entry.day", 1, len(ISO_DATE)), ISO_DATE),
+        "stat_date": leading_date("entry.day"),
         "impressions": or_default("entry.impressions", 0),
         "clicks": or_default("entry.clicks", 0),
         "spend": or_default(read_number("entry.spent"), 0),
@@ -61,18 +61,12 @@ def campaign_names(objects: DataFrame) -> DataFrame:
     return campaigns.selectExpr("object_id AS campaign_id", "name AS campaign_name")
 
 
-def stat_entries(stats: DataFrame, ads: DataFrame) -> DataFrame:
-    """One row per fetched day of an ad, with the ad's details unless it was deleted since.
-
-    An entry is `accepted` if it names an ad and a readable day. Ads are looked up once per fetch,
-    before its days are taken apart.
-    """
-    fetches = lookup(stats.withColumnRenamed("campaign_id", "reported_campaign"), ads, "ad_id")
+def fetched_entries(stats: DataFrame) -> DataFrame:
+    """One row per fetched day of an ad, `accepted` if it names an ad and a readable day."""
     entries = (
-        fetches.withColumn("campaign_id", F.coalesce("campaign_id", "reported_campaign", "ad_id"))
+        stats.withColumnRenamed("campaign_id", "reported_campaign")
         .withColumn("city_tag", folded("city_tag"))
-        .fillna("", UTM_COLUMNS)
-        .selectExpr("* EXCEPT (stats, reported_campaign)", "posexplode(stats) AS (entry_no, entry)")
+        .selectExpr("* EXCEPT (stats)", "posexplode(stats) AS (entry_no, entry)")
         .withColumns(_entry_columns())
     )
     return with_verdict(entries, "stat_date", F.col("stat_date")).selectExpr(
@@ -80,9 +74,15 @@ def stat_entries(stats: DataFrame, ads: DataFrame) -> DataFrame:
     )
 
 
+def with_ad_details(entries: DataFrame, ads: DataFrame) -> DataFrame:
+    """Add what is known of each entry's ad now; a deleted ad keeps the reported campaign."""
+    campaign = F.coalesce("campaign_id", "reported_campaign", "ad_id")
+    return lookup(entries, ads, "ad_id").withColumn("campaign_id", campaign).fillna("", UTM_COLUMNS)
+
+
 def social_ad_days(stats: DataFrame, ads: DataFrame) -> DataFrame:
     """The latest figures per day, account, campaign and ad, with the ad's details."""
-    return SOCIAL_ADS.one_per_key(stat_entries(stats, ads).where("accepted"))
+    return SOCIAL_ADS.one_per_key(with_ad_details(fetched_entries(stats).where("accepted"), ads))
 
 
 def social_ads_ingest(
@@ -95,11 +95,21 @@ def social_ads_ingest(
     date_from: date | None = None,
     date_to: date | None = None,
 ) -> DataFrame:
-    """Upsert daily social ad facts, with campaign and tags taken from each ad and its link."""
+    """Upsert daily social ad facts, with campaign and tags taken from each ad and its link.
+
+    The campaign is part of the key and changes when an ad is moved or deleted. The stored rows of
+    the touched days are therefore keyed anew along with the fetched ones, so none counts twice.
+    """
     with job_run("social_ads_ingest", spark, output_dir, now) as run:
-        landing = Landing(spark, input_dir, since)
-        entries = stat_entries(landing.read("ad_stats"), described_ads(landing.read("ad_objects")))
+        landing, warehouse = Landing(spark, input_dir, since), run.warehouse
+        ads, aliases = described_ads(landing.read("ad_objects")), landing.read("city_aliases")
+        entries = fetched_entries(landing.read("ad_stats"))
         wanted = within("stat_date", date_from, date_to)
-        days = run.accepted(entries, "dropped_entries").where(wanted)
-        run.warehouse.upsert(SOCIAL_ADS, with_advertised_show(days, landing.read("city_aliases")))
+        rows, days = run.accepted(entries, "dropped_entries").where(wanted), None
+        if warehouse.holds(SOCIAL_ADS):
+            days = days_in(entries.where(wanted), "stat_date")
+            stored = warehouse.read(SOCIAL_ADS, days, lineage=True)
+            rows = stack([rows, stored.select([c for c in stored.columns if c in rows.columns])])
+        latest = SOCIAL_ADS.one_per_key(with_ad_details(rows, ads))
+        warehouse.replace(SOCIAL_ADS, with_advertised_show(latest, aliases), days)
     return run.warehouse.read(SOCIAL_ADS)

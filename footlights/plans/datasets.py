@@ -2,6 +2,7 @@
 
 Each is read from the table that its load keeps in a warehouse. Without a warehouse it is derived
 on the fly from the landed inputs, by the same functions the load uses and with the same rows.
+With a `first_day`, only rows from that day on are returned, and no earlier folder is opened.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from footlights.functions.times import within
 from footlights.operators.cities import canonical_city
 from footlights.operators.frames import stack_labelled
 from footlights.plans.ads.export import AD_STAGING, named_ad_days
-from footlights.plans.ads.figures import AD_FIGURES, ad_figure_versions
+from footlights.plans.ads.figures import AD_ENTRIES, ad_figures, entry_versions, is_finished
 from footlights.plans.ads.search import SEARCH_ADS, search_lines
 from footlights.plans.ads.social import SOCIAL_ADS, described_ads, social_ad_days
 from footlights.plans.marts.order_state import CHANGE_LOG, live_orders, log_entries
@@ -69,19 +70,25 @@ class Datasets:
         return cls(run.warehouse.spark, input_dir, warehouse_dir, run.now, landed_before)
 
     def stored_or(
-        self, table: Table, derive: Callable[[], DataFrame], lineage: bool = False
+        self,
+        table: Table,
+        derive: Callable[[], DataFrame],
+        first_day: date | None = None,
+        lineage: bool = False,
     ) -> DataFrame:
         """The stored table if there is a warehouse, else what `derive` makes of the inputs."""
         if self._warehouse is None:
-            return derive()
+            return derive().where(within(table.layout.source, first_day))
         if not self._warehouse.holds(table):
             log.warning("table %s is empty; has its load run?", table.name)
-        return self._warehouse.read(table, lineage=lineage)
+        return self._warehouse.read(table, lineage=lineage, first_day=first_day)
 
-    def _merged(self, table: Table, parse: Callable[..., DataFrame], source: str) -> DataFrame:
+    def _merged(
+        self, table: Table, parse: Callable, source: str, first_day: date | None = None
+    ) -> DataFrame:
         """The table of a load that upserts the rows that `parse` accepts from one input."""
         return self.stored_or(
-            table, lambda: table.current(parse(self.landed(source)).where("accepted"))
+            table, lambda: table.current(parse(self.landed(source)).where("accepted")), first_day
         )
 
     def aliases(self) -> DataFrame:
@@ -89,18 +96,17 @@ class Datasets:
         return self.landed("city_aliases")
 
     def sales(self, first_day: date | None = None) -> DataFrame:
-        """One sale per paid order, with its sales_date and client_id, optionally from a day on."""
+        """One sale per paid order, with its sales_date and client_id."""
 
         def derive() -> DataFrame:
             orders = self.landed("ticket_orders")
             return sales_since(orders, midnight(first_day)) if first_day else current_sales(orders)
 
-        return self.stored_or(SALES, derive, lineage=True).where(within("sales_date", first_day))
+        return self.stored_or(SALES, derive, first_day, lineage=True)
 
     def daily_sales(self, first_day: date | None = None) -> DataFrame:
-        """Tickets and revenue of paid orders per day, event and city, optionally from a day on."""
-        facts = self.stored_or(SALES_DAILY, lambda: sum_sales(self.sales(first_day)))
-        return facts.where(within("sales_date", first_day))
+        """Tickets and revenue of paid orders per day, event and city."""
+        return self.stored_or(SALES_DAILY, lambda: sum_sales(self.sales(first_day)), first_day)
 
     def events(self) -> DataFrame:
         """The event dimension."""
@@ -119,34 +125,35 @@ class Datasets:
         """The latest buyer profiles."""
         return self._merged(CLIENTS.table, CLIENTS.versions, "api_responses")
 
-    def plan(self) -> DataFrame:
+    def plan(self, first_day: date | None = None) -> DataFrame:
         """Planned tickets and revenue per day, event and city."""
-        return self._merged(SALES_PLAN, plan_records, "report_files")
+        return self._merged(SALES_PLAN, plan_records, "report_files", first_day)
 
-    def mail_sales(self) -> DataFrame:
+    def mail_sales(self, first_day: date | None = None) -> DataFrame:
         """The latest mailed figures per day, city and event."""
-        return self._merged(MAIL_SALES, mailed_rows, "mail_contents")
+        return self._merged(MAIL_SALES, mailed_rows, "mail_contents", first_day)
 
     def sheet(self, tab: SheetTab) -> DataFrame:
         """The latest rows of one kind of spreadsheet tab."""
         return self._merged(tab.table, tab.versions, "sheet_reads")
 
-    def report_lines(self) -> DataFrame:
+    def report_lines(self, first_day: date | None = None) -> DataFrame:
         """The latest version of every sales report line, with its row_id."""
 
         def derive() -> DataFrame:
             return REPORT_LINES.one_per_key(report_line_versions(self.landed("sales_reports")))
 
-        return self.stored_or(REPORT_LINES, derive, lineage=True)
+        return self.stored_or(REPORT_LINES, derive, first_day, lineage=True)
 
     def change_log(self, first_day: date | None = None) -> DataFrame:
-        """The order changes booked from a day on. Derived ones include rows delivered twice."""
-        log = self.stored_or(CHANGE_LOG, lambda: log_entries(self.landed("order_changes")))
-        return log.where(within("event_date", first_day))
+        """The bookable order changes. Derived ones include rows delivered twice."""
+        return self.stored_or(
+            CHANGE_LOG, lambda: log_entries(self.landed("order_changes")), first_day
+        )
 
-    def orders_by_city(self) -> DataFrame:
+    def orders_by_city(self, first_day: date | None = None) -> DataFrame:
         """The live orders of the change log, under their business day `d` and canonical city."""
-        orders = live_orders(self.change_log()).withColumnRenamed("event_date", "d")
+        orders = live_orders(self.change_log(first_day)).withColumnRenamed("event_date", "d")
         return canonical_city(orders, self.aliases())
 
     def city_sales(self) -> DataFrame:
@@ -161,22 +168,23 @@ class Datasets:
             )
         )
 
-    def ad_figures_by_city(self) -> DataFrame:
-        """The latest captured social ad figures, under their canonical city."""
+    def ad_figures_by_city(self, first_day: date | None = None) -> DataFrame:
+        """The latest captured social ad figures of finished days, under their canonical city."""
+        entries = self.stored_or(
+            AD_ENTRIES, lambda: entry_versions(self.landed("ad_stats")), first_day
+        )
+        figures = ad_figures(entries.where(is_finished(self.now)), self.landed("ad_objects"))
+        return canonical_city(figures, self.aliases())
 
-        def derive() -> DataFrame:
-            stats, objects = self.landed("ad_stats"), self.landed("ad_objects")
-            return AD_FIGURES.current(ad_figure_versions(stats, objects, self.now))
+    def staged_ads(self, first_day: date | None = None) -> DataFrame:
+        """Daily social ad figures with names, a guessed city and spend in minor units."""
 
-        return canonical_city(self.stored_or(AD_FIGURES, derive), self.aliases())
+        def derive() -> DataFrame:
+            return named_ad_days(self.landed("ad_stats"), self.landed("ad_objects"))
 
-    def staged_ads(self) -> DataFrame:
-        """Daily social ad figures with names, a guessed city and spend in minor units."""
-        return self.stored_or(
-            AD_STAGING, lambda: named_ad_days(self.landed("ad_stats"), self.landed("ad_objects"))
-        )
+        return self.stored_or(AD_STAGING, derive, first_day)
 
-    def ad_days(self) -> DataFrame:
+    def ad_days(self, first_day: date | None = None) -> DataFrame:
         """One row per ad and day `d` of both networks, with `source`, figures and tags."""
 
         def derive_social() -> DataFrame:
@@ -187,8 +195,8 @@ class Datasets:
             return SEARCH_ADS.one_per_key(lines)
 
         networks = {
-            "social": self.stored_or(SOCIAL_ADS, derive_social),
-            "search": self.stored_or(SEARCH_ADS, derive_search),
+            "social": self.stored_or(SOCIAL_ADS, derive_social, first_day),
+            "search": self.stored_or(SEARCH_ADS, derive_search, first_day),
         }
         figures = ["impressions", "clicks", money("spend").alias("spend")]
         columns = [F.col("stat_date").alias("d"), *figures, *UTM_COLUMNS]

@@ -67,11 +67,12 @@ def refresh_sales_mart(
     """
     with job_run("refresh_sales_mart", spark, output_dir, now) as run:
         warehouse, data = run.warehouse, Datasets.of_run(run, input_dir, staged, landed_before)
-        affected = None
+        first_day = affected = None
         if warehouse.holds(LIVE_SALES_MART):
-            affected = days_in(data.change_log(days_ago(now, window_days)), "event_date")
+            first_day = days_ago(now, window_days)
+            affected = days_in(data.change_log(first_day), "event_date")
             run.note(affected_dates=affected)
-        rows = live_sales_rows(live_orders(data.change_log()))
+        rows = live_sales_rows(live_orders(data.change_log(first_day)))
         warehouse.replace(LIVE_SALES_MART, rows, affected)
         record_mart_freshness(warehouse, "sales", LIVE_SALES_MART, now)
     return warehouse.read(LIVE_SALES_MART)
@@ -93,10 +94,10 @@ def refresh_ads_mart(
     """
     with job_run("refresh_ads_mart", spark, output_dir, now) as run:
         warehouse, data = run.warehouse, Datasets.of_run(run, input_dir, staged, landed_before)
-        rows, affected = live_ads_rows(data.ad_figures_by_city()), None
-        if warehouse.holds(LIVE_ADS_MART):
-            rows = run.cache(rows.where(F.col("stat_date") >= days_ago(now, window_days)))
-            affected = days_in(rows, "stat_date")
+        first_day = days_ago(now, window_days) if warehouse.holds(LIVE_ADS_MART) else None
+        rows, affected = live_ads_rows(data.ad_figures_by_city(first_day)), None
+        if first_day:
+            affected = days_in(run.cache(rows), "stat_date")
             run.note(affected_dates=affected)
         warehouse.replace(LIVE_ADS_MART, rows, affected)
         record_mart_freshness(warehouse, "ads", LIVE_ADS_MART, now)

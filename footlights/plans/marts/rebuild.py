@@ -13,7 +13,7 @@ from footlights.operators.cities import canonical_city
 from footlights.operators.frames import stack_labelled, sums
 from footlights.plans.ads.export import AD_STAGING, named_ad_days
 from footlights.plans.datasets import Datasets
-from footlights.warehouse import Table, Warehouse, by_day, job_run
+from footlights.warehouse import Run, Table, Warehouse, by_day, job_run
 
 SALES_MART = Table(
     "sales_mart",
@@ -47,6 +47,14 @@ def ads_mart_rows(staged_ads: DataFrame, aliases: DataFrame) -> DataFrame:
     return by_city.agg(*sums("impressions", "clicks", "spend_minor"))
 
 
+def _dates_to_rebuild(
+    run: Run, mart: Table, date_from: date | None, date_to: date | None, days: int | None
+) -> DateRange | None:
+    """The requested dates; but all, if just the last days are asked of a mart that is not there."""
+    dates = requested_range(run.now, date_from, date_to, days)
+    return None if days and not date_to and not run.warehouse.holds(mart) else dates
+
+
 def rebuild_sales_mart(
     spark: SparkSession,
     input_dir: str,
@@ -66,8 +74,9 @@ def rebuild_sales_mart(
     """
     with job_run("rebuild_sales_mart", spark, output_dir, now) as run:
         data = Datasets.of_run(run, input_dir, staged, landed_before)
-        dates = requested_range(now, date_from, date_to, days)
-        run.warehouse.replace(SALES_MART, sales_mart_rows(data.report_lines()), dates)
+        dates = _dates_to_rebuild(run, SALES_MART, date_from, date_to, days)
+        lines = data.report_lines(dates and dates.first)
+        run.warehouse.replace(SALES_MART, sales_mart_rows(lines), dates)
     return run.warehouse.read(SALES_MART)
 
 
@@ -90,8 +99,9 @@ def rebuild_ads_mart(
     """
     with job_run("rebuild_ads_mart", spark, output_dir, now) as run:
         data = Datasets.of_run(run, input_dir, staged, landed_before)
-        dates = requested_range(now, date_from, date_to, days)
-        run.warehouse.replace(ADS_MART, ads_mart_rows(data.staged_ads(), data.aliases()), dates)
+        dates = _dates_to_rebuild(run, ADS_MART, date_from, date_to, days)
+        staged_ads = data.staged_ads(dates and dates.first)
+        run.warehouse.replace(ADS_MART, ads_mart_rows(staged_ads, data.aliases()), dates)
     return run.warehouse.read(ADS_MART)
 
 

@@ -13,6 +13,7 @@ from footlights.functions.text import or_default
 from footlights.sources.landing import Landing
 from footlights.warehouse import Table, by_month, job_run
 
+# Only lines that were loaded from a spreadsheet have a sheet_row.
 REPORT_LINES = Table(
     "report_lines",
     f"""report_date date, event_date date, event_id string, city string, event_name string,
@@ -21,7 +22,7 @@ REPORT_LINES = Table(
     by_month("event_date"),
     key=("report_date", "event_date", "event_id", "city", "event_name"),
     version=("ingested_at", "row_id"),
-    lineage="row_id bigint",
+    lineage="row_id bigint, sheet_row int",
 )
 
 
@@ -31,6 +32,7 @@ def report_line_versions(reports: DataFrame) -> DataFrame:
         {
             "event_id": or_default(F.col("event_id").cast("string"), ""),
             "net_revenue": F.col("revenue") - F.col("refunds_amount"),
+            "sheet_row": F.lit(None),
         }
     )
     return REPORT_LINES.as_stored(versions)

@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 from footlights.clock import DEFAULT_NOW
 from footlights.functions.times import day_of, local_time
 from footlights.operators.frames import constant_rows, days_in, stack_labelled
-from footlights.plans.ads.figures import AD_FIGURES
+from footlights.plans.ads.figures import AD_ENTRIES
 from footlights.plans.marts.order_state import ORDER_STATE
+from footlights.plans.ticketing.events import EVENTS
+from footlights.plans.ticketing.facts import RECENT_SALES_DAILY
 from footlights.plans.ticketing.full_load import LISTS
+from footlights.plans.ticketing.orders import SALES
+from footlights.plans.ticketing.staging import day_index, sales_behind
+from footlights.plans.uploads.sheets import EVENTS_TAB, INVENTORY_TAB
 from footlights.session import concurrently
 from footlights.sources.landing import ARRIVAL_TIMES, SCHEMAS, Landing
+from footlights.streaming.order_changes import DISTINCT_CHANGES
+from footlights.streaming.order_totals import CITY_TOTALS, EVENT_TOTALS
 from footlights.warehouse import Run, Table, by_load_day, job_run
 
 
@@ -42,7 +49,16 @@ WORKING_COPIES = (
     WorkingCopy("sheet_staging", "sheet_reads", 7),
 )
 
-VERSIONED_TABLES = (ORDER_STATE, AD_FIGURES, *(listing.table for listing in LISTS))
+_SALES_TABLES = (SALES, *map(sales_behind, (RECENT_SALES_DAILY, CITY_TOTALS, EVENT_TOTALS)))
+VERSIONED_TABLES = (
+    ORDER_STATE,
+    DISTINCT_CHANGES,
+    AD_ENTRIES,
+    EVENTS,
+    *_SALES_TABLES,
+    *map(day_index, _SALES_TABLES),
+    *(source.table for source in (*LISTS, EVENTS_TAB, INVENTORY_TAB)),
+)
 
 
 def _store_and_expire(run: Run, input_dir: str, copy: WorkingCopy) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.functions.text import or_default
@@ -15,13 +15,17 @@ CONTACT_FIELDS = ("email", "phone")
 
 
 def identity_groups(profiles: DataFrame) -> DataFrame:
-    """Each profile with its group's least client_id and size. No contact data is returned."""
-    profiles = checkpointed(profiles.select("client_id", *CONTACT_FIELDS))
-    contacts = (
-        profiles.unpivot("client_id", list(CONTACT_FIELDS), "kind", "value")
-        .where("value <> ''")
-        .select("client_id", F.concat_ws(":", "kind", "value").alias("contact"))
-    )
+    """Each profile with its group's least client_id and size.
+
+    Contacts are hashed before anything is written to the checkpoint folder, and none is returned.
+    """
+
+    def digest(kind: str) -> Column:
+        return F.when(F.col(kind) != "", F.sha2(F.concat(F.lit(f"{kind}:"), kind), 256))
+
+    digests = F.array_compact(F.array(*map(digest, CONTACT_FIELDS)))
+    profiles = checkpointed(profiles.select("client_id", digests.alias("contacts")))
+    contacts = profiles.select("client_id", F.explode("contacts").alias("contact"))
     linked = linked_groups(contacts, "client_id", "contact")
     sizes = linked.groupBy(F.col("root").alias("buyer_id")).agg(F.count("*").alias("others"))
     buyers = profiles.join(linked, "client_id", "left").select(

@@ -170,9 +170,11 @@ def failure_alerts(
         data = Datasets.of_run(run, input_dir, staged)
         found = checkpointed(failures(data))
         is_run = F.col("kind") == FAILED_JOB
+        # A stale source is worth a reminder at every check, but a failed run only one alert.
+        recent = run.warehouse.read(ALERTS, first_day=(now - ALERT_WINDOW).date())
         raise_alerts(
             run.warehouse,
-            found,
+            found.join(recent.where(F.col("alert_type") == FAILED_JOB), "subject", "left_anti"),
             now,
             alert_type=F.col("kind"),
             subject=F.col("subject"),

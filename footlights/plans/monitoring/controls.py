@@ -71,7 +71,9 @@ def sanity_totals(
     """Give control totals for yesterday's marts, the week's sales and spend, and plan and fact."""
     place = (spark, input_dir, warehouse_dir)
     yesterday, week = F.col("d") == days_ago(now, 1), F.col("d") >= days_ago(now, 7)
-    lines = Datasets(*place).report_lines().withColumnRenamed("event_date", "d")
+    lines = Datasets(*place).report_lines(days_ago(now, 7)).withColumnRenamed("event_date", "d")
+    sales = bi_sales_daily(*place, date_from=days_ago(now, 1))
+    ads = bi_ads_daily(*place, now=now, date_from=days_ago(now, 1))
     month = plan_vs_fact(*place, date_from=days_ago(now, 30)).withColumnRenamed("sales_date", "d")
 
     def measure(rows: DataFrame, amount: str, returns: Column | None = None) -> DataFrame:
@@ -82,8 +84,8 @@ def sanity_totals(
     recent = summarise_each(
         "measure",
         {
-            "sales_yesterday": measure(bi_sales_daily(*place).where(yesterday), "revenue"),
-            "ads_yesterday": measure(bi_ads_daily(*place, now=now).where(yesterday), "spend"),
+            "sales_yesterday": measure(sales.where(yesterday), "revenue"),
+            "ads_yesterday": measure(ads.where(yesterday), "spend"),
             "sales_7d": measure(lines.where(week), "net_revenue"),
             "marketing_7d": measure(
                 marketing_daily_status(*place).where(week), "spend_total", F.col("romi")

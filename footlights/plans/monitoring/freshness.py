@@ -119,8 +119,8 @@ def missing_sales_dates(
     checked = DateRange.ending(now.date(), days)
     counts = (
         Datasets(spark, input_dir, warehouse_dir)
-        .report_lines()
-        .where(within("event_date", checked.first, checked.last))
+        .report_lines(checked.first)
+        .where(within("event_date", last=checked.last))
         .groupBy(F.col("event_date").alias("d"))
         .agg(F.count("*").alias("report_rows"))
     )

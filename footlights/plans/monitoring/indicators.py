@@ -39,7 +39,7 @@ def _freshness(last_load: Column, now: datetime) -> Column:
 def _daily_counts(data: Datasets, days: DateRange) -> DataFrame:
     """Per day and mart: its staging and mart rows, and its first and last load time."""
     log = data.change_log(days.first)
-    ads = data.ad_figures_by_city().withColumnRenamed("stat_date", "d")
+    ads = data.ad_figures_by_city(days.first).withColumnRenamed("stat_date", "d")
     day = F.col("event_date").alias("d")
     load_span = [F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("last_load")]
     changes = log.groupBy(day).agg(F.count_distinct("change_id").alias("staging_rows"), *load_span)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,10 +108,12 @@ def sheet_load_summary(
     )
 
 
-def _live_marts(data: Datasets) -> dict[str, DataFrame]:
+def _live_marts(data: Datasets, first_day: date | None = None) -> dict[str, DataFrame]:
     """Both live marts as day `d`, load time, and net revenue or spend in minor units."""
-    sales = data.stored_or(LIVE_SALES_MART, lambda: live_sales_rows(live_orders(data.change_log())))
-    ads = data.stored_or(LIVE_ADS_MART, lambda: live_ads_rows(data.ad_figures_by_city()))
+    sales = data.stored_or(
+        LIVE_SALES_MART, lambda: live_sales_rows(live_orders(data.change_log())), first_day
+    )
+    ads = data.stored_or(LIVE_ADS_MART, lambda: live_ads_rows(data.ad_figures_by_city()), first_day)
     return {
         "sales": sales.selectExpr("event_date AS d", "loaded_at", "net_minor AS amount_minor"),
         "ads": ads.selectExpr("stat_date AS d", "loaded_at", "spend_minor AS amount_minor"),
@@ -129,7 +131,7 @@ def mart_health_guard(
     """Check yesterday in both live marts, and raise an alert if it is empty or sums below zero."""
     with job_run("mart_health_guard", spark, output_dir, now) as run:
         yesterday = days_ago(now, 1)
-        marts = _live_marts(Datasets.of_run(run, input_dir, staged))
+        marts = _live_marts(Datasets.of_run(run, input_dir, staged), yesterday)
         row_count, amount = F.count("*"), from_minor(F.sum("amount_minor"))
         health = summarise_each(
             "mart",

@@ -16,14 +16,14 @@ from footlights.operators.frames import money_sums, stack, sums, summarise_each
 from footlights.plans.datasets import Datasets
 from footlights.plans.marts.order_state import ORDER_STATE
 from footlights.plans.marts.report_lines import REPORT_LINES
-from footlights.plans.ticketing.orders import SALES, assess_copies, sale_fingerprint
+from footlights.plans.ticketing.orders import ORDER_KEY, assess_copies, sale_fingerprint
 from footlights.sources.landing import ARRIVAL_TIMES, Landing
 
 # More than this in one day's line for one event is more likely a typing error than a sale.
 PLAUSIBLE_TICKETS, PLAUSIBLE_REVENUE = 10_000, 1_000_000
 
 VERSIONED_INPUTS = {
-    "ticket_orders": SALES.key,
+    "ticket_orders": ORDER_KEY,
     "order_changes": ORDER_STATE.key,
     "sales_reports": REPORT_LINES.key,
 }
@@ -141,10 +141,11 @@ def utm_coverage(
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Measure the share of the last seven days' sales that carry no traffic source."""
-    sales = Datasets(spark, input_dir, warehouse_dir).sales()
+    start = now - timedelta(days=7)
+    sales = Datasets(spark, input_dir, warehouse_dir).sales(start.date())
     orders, untagged = F.count("*"), F.count_if(F.col("utm_source") == "")
     percent = F.try_divide(untagged.cast("decimal(18,0)") * 100, orders)
-    return sales.where(F.col("sale_ts") >= local_time(now - timedelta(days=7))).agg(
+    return sales.where(F.col("sale_ts") >= local_time(start)).agg(
         orders.alias("orders_last_7d"),
         untagged.alias("orders_without_utm"),
         or_default(money(percent), 0).alias("pct_without_utm"),

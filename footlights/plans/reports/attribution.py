@@ -99,11 +99,12 @@ def _campaign_totals(data: Datasets, days: int, *also_by: str) -> DataFrame:
     def if_clicked(value: Column) -> Column:
         return F.when(F.col("clicks") > 0, value).otherwise(0.0)
 
-    recent = data.ad_days().where(F.col("d") >= days_ago(data.now, days))
+    figures = [*sums("impressions", "clicks"), *money_sums("spend")]
+    by_tag = data.ad_days(days_ago(data.now, days)).groupBy(*also_by, "utm_campaign", "utm_content")
     return (
-        _with_tagged_city(recent, data)
+        _with_tagged_city(by_tag.agg(*figures), data)
         .groupBy(*also_by, F.col("utm_campaign").alias("campaign"), "city")
-        .agg(*sums("impressions", "clicks"), *money_sums("spend"))
+        .agg(*figures)
         .withColumn("ctr", if_clicked(ratio("clicks", "impressions")))
         .withColumn("cpc", if_clicked(ratio("spend", "clicks")))
     )
@@ -152,8 +153,9 @@ def campaign_performance(
     Every campaign of a city is set against all revenue whose content tag names that city.
     """
     data = Datasets(spark, input_dir, warehouse_dir, now)
+    by_tag = data.sales(days_ago(now, days)).groupBy("utm_content").agg(*money_sums("revenue"))
     city_revenue = (
-        _with_tagged_city(data.sales(days_ago(now, days)), data)
+        _with_tagged_city(by_tag, data)
         .where("city <> ''")
         .groupBy("city")
         .agg(sum_money("revenue").alias("city_revenue"))

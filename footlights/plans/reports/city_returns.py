@@ -8,7 +8,7 @@ through a full outer join.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,10 @@ def bi_ads_daily(
     warehouse_dir: str | None = None,
     *,
     now: datetime = DEFAULT_NOW,
+    date_from: date | None = None,
 ) -> DataFrame:
     """Serve social ad figures per day and canonical city, with click rate and unit costs."""
-    figures = Datasets(spark, input_dir, warehouse_dir, now).ad_figures_by_city()
+    figures = Datasets(spark, input_dir, warehouse_dir, now).ad_figures_by_city(date_from)
     return figures.groupBy(F.col("stat_date").alias("d"), "city").agg(
         *sums("impressions", "clicks"),
         *money_sums("spend"),
@@ -53,11 +54,13 @@ def roi_daily(
     warehouse_dir: str | None = None,
     *,
     now: datetime = DEFAULT_NOW,
+    date_from: date | None = None,
 ) -> DataFrame:
     """Set sales against social ad spend for every day and city that has either."""
     data = Datasets(spark, input_dir, warehouse_dir, now)
-    sales = data.orders_by_city().withColumnRenamed("net_revenue", "revenue")
-    ads = data.ad_figures_by_city().withColumnsRenamed({"stat_date": "d", "loaded_at": "ads_at"})
+    sales = data.orders_by_city(date_from).withColumnRenamed("net_revenue", "revenue")
+    ads = data.ad_figures_by_city(date_from)
+    ads = ads.withColumnsRenamed({"stat_date": "d", "loaded_at": "ads_at"})
     revenue, profit = F.sum("revenue"), sum_money("revenue") - sum_money("spend")
     city_days = stack([sales, ads]).groupBy(*_CITY_DAY)
     return city_days.agg(
@@ -117,7 +120,7 @@ def dashboard_trend(
 ) -> DataFrame:
     """Give the daily lines of the dashboards: revenue, tickets, spend and return on spend."""
     return (
-        roi_daily(spark, input_dir, warehouse_dir, now=now)
+        roi_daily(spark, input_dir, warehouse_dir, now=now, date_from=days_ago(now, days))
         .where(_selection(now, days, cities))
         .groupBy("d")
         .agg(*money_sums("revenue"), *sums("tickets_sold"), *money_sums("spend"), *_returns())
@@ -134,7 +137,7 @@ def dashboard_kpis(
     cities: Sequence[str] = (),
 ) -> DataFrame:
     """Compute the headline figures of the sales, marketing and city dashboards in one row."""
-    daily = roi_daily(spark, input_dir, warehouse_dir, now=now)
+    daily = roi_daily(spark, input_dir, warehouse_dir, now=now, date_from=days_ago(now, days))
     return daily.where(_selection(now, days, cities)).agg(
         *money_sums("revenue"),
         *sums("tickets_sold"),
@@ -158,7 +161,7 @@ def city_performance(
 ) -> DataFrame:
     """Compare cities, and mark the best and, among those with spend, the worst by mean return."""
     totals = (
-        roi_daily(spark, input_dir, warehouse_dir, now=now)
+        roi_daily(spark, input_dir, warehouse_dir, now=now, date_from=days_ago(now, days))
         .where(_selection(now, days, cities))
         .groupBy("city")
         .agg(

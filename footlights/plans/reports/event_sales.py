@@ -114,7 +114,8 @@ def event_sales_14d(
 ) -> DataFrame:
     """Total each event's sales per city over the 14 days that end today, with the event's name."""
     data = Datasets(spark, input_dir, warehouse_dir, now)
-    recent = data.daily_sales(DateRange.ending(now.date(), 14).first)
+    days = DateRange.ending(now.date(), 14)
+    recent = data.daily_sales(days.first).where(F.col("sales_date") <= days.last)
     return (
         sum_sales(recent, _EVENT_IN_CITY)
         .join(data.events().select("event_id", "event_name"), "event_id", "left")

@@ -12,7 +12,7 @@ from footlights.clock import DEFAULT_NOW, named_period
 from footlights.functions.numbers import money, ratio, sum_money
 from footlights.functions.tags import content_tag
 from footlights.functions.text import or_default
-from footlights.functions.times import is_weekend, within
+from footlights.functions.times import is_weekend
 from footlights.operators.cities import decode_content_tags
 from footlights.operators.frames import constant_array, constant_rows, money_sums, stack, sums
 from footlights.plans.datasets import Datasets
@@ -32,10 +32,14 @@ DEFAULT_PERIODS = (
 
 
 def bi_sales_daily(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    date_from: date | None = None,
 ) -> DataFrame:
     """Serve net sales per day, canonical city and event from the current state of all orders."""
-    orders = Datasets(spark, input_dir, warehouse_dir).orders_by_city()
+    orders = Datasets(spark, input_dir, warehouse_dir).orders_by_city(date_from)
     return orders.groupBy("d", "city", "event_id").agg(
         *sums("tickets_sold"),
         sum_money("net_revenue").alias("revenue"),
@@ -80,9 +84,12 @@ def named_period_totals(
     bounds = [(name, days.first, days.last) for name, days in ranges.items()]
     schema = "period string, date_from date, date_to date"
     figures = [*sums("order_count", "tickets_sold"), *money_sums("revenue")]
-    sales = Datasets(spark, input_dir, warehouse_dir).sales().withColumn("order_count", F.lit(1))
+    first_day = min((days.first for days in ranges.values()), default=None)
     totals = (
-        sales.groupBy("sales_date")
+        Datasets(spark, input_dir, warehouse_dir)
+        .sales(first_day)
+        .withColumn("order_count", F.lit(1))
+        .groupBy("sales_date")
         .agg(*figures)
         .select("*", F.inline(constant_array(schema, bounds)))
         .where("sales_date BETWEEN date_from AND date_to")
@@ -127,9 +134,8 @@ def plan_vs_fact(
     def deviation(figure: str) -> Column:
         return ratio(F.col(f"fact_{figure}") - F.col(f"plan_{figure}"), f"plan_{figure}")
 
-    plan = data.plan().where(within("sales_date", date_from))
     # Summing the stacked sides equals a full outer join, but lets a date filter reach the scans.
-    both = stack([plan, facts]).groupBy(*SALES_PLAN.key)
+    both = stack([data.plan(date_from), facts]).groupBy(*SALES_PLAN.key)
     planned = [*sums("plan_tickets"), *money_sums("plan_revenue")]
     return both.agg(*planned, *sums("fact_tickets"), *money_sums("fact_revenue")).withColumns(
         {

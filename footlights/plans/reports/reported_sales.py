@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footlights.clock import DEFAULT_NOW, days_ago
+from footlights.clock import DEFAULT_NOW, DateRange, days_ago
 from footlights.functions.numbers import money, sum_money
 from footlights.operators.frames import money_sums, stack_labelled, sums
 from footlights.operators.ranking import top_n
 from footlights.plans.datasets import Datasets
 
 
-def _recent_lines(data: Datasets, dated_by: str, days: int) -> DataFrame:
-    # Both dates are part of a line's key, so the filter reaches the scan below the deduplication.
-    return data.report_lines().where(F.col(dated_by) >= days_ago(data.now, days))
+def _reported_lately(data: Datasets, days: int) -> DataFrame:
+    # The date is part of a line's key, so the filter reaches the scan below the deduplication.
+    return data.report_lines().where(F.col("report_date") >= days_ago(data.now, days))
 
 
 def sales_14d(
@@ -27,7 +27,7 @@ def sales_14d(
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
     """Sum the sales reported in the last 14 days per business day, city and event."""
-    lines = _recent_lines(Datasets(spark, input_dir, warehouse_dir, now), "report_date", 14)
+    lines = _reported_lately(Datasets(spark, input_dir, warehouse_dir, now), 14)
     return lines.groupBy(F.col("event_date").alias("d"), "city", "event_id", "event_name").agg(
         *sums("tickets_sold"), *money_sums("revenue", "refunds_amount")
     )
@@ -43,7 +43,8 @@ def sales_by_city(
 ) -> DataFrame:
     """Total recent reported sales per city, the greatest net revenue first."""
     return (
-        _recent_lines(Datasets(spark, input_dir, warehouse_dir, now), "event_date", days)
+        Datasets(spark, input_dir, warehouse_dir)
+        .report_lines(days_ago(now, days))
         .groupBy("city")
         .agg(
             F.sum("tickets_sold").alias("total_tickets"),
@@ -66,7 +67,7 @@ def top_cities(
     top: int = 20,
 ) -> DataFrame:
     """Rank the cities with the highest recently reported revenue, before refunds."""
-    lines = _recent_lines(Datasets(spark, input_dir, warehouse_dir, now), "report_date", days)
+    lines = _reported_lately(Datasets(spark, input_dir, warehouse_dir, now), days)
     cities = lines.groupBy("city").agg(
         F.sum("tickets_sold").alias("total_tickets"), sum_money("revenue").alias("total_revenue")
     )
@@ -83,7 +84,7 @@ def top_city_days(
     top: int = 10,
 ) -> DataFrame:
     """Rank the recent business days of single cities by net revenue."""
-    lines = _recent_lines(Datasets(spark, input_dir, warehouse_dir, now), "event_date", days)
+    lines = Datasets(spark, input_dir, warehouse_dir).report_lines(days_ago(now, days))
     city_days = lines.groupBy("event_date", "city").agg(
         F.sum("tickets_sold").alias("tickets"), *money_sums("net_revenue")
     )
@@ -101,12 +102,17 @@ def latest_loaded_reports(
 
 
 def sales_combined(
-    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    date_from: date | None = None,
 ) -> DataFrame:
     """Stack mailed and reported sales into one row source, without merging any rows."""
     data = Datasets(spark, input_dir, warehouse_dir)
-    reports = data.report_lines().withColumnRenamed("refunds_amount", "refunds")
-    return stack_labelled("source", {"mail": data.mail_sales(), "reports": reports}).select(
+    reports = data.report_lines(date_from).withColumnRenamed("refunds_amount", "refunds")
+    mailed = data.mail_sales(date_from)
+    return stack_labelled("source", {"mail": mailed, "reports": reports}).select(
         "source",
         "event_date",
         "event_name",
@@ -126,10 +132,11 @@ def sales_14d_totals(
     *,
     now: datetime = DEFAULT_NOW,
 ) -> DataFrame:
-    """Total each of the last 14 business days, once as reported and once as mailed."""
+    """Total each of the 14 business days that end today, once as reported and once as mailed."""
+    days = DateRange.ending(now.date(), 14)
     return (
-        sales_combined(spark, input_dir, warehouse_dir)
-        .where(F.col("event_date") >= days_ago(now, 14))
+        sales_combined(spark, input_dir, warehouse_dir, date_from=days.first)
+        .where(F.col("event_date") <= days.last)
         .groupBy("source", F.col("event_date").alias("d"))
         .agg(*sums("tickets_sold"), *money_sums("net_revenue"))
     )

@@ -21,14 +21,15 @@ EVENTS = Table(
     key=("event_id",),
     version=("fetched_at", "copy_id"),
     lineage="fetched_at timestamp_ntz, copy_id bigint",
+    versioned=True,
 )
 
 
-def event_versions(catalog: DataFrame) -> DataFrame:
-    """The live copies of the catalogue, tidied. A deleted event keeps its last live copy."""
+def tidy_copies(catalog: DataFrame) -> DataFrame:
+    """Every copy of the catalogue as a row of the dimension, and whether it is `deleted`."""
     show_ids = F.concat(F.coalesce("shows.id", F.array()), F.coalesce("sessions", F.array()))
     return (
-        catalog.where("event_id IS NOT NULL AND deleted_at IS NULL")
+        catalog.withColumn("deleted", F.isnotnull("deleted_at"))
         .withColumns(
             {
                 "start_text": first_non_empty("start_date", "start_at"),
@@ -42,11 +43,17 @@ def event_versions(catalog: DataFrame) -> DataFrame:
             day_of(read_time("start_text")).alias("start_date"),
             day_of(read_time("end_text")).alias("end_date"),
             F.array_join(F.array_distinct(show_ids).cast("array<string>"), ",").alias("show_ids"),
+            "deleted",
             *EVENTS.version,
         )
     )
 
 
+def event_versions(catalog: DataFrame) -> DataFrame:
+    """The live copies of the catalogue, tidied. A deleted event keeps its last live copy."""
+    return tidy_copies(catalog).where("event_id IS NOT NULL AND NOT deleted")
+
+
 def events_dimension_load(
     spark: SparkSession,
     input_dir: str,

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footlights.clock import DEFAULT_NOW, DateRange
+from footlights.clock import DEFAULT_NOW
 from footlights.functions.numbers import MONEY
 from footlights.functions.tags import UTM_COLUMNS, UTM_SCHEMA, source_or_unknown
-from footlights.functions.times import local_time
 from footlights.operators.frames import money_sums, sums
-from footlights.plans.ticketing.orders import current_sales, sales_since
+from footlights.plans.ticketing.orders import current_sales
 from footlights.sources.landing import Landing
 from footlights.warehouse import Table, by_month, job_run
 
@@ -75,27 +73,3 @@ def sales_utm_daily_fact(
         sales = current_sales(Landing(spark, input_dir).read("ticket_orders"))
         run.warehouse.replace(SALES_UTM_DAILY, sum_sales_by_tags(sales))
     return run.warehouse.read(SALES_UTM_DAILY)
-
-
-def refresh_recent_sales(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    now: datetime = DEFAULT_NOW,
-    lookback_hours: int = 24,
-    backfill_hours: int = 720,
-) -> DataFrame:
-    """Refresh the last day's sales facts from the orders fetched by `now`; at first, 30 days'.
-
-    A day that the window's start cuts in two is left alone, as a part of it would otherwise
-    overwrite the whole.
-    """
-    with job_run("refresh_recent_sales", spark, output_dir, now) as run:
-        start = now - timedelta(hours=lookback_hours if run.last_success() else backfill_hours)
-        run.note(window_start=start)
-        orders = Landing(spark, input_dir, before=now + timedelta.resolution).read("ticket_orders")
-        sales = sales_since(orders, start).where(F.col("sale_ts") < local_time(now))
-        facts = sum_sales(sales).withColumn("run_at", local_time(now))
-        run.warehouse.replace(RECENT_SALES_DAILY, facts, DateRange.opening_within(start, now))
-    return run.warehouse.read(RECENT_SALES_DAILY)

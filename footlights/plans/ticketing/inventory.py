@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from footlights.clock import DEFAULT_NOW
 from footlights.functions.seat_maps import count_seats
 from footlights.functions.times import time_text
+from footlights.operators.frames import stack
+from footlights.operators.joins import lookup
 from footlights.operators.versions import latest_by, latest_known
 from footlights.plans.ticketing.events import EVENTS, event_versions
 from footlights.session import cached
 from footlights.sources.api_pages import answered
 from footlights.sources.landing import Landing
-from footlights.warehouse import Table, Warehouse, by_hash, by_month, job_run
+from footlights.warehouse import DELETED, Table, Warehouse, by_hash, by_month, job_run
 
 # In order of trust: the first kind of map that shows any seat gives a snapshot its figures.
 SEAT_MAP_RESOURCES = ("event_seats", "show_seats", "partner_event_seats", "partner_show_seats")
@@ -47,9 +49,14 @@ def summarise_seat_maps(responses: DataFrame) -> DataFrame:
 
 def inventory_snapshots(responses: DataFrame, events: DataFrame) -> DataFrame:
     """The stock of each known event at each fetch. A count of 0 is reported as unknown."""
-    # A retry repeats a request within one snapshot; only its last answer counts.
+    # A retry repeats a request within one snapshot; only its last answer counts. The answers that
+    # count are picked without their bodies, so that no other map is parsed.
     request = ["event_id", "fetched_at", "resource", "show_id"]
-    maps = latest_by(summarise_seat_maps(responses), request, ["response_id"])
+    answers = answered(responses, SEAT_MAP_RESOURCES)
+    last = latest_by(answers.select(*request, "response_id"), request, ["response_id"])
+    named = lookup(last, events, "event_id").select("response_id", "event_name", "city")
+    wanted = answers.join(named.where("event_name IS NOT NULL"), "response_id")
+    maps = wanted.withColumn("seats", count_seats("body")).select("*", "seats.*")
 
     def seats_of(resource: str, figure: str) -> Column:
         return F.sum(F.when(F.col("resource") == resource, F.col(figure)))
@@ -61,11 +68,12 @@ def inventory_snapshots(responses: DataFrame, events: DataFrame) -> DataFrame:
         )
         return F.coalesce(*options)
 
-    stock = maps.groupBy("event_id", F.col("fetched_at").alias("snapshot_ts")).agg(
+    snapshot_ts = F.col("fetched_at").alias("snapshot_ts")
+    stock = maps.groupBy("event_id", snapshot_ts, "event_name", "city").agg(
         from_best_maps("seats_total").alias("tickets_total"),
         from_best_maps("seats_left").alias("tickets_left"),
     )
-    return stock.join(events, "event_id").select(
+    return stock.select(
         "event_id",
         "snapshot_ts",
         "event_name",
@@ -86,10 +94,20 @@ def last_known_stock(snapshots: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def store_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Add new snapshots to the history and keep the latest per event and city."""
+    """Merge snapshots into the history, and keep the latest per event and city.
+
+    A snapshot whose maps landed across two runs, or whose event has moved, is corrected.
+    """
     with cached(snapshots):
-        warehouse.append_new(INVENTORY_SNAPSHOTS, snapshots, unique=True)
-        warehouse.upsert(INVENTORY_LATEST, snapshots)
+        changed = latest = INVENTORY_SNAPSHOTS.as_stored(snapshots)
+        if warehouse.holds(INVENTORY_SNAPSHOTS):
+            changed = latest.exceptAll(warehouse.stored_near(INVENTORY_SNAPSHOTS, latest))
+            restated = snapshots.selectExpr(*INVENTORY_SNAPSHOTS.key, "city AS new_city")
+            stored = warehouse.read(INVENTORY_LATEST).join(restated, list(INVENTORY_SNAPSHOTS.key))
+            moved = stored.where("city <> new_city").withColumn(DELETED, F.lit(True))
+            latest = stack([latest, moved])
+        warehouse.upsert(INVENTORY_SNAPSHOTS, changed, unique=True)
+        warehouse.upsert(INVENTORY_LATEST, latest)
 
 
 def seat_map_summary(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -24,20 +24,22 @@ from footlights.functions.text import first_non_blank, first_non_empty, folded,
 from footlights.functions.times import day_of, local_time, read_time, time_text
 from footlights.operators.frames import stack, with_verdict
 from footlights.operators.versions import latest_by
-from footlights.warehouse import DELETED, Table, by_id_block
+from footlights.warehouse import DELETED, Table, by_month
 
+ORDER_KEY = ("order_id",)
 COPY_VERSION = ("fetched_at", "copy_id")
 PAID_FLAGS = ("1", "true")
 
-# An order whose latest copy is no sale stays as a delete mark, so an older copy cannot revive it.
+# An order that moves to another day, or stops being a sale, leaves a delete mark on its former day.
 SALES = Table(
     "orders_ingest",
     f"""order_id bigint, event_id bigint, city string, {UTM_SCHEMA}, sale_ts timestamp_ntz,
     tickets_sold bigint, revenue {MONEY}, currency string""",
-    by_id_block("order_id"),
-    key=("order_id",),
+    by_month("sales_date"),
+    key=("sales_date", "order_id"),
     version=COPY_VERSION,
     lineage="sales_date date, client_id bigint, fetched_at timestamp_ntz, copy_id bigint",
+    versioned=True,
 )
 
 # Lines are multiplied and added with spare decimals; only an order's total is rounded.
@@ -117,7 +119,7 @@ def _sale_columns() -> dict[str, Column]:
         "city": _city(),
         **{f"utm_{tag}": first_non_blank(f"tracking.{tag}", f"utm.{tag}") for tag in TAG_NAMES},
         "sale_ts": sale_time(),
-        "tickets_sold": _tickets("lines"),
+        "tickets_sold": F.coalesce("ticket_count", _tickets("lines")),
         "revenue": _revenue("lines"),
         "currency": F.upper(first_non_empty("currency", default=DEFAULT_CURRENCY)),
     }
@@ -142,15 +144,17 @@ def assess_copies(orders: DataFrame) -> DataFrame:
 
 
 def order_versions(copies: DataFrame) -> DataFrame:
-    """The assessed copies that belong to some order, as versions for the sales table."""
+    """The assessed copies that belong to some order, as versions. Only sales have a day."""
+    is_sale = F.isnull("reason")
     return copies.where("order_id IS NOT NULL").withColumns(
-        {"sales_date": day_of("sale_ts"), DELETED: F.isnotnull("reason")}
+        {"sales_date": F.when(is_sale, day_of("sale_ts")), DELETED: ~is_sale}
     )
 
 
 def current_sales(orders: DataFrame) -> DataFrame:
     """The orders whose latest copy is a sale, with all stored columns of the sales table."""
-    return SALES.one_per_key(order_versions(assess_copies(orders))).where(~F.col(DELETED))
+    versions = order_versions(assess_copies(orders))
+    return latest_by(versions, ORDER_KEY, COPY_VERSION).where(~F.col(DELETED))
 
 
 def sales_since(orders: DataFrame, start: datetime) -> DataFrame:

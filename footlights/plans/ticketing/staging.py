@@ -3,24 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footlights.clock import DEFAULT_NOW
-from footlights.operators.frames import days_in
+from footlights.clock import DEFAULT_NOW, DateRange
+from footlights.functions.numbers import MONEY
+from footlights.functions.times import local_time
+from footlights.operators.frames import days_in, stack
+from footlights.operators.versions import latest_by
 from footlights.plans.ticketing.facts import (
+    RECENT_SALES_DAILY,
     SALES_DAILY,
     SALES_UTM_DAILY,
     sum_sales,
     sum_sales_by_tags,
 )
-from footlights.plans.ticketing.orders import SALES, assess_copies, order_versions
+from footlights.plans.ticketing.orders import (
+    COPY_VERSION,
+    ORDER_KEY,
+    SALES,
+    assess_copies,
+    order_versions,
+    sales_since,
+)
 from footlights.session import cached, concurrently
 from footlights.sources.landing import Landing
-from footlights.warehouse import DELETED, Run, Table, Warehouse, by_month, job_run
+from footlights.warehouse import DELETED, Run, Table, Warehouse, by_id_block, by_month, job_run
 
 # Tables of daily totals, each with the function that computes it from sales.
 Rollups = Mapping[Table, Callable[[DataFrame], DataFrame]]
@@ -36,39 +48,56 @@ REJECTED_ORDERS = Table(
 )
 
 
+def sales_behind(totals: Table) -> Table:
+    """A sales table for the one job that keeps `totals`, without the columns they never use."""
+    columns = f"""order_id bigint, event_id bigint, city string, sale_ts timestamp_ntz,
+        tickets_sold bigint, revenue {MONEY}"""
+    return replace(SALES, name=f"{totals.name}_orders", columns=columns)
+
+
+def day_index(sales: Table) -> Table:
+    """The days on which each order of a sales table has been a sale, and in which version."""
+    return replace(
+        sales,
+        name=f"{sales.name}_days",
+        columns="order_id bigint, sales_date date, fetched_at timestamp_ntz, copy_id bigint",
+        layout=by_id_block("order_id"),
+        lineage="",
+    )
+
+
 def stage_sales(
     warehouse: Warehouse, copies: DataFrame, rollups: Rollups, table: Table = SALES
 ) -> None:
-    """Upsert assessed copies into a sales table and bring its daily totals up to date.
+    """Append what is new in assessed copies to a sales table, and bring its totals up to date.
 
-    Totals that exist are recomputed only for the days that the batch's orders enter or leave.
-    They are written before the sales: if the job stops in between, the repeat still sees which
-    days the orders came from. Totals that do not exist yet are built from all stored sales.
+    No stored sale is rewritten, and totals are recomputed only for the days that the batch's orders
+    enter or leave. The index is written first, so a repeat after a stop finds every day on which an
+    order may have a row. Totals that do not exist yet are built from all stored sales.
     """
-    versions = table.as_stored(order_versions(copies))
-    existing = {totals: build for totals, build in rollups.items() if warehouse.holds(totals)}
-    if existing:
-        with cached(table.one_per_key(versions)) as latest:
-            _refresh_touched_days(warehouse, table, latest, existing)
-            warehouse.upsert(table, latest, unique=True)
-    else:
-        warehouse.upsert(table, versions)
+    index, versions = day_index(table), table.as_stored(order_versions(copies))
+    with cached(latest_by(versions, ORDER_KEY, COPY_VERSION)) as latest:
+        had_orders, changes = warehouse.holds(index), latest.where(~F.col(DELETED))
+        warehouse.upsert(index, latest, unique=True)
+        if had_orders:
+            known = warehouse.stored_near(index, latest).join(latest, "order_id", "left_semi")
+            changes = stack([changes, _marks_for_former_days(known)])
+        warehouse.upsert(table, changes, unique=not had_orders)
+        touched = days_in(changes, "sales_date") if any(map(warehouse.holds, rollups)) else None
     for totals, build in rollups.items():
-        if totals not in existing:
-            warehouse.replace(totals, build(warehouse.read(table, lineage=True)))
+        days = touched if warehouse.holds(totals) else None
+        warehouse.replace(totals, build(warehouse.read(table, days, lineage=True)), days)
 
 
-def _refresh_touched_days(
-    warehouse: Warehouse, table: Table, versions: DataFrame, rollups: Rollups
-) -> None:
-    near = warehouse.stored_near(table, versions)
-    before = near.join(versions, "order_id", "left_semi")
-    days = days_in(versions.unionByName(before).where(~F.col(DELETED)), "sales_date")
-    kept = table.unbeaten(warehouse.stored(table), versions, ties_lose=True)
-    news = table.unbeaten(versions, near, ties_lose=False)
-    sales = kept.unionByName(news).where(~F.col(DELETED))
-    for totals, build in rollups.items():
-        warehouse.replace(totals, build(sales), days)
+def _marks_for_former_days(index_rows: DataFrame) -> DataFrame:
+    """A delete mark, in the order's latest version, for each day but that version's own."""
+    newest = F.max(F.struct(*COPY_VERSION, "sales_date")).over(Window.partitionBy("order_id"))
+    return (
+        latest_by(index_rows, SALES.key, COPY_VERSION)
+        .withColumn("newest", newest)
+        .where("sales_date IS NOT NULL AND NOT sales_date <=> newest.sales_date")
+        .select(*SALES.key, "newest.fetched_at", "newest.copy_id", F.lit(True).alias(DELETED))
+    )
 
 
 def _facts_in_use(warehouse: Warehouse) -> Rollups:
@@ -118,3 +147,37 @@ def orders_reject_report(
     with job_run("orders_reject_report", spark, output_dir, now) as run:
         quarantine(run, assess_copies(Landing(spark, input_dir, since).read("ticket_orders")))
     return run.warehouse.read(REJECTED_ORDERS)
+
+
+def refresh_recent_sales(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    now: datetime = DEFAULT_NOW,
+    lookback_hours: int = 24,
+    backfill_hours: int = 720,
+) -> DataFrame:
+    """Refresh the last day's sales facts from the orders fetched by `now`; at first, 30 days'.
+
+    A day that the window's start cuts in two is left alone, as a part of it would otherwise
+    overwrite the whole. Only copies landed in the window or since the last run are read and staged.
+    """
+    with job_run("refresh_recent_sales", spark, output_dir, now) as run:
+        warehouse, staged = run.warehouse, sales_behind(RECENT_SALES_DAILY)
+        last = run.last_success()
+        start = now - timedelta(hours=lookback_hours if last else backfill_hours)
+        days = DateRange.opening_within(start, now)
+        run.note(window_start=start)
+        landing = Landing(spark, input_dir, before=now + timedelta.resolution)
+        if run.is_overtaken():
+            # The staged sales already hold copies that this run must not see.
+            sales = sales_since(landing.read("ticket_orders"), start)
+        else:
+            if last and warehouse.holds(staged):
+                landing = replace(landing, since=min(start, last))
+            stage_sales(warehouse, assess_copies(landing.read("ticket_orders")), {}, staged)
+            sales = warehouse.read(staged, days, lineage=True)
+        facts = sum_sales(sales.where(F.col("sale_ts") < local_time(now)))
+        warehouse.replace(RECENT_SALES_DAILY, facts.withColumn("run_at", local_time(now)), days)
+    return warehouse.read(RECENT_SALES_DAILY)

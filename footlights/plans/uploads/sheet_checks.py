@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW
 from footlights.functions.numbers import is_number_text, read_integer
-from footlights.functions.times import ISO_DATE, read_date, read_time
+from footlights.functions.times import ISO_DATE, day_of, read_date, read_time
+from footlights.operators.frames import days_in
 from footlights.sources.grids import cell_at, data_rows, header_row, position_of
 from footlights.sources.landing import Landing
 from footlights.sources.sheets import check_headers, names_of_tab
@@ -151,12 +152,17 @@ def sheet_cell_validation(
 ) -> DataFrame:
     """List every cell of a tab that breaks its typed schema.
 
-    Any violation marks the run as failed in the run log; with `strict` it also raises.
+    The stored findings of other reads stay. Any violation in the checked reads marks the run as
+    failed in the run log; with `strict` it also raises.
     """
     with job_run("sheet_cell_validation", spark, output_dir, now) as run:
         reads = Landing(spark, input_dir, since).read("sheet_reads").where(F.col("tab") == tab)
-        run.warehouse.replace(SHEET_VIOLATIONS, cell_violations(reads, columns))
-        if found := run.warehouse.rows_written[SHEET_VIOLATIONS.name]:
+        findings = run.cache(SHEET_VIOLATIONS.as_stored(cell_violations(reads, columns)))
+        days = days_in(reads.select(day_of("read_at").alias("d")), "d")
+        stored = run.warehouse.read(SHEET_VIOLATIONS, days, lineage=True)
+        others = stored.join(reads, "read_id", "left_anti")
+        run.warehouse.replace(SHEET_VIOLATIONS, findings.unionByName(others), days)
+        if found := findings.count():
             run.fail(f"{found} violations in tab {tab}; see {run.warehouse.path(SHEET_VIOLATIONS)}")
             if strict:
                 raise ValidationError(run.failure)

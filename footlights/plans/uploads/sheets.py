@@ -15,10 +15,11 @@ from footlights.functions.numbers import DEFAULT_CURRENCY, MONEY
 from footlights.functions.text import first_non_empty, folded, or_default, trimmed
 from footlights.functions.times import within
 from footlights.operators.frames import with_verdict
+from footlights.operators.versions import latest_by, only_new
 from footlights.plans.marts.report_lines import REPORT_LINES
 from footlights.sources.landing import Landing
 from footlights.sources.sheets import check_headers, sheet_amount, sheet_count, sheet_date, tab_rows
-from footlights.warehouse import Run, Table, by_hash, by_month, job_run
+from footlights.warehouse import DELETED, Run, Table, by_hash, by_month, job_run
 
 _VERSION = ("read_at", "read_id", "row_no")
 _LINEAGE = "read_at timestamp_ntz, read_id bigint, row_no int, sheet_id string"
@@ -44,6 +45,7 @@ class SheetTab:
             layout=by_month("read_at"),
             key=("read_id", "row_no"),
             version=(),
+            versioned=False,
         )
 
     def versions(self, reads: DataFrame) -> DataFrame:
@@ -111,6 +113,7 @@ INVENTORY_TAB = SheetTab(
         key=("event_id", "city"),
         version=_VERSION,
         lineage=_LINEAGE,
+        versioned=True,
     ),
     _stock_cells,
     accept=_HAS_EVENT_AND_CITY,
@@ -134,6 +137,7 @@ EVENTS_TAB = SheetTab(
         key=("event_id",),
         version=_VERSION,
         lineage=_LINEAGE,
+        versioned=True,
     ),
     _event_cells,
     accept=f"start_date IS NOT NULL AND {_HAS_EVENT_AND_CITY}",
@@ -198,21 +202,22 @@ def sheet_reports_load(
     output_dir: str | None = None,
     *,
     now: datetime = DEFAULT_NOW,
+    since: datetime | None = None,
     days: int = 7,
     sheet_id: str | None = None,
 ) -> DataFrame:
     """Load the last days of one or all sales spreadsheets into the sales mart's report lines.
 
     A line is reported under the day it is about, not the day it was read, so that overlapping
-    reads restate one line and never add up.
+    reads restate one line and never add up, even if they rename its event.
     """
     with job_run("sheet_reports_load", spark, output_dir, now) as run:
-        reads = Landing(spark, input_dir).read("sheet_reads")
+        reads = Landing(spark, input_dir, since).read("sheet_reads")
         if sheet_id is not None:
             reads = reads.where(F.col("sheet_id") == sheet_id)
         rows = run.accepted(SALES_TAB.versions(reads), "dropped_rows")
         recent = rows.where(within("sale_date", days_ago(now, days), now.date()))
-        lines = SALES_TAB.table.one_per_key(recent).withColumns(
+        lines = recent.withColumns(
             {
                 "report_date": F.col("sale_date"),
                 "event_date": F.col("sale_date"),
@@ -221,7 +226,14 @@ def sheet_reports_load(
                 "currency": first_non_empty("currency", default=DEFAULT_CURRENCY),
                 "ingested_at": F.col("read_at"),
                 "row_id": F.col("read_id"),
+                "sheet_row": F.col("row_no"),
             }
         )
-        run.warehouse.upsert(REPORT_LINES, lines, unique=True)
+        stored = run.warehouse.read(REPORT_LINES, lineage=True, first_day=days_ago(now, days))
+        stored = stored.where("sheet_row IS NOT NULL")
+        versions = REPORT_LINES.as_stored(lines).unionByName(stored)
+        key, order = ("event_date", "event_id", "city"), (*REPORT_LINES.version, "sheet_row")
+        latest = run.cache(latest_by(versions, key, order))
+        renamed = only_new(stored, latest, REPORT_LINES.key).withColumn(DELETED, F.lit(True))
+        run.warehouse.upsert(REPORT_LINES, latest.unionByName(renamed), unique=True)
     return run.warehouse.read(REPORT_LINES)

@@ -81,11 +81,14 @@ def api_response_health(spark: SparkSession, input_dir: str) -> DataFrame:
     return response_health(Landing(spark, input_dir).read("api_responses"))
 
 
-def api_page_unwrap(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Unwrap the pages of all API lists into one row per item, and log pages that gave none."""
+def api_page_unwrap(spark: SparkSession, input_dir: str, *, quiet: bool = False) -> DataFrame:
+    """Unwrap the pages of all API lists into one row per item, and log pages that gave none.
+
+    `quiet` saves the pass over the pages that the log takes.
+    """
     responses = Landing(spark, input_dir).read("api_responses")
     health = response_health(responses.where(F.col("resource").isin(*LIST_RESOURCES)))
-    for row in health.where("refused + broken > 0").collect():
+    for row in [] if quiet else health.where("refused + broken > 0").collect():
         log.warning("%s: %d refused and %d broken pages", row.resource, row.refused, row.broken)
     return page_items(responses).select(
         "response_id",

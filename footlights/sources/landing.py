@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ SCHEMAS = {
             event_id: bigint, show_id: bigint, city: string, quantity: string, price: string,
             status: string, is_refund: boolean, cancelled_at: string,
             refunded_amount: decimal(12,2)>>,
-        note string""",
+        note string, ticket_count bigint""",
     "order_changes": """
         change_id bigint, fetched_at timestamp_ntz, updated_at timestamp_ntz, order_id bigint,
         event_id bigint, event_date date, city string, status string, tickets_count int,
@@ -61,8 +62,13 @@ SCHEMAS = {
         run_id string, job string, started_at timestamp_ntz, finished_at timestamp_ntz,
         status string, rows_processed bigint, message string, metrics string""",
     "city_aliases": "alias_id bigint, alias string, city string",
+    "raw_pages": """
+        page_id bigint, fetched_at timestamp_ntz, feed string, account_id bigint, body string""",
 }
 
+# An order's ticket count is given only where its baskets' quantities may not tell it.
+OPTIONAL_COLUMNS = ("ticket_orders.ticket_count",)
+
 # The column that says when a row landed. Tables without one describe the present.
 ARRIVAL_TIMES = {
     "ticket_orders": "fetched_at",
@@ -75,6 +81,7 @@ ARRIVAL_TIMES = {
     "sheet_reads": "read_at",
     "mail_contents": "received_at",
     "job_runs": "started_at",
+    "raw_pages": "fetched_at",
 }
 
 # A table may be split into folders by the date of its arrival time. Large ones should be: Spark
@@ -82,6 +89,11 @@ ARRIVAL_TIMES = {
 LANDED_ON = "landed_on"
 
 
+@cache
+def _parsed_schema(table: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[table])
+
+
 class SchemaError(ValueError):
     """Landed tables or columns are missing, or have another type than declared."""
 
@@ -104,16 +116,22 @@ class Landing:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows."""
-        rows = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        schema = _parsed_schema(table)
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
         if LANDED_ON in rows.columns:
             bounds = (moment and moment.date() for moment in (self.since, self.before))
-            rows = rows.where(within(LANDED_ON, *bounds)).drop(LANDED_ON)
+            rows = rows.where(within(LANDED_ON, *bounds))
         arrival = ARRIVAL_TIMES.get(table)
         if arrival and self.since:
             rows = rows.where(F.col(arrival) >= local_time(self.since))
         if arrival and self.before:
             rows = rows.where(F.col(arrival) < local_time(self.before))
-        return rows
+        return rows.drop(*set(rows.columns).difference(schema.names))
+
+    def has_loose_files(self, table: str) -> bool:
+        """Whether the table holds anything but day folders."""
+        names = folders.entries(self.spark, self.path(table))
+        return not all(name.startswith(f"{LANDED_ON}=") for name in names)
 
     def require(self, tables: Iterable[str]) -> None:
         """Raise a SchemaError that names every missing table and missing or mistyped column."""
@@ -126,10 +144,10 @@ class Landing:
             return [f"table {table} is missing"]
         found = dict(self.spark.read.parquet(self.path(table)).dtypes)
         problems = []
-        for column in StructType.fromDDL(SCHEMAS[table]):
+        for column in _parsed_schema(table):
             name, expected = f"{table}.{column.name}", column.dataType.simpleString()
-            if column.name not in found:
+            if column.name not in found and name not in OPTIONAL_COLUMNS:
                 problems.append(f"column {name} is missing")
-            elif found[column.name] != expected:
+            elif found.get(column.name, expected) != expected:
                 problems.append(f"column {name} is {found[column.name]}, not {expected}")
         return problems

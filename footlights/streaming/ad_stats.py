@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from footlights.clock import DEFAULT_NOW
-from footlights.plans.ads.figures import AD_FIGURES, ad_figure_versions
+from footlights.plans.ads.figures import AD_ENTRIES, ad_figures, entry_versions, is_finished
 from footlights.sources.landing import Landing
 from footlights.streaming.capture import consume, mark_progress
 from footlights.warehouse import job_run
@@ -21,14 +21,14 @@ def ads_cdc_ingest(
     now: datetime = DEFAULT_NOW,
     batches: int = 1,
 ) -> DataFrame:
-    """Capture new fetches of ad statistics into the latest figures per day, city and ad."""
+    """Capture new ad statistics, and give the latest figures per finished day, city and ad."""
     landing = Landing(spark, input_dir)
     with job_run("ads_cdc_ingest", spark, output_dir, now) as run:
 
         def capture(stats: DataFrame) -> None:
-            versions = ad_figure_versions(stats, landing.read("ad_objects"), now)
-            run.warehouse.upsert(AD_FIGURES, versions)
+            run.warehouse.upsert(AD_ENTRIES, entry_versions(stats))
             mark_progress(run, "ad_stats", stats)
 
         consume(run, landing, "ad_stats", capture, batches)
-    return run.warehouse.read(AD_FIGURES)
+    entries = run.warehouse.read(AD_ENTRIES).where(is_finished(now))
+    return ad_figures(entries, landing.read("ad_objects"))

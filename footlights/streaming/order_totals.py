@@ -7,7 +7,6 @@ recomputes the days that a batch touches.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,8 @@ from footlights.functions.numbers import MONEY
 from footlights.operators.frames import money_sums, sums
 from footlights.operators.versions import differences
 from footlights.plans.ticketing.facts import FACT_KEY
-from footlights.plans.ticketing.orders import COPY_VERSION, SALES, assess_copies
-from footlights.plans.ticketing.staging import stage_sales
+from footlights.plans.ticketing.orders import COPY_VERSION, assess_copies
+from footlights.plans.ticketing.staging import sales_behind, stage_sales
 from footlights.sources.landing import Landing
 from footlights.streaming.capture import consume
 from footlights.warehouse import DELETED, Table, Warehouse, by_hash, by_month, job_run
@@ -48,13 +47,6 @@ EVENT_TOTALS = Table(
 _UNUSED = ("client", "note", "price")
 
 
-def _sales_behind(totals: Table) -> Table:
-    """The table of current sales that feeds some totals, without the columns they never use."""
-    columns = f"""order_id bigint, event_id bigint, city string, sale_ts timestamp_ntz,
-        tickets_sold bigint, revenue {MONEY}"""
-    return replace(SALES, name=f"{totals.name}_orders", columns=columns)
-
-
 def _city_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy(*CITY_TOTALS.key).agg(
         F.count("*").alias("order_count"), *sums("tickets_sold"), *money_sums("revenue")
@@ -74,7 +66,7 @@ def stream_daily_city_totals(
 
         def update(orders: DataFrame) -> None:
             rollups = {CITY_TOTALS: _city_totals}
-            stage_sales(run.warehouse, assess_copies(orders), rollups, _sales_behind(CITY_TOTALS))
+            stage_sales(run.warehouse, assess_copies(orders), rollups, sales_behind(CITY_TOTALS))
 
         consume(run, Landing(spark, input_dir), "ticket_orders", update, batches, _UNUSED)
     return run.warehouse.read(CITY_TOTALS)
@@ -87,8 +79,7 @@ def _event_days(sales: DataFrame) -> DataFrame:
 
 def _upsert_changed_events(warehouse: Warehouse, now: datetime) -> None:
     totals = (
-        warehouse.read(EVENT_DAYS)
-        .where(F.col("sales_date") >= days_ago(now, 14))
+        warehouse.read(EVENT_DAYS, first_day=days_ago(now, 14))
         .groupBy(*EVENT_TOTALS.key)
         .agg(
             F.max("last_fetched")["sale_ts"].alias("latest_sale_ts"),
@@ -114,7 +105,7 @@ def stream_event_totals(
 
         def update(orders: DataFrame) -> None:
             rollups = {EVENT_DAYS: _event_days}
-            stage_sales(warehouse, assess_copies(orders), rollups, _sales_behind(EVENT_TOTALS))
+            stage_sales(warehouse, assess_copies(orders), rollups, sales_behind(EVENT_TOTALS))
             _upsert_changed_events(warehouse, now)
 
         if not consume(run, Landing(spark, input_dir), "ticket_orders", update, batches, _UNUSED):

@@ -85,6 +85,11 @@ class Run:
         )
         return earlier.select(F.max("started_at")).first()[0]
 
+    def is_overtaken(self) -> bool:
+        """Whether this job has already run for a later time, so that this run repeats the past."""
+        later = (F.col("job") == self.job) & (F.col("started_at") > local_time(self.now))
+        return not self.warehouse.read(JOB_RUNS).where(later).isEmpty()
+
     def record(self) -> None:
         """Append the run to the run log."""
         elapsed = timedelta(seconds=time.monotonic() - self._started)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footlights.functions.times import local_time, on_days
+from footlights.functions.times import local_time, on_days, within
 from footlights.operators.frames import constant_rows, stack
 from footlights.operators.versions import only_new
 from footlights.session import cached
@@ -41,21 +41,34 @@ class Warehouse:
         return bool(self._partitions(table))
 
     def read(
-        self, table: Table, days: Iterable[date] | None = None, lineage: bool = False
+        self,
+        table: Table,
+        days: Iterable[date] | None = None,
+        lineage: bool = False,
+        first_day: date | None = None,
     ) -> DataFrame:
-        """The table's current rows, optionally of some days only; none if it was never written."""
-        rows = self.stored(table, days)
+        """The table's current rows, none if it was never written.
+
+        With `days` or a `first_day`, only those rows are returned and only their folders opened.
+        """
+        rows = self.stored(table, days, first_day)
         if table.versioned:
             rows = table.one_per_key(rows)
         return rows.where(f"NOT {DELETED}") if lineage else table.as_read(rows)
 
-    def stored(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
+    def stored(
+        self, table: Table, days: Iterable[date] | None = None, first_day: date | None = None
+    ) -> DataFrame:
         """The rows as they lie in storage, with lineage, delete marks and older versions."""
-        if days is None:
-            return self._scan(table, self._partitions(table))
-        days = list(days)
-        rows = self._scan(table, _partitions_of(table, days) & self._partitions(table))
-        return rows.where(on_days(table.layout.source, days))
+        partitions, wanted = self._partitions(table), within(table.layout.source, first_day)
+        if first_day is not None:
+            first = table.layout.partition_of(first_day)
+            partitions = {name for name in partitions if name >= first}
+        if days is not None:
+            days = list(days)
+            partitions &= _partitions_of(table, days)
+            wanted &= on_days(table.layout.source, days)
+        return self._scan(table, partitions).where(wanted)
 
     def stored_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows from only the folders and row groups that `rows` would fall into."""
@@ -150,31 +163,28 @@ class Warehouse:
         return rows.select(*table.stored_schema.names)
 
     def _overwrite(self, table: Table, rows: DataFrame, partitions: set[str]) -> None:
-        # A dynamic overwrite leaves a partition alone when it gets no rows, so each emptied one
-        # is overwritten with a single delete mark.
-        emptied = partitions - self._write(table, rows, "overwrite")
-        if emptied:
-            name = table.layout.name
+        # A dynamic overwrite leaves a partition alone when it gets no rows. Each one that still has
+        # its old files was thus emptied, and is overwritten with a single delete mark.
+        name, old_files = table.layout.name, set(self._scan(table, partitions).inputFiles())
+        self._write(table, rows, "overwrite")
+        left = old_files.intersection(self._scan(table, partitions).inputFiles())
+        if emptied := {path.split("/")[-2].removeprefix(f"{name}=") for path in left}:
             flags = [(partition, True) for partition in sorted(emptied)]
             marks = constant_rows(self.spark, f"{name} string, {DELETED} boolean", flags)
             marks = stack([self._scan(table, set()).drop(name), marks])
             tasks = min(len(emptied), self.spark.sparkContext.defaultParallelism)
             self._save(table, marks.repartition(tasks), "overwrite")
 
-    def _write(self, table: Table, rows: DataFrame, mode: str) -> set[str]:
-        """Write rows and return the partitions that got any."""
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         layout, written = table.layout, Observation()
-        partitions = F.collect_set(layout.name).alias("partitions")
         # The sort lets readers skip row groups inside a folder.
         arranged = (
             _distribute(rows.withColumn(layout.name, F.expr(layout.expression)), layout)
-            .observe(written, F.count("*").alias("rows"), partitions)
+            .observe(written, F.count("*").alias("rows"))
             .sortWithinPartitions(layout.name, layout.source)
         )
         self._save(table, arranged, mode)
-        figures = written.get
-        self.rows_written[table.name] += figures["rows"]
-        return set(map(str, figures["partitions"]))
+        self.rows_written[table.name] += written.get["rows"]
 
     def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")

@@ -49,9 +49,9 @@ def by_day(column: str) -> Layout:
     return Layout(column, column, "date", column, period="day")
 
 
-def by_load_day(column: str) -> Layout:
+def by_load_day(column: str, name: str = "load_day") -> Layout:
     """One folder for each day of a timestamp column."""
-    return Layout(column, "load_day", "date", f"CAST({column} AS date)", period="day")
+    return Layout(column, name, "date", f"CAST({column} AS date)", period="day")
 
 
 def by_month(column: str) -> Layout:

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from footlights.session import build_session
 from tests.inputs import land
 from tests.messy_inputs import MessyInputs
+from tests.messy_pages import MessyPages
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -43,7 +46,8 @@ def sample_dir(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def messy_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
-    return land(tmp_path_factory.mktemp("messy"), **MessyInputs(1).tables())
+    tables = MessyInputs(1).tables() | {"raw_pages": MessyPages(1).pages()}
+    return land(tmp_path_factory.mktemp("messy"), **tables)
 
 
 @pytest.fixture(scope="session")

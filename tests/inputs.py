@@ -28,16 +28,27 @@ def at(day: int, hour: float = 12) -> datetime:
 
 def land(folder: Path | str, **tables: Iterable[Row]) -> str:
     """Add one file of rows to each named table, leaving the other tables present but empty."""
-    for name, ddl in SCHEMAS.items():
+    for name in SCHEMAS:
         table = Path(folder, f"{name}.parquet")
         if name in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
-            schema = to_arrow_schema(StructType.fromDDL(ddl))
-            rows = pa.Table.from_pylist(list(tables.get(name, ())), schema)
-            pq.write_table(rows, table / f"part-{len(list(table.iterdir()))}.parquet")
+            _write_part(table, len(list(table.iterdir())), tables.get(name, ()))
     return str(folder)
 
 
+def restate(folder: str, **tables: Iterable[Row]) -> None:
+    """Make some rows the whole content of tables that describe the present."""
+    for name, rows in tables.items():
+        table = Path(folder, f"{name}.parquet")
+        for part, _ in enumerate(list(table.iterdir())):
+            _write_part(table, part, () if part else rows)
+
+
+def _write_part(table: Path, part: int, rows: Iterable[Row]) -> None:
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table.stem]))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), table / f"part-{part}.parquet")
+
+
 def basket(price: str | None = "100", quantity: str | None = "1", **fields: object) -> Row:
     return {"price": price, "quantity": quantity, "status": "active", **fields}
 

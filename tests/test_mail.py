@@ -136,7 +136,7 @@ def test_combined_sales_and_their_daily_totals(spark, messy_dir):
 
     days = defaultdict(list)
     for row in expected:
-        if row[1] >= jan(6):
+        if jan(7) <= row[1] <= jan(20):
             days[row[:2]].append((row[4], row[7]))
     totals = sorted((*day, *map(sum, zip(*figures))) for day, figures in days.items())
     assert tuples(sales_14d_totals(spark, messy_dir)) == totals

@@ -34,6 +34,11 @@ def test_rebuilding_the_last_days_leaves_a_stale_date_for_reconciliation(spark,
     assert tuples(compared, "event_date", "matches") == [(jan(18), False), (jan(19), True)]
 
 
+def test_a_mart_that_is_not_there_is_built_whole(spark, inputs, output):
+    land(inputs, sales_reports=[report_line(1, jan(1)), report_line(2, jan(19))])
+    assert rebuild_sales_mart(spark, inputs, output, days=2).count() == 2
+
+
 def test_a_refresh_clears_recent_dates_whose_orders_are_deleted(spark, inputs, output):
     land(inputs, order_changes=[change(day, day, event_date=jan(day)) for day in (10, 18, 19)])
     refresh_sales_mart(spark, inputs, output)
@@ -75,6 +80,6 @@ def test_a_second_retention_pass_deletes_nothing_and_inputs_stay(spark, inputs,
     assert files_in(inputs) == landed
     land(inputs, order_changes=[change(2, 2)])
     assert expire() == [("changes", 3, 0, at(18, 19))]
-    tied, late = change(3, 3, fetched_at=change(2, 2)["fetched_at"]), change(4, 4, fetched_at=times[2])
+    tied, late = change(2, 2) | {"change_id": 3}, change(4, 4, fetched_at=times[2])
     land(inputs, order_changes=[tied, late])
     assert expire() == [("changes", 5, 0, at(18, 19))]

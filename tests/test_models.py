@@ -3,6 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,6 +77,17 @@ def test_blank_contacts_link_nobody_and_an_email_is_never_a_phone(spark):
     assert tuples(identity_groups(rows)) == expected
 
 
+def test_no_contact_reaches_the_checkpoint_folder(spark):
+    # Made-up contacts.
+    profiles = [("1", "buyer@example.test", "+000000001"), ("2", "buyer@example.test", "")]
+    rows = constant_rows(spark, "client_id string, email string, phone string", profiles)
+    frame = type(rows)
+    with patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as writes:
+        assert tuples(identity_groups(rows), "buyer_id") == [("1",), ("1",)]
+    written = str([call.args[0].collect() for call in writes.call_args_list])
+    assert writes.called and "example" not in written and "+000" not in written
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_does_no_worse_than_the_mean_on_held_out_days(spark, data_root, size):
     folder = str(data_root / size)

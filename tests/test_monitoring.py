@@ -59,7 +59,8 @@ def test_guards_append_each_alert_once(spark, inputs, output):
     land(inputs, job_runs=[run_record("r1", "load", "failed", at(20), message="boom")])
     for _ in range(2):
         slo_guard(spark, inputs, output, objectives=[Objective("ads", FRESHNESS, 1, 99)])
-    failure_alerts(spark, inputs, output, now=at(20, 19))
+    for hour in (19, 20):
+        failure_alerts(spark, inputs, output, now=at(20, hour))
     assert last_run(spark, output)["alerts_last_day"] == {"SLO_VIOLATION": 1, "failed_job": 1}
     slo, failure = tuples(Warehouse(spark, output).read(ALERTS), "raised_at", "details")
     assert (json.loads(slo[1])["threshold"], json.loads(failure[1])["message"]) == (1, "boom")

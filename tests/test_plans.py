@@ -1,13 +1,14 @@
 """Properties of the physical plans that decide whether a report survives at scale."""
 
 import re
+from datetime import date
 
 import pytest
 
-from footlights.catalog import REPORTS
+from footlights.catalog import JOBS, REPORTS
 from footlights.plans.datasets import Datasets
-from tests.inputs import jan
-from tests.support import plan_of
+from tests.inputs import ad_fetch, change, jan, land, report_line
+from tests.support import files_in, plan_of
 
 
 @pytest.mark.parametrize(
@@ -73,3 +74,25 @@ def test_ranked_reports_come_best_first_with_nulls_last(spark, sample_dir, name,
     rows = REPORTS[name](spark, sample_dir).collect()
     order = [[(row[column] is None, -(row[column] or 0)) for column in columns] for row in rows]
     assert len(rows) > 1 and order == sorted(order)
+
+
+def test_recent_reports_and_refreshes_open_no_earlier_month(spark, inputs, output):
+    days = dict(enumerate([date(2025, 11, 5), jan(19)]))
+    land(
+        inputs,
+        sales_reports=[report_line(n, day) for n, day in days.items()],
+        order_changes=[change(n, n, event_date=day) for n, day in days.items()],
+        ad_stats=[ad_fetch(n, 5, {str(day): "1"}) for n, day in days.items()],
+    )
+    refreshes = (JOBS["refresh_sales_mart"], JOBS["refresh_ads_mart"])
+    loads = ("sales_reports_compaction", "order_cdc_ingest", "ads_cdc_ingest")
+    for job in (*map(JOBS.get, loads), *refreshes):
+        job(spark, inputs, output)
+    november = [file for file in files_in(output) if file.parent.name == "month=2025-11-01"]
+    for file in november:
+        # Corrupted on purpose, so that opening the file fails.
+        file.write_text("not Parquet")
+    assert len(november) == 3
+    assert REPORTS["top_city_days"](spark, inputs, output).count() == 1
+    assert REPORTS["dashboard_kpis"](spark, inputs, output).first().roas == 100
+    assert [job(spark, inputs, output, staged=True).count() for job in refreshes] == [2, 2]

@@ -120,3 +120,11 @@ def test_later_plans_revise_earlier_ones_and_undated_records_are_counted(spark,
         plan = plan_load(spark, inputs, output)
     assert tuples(plan, "city", "plan_tickets") == [("аск", 0), ("аск, юг", 5)]
     assert last_run(spark, output)["records_with_unreadable_date"] == 1
+
+
+def test_validating_newer_reads_keeps_the_earlier_findings(spark, inputs, output):
+    reads = [sheet_read(n, "sales", [["wrong"]], read_at=at(19, n)) for n in (1, 2)]
+    sheet_cell_validation(spark, land(inputs, sheet_reads=reads), output)
+    for options in ({"since": at(19, 2)}, {"tab": "events"}):
+        findings = sheet_cell_validation(spark, inputs, output, **options)
+        assert tuples(findings, "read_id") == [(1,), (2,)]

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from footlights.plans.ads.figures import AD_FIGURES
+from footlights.plans.ads.figures import AD_ENTRIES
 from footlights.plans.marts.order_state import CHANGE_LOG
 from footlights.streaming import order_changes, order_totals
 from footlights.streaming.ad_stats import ads_cdc_ingest
@@ -22,7 +22,7 @@ STREAMS = [
     (order_changes.stream_late_changes, "order_changes", order_changes.LATENESS_COUNTS),
     (order_totals.stream_daily_city_totals, "ticket_orders", order_totals.CITY_TOTALS),
     (order_totals.stream_event_totals, "ticket_orders", order_totals.EVENT_TOTALS),
-    (ads_cdc_ingest, "ad_stats", AD_FIGURES),
+    (ads_cdc_ingest, "ad_stats", AD_ENTRIES),
 ]
 
 
@@ -50,7 +50,8 @@ def test_a_new_file_is_captured_however_old_its_date(spark, inputs, output):
     known = files_in(inputs)
     (new,) = files_in(land(inputs, order_changes=[change(2, 2)])) - known
     os.utime(new, (0, 0))
-    assert tuples(order_changes.order_cdc_ingest(spark, inputs, output), "change_id") == [(1,), (2,)]
+    log = order_changes.order_cdc_ingest(spark, inputs, output)
+    assert tuples(log, "change_id") == [(1,), (2,)]
 
 
 def test_progress_is_marked_only_after_a_successful_write(spark, inputs, output):

@@ -7,16 +7,16 @@ from pathlib import Path
 import pytest
 
 from footlights.plans.ticketing import lists
-from footlights.plans.ticketing.facts import SALES_DAILY, SALES_UTM_DAILY, refresh_recent_sales
+from footlights.plans.ticketing.facts import SALES_DAILY, SALES_UTM_DAILY
 from footlights.plans.ticketing.full_load import TABLES, ticketing_api_load
 from footlights.plans.ticketing.inventory import INVENTORY_LATEST, inventory_snapshot_load
 from footlights.plans.ticketing.ledgers import order_ledger_append, show_capacity_append
 from footlights.plans.ticketing.orders import SALES
-from footlights.plans.ticketing.staging import REJECTED_ORDERS, orders_ingest
+from footlights.plans.ticketing.staging import REJECTED_ORDERS, orders_ingest, refresh_recent_sales
 from footlights.sources.api_pages import api_page_unwrap
 from footlights.warehouse import Warehouse
 from tests.inputs import at, basket, event_copy, jan, land, order_copy, response
-from tests.support import Definitions, last_run, stopping_at, tuples
+from tests.support import Definitions, files_in, last_run, stopping_at, tuples
 
 ONLY_ORDERS = ["inventory", "clients", "price_shades", "discounts", "promo_codes", "barcodes"]
 
@@ -83,6 +83,31 @@ def test_a_look_back_load_rebuilds_whole_days_and_survives_a_stop(spark, inputs,
         assert tuples(stored, "sales_date", "tickets_sold") == [(jan(11), 2)]
 
 
+def test_a_small_batch_appends_only_what_it_changes(spark, inputs, output):
+    old = [order_copy(n, n, payed_at=paid_on(1 + n % 18), fetched_at=at(19)) for n in range(5000)]
+    orders_ingest(spark, land(inputs, ticket_orders=old), output, now=at(19))
+    old_files = files_in(output)
+    land(inputs, ticket_orders=[order_copy(6000, 6000), order_copy(6001, 7)])
+    assert orders_ingest(spark, inputs, output).count() == 5001
+    # The new sale, the moved one, and a delete mark on the day that it left.
+    assert last_run(spark, output)["written"][SALES.name] == 3
+    assert last_run(spark, output)["rows_processed"] == 5 and old_files <= files_in(output)
+
+
+def test_an_order_that_moves_again_after_a_stop_is_left_on_one_day(spark, inputs, output):
+    def load(copy_id, day):
+        land(inputs, ticket_orders=[order_copy(copy_id, 1, payed_at=paid_on(day))])
+        ticketing_api_load(spark, inputs, output, skip=[*ONLY_ORDERS, "partner_tickets"])
+
+    load(1, 10)
+    with stopping_at(SALES_DAILY):
+        load(2, 11)
+    load(3, 12)
+    for table in (SALES, SALES_DAILY):
+        stored = Warehouse(spark, output).read(table, lineage=True)
+        assert tuples(stored, "sales_date") == [(jan(12),)]
+
+
 def test_unknown_parts_cannot_be_skipped(spark, inputs):
     with pytest.raises(ValueError, match="orders"):
         ticketing_api_load(spark, inputs, skip=["orders"])
@@ -100,6 +125,13 @@ def test_a_refresh_never_overwrites_a_day_with_a_part_of_it(spark, inputs, outpu
     assert tuples(facts, "sales_date", "tickets_sold", "run_at") == expected
 
 
+def test_repeating_an_earlier_refresh_does_not_see_later_copies(spark, inputs, output):
+    land(inputs, ticket_orders=[order_copy(1, 1), order_copy(2, 1, payed="0", fetched_at=at(20))])
+    for now in (at(20, 0), at(20, 18), at(20, 0)):
+        facts = refresh_recent_sales(spark, inputs, output, now=now)
+    assert tuples(facts, "sales_date", "tickets_sold") == [(jan(19), 1)]
+
+
 def test_the_ledger_keeps_the_first_sighting(spark, inputs, output):
     land(
         inputs,
@@ -137,6 +169,20 @@ def test_inventory_falls_back_to_partner_maps_and_tracks_the_latest(spark, input
     assert tuples(Warehouse(spark, output).read(INVENTORY_LATEST), *figures) == [(at(20), 1, None)]
 
 
+def test_a_snapshot_that_spans_two_runs_ends_up_as_after_one(spark, inputs, output):
+    def seats(response_id, show_id, count):
+        body = [{"available": True}] * count
+        return response(response_id, "show_seats", body, event_id=1, show_id=show_id)
+
+    land(inputs, api_responses=[seats(1, 1, 1)], event_catalog=[event_copy(1, 1)])
+    inventory_snapshot_load(spark, inputs, output)
+    moved = event_copy(2, 1, city="Бёрск")
+    land(inputs, api_responses=[seats(2, 2, 10), seats(3, 1, 2)], event_catalog=[moved])
+    history = inventory_snapshot_load(spark, inputs, output, since=at(19))
+    for table in (history, Warehouse(spark, output).read(INVENTORY_LATEST)):
+        assert tuples(table, "city", "tickets_total") == [("бёрск", 12)]
+
+
 def test_a_later_listing_replaces_the_whole_profile_and_both_stay_as_json(spark, inputs, output):
     first = {
         "id": 1,
