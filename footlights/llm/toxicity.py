@@ -84,13 +84,7 @@ def learn_toxicity(
     skipped, and a document labelled both ways is toxic. Without labels nothing is learned.
     """
     with Workspace(docs.sparkSession, "toxicity") as space:
-        sample = (
-            labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-            .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-            .agg((F.max("toxic").cast("int") == 1).alias("is_toxic"))
-            .orderBy(F.xxhash64("doc_id"))
-            .limit(max_labels)
-        )
+        sample = _label_sample(labels, max_labels)
         labelled = space.keep(id_and_text(docs).join(F.broadcast(sample), "doc_id"))
         labelled = _without_toxic_copies(labelled, space)
         counts = labelled.mapInArrow(_word_counts, "word string, toxic long, clean long")
@@ -175,6 +169,15 @@ def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     return texts.mapInArrow(scored, f"{others.toDDL()}, {figures}")
 
 
+def _label_sample(labels: DataFrame, size: int) -> DataFrame:
+    """doc_id and is_toxic of at most `size` documents, drawn by lot before anything is shuffled."""
+    known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
+    lot = F.xxhash64("doc_id")
+    drawn = known.where(F.pmod(lot, F.lit(max(1, known.count()))) < size)
+    by_document = drawn.groupBy("doc_id").agg((F.max("toxic") == 1).alias("is_toxic"))
+    return by_document.orderBy(lot).limit(size)
+
+
 def _without_toxic_copies(labelled: DataFrame, space: Workspace) -> DataFrame:
     """Leave out toxic documents that closely resemble an earlier one.
 
