@@ -15,12 +15,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footlights.llm.arrays import offsets_of, ranges, runs
 from footlights.llm.small_world import Graph
-from footlights.operators.joins import lookup
 
 SHARD_SIZE = 8192
 DEGREE = 16
@@ -65,9 +64,8 @@ def search_index(
     """
     blocks = _dealt(_usable(queries), _QUERY_BLOCK, "block").groupBy("dimension", "block")
     blocks = blocks.agg(F.collect_set(F.struct("vec_id", "vector")).alias("queries"))
-    shards = index.groupBy("dimension").agg(F.max("shard").alias("last"))
-    shard = F.explode(F.sequence(F.lit(0), "last")).alias("shard")
-    visits = lookup(blocks, shards, "dimension").select("dimension", shard, "queries")
+    shards = F.sequence(F.lit(0), _per_dimension(index, F.max("shard")))
+    visits = blocks.select("dimension", F.explode(shards).alias("shard"), "queries")
     # Each task gets a shard's graph first and then streams the blocks of queries past it.
     found = (
         index.unionByName(visits, allowMissingColumns=True)
@@ -92,9 +90,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _dealt(vectors: DataFrame, size: int, name: str) -> DataFrame:
     """Add a column that deals the vectors of each dimension into groups of about `size`."""
-    counts = vectors.groupBy("dimension").agg(F.ceil(F.count("*") / size).alias("groups"))
-    group = F.pmod(F.xxhash64("vec_id"), F.col("groups"))
-    return lookup(vectors, counts, "dimension").withColumn(name, group).drop("groups")
+    groups = _per_dimension(vectors, F.ceil(F.count("*") / size))
+    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), groups))
+
+
+def _per_dimension(rows: DataFrame, figure: Column) -> Column:
+    """A figure of each of the few dimensions as a constant, so that no join has them as its key."""
+    pairs = rows.groupBy("dimension").agg(figure).collect()
+    figures = F.create_map(*(F.lit(value).cast("long") for pair in pairs for value in pair))
+    return figures.cast("map<int, long>")[F.col("dimension")]
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
