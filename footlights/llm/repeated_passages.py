@@ -100,7 +100,7 @@ def _repeats(
     is_crowded = (F.col("rivals") > limit) & F.lit(choices > 1)
     shards = excerpts.where(~is_crowded).repartition("key").sortWithinPartitions("key")
     repeats = shards.mapInArrow(partial(_sort_shards, length), _REPEATS)
-    repeats = repeats.unionByName(copied.select(repeats.columns))
+    repeats = repeats.unionByName(space.keep(copied.select(repeats.columns)))
     crowded = excerpts.where(is_crowded).select(*_TEXT_ID, "bytes")
     if crowded.isEmpty():
         return repeats
