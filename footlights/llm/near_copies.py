@@ -108,7 +108,7 @@ def _connect(stars: DataFrame, sets: DataFrame, percent: int, space: Workspace)
     nodes = space.keep(unsettled.select("node", "size", "pull", "label").distinct())
     sets = space.keep(sets.join(nodes, "node", "left_semi"))
     members, drawn, centres = _rare_shingle_buckets(nodes, sets, percent, space), 0, 1
-    while not (members := space.keep(_contested(members))).isEmpty():
+    while not (members := _contested(members, space)).isEmpty():
         # The smallest member is a centre first. Later rounds add ever more members at random.
         luck = F.pmod(F.xxhash64("node", F.lit(centres)), F.col("crowd"))
         is_centre = (F.col("node") == F.col("smallest")) | (luck < drawn)
@@ -141,16 +141,18 @@ def _rare_shingle_buckets(
     return space.keep(members.where(is_enough).select("bucket", *nodes.columns, reach))
 
 
-def _contested(members: DataFrame) -> DataFrame:
+def _contested(members: DataFrame, space: Workspace) -> DataFrame:
     """The members that might still be linked with another component of their bucket."""
     first = F.min(F.struct("size", -F.col("pull"), "node", "label")).alias("first")
     near = lookup(members, members.groupBy("bucket").agg(first), "bucket")
     near = near.where("reach >= first.size").withColumn("is_apart", F.expr("label <> first.label"))
+    # Spark splits a hot bucket in a join only if no later join relies on the same partitioning.
+    near = space.keep(near)
     apart = near.groupBy("bucket").agg(
         F.expr("max(reach) FILTER (WHERE is_apart) AS farthest"), F.count("*").alias("crowd")
     )
     contested = lookup(near, apart, "bucket").where("crowd > 1 AND (is_apart OR size <= farthest)")
-    return contested.select(*members.columns, F.col("first.node").alias("smallest"), "crowd")
+    return space.keep(contested.selectExpr(*members.columns, "first.node AS smallest", "crowd"))
 
 
 def _star_edges(members: DataFrame, centres: DataFrame) -> DataFrame:
