@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from footlights.llm.arrays import owners, ranges, scramble
 from footlights.llm.scratch import stored
+from footlights.llm.shards import by_shard
 from footlights.llm.texts import word_count
 from footlights.operators.frames import constant_rows
 
@@ -125,14 +126,13 @@ def draw_mix(
     numbered = [(number, *astuple(quota)) for number, quota in enumerate(quotas)]
     rows = docs.select(F.struct("*").alias("row"), _source(), _position(seed))
     placed = with_source_row(rows, _QUOTAS, numbered)
-    return (
+    drawn = (
         placed.withColumn("block", F.expr("position DIV block_width"))
         .join(dealt.hint("merge"), ["source_no", "block"])
         .where("epoch < epochs OR position < cutoff")
         .select("shard", F.xxhash64("position", "epoch").alias("order"), "epoch", "row")
-        .repartition(max(1, shards), "shard")
-        .sortWithinPartitions("shard", "order")
     )
+    return by_shard(drawn, shards, "order")
 
 
 def split_quotas(
