@@ -32,7 +32,8 @@ RECOMMENDED_SETTINGS = {
 # Small inputs on one machine: use all cores, and list a year of day folders without a Spark job.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     "spark.ui.showConsoleProgress": "false",
 }
