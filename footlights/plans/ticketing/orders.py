@@ -166,7 +166,7 @@ def sales_since(orders: DataFrame, start: datetime) -> DataFrame:
     paid = with_verdict(orders.where(is_paid()), "is_recent", sale_time() >= local_time(start))
     recent = assess_copies(paid.where("is_recent"))
     versions = order_versions(stack([recent, orders.select("order_id", *COPY_VERSION)]))
-    latest = latest_by(versions, SALES.key, [*COPY_VERSION, "sale_ts"])
+    latest = latest_by(versions, ORDER_KEY, [*COPY_VERSION, "sale_ts"])
     return latest.where(F.isnotnull("sale_ts") & ~F.col(DELETED))
 
 
