@@ -109,7 +109,7 @@ def _connect(stars: DataFrame, sets: DataFrame, percent: int, space: Workspace)
     sets = space.keep(sets.join(nodes, "node", "left_semi"))
     members, drawn, centres = _rare_shingle_buckets(nodes, sets, percent, space), 0, 1
     while not (members := _contested(members, space)).isEmpty():
-        # The smallest member is a centre first. Later rounds add ever more members at random.
+        # The smallest member is a centre first. Later passes add ever more members at random.
         luck = F.pmod(F.xxhash64("node", F.lit(centres)), F.col("crowd"))
         is_centre = (F.col("node") == F.col("smallest")) | (luck < drawn)
         edges = _star_edges(members, members.where(is_centre))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def by_shard(rows: DataFrame, shards: int, *order: str) -> DataFrame:
     """Bring the rows of each `shard`, numbered from 0, together and sort them by `order`.
 
-    Shards are dealt round the session's shuffle partitions. Hashing their numbers would give some
-    tasks several times the work of others.
+    Shards are dealt to the session's shuffle partitions in turn. Hashing their numbers would give
+    some tasks several times the work of others.
     """
     tasks = max(1, min(shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     dealt = rows.repartitionById(tasks, (F.col("shard") % tasks).cast("int"))

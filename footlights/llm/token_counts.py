@@ -9,6 +9,7 @@ pre-token. A document's count is the sum over its pre-tokens. Nothing is shuffle
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
@@ -23,6 +24,7 @@ from footlights.llm.texts import WordMemo, Words, bounded, id_and_text
 from footlights.llm.trie import ROOT, Trie
 
 WORD_START = "▁"
+PRETOKEN_LENGTH = 4096
 
 # How much less likely, in nats, a fallback byte is than the rarest piece.
 _BYTE_PENALTY = 10.0
@@ -60,8 +62,9 @@ def read_pieces(path: str) -> dict[str, float]:
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Per row: doc_id, n_pretokens, and the best segmentation's n_tokens and log_probability.
 
-    A pre-token is a word behind the word-start mark. Of equally likely segmentations the one with
-    fewer tokens counts. A null or empty text has no tokens, and long texts and words are read
+    A pre-token is a word behind the word-start mark; one of over 4,096 characters goes on as
+    further pre-tokens, which bounds the depth of the trie. Of equally likely segmentations the one
+    with fewer tokens counts. A null or empty text has no tokens, and long texts and words are read
     whole. Rows are counted one by one, so ids may repeat or be null. Other columns are ignored, and
     an empty table gives no rows.
     """
@@ -103,20 +106,29 @@ def forward_scores(prefixes: Trie, model: UnigramModel) -> tuple[np.ndarray, np.
 
 
 def _segmented(model: UnigramModel, words: pa.StringArray) -> pa.StructArray:
-    prefixes = Trie(pc.binary_join_element_wise(WORD_START, words, ""))
-    columns = [values[prefixes.terminals] for values in forward_scores(prefixes, model)]
-    return pa.StructArray.from_arrays(columns, ["score", "tokens"])
+    """For each word: its pre-tokens, and their score and tokens."""
+    marked = pc.binary_join_element_wise(WORD_START, words, "")
+    counts = -(-pc.utf8_length(marked).to_numpy() // PRETOKEN_LENGTH)
+    if (counts > 1).any():
+        parts = (re.findall(f".{{1,{PRETOKEN_LENGTH}}}", word) for word in marked.to_pylist())
+        marked = pa.array(parts).flatten()
+    prefixes = Trie(marked)
+    sums = [
+        np.add.reduceat(values[prefixes.terminals], offsets_of(counts)[:-1])
+        for values in forward_scores(prefixes, model)
+    ]
+    return pa.StructArray.from_arrays([counts, *sums], ["pretokens", "score", "tokens"])
 
 
 def _counted_batches(model: UnigramModel, batches: Iterable[pa.RecordBatch]) -> Iterator:
     segmented = WordMemo(partial(_segmented, model))
     for batch in bounded(batches):
         words = Words.of(batch["text"])
-        scores, tokens = (
+        pretokens, scores, tokens = (
             words.totals(values.to_numpy()[words.codes])
             for values in segmented(words.vocabulary).flatten()
         )
         yield pa.record_batch(
-            [batch["doc_id"], words.counts, tokens.astype(np.int64), scores],
+            [batch["doc_id"], pretokens.astype(np.int64), tokens.astype(np.int64), scores],
             ["doc_id", "n_pretokens", "n_tokens", "log_probability"],
         )

@@ -69,6 +69,12 @@ def test_odd_rows_and_empty_tables(spark, pieces, edge_rows):
     assert ordered(row[:3] for row in found) == ordered(library_counts(pieces, edge_rows))
 
 
+def test_a_word_of_a_million_letters_is_counted_to_its_end(spark):
+    docs = documents(spark, [(1, "ab" * 500_000 + " b"), (2, "b")] * 2, partitions=1)
+    found = count_tokens(docs, UnigramModel(dict.fromkeys("▁ab", -1.0))).collect()
+    assert ordered(found) == [(1, 246, 1_000_003, -1_000_003.0)] * 2 + [(2, 1, 2, -2.0)] * 2
+
+
 def test_the_query_counts_as_another_unigram_tokenizer_does(spark, pieces, sample_dir):
     rows = table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     found = unigram_token_counts(spark, sample_dir).collect()
