@@ -31,6 +31,7 @@ from footlights.operators.joins import lookup
 _CENTRE_GROWTH = 32
 _SKETCHES = "doc_id long, size long, digest binary, buckets array<long>"
 _SETS = "node long, shingles array<long>"
+_MEMBER = ("bucket", "node", "size", "pull", "label", "reach")
 
 
 @dataclass(frozen=True)
@@ -88,8 +89,8 @@ def _band_stars(nodes: DataFrame, space: Workspace) -> DataFrame:
     """The members (node, size, pull) of all buckets that have several, with the bucket's centre."""
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     crowds = members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    members = space.keep(lookup(members, crowds, "bucket").where("crowd IS NOT NULL"))
-    members = lookup(members, members.groupBy("node").agg(F.sum("crowd").alias("pull")), "node")
+    members = lookup(members, crowds, "bucket").where("crowd IS NOT NULL")
+    members = space.keep(members.withColumn("pull", F.expr("sum(crowd) OVER (PARTITION BY node)")))
     centre = F.min(F.struct(-F.col("pull"), "node", "size")).alias("centre")
     return lookup(members, members.groupBy("bucket").agg(centre), "bucket")
 
@@ -107,18 +108,22 @@ def _connect(stars: DataFrame, sets: DataFrame, percent: int, space: Workspace)
     unsettled = lookup(rays, rays.groupBy("bucket").agg(is_mixed), "bucket").where("is_mixed")
     nodes = space.keep(unsettled.select("node", "size", "pull", "label").distinct())
     sets = space.keep(sets.join(nodes, "node", "left_semi"))
-    members, drawn, centres = _rare_shingle_buckets(nodes, sets, percent, space), 0, 1
-    while not (members := _contested(members, space)).isEmpty():
-        # The smallest member is a centre first. Later passes add ever more members at random.
-        luck = F.pmod(F.xxhash64("node", F.lit(centres)), F.col("crowd"))
-        is_centre = (F.col("node") == F.col("smallest")) | (luck < drawn)
+    members, centres = _rare_shingle_buckets(nodes, sets, percent, space), 1
+    has_members = not members.isEmpty()
+    while has_members:
+        members = _contested(members, space)
+        # The smallest member is always a centre, and each pass adds more members at random. Once
+        # those outside the main component are as few, they all are centres and settle the bucket.
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(centres)), F.col("crowd")) < centres - 1
+        is_settled = F.col("outsiders") <= centres
+        is_centre = F.col("is_smallest") | is_drawn | (F.col("is_apart") & is_settled)
         edges = _star_edges(members, members.where(is_centre))
         links = space.keep(_confirmed(edges, sets, percent))
-        members = members.where(~is_centre).drop("smallest", "crowd")
+        members = members.where(~is_centre & ~is_settled).select(*_MEMBER)
+        has_members, centres = not members.isEmpty(), centres * _CENTRE_GROWTH
         if not links.isEmpty():
             roots = _roots(links.union(roots))
-            members = _labelled(members.drop("label"), roots)
-        drawn = centres = centres * _CENTRE_GROWTH
+            members = _labelled(members, roots)
     return roots
 
 
@@ -143,16 +148,19 @@ def _rare_shingle_buckets(
 
 def _contested(members: DataFrame, space: Workspace) -> DataFrame:
     """The members that might still be linked with another component of their bucket."""
-    first = F.min(F.struct("size", -F.col("pull"), "node", "label")).alias("first")
-    near = lookup(members, members.groupBy("bucket").agg(first), "bucket")
-    near = near.where("reach >= first.size").withColumn("is_apart", F.expr("label <> first.label"))
+    first = F.min(F.struct("size", -F.col("pull"), "node")).alias("first")
+    main = F.max(F.struct("pull", "label")).alias("main")
+    near = lookup(members, members.groupBy("bucket").agg(first, main), "bucket")
+    roles = "node = first.node AS is_smallest", "label <> main.label AS is_apart"
     # Spark splits a hot bucket in a join only if no later join relies on the same partitioning.
-    near = space.keep(near)
+    near = space.keep(near.where("reach >= first.size").selectExpr(*_MEMBER, *roles))
     apart = near.groupBy("bucket").agg(
-        F.expr("max(reach) FILTER (WHERE is_apart) AS farthest"), F.count("*").alias("crowd")
+        F.expr("max(reach) FILTER (WHERE is_apart) AS farthest"),
+        F.count_if("is_apart").alias("outsiders"),
+        F.count("*").alias("crowd"),
     )
-    contested = lookup(near, apart, "bucket").where("crowd > 1 AND (is_apart OR size <= farthest)")
-    return space.keep(contested.selectExpr(*members.columns, "first.node AS smallest", "crowd"))
+    open_buckets = lookup(near, apart.where("outsiders > 0 AND crowd > 1"), "bucket")
+    return space.keep(open_buckets.where("crowd IS NOT NULL AND (is_apart OR size <= farthest)"))
 
 
 def _star_edges(members: DataFrame, centres: DataFrame) -> DataFrame:
