@@ -103,7 +103,7 @@ def _connect(stars: DataFrame, sets: DataFrame, percent: int, space: Workspace)
     links = space.keep(_confirmed(edges.selectExpr("node", "centre.node AS other"), sets, percent))
     roots = _roots(links)
 
-    rays = _labelled(rays, roots)
+    rays = _renamed(rays.withColumn("label", F.col("node")), "label", roots)
     is_mixed = (F.min("label") != F.max("label")).alias("is_mixed")
     unsettled = lookup(rays, rays.groupBy("bucket").agg(is_mixed), "bucket").where("is_mixed")
     nodes = space.keep(unsettled.select("node", "size", "pull", "label").distinct())
@@ -122,8 +122,10 @@ def _connect(stars: DataFrame, sets: DataFrame, percent: int, space: Workspace)
         members = members.where(~is_centre & ~is_settled).select(*_MEMBER)
         has_members, centres = not members.isEmpty(), centres * _CENTRE_GROWTH
         if not links.isEmpty():
-            roots = _roots(links.union(roots))
-            members = _labelled(members, roots)
+            # Only the few components that the new links join have to be connected again.
+            merged = _roots(links.selectExpr("labels[0] AS node", "labels[1] AS other"))
+            roots = _renamed(roots, "root", merged).unionByName(merged)
+            members = _renamed(members, "label", merged)
     return roots
 
 
@@ -168,7 +170,11 @@ def _star_edges(members: DataFrame, centres: DataFrame) -> DataFrame:
     return (
         members.join(hubs, "bucket")
         .where("label <> hub.label AND size <= hub.reach AND hub.size <= reach")
-        .selectExpr("greatest(node, hub.node) AS node", "least(node, hub.node) AS other")
+        .selectExpr(
+            "greatest(node, hub.node) AS node",
+            "least(node, hub.node) AS other",
+            "sort_array(array(label, hub.label)) AS labels",
+        )
     )
 
 
@@ -177,7 +183,7 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = lookup(lookup(edges.distinct(), sets, "node"), sets.toDF("other", "others"), "other")
     overlap = _size(F.array_intersect("shingles", "others"))
     is_similar = overlap * (100 + percent) >= (_size("shingles") + _size("others")) * percent
-    return both.where(is_similar).select("node", "other")
+    return both.where(is_similar).select(edges.columns)
 
 
 def _size(values: Column | str) -> Column:
@@ -189,9 +195,10 @@ def _roots(links: DataFrame) -> DataFrame:
     return linked_groups(ends, "node", "other")
 
 
-def _labelled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    label = F.coalesce("root", "node")
-    return lookup(members, roots, "node").withColumn("label", label).drop("root")
+def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace each node in a column by its root, where it has one."""
+    found = lookup(rows, roots.toDF(column, "new_name"), column)
+    return found.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
 def _sketches(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator:
