@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from footlights.llm.arrays import owners, ranges, scramble
 from footlights.llm.scratch import stored
 from footlights.llm.shards import by_shard
-from footlights.llm.texts import word_count
+from footlights.llm.texts import row_identity, word_count
 from footlights.operators.frames import constant_rows
 
 Source = str | None
@@ -56,9 +56,9 @@ class Quota:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size (in words; 0 for a null text) of every row, computed once."""
+    """doc_id, source, size (in words; 0 for a null text) and identity of every row, stored."""
     size = word_count(F.col("text")).alias("size")
-    return stored(docs.select(_doc_id(), _source(), size), "sizes")
+    return stored(docs.select(_doc_id(), _source(), size, row_identity()), "sizes")
 
 
 def source_sizes(sized: DataFrame) -> dict[Source, int]:
@@ -107,16 +107,21 @@ def plan_quotas(
 
 
 def draw_mix(
-    docs: DataFrame, quotas: Sequence[Quota], seed: int = 0, shard_blocks: int = SHARD_BLOCKS
+    docs: DataFrame,
+    quotas: Sequence[Quota],
+    seed: int = 0,
+    shard_blocks: int = SHARD_BLOCKS,
+    measured: bool = False,
 ) -> DataFrame:
     """The mix: shard, order, epoch and `row` (all columns of `docs`), once for each time taken.
 
     `seed` must be that of the quotas. Each shard lies in one partition, shuffled by `order`, and
     shards differ by at most one block. The same seed gives the same mix however the input is split.
+    With `measured`, `docs` is the result of `measure`, and that same mix is drawn without texts.
 
     Null and empty texts weigh nothing but are drawn like any other, unless their whole source has
-    no words. Long texts are taken whole. Rows that share a doc_id, also a null one, are drawn
-    together. No column can clash, and an empty table gives no rows.
+    no words. Long texts are taken whole. Ids may repeat or be null; only rows that agree in both
+    id and text are drawn together. No column can clash, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     shards = math.ceil(sum(quota.blocks for quota in quotas) / shard_blocks)
@@ -124,7 +129,8 @@ def draw_mix(
         partial(_deal, quotas, shards, seed), "source_no long, block long, epoch long, shard long"
     )
     numbered = [(number, *astuple(quota)) for number, quota in enumerate(quotas)]
-    rows = docs.select(F.struct("*").alias("row"), _source(), _position(seed))
+    identity = F.col("identity") if measured else row_identity()
+    rows = docs.select(F.struct("*").alias("row"), _source(), _position(identity, seed))
     placed = with_source_row(rows, _QUOTAS, numbered)
     drawn = (
         placed.withColumn("block", F.expr("position DIV block_width"))
@@ -197,7 +203,7 @@ def _cutoffs(sized: DataFrame, needs: Mapping[Source, float], seed: int) -> dict
     Each pass sums words by one more digit of the position and follows the cell that holds the
     cut-off, so even the largest source is at most 4,096 rows after the partial sums.
     """
-    rows = sized.where("size > 0").select("source", "size", _position(seed))
+    rows = sized.where("size > 0").select("source", "size", _position(F.col("identity"), seed))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("cell")) - F.col("words")
     searches, cutoffs = [(source, 0, need) for source, need in needs.items()], {}
     shift = _POSITION_BITS
@@ -233,6 +239,6 @@ def _source() -> Column:
     return F.col("source").cast("string")
 
 
-def _position(seed: int) -> Column:
-    hashed = F.xxhash64(F.lit(seed).cast("long"), _doc_id())
+def _position(identity: Column, seed: int) -> Column:
+    hashed = F.xxhash64(F.lit(seed).cast("long"), identity)
     return F.shiftrightunsigned(hashed, 64 - _POSITION_BITS).alias("position")

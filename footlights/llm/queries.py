@@ -62,7 +62,7 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, input_dir: str) -> Toxi
 def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
     """Where each packed piece lies, with a checksum of its ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    place = "doc_tokens", "sequence_id", "offset", "copy"
+    place = "doc_tokens", "sequence_id", "offset", "identity", "copy"
     return pieces.select("doc_id", "start", "length", checksum, *place, *more)
 
 
@@ -71,7 +71,7 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     sized = mixing.measure(table(spark, input_dir, "documents"))
     sizes = mixing.source_sizes(sized)
     targets = mix_targets(sizes)
-    mix = mixing.draw_mix(sized, mixing.plan_quotas(sized, sizes, targets))
+    mix = mixing.draw_mix(sized, mixing.plan_quotas(sized, sizes, targets), measured=True)
     # Identical rows are drawn together, so each of them is taken once per distinct epoch.
     documents = (
         sized.unionByName(mix.select("row.*", "epoch"), allowMissingColumns=True)

@@ -37,6 +37,11 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
 
 
+def row_identity() -> Column:
+    """A hash of doc_id and text, which spreads rows evenly even if their ids repeat or are null."""
+    return F.xxhash64(F.col("doc_id").cast("long"), whole_text()).alias("identity")
+
+
 def bounded(
     batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:

@@ -70,6 +70,17 @@ def test_odd_rows_and_empty_tables(spark, edge_rows, tmp_path):
     assert_near_targets(found)
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_under_one_id_are_drawn_one_by_one_and_spread_over_the_shards(spark, shared_id):
+    docs = documents(spark, [(shared_id, f"text number {n}", "a") for n in range(3000)])
+    sized = mixing.measure(docs)
+    quotas = mixing.plan_quotas(sized, {"a": 9000}, {"a": 4500}, block_words=90)
+    mix = mixing.draw_mix(docs, quotas, shard_blocks=10).drop("row").collect()
+    assert len(mix) == 1500 and max(Counter(row.shard for row in mix).values()) < 400
+    without_texts = mixing.draw_mix(sized, quotas, shard_blocks=10, measured=True)
+    assert without_texts.drop("row").collect() == mix
+
+
 def test_the_query_takes_half_as_much_again(spark, corpus_dir):
     found = source_mix(spark, corpus_dir).collect()
     assert_near_targets(found)
