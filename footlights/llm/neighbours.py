@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by cosine: one small-world graph per shard, results merged.
 
-Vectors are dealt by the hash of their id into shards of bounded size, so a much repeated vector
-spreads over all of them, and within a shard it is one node. The index is a table with one row per
-shard, which can be saved and searched again. Queries visit every shard in blocks.
+Rows are dealt by a hash of id and vector into shards of bounded size, so a much repeated vector or
+id spreads over all of them. Within a shard, equal vectors are one node. The index is a table with
+one row per shard, which can be saved and searched again. Queries visit every shard in blocks.
 
 A row takes no part if its vec_id is null, or its embedding is null, empty, zero, or holds a null or
 non-finite component. Vectors are compared only with those of the same length.
@@ -49,8 +49,9 @@ def build_index(
     def build(rows: pa.Table) -> pa.Table:
         return _build_shard(rows, degree, beam)
 
-    shards = _dealt(_usable(vectors), shard_size, "shard")
-    return shards.groupBy("dimension", "shard").applyInArrow(build, _INDEX)
+    shards = _dealt(_usable(vectors), shard_size, "shard").repartition("dimension", "shard")
+    # Repeated rows go before a shard is loaded into memory, without a shuffle of their own.
+    return shards.distinct().groupBy("dimension", "shard").applyInArrow(build, _INDEX)
 
 
 def search_index(
@@ -91,7 +92,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 def _dealt(vectors: DataFrame, size: int, name: str) -> DataFrame:
     """Add a column that deals the vectors of each dimension into groups of about `size`."""
     groups = _per_dimension(vectors, F.ceil(F.count("*") / size))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), groups))
+    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), groups))
 
 
 def _per_dimension(rows: DataFrame, figure: Column) -> Column:

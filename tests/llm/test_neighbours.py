@@ -75,3 +75,10 @@ def test_the_query_reaches_its_recall(spark, data_root):
     rows = table(spark, folder, "embeddings").orderBy("vec_id").collect()
     matrix = np.array([row.embedding for row in rows])
     assert_close_to_brute_force(nearest_neighbours(spark, folder).collect(), matrix, 5)
+
+
+def test_a_much_used_id_does_not_overfill_a_shard(spark):
+    rows = [(1, vector) for vector in np.random.default_rng(3).normal(size=(600, 4)).tolist()]
+    vectors = spark.createDataFrame(rows * 2, SCHEMA)
+    entries = [len(shard.ids) // 8 for shard in build_index(vectors, shard_size=200).collect()]
+    assert sum(entries) == 600 and max(entries) <= 200
