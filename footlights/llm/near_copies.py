@@ -106,9 +106,10 @@ def _connect(stars: DataFrame, sets: DataFrame, percent: int, space: Workspace)
     rays = _renamed(rays.withColumn("label", F.col("node")), "label", roots)
     is_mixed = (F.min("label") != F.max("label")).alias("is_mixed")
     unsettled = lookup(rays, rays.groupBy("bucket").agg(is_mixed), "bucket").where("is_mixed")
-    nodes = space.keep(unsettled.select("node", "size", "pull", "label").distinct())
-    sets = space.keep(sets.join(nodes, "node", "left_semi"))
-    members, centres = _rare_shingle_buckets(nodes, sets, percent, space), 1
+    nodes = unsettled.groupBy("node").agg(*(F.max(name).alias(name) for name in ("pull", "label")))
+    sets = space.keep(sets.join(nodes, "node").withColumn("size", _size("shingles")))
+    # The stars of the bands were the pass with one centre.
+    members, centres = _rare_shingle_buckets(sets, percent, space), _CENTRE_GROWTH
     has_members = not members.isEmpty()
     while has_members:
         members = _contested(members, space)
@@ -129,15 +130,13 @@ def _connect(stars: DataFrame, sets: DataFrame, percent: int, space: Workspace)
     return roots
 
 
-def _rare_shingle_buckets(
-    nodes: DataFrame, sets: DataFrame, percent: int, space: Workspace
-) -> DataFrame:
+def _rare_shingle_buckets(sets: DataFrame, percent: int, space: Workspace) -> DataFrame:
     """Put each node in the bucket of every shingle that could be the rarest it shares in a link.
 
     If so, the overlap is at most the shingles from there on in order of rarity. That bounds the
     size of the partner, which is returned as `reach`.
     """
-    held = sets.select("node", F.explode("shingles").alias("bucket"))
+    nodes, held = sets.drop("shingles"), sets.select("node", F.explode("shingles").alias("bucket"))
     counts = held.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = lookup(held, counts, "bucket").where("holders IS NOT NULL")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
@@ -180,6 +179,7 @@ def _star_edges(members: DataFrame, centres: DataFrame) -> DataFrame:
 
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The distinct edges (node, other) whose full sets are similar enough."""
+    sets = sets.select("node", "shingles")
     both = lookup(lookup(edges.distinct(), sets, "node"), sets.toDF("other", "others"), "other")
     overlap = _size(F.array_intersect("shingles", "others"))
     is_similar = overlap * (100 + percent) >= (_size("shingles") + _size("others")) * percent
