@@ -8,7 +8,7 @@ With a `first_day`, only rows from that day on are returned, and no earlier fold
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,12 @@ from footlights.plans.marts.order_state import CHANGE_LOG, live_orders, log_entr
 from footlights.plans.marts.report_lines import REPORT_LINES, report_line_versions
 from footlights.plans.ticketing.events import EVENTS, event_versions
 from footlights.plans.ticketing.facts import SALES_DAILY, sum_sales
-from footlights.plans.ticketing.inventory import INVENTORY_SNAPSHOTS, inventory_snapshots
+from footlights.plans.ticketing.inventory import (
+    INVENTORY_SNAPSHOTS,
+    KNOWN_STOCK,
+    inventory_snapshots,
+    last_known_stock,
+)
 from footlights.plans.ticketing.lists import CLIENTS
 from footlights.plans.ticketing.orders import SALES, current_sales, sales_since
 from footlights.plans.uploads.mail import MAIL_SALES, mailed_rows
@@ -121,6 +126,10 @@ class Datasets:
             lambda: inventory_snapshots(self.landed("api_responses"), self.events()),
         )
 
+    def known_stock(self, by: Sequence[str]) -> DataFrame:
+        """The last known stock per event, or per event and city, without the stored history."""
+        return last_known_stock(self.stored_or(KNOWN_STOCK, self.inventory), by)
+
     def clients(self) -> DataFrame:
         """The latest buyer profiles."""
         return self._merged(CLIENTS.table, CLIENTS.versions, "api_responses")

@@ -13,7 +13,6 @@ from footlights.functions.text import first_non_empty
 from footlights.operators.ranking import top_n
 from footlights.plans.datasets import Datasets
 from footlights.plans.ticketing.facts import sum_sales
-from footlights.plans.ticketing.inventory import last_known_stock
 from footlights.plans.uploads.sheets import INVENTORY_TAB
 
 UNNAMED_EVENT = "Unknown Event"
@@ -48,7 +47,7 @@ def event_sales_dashboard(
     )
     return (
         data.events()
-        .join(last_known_stock(data.inventory(), ["event_id"]), "event_id", "left")
+        .join(data.known_stock(["event_id"]), "event_id", "left")
         .join(sales, _EVENT_IN_CITY, "left")
         .select(
             "event_id",
@@ -87,7 +86,7 @@ def recent_sales_with_inventory(
         data.daily_sales(days_ago(now, 14))
         .withColumn("tickets_14d", over_14_days("tickets_sold"))
         .withColumn("revenue_14d", money(over_14_days("revenue")))
-        .join(last_known_stock(data.inventory(), _EVENT_IN_CITY), _EVENT_IN_CITY, "left")
+        .join(data.known_stock(_EVENT_IN_CITY), _EVENT_IN_CITY, "left")
         .join(data.events().select("event_id", "event_name"), "event_id", "left")
         .select(
             "sales_date",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footlights.clock import DEFAULT_NOW
 from footlights.functions.seat_maps import count_seats
 from footlights.functions.times import time_text
-from footlights.operators.frames import stack
+from footlights.operators.frames import days_in, stack
 from footlights.operators.joins import lookup
 from footlights.operators.versions import latest_by, latest_known
 from footlights.plans.ticketing.events import EVENTS, event_versions
@@ -36,6 +36,12 @@ INVENTORY_LATEST = Table(
     key=("event_id", "city"),
     version=("snapshot_ts",),
 )
+KNOWN_STOCK = Table(
+    "known_stock",
+    """event_id bigint, city string, snapshot_ts timestamp_ntz, tickets_total bigint,
+    tickets_left bigint""",
+    by_month("snapshot_ts"),
+)
 
 
 def summarise_seat_maps(responses: DataFrame) -> DataFrame:
@@ -93,8 +99,30 @@ def last_known_stock(snapshots: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def closing_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Per month, event and city: the last snapshot, and the last that knew each stock figure.
+
+    These three at most give the same `last_known_stock` as the whole history.
+    """
+    columns = ("snapshot_ts", "tickets_total", "tickets_left")
+    lasts = (F.max(F.when(F.isnotnull(column), F.struct(*columns))) for column in columns)
+    closing = F.array_distinct(F.array_compact(F.array(*lasts))).alias("closing")
+    months = snapshots.groupBy(F.trunc("snapshot_ts", "month"), "event_id", "city").agg(closing)
+    return months.select("event_id", "city", F.inline("closing"))
+
+
+def _refresh_known_stock(warehouse: Warehouse, snapshots: DataFrame) -> None:
+    """Rebuild the months of `snapshots`, as a corrected one may take back a known figure."""
+    months = snapshots.select(F.trunc("snapshot_ts", "month").alias("month")).distinct()
+    each_day = F.explode(F.sequence("month", F.last_day("month"))).alias("d")
+    if touched := days_in(months.select(each_day), "d"):
+        days = touched if warehouse.holds(KNOWN_STOCK) else None
+        history = warehouse.read(INVENTORY_SNAPSHOTS, days)
+        warehouse.replace(KNOWN_STOCK, closing_snapshots(history), days)
+
+
 def store_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
-    """Merge snapshots into the history, and keep the latest per event and city.
+    """Merge snapshots into the history, and keep the latest and the last known per event and city.
 
     A snapshot whose maps landed across two runs, or whose event has moved, is corrected.
     """
@@ -108,6 +136,7 @@ def store_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
             latest = stack([latest, moved])
         warehouse.upsert(INVENTORY_SNAPSHOTS, changed, unique=True)
         warehouse.upsert(INVENTORY_LATEST, latest)
+        _refresh_known_stock(warehouse, snapshots)
 
 
 def seat_map_summary(spark: SparkSession, input_dir: str) -> DataFrame:

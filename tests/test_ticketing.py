@@ -1,12 +1,15 @@
 """The ticketing loads across several runs. Mail addresses and phones are made up."""
 
 import json
+from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from footlights.plans.reports.event_sales import event_sales_dashboard
 from footlights.plans.ticketing import lists
+from footlights.plans.ticketing.events import events_dimension_load
 from footlights.plans.ticketing.facts import SALES_DAILY, SALES_UTM_DAILY
 from footlights.plans.ticketing.full_load import TABLES, ticketing_api_load
 from footlights.plans.ticketing.inventory import INVENTORY_LATEST, inventory_snapshot_load
@@ -183,6 +186,24 @@ def test_a_snapshot_that_spans_two_runs_ends_up_as_after_one(spark, inputs, outp
         assert tuples(table, "city", "tickets_total") == [("бёрск", 12)]
 
 
+def test_known_stock_is_read_without_the_history_and_follows_a_correction(spark, inputs, output):
+    def shown_after(response_id, fetched_at, free):
+        body = [{"available": seat < free} for seat in range(5)]
+        seats = response(response_id, "event_seats", body, event_id=1, fetched_at=fetched_at)
+        land(inputs, api_responses=[seats])
+        history = inventory_snapshot_load(spark, inputs, output, since=fetched_at)
+        dashboard = event_sales_dashboard(spark, inputs, output)
+        assert set(history.inputFiles()).isdisjoint(dashboard.inputFiles())
+        return tuples(dashboard, "tickets_left", "inventory_updated_at")
+
+    december = datetime(2025, 12, 31, 23)
+    events_dimension_load(spark, land(inputs, event_catalog=[event_copy(1, 1)]), output)
+    assert shown_after(1, december, free=4) == [(4, december)]
+    assert shown_after(2, at(19), free=1) == [(1, at(19))]
+    # A retry finds no free seat, which counts as unknown, so December's figure holds again.
+    assert shown_after(3, at(19), free=0) == [(4, at(19))]
+
+
 def test_a_later_listing_replaces_the_whole_profile_and_both_stay_as_json(spark, inputs, output):
     first = {
         "id": 1,
