@@ -1,9 +1,9 @@
 """Finding credentials in every version of every text, scanning each content only once.
 
 Texts are addressed by their SHA-256. A ledger holds one row for each blob and rule version that has
-been scanned, also where nothing was found. A run scans only the pairs that the ledger lacks,
-appends them, and joins the findings back to all rows that hold the blob. The ledger holds
-positions, never the secrets themselves. Everything is a column expression.
+been scanned, also where nothing was found. A run works out from the addresses alone which pairs
+the ledger lacks, scans and appends those, and joins the findings back to all rows that hold the
+blob. The ledger holds positions, never the secrets themselves. Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footlights.llm.scratch import Workspace, stored
 from footlights.operators.frames import constant_rows
 from footlights.operators.joins import lookup
 from footlights.session import scratch_dir
@@ -80,17 +81,13 @@ def find_secrets(
     """
     spark = versions.sparkSession
     ledger_dir = ledger_dir or scratch_dir(spark, "secret-ledger")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    addressed = versions.select(
-        F.struct(*path_columns).alias("path"),
-        F.unhex(F.sha2(text, 256)).alias("blob"),
-        text.alias("text"),
-    )
-    new_entries = scan_unseen(addressed.drop("path"), read_ledger(spark, ledger_dir), rules)
-    new_entries.write.mode("append").parquet(ledger_dir)
-    findings = _findings_by_blob(read_ledger(spark, ledger_dir), rules)
-    paths = lookup(addressed.drop("text"), findings, "blob")
-    return paths.select("path.*", F.coalesce("findings", F.array()).alias("findings"))
+    paths = stored(versions.select(F.struct(*path_columns).alias("path"), _blob()), "blob-paths")
+    with Workspace(spark, "secret-scan") as space:
+        unseen = space.keep(unseen_pairs(paths, read_ledger(spark, ledger_dir), rules))
+        if not unseen.isEmpty():
+            scan_unseen(versions, unseen, rules).write.mode("append").parquet(ledger_dir)
+    found = lookup(paths, _findings_by_blob(read_ledger(spark, ledger_dir), rules), "blob")
+    return found.select("path.*", F.coalesce("findings", F.array()).alias("findings"))
 
 
 def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -100,18 +97,29 @@ def read_ledger(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_dir)
 
 
-def scan_unseen(blobs: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ledger rows that are missing for `blobs` (blob, text) under `rules`."""
+def unseen_pairs(paths: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each `blob` of `paths` that the ledger lacks under some rules, with their versions `due`."""
     seen = ledger.groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
+    due = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
+    blobs = paths.select("blob").distinct().join(seen, "blob", "left")
+    return blobs.select("blob", due.alias("due")).where(F.size("due") > 0)
+
+
+def scan_unseen(versions: DataFrame, unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ledger rows for the stored result of `unseen_pairs`, from the texts of `versions`."""
 
     def scan(rule: Rule) -> Column:
-        is_seen = F.coalesce(F.array_contains("seen", rule.version), F.lit(False))
+        is_due = F.array_contains("due", rule.version)
         matches = _match_lengths(F.col("text"), rule).alias("matches")
-        return F.when(~is_seen, F.struct(F.lit(rule.version).alias("rule_version"), matches))
+        return F.when(is_due, F.struct(F.lit(rule.version).alias("rule_version"), matches))
 
+    # If few enough blobs are unseen for Spark to broadcast them, it moves the semi-join down to the
+    # scan and no other text is shuffled. Otherwise copies are merged first, so no blob is hot.
     scans = (
-        blobs.dropDuplicates(["blob"])
-        .join(seen, "blob", "left")
+        versions.select(_blob(), _text().alias("text"))
+        .dropDuplicates(["blob"])
+        .join(unseen.select("blob"), "blob", "left_semi")
+        .join(unseen, "blob")
         .select("blob", F.inline_outer(F.array(*map(scan, rules))))
         .where("rule_version IS NOT NULL")
     )
@@ -125,6 +133,15 @@ def scan_unseen(blobs: DataFrame, ledger: DataFrame, rules: Sequence[Rule]) -> D
     return placed.groupBy("blob", "rule_version").agg(spans.alias("spans"))
 
 
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _blob() -> Column:
+    # Were the address nullable, each join would hash every text once more to rule out null.
+    return F.coalesce(F.unhex(F.sha2(_text(), 256)), F.lit(b"")).alias("blob")
+
+
 def _match_lengths(text: Column, rule: Rule) -> Column:
     """For each match: the characters since the last one, its own, and whether it is a finding."""
     pattern = F.lit(rule.pattern)

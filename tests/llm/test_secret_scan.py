@@ -4,7 +4,16 @@ import hashlib
 import re
 
 from footlights.llm.queries import secret_scan, table
-from footlights.llm.secret_scan import BASE_RULES, RULES, Rule, find_secrets, read_ledger
+from footlights.llm.scratch import stored
+from footlights.llm.secret_scan import (
+    BASE_RULES,
+    RULES,
+    Rule,
+    find_secrets,
+    read_ledger,
+    scan_unseen,
+    unseen_pairs,
+)
 from tests.llm.corpora import documents, ordered
 from tests.support import plan_of
 
@@ -63,6 +72,18 @@ def test_only_new_blobs_and_new_rule_versions_are_scanned(spark, tmp_path):
     assert ledger_rows_after(texts, stricter) == 3 * 3 + 2
 
 
+def test_a_later_run_shuffles_only_the_new_texts(spark, tmp_path):
+    ledger, history = str(tmp_path / "ledger"), documents(spark, enumerate(TEXTS))
+    find_secrets(history.where("doc_id > 0"), ledger)
+    blobs = history.selectExpr("unhex(sha2(text, 256)) AS blob")
+    unseen = stored(unseen_pairs(blobs, read_ledger(spark, ledger), RULES), "unseen")
+    new_blob = hashlib.sha256(TEXTS[0].encode()).digest()
+    assert ordered(unseen.collect()) == [(new_blob, [rule.version for rule in RULES])]
+    # The tree is printed from its last step down to its scans.
+    tree = plan_of(scan_unseen(history, unseen, RULES)).split("\n\n")[0]
+    assert tree.rindex("Aggregate") < tree.index("BroadcastHashJoin LeftSemi")
+
+
 def test_the_query_digests_the_base_spans_without_python(spark, corpus_dir):
     def expected(doc):
         spans = brute_force(doc.text, BASE_RULES)
