@@ -18,7 +18,9 @@ from footlights.llm.texts import code_points
 from footlights.llm.trie import ROOT, Trie
 
 MAX_EDITS = 2
+MAX_ENDING = 4
 MAX_TERM_LENGTH = 58
+STEM_MARK = "*"
 
 _WALKERS = 1 << 17
 
@@ -29,21 +31,31 @@ def allowed_edits(term: str) -> int:
 
 
 class FuzzyLexicon:
-    """Distinct terms, each of which matches the words within its `allowed_edits`."""
+    """Distinct terms, each of which matches the words within its `allowed_edits`.
+
+    A term that ends in "*" is a stem. It allows no edits, and matches at distance 0 the words that
+    add an ending of up to MAX_ENDING characters to it.
+    """
 
     def __init__(self, terms: Sequence[str]) -> None:
-        if not all(0 < len(term) <= MAX_TERM_LENGTH for term in terms):
+        paths = [term.removesuffix(STEM_MARK) for term in terms]
+        if not all(paths) or any(len(term) > MAX_TERM_LENGTH for term in terms):
             raise ValueError(f"terms must have 1 to {MAX_TERM_LENGTH} characters")
-        trie = Trie(pa.array(terms, pa.string()))
+        trie = Trie(pa.array(paths, pa.string()))
         self._children = trie.child_offsets()
         self._alphabet, self._letters = np.unique(trie.chars, return_inverse=True)
-        self._terms = np.full(len(trie), -1)
-        self._terms[trie.terminals] = np.arange(len(terms))
+        self._terms, self._stems = np.full((2, len(trie)), -1)
         self._edits = np.array([allowed_edits(term) for term in terms], np.int64)
         # The lengths of the words that some term below each node can match.
         self._lengths = np.zeros(len(trie), np.int64)
-        for node, term, edits in zip(trie.terminals, terms, self._edits.tolist(), strict=True):
-            self._lengths[node] = ((1 << 2 * edits + 1) - 1) << len(term) - edits
+        for number, (node, term) in enumerate(zip(trie.terminals, terms, strict=True)):
+            if term.endswith(STEM_MARK):
+                self._stems[node] = number
+                shortest, longest = len(term) - 1, len(term) - 1 + MAX_ENDING
+            else:
+                self._terms[node] = number
+                shortest, longest = len(term) - allowed_edits(term), len(term) + allowed_edits(term)
+            self._lengths[node] |= (2 << longest) - (1 << shortest)
         levels = list(trie.levels())
         for nodes in reversed(levels):
             np.bitwise_or.at(self._lengths, trie.parents[nodes], self._lengths[nodes])
@@ -86,6 +98,10 @@ class FuzzyLexicon:
             close = distance <= self._edits[term]
             yield word[ends][close], term[close], distance[close]
 
+            ends = np.flatnonzero(self._stems[node] >= 0)
+            ends = ends[states[0][ends] << MAX_ENDING >> lengths[word[ends]] > 0]
+            yield word[ends], self._stems[node[ends]], np.zeros_like(ends)
+
 
 def _advance(states: list[np.ndarray], mask: np.ndarray) -> list[np.ndarray]:
     """Read one letter, which the word has where `mask` is set: match, add, replace or skip."""

@@ -1,9 +1,10 @@
 """Toxicity scores from a learned lexicon that also catches misspellings and spares quotations.
 
 Learning keeps the words whose unquoted use is tied to toxic labels far beyond chance, each weighted
-by its log odds ratio. The labelled vocabulary is then looked up in that lexicon by Levenshtein
-automata, which shows how far each term's near spellings can be trusted and which are ordinary
-words.
+by its log odds ratio. Stems are tested in the same way, so an insult is learned even if each of its
+inflected forms is too rare. The labelled vocabulary is then looked up in that lexicon by
+Levenshtein automata, which shows how far each term's near spellings can be trusted and which are
+ordinary words.
 
 Scoring looks up every word in the same way. Each distinct hit adds its weight to the document's
 evidence, twice where it is aimed at the reader. Of quoted hits only the strongest counts, and only
@@ -24,7 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footlights.llm.arrays import offsets_of, scramble, sigmoid
-from footlights.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LENGTH, FuzzyLexicon
+from footlights.llm.fuzzy_lexicon import (
+    MAX_EDITS,
+    MAX_ENDING,
+    MAX_TERM_LENGTH,
+    STEM_MARK,
+    FuzzyLexicon,
+)
 from footlights.llm.mentions import Contexts
 from footlights.llm.scratch import Workspace
 from footlights.llm.texts import WordMemo, Words, bounded, id_and_text, shingle_sets, whole_text
@@ -39,6 +46,7 @@ _PRIOR_SPELLINGS = 2
 _KNOWN_TERM_WEIGHT = 6.0
 _MIN_WEIGHT = math.log(6)
 _MIN_DOCUMENTS = 3
+_MIN_STEM_LENGTH, _MIN_FORMS = 3, 3
 _FALSE_TERM_SHARE = 0.2
 # Whatever the labels, a text without evidence scores low, and chance never raises a score.
 _CURVE_LIMITS = (-2.0, math.inf, 0.0, math.inf)
@@ -51,7 +59,7 @@ class ToxicityModel:
 
     Attributes:
         weights: For each term, the evidence that a hit at 0, 1 and 2 edits gives.
-        ordinary_words: Near spellings that are no hits, as clean documents use them.
+        ordinary_words: Near spellings and forms that are no hits, as clean documents use them.
         quotation_weight: The share of its evidence that a quoted hit keeps.
         chance: The evidence per word in clean documents.
         curve: The intercept, and the slopes in the logs of the evidence, of that to be expected by
@@ -80,17 +88,21 @@ def learn_toxicity(
     """Fit a model on the documents that `labels` (doc_id, toxic) mark with 0 or 1.
 
     At most `max_labels` labelled documents, picked by hash, are used, and at most `max_terms` terms
-    are learned. `known_terms` are in the lexicon whatever the labels say. Null labels and ids are
-    skipped, and a document labelled both ways is toxic. Without labels nothing is learned.
+    are learned. `known_terms`, words or stems that end in "*", are in the lexicon whatever the
+    labels say. Null labels and ids are skipped, and a document labelled both ways is toxic. Without
+    labels nothing is learned.
     """
     with Workspace(docs.sparkSession, "toxicity") as space:
         sample = _label_sample(labels, max_labels)
         labelled = space.keep(id_and_text(docs).join(F.broadcast(sample), "doc_id"))
         labelled = _without_toxic_copies(labelled, space)
-        counts = labelled.mapInArrow(_word_counts, "word string, toxic long, clean long")
-        sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+        schema = "word string, toxic long, clean long, witness long"
+        counts = labelled.mapInArrow(_word_counts, schema)
+        sums = map(F.expr, ("sum(toxic) toxic", "sum(clean) clean", "min(witness) witness"))
         counts = space.keep(counts.groupBy("word").agg(*sums).where("toxic + clean > 0"))
-        return _calibrated(_lexicon(counts, known_terms, max_terms), labelled)
+        stems = space.keep(_stem_counts(counts))
+        lexicon = _lexicon(counts.drop("witness"), stems, known_terms, max_terms)
+        return _calibrated(lexicon, labelled)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -204,7 +216,10 @@ def _without_toxic_copies(labelled: DataFrame, space: Workspace) -> DataFrame:
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean documents of each batch a word stands unquoted."""
+    """In how many toxic and clean documents of each batch a word stands unquoted.
+
+    Its `witness` is the least doc_id among the toxic ones, or null.
+    """
     for batch in bounded(batches):
         contexts = Contexts(batch["text"])
         terms = contexts.terms
@@ -216,13 +231,32 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.bincount(codes[chosen], minlength=len(terms.vocabulary))
             for chosen in (is_toxic, ~is_toxic)
         ]
-        yield pa.record_batch([terms.vocabulary, *counts], ["word", "toxic", "clean"])
+        least = np.full(len(terms.vocabulary), np.iinfo(np.int64).max)
+        np.minimum.at(least, codes[is_toxic], batch["doc_id"].to_numpy()[texts[is_toxic]])
+        columns = [terms.vocabulary, *counts, pa.array(least, mask=counts[0] == 0)]
+        yield pa.record_batch(columns, ["word", "toxic", "clean", "witness"])
+
 
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """The toxic and clean documents of each stem that has several forms, from the words' counts.
+
+    Both err against the stem. A clean document counts once for each form that it holds, but only
+    distinct witnesses count as toxic, so one document cannot make a stem an insult.
+    """
+    lengths = F.sequence(F.length("word") - MAX_ENDING, F.length("word"))
+    cuts = counts.withColumn("cut", F.explode(lengths)).where(F.col("cut") >= _MIN_STEM_LENGTH)
+    stem = F.concat(F.left("word", "cut"), F.lit(STEM_MARK)).alias("word")
+    sums = map(F.expr, ("count(DISTINCT witness) toxic", "sum(clean) clean", "count(*) forms"))
+    return cuts.groupBy(stem).agg(*sums).where(F.col("forms") >= _MIN_FORMS).drop("forms")
 
-def _lexicon(counts: DataFrame, known_terms: Iterable[str], max_terms: int) -> ToxicityModel:
-    """Pick the terms from the documents that each word is in, and weigh their near spellings."""
-    totals = (F.zeroifnull(F.sum(label)) + 1 for label in ("toxic", "clean"))
+
+def _lexicon(
+    words: DataFrame, stems: DataFrame, known_terms: Iterable[str], max_terms: int
+) -> ToxicityModel:
+    """Pick the terms by the documents that they are in, and weigh their near spellings."""
+    counts, is_word = words.unionByName(stems), ~F.col("word").endswith(STEM_MARK)
     toxic, clean = F.col("toxic"), F.col("clean")
+    totals = (F.zeroifnull(F.sum(F.when(is_word, found))) + 1 for found in (toxic, clean))
     is_tested = (toxic + clean >= _MIN_DOCUMENTS) & F.length("word").between(1, MAX_TERM_LENGTH)
     tested, all_toxic, all_clean = counts.agg(F.count_if(is_tested), *totals).first()
     base_rate = all_toxic / (all_toxic + all_clean)
@@ -243,8 +277,10 @@ def _lexicon(counts: DataFrame, known_terms: Iterable[str], max_terms: int) -> T
         exact[term] = max(exact.get(term, 0), _KNOWN_TERM_WEIGHT)
 
     # For each term and distance, the spellings that are mostly toxic and those that are ordinary.
-    spellings, found = _near_spellings(counts, list(exact)), np.zeros((2, len(exact), MAX_EDITS))
-    for ring in spellings.groupBy("is_ordinary", "term", "distance").count().collect():
+    spellings = _near_spellings(counts.where(is_word), list(exact))
+    rings = spellings.where("distance > 0").groupBy("is_ordinary", "term", "distance").count()
+    found = np.zeros((2, len(exact), MAX_EDITS))
+    for ring in rings.collect():
         found[int(ring.is_ordinary), ring.term, ring.distance - 1] = ring["count"]
     beyond_chance = np.maximum(0, found[0] - found[1]) + _PRIOR_SPELLINGS * _SPELLING_PRIORS
     trust = beyond_chance / (found.sum(axis=0) + _PRIOR_SPELLINGS)
@@ -257,17 +293,22 @@ def _lexicon(counts: DataFrame, known_terms: Iterable[str], max_terms: int) -> T
 
 
 def _near_spellings(counts: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The counted words that are some edits from a term, with its number and the distance."""
+    """The counted words that match a term, with its number and the distance.
+
+    A word that matches without edits is no misspelling of any other term.
+    """
 
     def matched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = FuzzyLexicon(terms)
         for batch in batches:
-            word, term, distance = map(pa.array, lexicon.matches(batch["word"]))
+            word, _, distance = matches = lexicon.matches(batch["word"])
+            is_kept = (distance == 0) | ~np.isin(word, word[distance == 0])
+            word, term, distance = (pa.array(values[is_kept]) for values in matches)
             yield batch.take(word).append_column("term", term).append_column("distance", distance)
 
     words = counts.select("word", (F.col("weight") < _MIN_WEIGHT).alias("is_ordinary"))
     schema = "word string, is_ordinary boolean, term long, distance long"
-    return words.mapInArrow(matched, schema).where("distance > 0")
+    return words.mapInArrow(matched, schema)
 
 
 def _calibrated(model: ToxicityModel, labelled: DataFrame) -> ToxicityModel:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from footlights.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
+from footlights.llm.fuzzy_lexicon import MAX_ENDING, FuzzyLexicon, allowed_edits
 from footlights.llm.queries import is_held_out, table, toxicity_model, toxicity_scores
 from footlights.llm.toxicity import ToxicityModel, drop_toxic, learn_toxicity, score_toxicity
 from tests.llm.corpora import documents, ordered, prose
@@ -49,6 +49,24 @@ def test_lookup_finds_exactly_the_terms_within_their_edits(terms, words, stem):
     ]
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.text("abé", min_size=1, max_size=5), max_size=8, unique=True),
+    st.lists(st.text("abé😀", max_size=10), max_size=25),
+    st.sampled_from(["", "x" * 52]),
+)
+def test_a_stem_matches_exactly_the_words_that_add_a_short_ending(stems, words, start):
+    stems, words = [start + stem for stem in stems], [start + word for word in words] + ["a" * 200]
+    lexicon = FuzzyLexicon([*(f"{stem}*" for stem in stems), *stems])
+    found = [match for match in zip(*lexicon.matches(pa.array(words))) if match[1] < len(stems)]
+    assert sorted(found) == [
+        (w, s, 0)
+        for w, word in enumerate(words)
+        for s, stem in enumerate(stems)
+        if word.startswith(stem) and len(word) - len(stem) <= MAX_ENDING
+    ]
+
+
 def test_quotation_is_told_from_abuse(spark):
     expected = {
         "What a Grobnik!": 8,
@@ -83,6 +101,18 @@ def test_learning_finds_the_insults_and_not_the_words_of_a_copied_page(spark):
     assert [row.score >= 0.3 for row in found] == [True, True, True, False, False]
 
 
+def test_a_stem_is_learned_from_rare_forms_but_not_from_one_document(spark):
+    rng = random.Random(11)
+    endings = [first + second for first in "aeiou" for second in "lnrs"]
+    toxic = [f"{prose(rng, 30)} zlubb{ending}" for ending in endings]
+    toxic[0] += "".join(f" quorv{ending}" for ending in endings)
+    texts = [*toxic, *(prose(rng, 30) for _ in range(300)), "the zlubbhaus inn"]
+    docs = documents(spark, enumerate(texts))
+    model = learn_toxicity(docs, docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic"))
+    found = scored(spark, ["Zlubbiest!", "zlubbhaus", "zlubbington", "quorvan"], model)
+    assert [row.score >= 0.3 for row in found] == [True, False, False, False]
+
+
 def test_odd_rows_and_empty_tables(spark, edge_rows):
     rows = [(n, f"{text} grobnik" if n in (6, 7) else text) for n, text, _ in edge_rows]
     docs = documents(spark, rows)
