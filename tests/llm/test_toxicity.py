@@ -101,16 +101,11 @@ def test_learning_finds_the_insults_and_not_the_words_of_a_copied_page(spark):
     assert [row.score >= 0.3 for row in found] == [True, True, True, False, False]
 
 
-def test_a_stem_is_learned_from_rare_forms_but_not_from_one_document(spark):
-    rng = random.Random(11)
-    endings = [first + second for first in "aeiou" for second in "lnrs"]
-    toxic = [f"{prose(rng, 30)} zlubb{ending}" for ending in endings]
-    toxic[0] += "".join(f" quorv{ending}" for ending in endings)
-    texts = [*toxic, *(prose(rng, 30) for _ in range(300)), "the zlubbhaus inn"]
-    docs = documents(spark, enumerate(texts))
-    model = learn_toxicity(docs, docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic"))
-    found = scored(spark, ["Zlubbiest!", "zlubbhaus", "zlubbington", "quorvan"], model)
-    assert [row.score >= 0.3 for row in found] == [True, False, False, False]
+def test_a_known_stem_catches_its_forms_without_any_toxic_label(spark):
+    docs = documents(spark, enumerate(["a fine day", "another fine day"]))
+    model = learn_toxicity(docs, docs.selectExpr("doc_id", "0 AS toxic"), known_terms=["Zlubb*"])
+    found = scored(spark, ["Zlubbiest!", "zlubb", 'the word "zlubbs"', "zlubbington"], model)
+    assert [row.score >= 0.3 for row in found] == [True, True, False, False]
 
 
 def test_odd_rows_and_empty_tables(spark, edge_rows):
