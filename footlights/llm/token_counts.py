@@ -9,7 +9,6 @@ pre-token. A document's count is the sum over its pre-tokens. Nothing is shuffle
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
@@ -20,12 +19,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from footlights.llm.arrays import offsets_of, ranges
-from footlights.llm.texts import WordMemo, Words, bounded, id_and_text
+from footlights.llm.texts import WordMemo, Words, bounded, code_points, id_and_text
 from footlights.llm.trie import ROOT, Trie
 
 WORD_START = "▁"
-PRETOKEN_LENGTH = 4096
 
+# Longer pre-tokens are read in parts of this length, which bounds the depth of the trie.
+_PART_LENGTH = 4096
 # How much less likely, in nats, a fallback byte is than the rarest piece.
 _BYTE_PENALTY = 10.0
 # The first code points that take two, three and four bytes in UTF-8.
@@ -62,8 +62,7 @@ def read_pieces(path: str) -> dict[str, float]:
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Per row: doc_id, n_pretokens, and the best segmentation's n_tokens and log_probability.
 
-    A pre-token is a word behind the word-start mark; one of over 4,096 characters goes on as
-    further pre-tokens, which bounds the depth of the trie. Of equally likely segmentations the one
+    A pre-token is a word behind the word-start mark. Of equally likely segmentations the one
     with fewer tokens counts. A null or empty text has no tokens, and long texts and words are read
     whole. Rows are counted one by one, so ids may repeat or be null. Other columns are ignored, and
     an empty table gives no rows.
@@ -105,30 +104,63 @@ def forward_scores(prefixes: Trie, model: UnigramModel) -> tuple[np.ndarray, np.
     return scores, tokens
 
 
+def _steps(chars: np.ndarray, starts: int, model: UnigramModel) -> Iterator[tuple]:
+    """Origin, end, score and tokens of each piece or fallback that begins before `starts`."""
+    origins = ends = np.arange(starts)
+    sizes = 1 + np.searchsorted(_UTF8_STEPS, chars[:starts], side="right")
+    steps, states = [(origins, ends + 1, sizes * model.byte_score, sizes)], np.full(starts, ROOT)
+    while len(origins):
+        states, ends = model.pieces.step(states, chars[ends]), ends + 1
+        scores = model.scores[states]
+        whole = np.flatnonzero((states >= 0) & np.isfinite(scores))
+        steps.append((origins[whole], ends[whole], scores[whole], np.ones_like(whole)))
+        alive = (states >= 0) & (ends < len(chars))
+        origins, ends, states = origins[alive], ends[alive], states[alive]
+    columns = [np.concatenate(column) for column in zip(*steps, strict=True)]
+    by_origin = np.argsort(columns[0], kind="stable")
+    return zip(*(column[by_origin].tolist() for column in columns), strict=True)
+
+
+def _long_forward_score(chars: np.ndarray, model: UnigramModel) -> tuple[float, int]:
+    """The score and the token count of the best segmentation of one pre-token of any length.
+
+    Pieces may reach beyond the end of their part. The scores there are carried into the next one.
+    """
+    reach = sum(1 for _ in model.pieces.levels())
+    scores, tokens = [0.0], [0]
+    for first in range(0, len(chars), _PART_LENGTH):
+        part = chars[first : first + _PART_LENGTH + reach]
+        starts, unseen = min(len(part), _PART_LENGTH), len(part) + 1 - len(scores)
+        scores, tokens = scores + [-math.inf] * unseen, tokens + [0] * unseen
+        for origin, end, score, count in _steps(part, starts, model):
+            score, count = scores[origin] + score, tokens[origin] + count
+            if score > scores[end] or (score == scores[end] and count < tokens[end]):
+                scores[end], tokens[end] = score, count
+        scores, tokens = scores[starts:], tokens[starts:]
+    return scores[0], tokens[0]
+
+
 def _segmented(model: UnigramModel, words: pa.StringArray) -> pa.StructArray:
-    """For each word: its pre-tokens, and their score and tokens."""
+    """For each word: the score and the tokens of its pre-token."""
     marked = pc.binary_join_element_wise(WORD_START, words, "")
-    counts = -(-pc.utf8_length(marked).to_numpy() // PRETOKEN_LENGTH)
-    if (counts > 1).any():
-        parts = (re.findall(f".{{1,{PRETOKEN_LENGTH}}}", word) for word in marked.to_pylist())
-        marked = pa.array(parts).flatten()
-    prefixes = Trie(marked)
-    sums = [
-        np.add.reduceat(values[prefixes.terminals], offsets_of(counts)[:-1])
-        for values in forward_scores(prefixes, model)
-    ]
-    return pa.StructArray.from_arrays([counts, *sums], ["pretokens", "score", "tokens"])
+    is_long = pc.greater(pc.utf8_length(marked), _PART_LENGTH)
+    prefixes = Trie(pc.if_else(is_long, "", marked))
+    scores, tokens = (values[prefixes.terminals] for values in forward_scores(prefixes, model))
+    for word in pc.indices_nonzero(is_long).to_pylist():
+        chars, _ = code_points(marked.slice(word, 1))
+        scores[word], tokens[word] = _long_forward_score(chars, model)
+    return pa.StructArray.from_arrays([scores, tokens], ["score", "tokens"])
 
 
 def _counted_batches(model: UnigramModel, batches: Iterable[pa.RecordBatch]) -> Iterator:
     segmented = WordMemo(partial(_segmented, model))
     for batch in bounded(batches):
         words = Words.of(batch["text"])
-        pretokens, scores, tokens = (
+        scores, tokens = (
             words.totals(values.to_numpy()[words.codes])
             for values in segmented(words.vocabulary).flatten()
         )
         yield pa.record_batch(
-            [batch["doc_id"], pretokens.astype(np.int64), tokens.astype(np.int64), scores],
+            [batch["doc_id"], words.counts, tokens.astype(np.int64), scores],
             ["doc_id", "n_pretokens", "n_tokens", "log_probability"],
         )

@@ -1,5 +1,7 @@
 """Token counts against trying all segmentations, and against another unigram tokenizer."""
 
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -72,7 +74,18 @@ def test_odd_rows_and_empty_tables(spark, pieces, edge_rows):
 def test_a_word_of_a_million_letters_is_counted_to_its_end(spark):
     docs = documents(spark, [(1, "ab" * 500_000 + " b"), (2, "b")] * 2, partitions=1)
     found = count_tokens(docs, UnigramModel(dict.fromkeys("▁ab", -1.0))).collect()
-    assert ordered(found) == [(1, 246, 1_000_003, -1_000_003.0)] * 2 + [(2, 1, 2, -2.0)] * 2
+    assert ordered(found) == [(1, 2, 1_000_003, -1_000_003.0)] * 2 + [(2, 1, 2, -2.0)] * 2
+
+
+def test_pieces_span_the_parts_of_a_very_long_word(spark, pieces):
+    stems = [piece for piece in pieces if len(piece) > 3 and piece.isalpha()]
+    word = "".join(random.Random(14).choices(stems, k=15_000))
+    rows = list(enumerate([word, *(word[:length] for length in (4095, 4096, 4097, 8191, 8192))]))
+    rows.append((len(rows), f"a {word[:4094]}😀{word[:5000]} b"))
+    found = sorted(count_tokens(documents(spark, rows), UnigramModel(pieces)).collect())
+    assert [row[:3] for row in found] == list(library_counts(pieces, rows))
+    best = Unigram(list(pieces.items())).tokenize(f"▁{word}")
+    assert found[0].log_probability == pytest.approx(sum(pieces[t.value] for t in best), rel=1e-9)
 
 
 def test_the_query_counts_as_another_unigram_tokenizer_does(spark, pieces, sample_dir):
