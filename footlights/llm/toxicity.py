@@ -31,7 +31,6 @@ from footlights.llm.texts import WordMemo, Words, bounded, id_and_text, shingle_
 from footlights.operators.joins import lookup
 
 MAX_LABELS = 100_000
-MAX_TERMS = 2_000
 
 # Trust in a spelling at one and at two edits from a term, before any such spelling has been seen.
 _SPELLING_PRIORS = np.array([0.5, 0.2])
@@ -75,11 +74,10 @@ def learn_toxicity(
     labels: DataFrame,
     known_terms: Iterable[str] = (),
     max_labels: int = MAX_LABELS,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Fit a model on the documents that `labels` (doc_id, toxic) mark with 0 or 1.
 
-    At most `max_labels` labelled documents, picked by hash, are used, and at most `max_terms` terms
+    At most `max_labels` labelled documents, picked by hash, are used, and all terms they support
     are learned. `known_terms`, words or stems that end in "*", are in the lexicon whatever the
     labels say. Null labels and ids are skipped, and a document labelled both ways is toxic. Without
     labels nothing is learned.
@@ -91,7 +89,7 @@ def learn_toxicity(
         counts = labelled.mapInArrow(_word_counts, "word string, toxic long, clean long")
         sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
         counts = space.keep(counts.groupBy("word").agg(*sums).where("toxic + clean > 0"))
-        return _calibrated(_lexicon(counts, known_terms, max_terms), labelled)
+        return _calibrated(_lexicon(counts, known_terms), labelled)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -220,7 +218,7 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([terms.vocabulary, *counts], ["word", "toxic", "clean"])
 
 
-def _lexicon(counts: DataFrame, known_terms: Iterable[str], max_terms: int) -> ToxicityModel:
+def _lexicon(counts: DataFrame, known_terms: Iterable[str]) -> ToxicityModel:
     """Pick the terms from the documents that each word is in, and weigh their near spellings."""
     totals = (F.zeroifnull(F.sum(label)) + 1 for label in ("toxic", "clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -235,7 +233,7 @@ def _lexicon(counts: DataFrame, known_terms: Iterable[str], max_terms: int) -> T
 
     ratio = (surprise(toxic, base_rate) + surprise(clean, 1 - base_rate)).alias("ratio")
     strong = counts.where(is_tested & (F.col("weight") >= _MIN_WEIGHT)).select("*", ratio)
-    ranked = strong.orderBy(F.desc("ratio"), "word").limit(max_terms).collect()
+    ranked = strong.orderBy(F.desc("ratio"), "word").collect()
     # Benjamini and Hochberg's rule. The log-likelihood ratio bounds the probability of a fluke.
     flukes = enumerate((tested * math.exp(-row.ratio) for row in ranked), 1)
     accepted = max((n for n, expected in flukes if expected <= _FALSE_TERM_SHARE * n), default=0)

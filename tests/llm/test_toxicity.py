@@ -101,6 +101,17 @@ def test_learning_finds_the_insults_and_not_the_words_of_a_copied_page(spark):
     assert [row.score >= 0.3 for row in found] == [True, True, True, False, False]
 
 
+def test_every_term_that_the_labels_support_is_learned(spark):
+    rng = random.Random(15)
+    terms = sorted({"".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(2_500)})
+    toxic = [" ".join(rng.sample(terms[n::100], 25)) for n in range(100) for _ in range(6)]
+    texts = [*toxic, *["a fine day"] * 8_000]
+    docs = documents(spark, enumerate(texts))
+    model = learn_toxicity(docs, docs.selectExpr("doc_id", f"int(doc_id < {len(toxic)}) AS toxic"))
+    assert sorted(model.weights) == terms
+    assert [row.n_hits for row in scored(spark, [terms[0], terms[-1]], model)] == [1, 1]
+
+
 def test_a_known_stem_catches_its_forms_without_any_toxic_label(spark):
     docs = documents(spark, enumerate(["a fine day", "another fine day"]))
     model = learn_toxicity(docs, docs.selectExpr("doc_id", "0 AS toxic"), known_terms=["Zlubb*"])
