@@ -14,18 +14,24 @@ from footlights.llm.exact_copies import mark_exact_copies
 from footlights.llm.near_copies import Similarity, mark_near_copies
 from footlights.llm.neighbours import build_index, search_index
 from footlights.llm.packing import pack_documents
+from footlights.llm.personal_data import PATTERNS, find_personal_data
+from footlights.llm.personal_formats import starter_examples
 from footlights.llm.quality import learn_quality, score_quality
 from footlights.llm.repeated_passages import remove_repeated_passages
 from footlights.llm.scratch import stored
 from footlights.llm.secret_scan import BASE_RULES, find_secrets
+from footlights.llm.shape_tagger import learn_tagger
+from footlights.llm.spellings import count_words, group_spellings, letter_runs
 from footlights.llm.token_counts import UnigramModel, count_tokens, read_pieces
 from footlights.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+from footlights.llm.whitening import fit_whitening, whiten
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SCALE = 1.5
 MAX_EPOCHS = 2
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
+MIN_WORD_LENGTH = 7
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 
@@ -66,6 +72,12 @@ def piece_digests(pieces: DataFrame, *more: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, *place, *more)
 
 
+def listed(findings: Column) -> Column:
+    """An array of findings as one text: kind:start:end, joined by commas."""
+    spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+    return F.array_join(spans, ",")
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's size, its source's size and target, and the words the mix takes of it."""
     sized = mixing.measure(table(spark, input_dir, "documents"))
@@ -121,10 +133,6 @@ def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
-    def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
-        return F.array_join(spans, ",")
-
     return find_secrets(table(spark, input_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
@@ -162,3 +170,32 @@ def retrieval_packing(
     """The pieces of all documents in sequences of 2,048 tokens."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     return piece_digests(pack_documents(table(spark, input_dir, "documents"), tokenizer))
+
+
+def spelling_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each repeated word of seven letters or more, with the word that it probably misspells."""
+    runs = letter_runs(table(spark, input_dir, "documents"), MIN_WORD_LENGTH)
+    return group_spellings(count_words(runs, MIN_WORD_LENGTH))
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding in coordinates that are uncorrelated and have unit variance."""
+    vectors = table(spark, input_dir, "embeddings")
+    return whiten(vectors, fit_whitening(vectors)).drop("embedding")
+
+
+def personal_data_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest for the patterns, and all spans."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda finding: finding["kind"] == kind)).cast("long")
+
+    docs, tagger = table(spark, input_dir, "documents"), learn_tagger(starter_examples(spark))
+    base = F.filter("findings", lambda finding: finding["by_pattern"])
+    found = find_personal_data(docs, tagger).withColumn("base", base)
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
