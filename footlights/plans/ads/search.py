@@ -28,6 +28,7 @@ SEARCH_ADS = Table(
     key=("stat_date", "account", "campaign_id", "ad_group_id", "ad_id"),
     version=("landed_at", "file_id", "row_no"),
     lineage="landed_at timestamp_ntz, file_id bigint, row_no int",
+    versioned=True,
 )
 
 # The report's column headers for each of our columns.

@@ -35,7 +35,13 @@ from footlights.plans.ticketing.inventory import (
     last_known_stock,
 )
 from footlights.plans.ticketing.lists import CLIENTS
-from footlights.plans.ticketing.orders import SALES, current_sales, sales_since
+from footlights.plans.ticketing.orders import (
+    SALES,
+    current_sales,
+    is_sold_between,
+    sales_since,
+    stored_sales_between,
+)
 from footlights.plans.uploads.mail import MAIL_SALES, mailed_rows
 from footlights.plans.uploads.sales_plan import SALES_PLAN, plan_records
 from footlights.plans.uploads.sheets import SheetTab
@@ -109,6 +115,13 @@ class Datasets:
 
         return self.stored_or(SALES, derive, first_day, lineage=True)
 
+    def sales_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The sales that were made in [start, end)."""
+        if self._warehouse:
+            return stored_sales_between(self._warehouse, start, end)
+        recent = sales_since(self.landed("ticket_orders"), start)
+        return SALES.as_read(recent.where(is_sold_between(start, end)))
+
     def daily_sales(self, first_day: date | None = None) -> DataFrame:
         """Tickets and revenue of paid orders per day, event and city."""
         return self.stored_or(SALES_DAILY, lambda: sum_sales(self.sales(first_day)), first_day)

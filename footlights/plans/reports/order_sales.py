@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,3 +145,16 @@ def plan_vs_fact(
             "diff_revenue_pct": deviation("revenue"),
         }
     )
+
+
+def sales_in_window(
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    now: datetime = DEFAULT_NOW,
+    hours: int = 24,
+) -> DataFrame:
+    """List the current sales that were paid in the last `hours` up to, but not at, `now`."""
+    data = Datasets(spark, input_dir, warehouse_dir, now)
+    return data.sales_between(now - timedelta(hours=hours), now)

@@ -20,13 +20,14 @@ _KEY_SCHEMA = "sales_date date, event_id bigint, city string"
 _FIGURES = f"tickets_sold bigint, revenue {MONEY}"
 
 SALES_DAILY = Table(
-    "sales_daily_fact", f"{_KEY_SCHEMA}, {_FIGURES}", by_month("sales_date"), key=FACT_KEY
+    "sales_daily_fact", f"{_KEY_SCHEMA}, {_FIGURES}", by_month("sales_date"), FACT_KEY, revised=True
 )
 SALES_UTM_DAILY = Table(
     "sales_utm_daily_fact",
     f"{_KEY_SCHEMA}, {UTM_SCHEMA}, utm_group string, {_FIGURES}",
     by_month("sales_date"),
     key=FACT_KEY + UTM_COLUMNS,
+    revised=True,
 )
 RECENT_SALES_DAILY = Table(
     "recent_sales_daily_fact",

@@ -52,6 +52,7 @@ def ticketing_api_load(
     *,
     now: datetime = DEFAULT_NOW,
     lookback_hours: int | None = None,
+    before: datetime | None = None,
     skip: Sequence[str] = (),
     dry_run: bool = False,
 ) -> DataFrame:
@@ -59,22 +60,26 @@ def ticketing_api_load(
 
     With `lookback_hours`, only input that landed so recently, or since the last successful run, is
     read. The first run reads all input, so that no day is built from a part of its orders.
-    `skip` names lists, or 'inventory', to leave out. A dry run writes nothing and counts the rows
-    that a first run would store.
+    Nothing that landed from `before` on is read. `skip` names lists, or 'inventory', to leave out.
+    A dry run writes nothing and counts the rows that a first run would store.
+
+    Every table is only appended to, so readers lose no row wherever a run dies, and the next run
+    completes the update.
     """
     if unknown := set(skip) - set(SKIPPABLE):
         raise ValueError(f"cannot skip {sorted(unknown)}; choose from {', '.join(SKIPPABLE)}")
     if dry_run:
-        return _row_counts(_preview(Landing(spark, input_dir), skip))
+        return _row_counts(_preview(Landing(spark, input_dir, before=before), skip))
     with job_run("ticketing_api_load", spark, output_dir, now) as run:
         since = None
         if lookback_hours is not None and (last_success := run.last_success()):
             since = min(now - timedelta(hours=lookback_hours), last_success)
-        _load(run, Landing(spark, input_dir, since), skip)
+        load_tables(run, Landing(spark, input_dir, since, before), skip)
     return _row_counts({table: run.warehouse.read(table) for table in TABLES})
 
 
-def _load(run: Run, landing: Landing, skip: Sequence[str]) -> None:
+def load_tables(run: Run, landing: Landing, skip: Sequence[str] = ()) -> None:
+    """Merge what has landed into all ticketing tables of the run's warehouse."""
     warehouse, responses = run.warehouse, landing.read("api_responses")
     wanted = [listing for listing in LISTS if listing.resource not in skip]
 

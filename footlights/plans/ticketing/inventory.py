@@ -27,7 +27,11 @@ _SNAPSHOT = """event_id bigint, snapshot_ts timestamp_ntz, event_name string, ci
     tickets_total bigint, tickets_left bigint, dedup_key string"""
 
 INVENTORY_SNAPSHOTS = Table(
-    "inventory_snapshot_load", _SNAPSHOT, by_month("snapshot_ts"), key=("event_id", "snapshot_ts")
+    "inventory_snapshot_load",
+    _SNAPSHOT,
+    by_month("snapshot_ts"),
+    key=("event_id", "snapshot_ts"),
+    revised=True,
 )
 INVENTORY_LATEST = Table(
     "inventory_latest",
@@ -35,12 +39,15 @@ INVENTORY_LATEST = Table(
     by_hash("event_id"),
     key=("event_id", "city"),
     version=("snapshot_ts",),
+    revised=True,
 )
 KNOWN_STOCK = Table(
     "known_stock",
     """event_id bigint, city string, snapshot_ts timestamp_ntz, tickets_total bigint,
     tickets_left bigint""",
     by_month("snapshot_ts"),
+    key=("event_id", "city", "snapshot_ts"),
+    revised=True,
 )
 
 
@@ -127,14 +134,13 @@ def store_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
     A snapshot whose maps landed across two runs, or whose event has moved, is corrected.
     """
     with cached(snapshots):
-        changed = latest = INVENTORY_SNAPSHOTS.as_stored(snapshots)
-        if warehouse.holds(INVENTORY_SNAPSHOTS):
-            changed = latest.exceptAll(warehouse.stored_near(INVENTORY_SNAPSHOTS, latest))
+        latest = INVENTORY_SNAPSHOTS.as_stored(snapshots)
+        if warehouse.holds(INVENTORY_LATEST):
             restated = snapshots.selectExpr(*INVENTORY_SNAPSHOTS.key, "city AS new_city")
             stored = warehouse.read(INVENTORY_LATEST).join(restated, list(INVENTORY_SNAPSHOTS.key))
             moved = stored.where("city <> new_city").withColumn(DELETED, F.lit(True))
             latest = stack([latest, moved])
-        warehouse.upsert(INVENTORY_SNAPSHOTS, changed, unique=True)
+        warehouse.upsert(INVENTORY_SNAPSHOTS, snapshots, unique=True)
         warehouse.upsert(INVENTORY_LATEST, latest)
         _refresh_known_stock(warehouse, snapshots)
 

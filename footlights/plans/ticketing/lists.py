@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from footlights.clock import DEFAULT_NOW
 from footlights.functions import json_values as J
 from footlights.functions.numbers import DEFAULT_CURRENCY, MONEY
 from footlights.functions.text import first_non_empty
-from footlights.functions.times import day_of, read_time
+from footlights.functions.times import day_of, read_time, within
 from footlights.operators.frames import with_verdict
 from footlights.sources.api_pages import ITEM_LINEAGE, ITEM_VERSION, page_items
 from footlights.sources.landing import Landing
@@ -44,10 +44,10 @@ class ApiList:
         """The latest accepted listing of every entry."""
         return self.table.current(self.versions(responses).where("accepted"))
 
-    def load(self, run: Run, responses: DataFrame) -> None:
-        """Upsert the accepted items and count the others."""
+    def load(self, run: Run, responses: DataFrame, wanted: Column | None = None) -> None:
+        """Upsert the accepted items that are `wanted`, and count the rejected ones."""
         items = run.accepted(self.versions(responses), f"rejected_{self.resource}")
-        run.warehouse.upsert(self.table, items)
+        run.warehouse.upsert(self.table, items if wanted is None else items.where(wanted))
 
 
 def _staging(name: str, columns: str, *key: str) -> Table:
@@ -229,6 +229,7 @@ LEGACY_SALES = ApiList(
         key=("event_date", "city", "event_name"),
         version=ITEM_VERSION,
         lineage=ITEM_LINEAGE,
+        versioned=True,
     ),
     _read_legacy_sales,
     accept="""event_date IS NOT NULL AND tickets_sold IS NOT NULL AND revenue IS NOT NULL
@@ -321,6 +322,11 @@ def legacy_sales_load(
     *,
     now: datetime = DEFAULT_NOW,
     since: datetime | None = None,
+    date_from: date | None = None,
+    date_to: date | None = None,
 ) -> DataFrame:
     """Stage the older API's daily sales, keeping the latest figures per day, city and event."""
-    return _load(LEGACY_SALES, Landing(spark, input_dir, since), output_dir, now)
+    with job_run(LEGACY_SALES.table.name, spark, output_dir, now) as run:
+        responses = Landing(spark, input_dir, since).read("api_responses")
+        LEGACY_SALES.load(run, responses, within("event_date", date_from, date_to))
+    return run.warehouse.read(LEGACY_SALES.table)

@@ -12,6 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footlights.clock import DateRange, midnight
 from footlights.functions.numbers import (
     DEFAULT_CURRENCY,
     MONEY,
@@ -21,25 +22,28 @@ from footlights.functions.numbers import (
 )
 from footlights.functions.tags import TAG_NAMES, UTM_SCHEMA
 from footlights.functions.text import first_non_blank, first_non_empty, folded, or_default
-from footlights.functions.times import day_of, local_time, read_time, time_text
+from footlights.functions.times import day_of, local_time, read_time, seconds_between, time_text
 from footlights.operators.frames import stack, with_verdict
 from footlights.operators.versions import latest_by
-from footlights.warehouse import DELETED, Table, by_month
+from footlights.warehouse import DELETED, Table, Warehouse, by_month
 
 ORDER_KEY = ("order_id",)
 COPY_VERSION = ("fetched_at", "copy_id")
 PAID_FLAGS = ("1", "true")
 
 # An order that moves to another day, or stops being a sale, leaves a delete mark on its former day.
+# Spark cannot skip row groups by a zone-less timestamp, so the second of the day is stored too.
 SALES = Table(
     "orders_ingest",
     f"""order_id bigint, event_id bigint, city string, {UTM_SCHEMA}, sale_ts timestamp_ntz,
     tickets_sold bigint, revenue {MONEY}, currency string""",
-    by_month("sales_date"),
+    by_month("sales_date", "sale_second"),
     key=("sales_date", "order_id"),
     version=COPY_VERSION,
-    lineage="sales_date date, client_id bigint, fetched_at timestamp_ntz, copy_id bigint",
+    lineage="""sales_date date, sale_second int, client_id bigint, fetched_at timestamp_ntz,
+    copy_id bigint""",
     versioned=True,
+    identity=ORDER_KEY,
 )
 
 # Lines are multiplied and added with spare decimals; only an order's total is rounded.
@@ -146,9 +150,10 @@ def assess_copies(orders: DataFrame) -> DataFrame:
 def order_versions(copies: DataFrame) -> DataFrame:
     """The assessed copies that belong to some order, as versions. Only sales have a day."""
     is_sale = F.isnull("reason")
-    return copies.where("order_id IS NOT NULL").withColumns(
-        {"sales_date": F.when(is_sale, day_of("sale_ts")), DELETED: ~is_sale}
-    )
+    day = F.when(is_sale, day_of("sale_ts"))
+    second = seconds_between(day.cast("timestamp_ntz"), "sale_ts").cast("int")
+    versions = copies.where("order_id IS NOT NULL")
+    return versions.withColumns({"sales_date": day, "sale_second": second, DELETED: ~is_sale})
 
 
 def current_sales(orders: DataFrame) -> DataFrame:
@@ -170,6 +175,25 @@ def sales_since(orders: DataFrame, start: datetime) -> DataFrame:
     return latest.where(F.isnotnull("sale_ts") & ~F.col(DELETED))
 
 
+def is_sold_between(start: datetime, end: datetime) -> Column:
+    """Whether a sale was made in [start, end)."""
+    return (F.col("sale_ts") >= local_time(start)) & (F.col("sale_ts") < local_time(end))
+
+
+def stored_sales_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
+    """The current sales made in [start, end), from only the row groups that hold those seconds.
+
+    A later version may lie at another time of its day. Of those days, but of no other, the key and
+    version columns are therefore read in full.
+    """
+    versions = warehouse.stored(SALES, DateRange(start.date(), end.date()))
+    day, second = F.col("sales_date"), F.col("sale_second")
+    first, last = ((moment - midnight(moment.date())).seconds for moment in (start, end))
+    in_reach = ((day > start.date()) | (second >= first)) & ((day < end.date()) | (second <= last))
+    sold = versions.where(in_reach & is_sold_between(start, end))
+    return SALES.as_read(SALES.standing(SALES.unbeaten(sold, versions, ties_lose=False)))
+
+
 def sale_fingerprint() -> Column:
     """MD5 of order, event, time and revenue: equal for copies that describe the same sale."""
     revenue = F.when(F.col("revenue") != 0, F.col("revenue").cast("string")).otherwise("")

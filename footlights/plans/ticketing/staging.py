@@ -63,6 +63,7 @@ def day_index(sales: Table) -> Table:
         columns="order_id bigint, sales_date date, fetched_at timestamp_ntz, copy_id bigint",
         layout=by_id_block("order_id"),
         lineage="",
+        identity=(),
     )
 
 

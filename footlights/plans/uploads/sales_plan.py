@@ -24,6 +24,7 @@ SALES_PLAN = Table(
     key=("sales_date", "event_id", "city"),
     version=("landed_at", "file_id", "row_no"),
     lineage="landed_at timestamp_ntz, file_id bigint, row_no int",
+    versioned=True,
 )
 
 

@@ -90,6 +90,7 @@ SALES_TAB = SheetTab(
         key=("sale_date", "event_id", "city"),
         version=_VERSION,
         lineage=_LINEAGE,
+        versioned=True,
     ),
     _sales_cells,
     accept=f"sale_date IS NOT NULL AND {_HAS_EVENT_AND_CITY}",

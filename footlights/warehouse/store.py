@@ -4,10 +4,14 @@ Every write is an append or a dynamic partition overwrite. Spark publishes eithe
 tasks have succeeded, so lost executors and failed tasks leave a table as it was, and every method
 but `append` can be repeated safely. Overwrites of different partitions may run together; apart
 from that, a table takes one writer at a time.
+
+If the application itself dies while Spark moves files into place, any part of a write may show.
+Versioned and revised tables are only appended to, so each of their keys is then either old or new.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections import Counter
 from collections.abc import Iterable
 from datetime import date, datetime
@@ -51,9 +55,7 @@ class Warehouse:
 
         With `days` or a `first_day`, only those rows are returned and only their folders opened.
         """
-        rows = self.stored(table, days, first_day)
-        if table.versioned:
-            rows = table.one_per_key(rows)
+        rows = table.standing(self.stored(table, days, first_day))
         return rows.where(f"NOT {DELETED}") if lineage else table.as_read(rows)
 
     def stored(
@@ -106,12 +108,15 @@ class Warehouse:
         """
         batch = table.as_stored(rows) if unique else table.one_per_key(table.as_stored(rows))
         if not self.holds(table):
-            self._write(table, batch, "append" if table.versioned else "overwrite")
+            self._write(table, batch, "append" if table.versioned or table.revised else "overwrite")
             return
         with cached(batch):
             if table.versioned:
-                news = table.unbeaten(batch, self.stored_near(table, batch), ties_lose=True)
-                self._write(table, news, "append")
+                self._append_versions(table, batch)
+            elif table.revised:
+                standing = table.standing(self.stored_near(table, batch))
+                news = table.unbeaten(batch, standing, ties_lose=False)
+                self._write(table, table.revisions(standing, news, delete_others=False), "append")
             else:
                 stored = self._scan(table, _partitions_in(table, batch) & self._partitions(table))
                 kept = table.unbeaten(stored, batch, ties_lose=True)
@@ -120,21 +125,27 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, days: Iterable[date] | None = None) -> None:
         """Make `rows` the content of some days, or of the whole table. Other days stay."""
-        rows = table.as_stored(rows)
-        partitions = self._partitions(table)
+        rows, partitions, replaced = table.as_stored(rows), self._partitions(table), F.lit(True)
         if days is not None:
             days = list(days)
             partitions &= _partitions_of(table, days)
             replaced = on_days(table.layout.source, days)
             rows = rows.where(replaced)
-            if partitions and table.layout.name != table.layout.source:
-                rows = rows.unionByName(self._scan(table, partitions).where(~replaced))
+        if table.revised:
+            if partitions:
+                standing = table.standing(self._scan(table, partitions).where(replaced))
+                rows = table.revisions(standing, rows, delete_others=True)
+            self._write(table, rows, "append")
+            return
+        if days is not None and partitions and table.layout.name != table.layout.source:
+            rows = rows.unionByName(self._scan(table, partitions).where(~replaced))
         self._overwrite(table, rows, partitions)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a versioned table with only the version of each key that counts."""
+        """Rewrite a versioned or revised table with only the row of each key that counts."""
         versions = self.stored(table).where(F.isnotnull(table.layout.source))
-        self._overwrite(table, table.one_per_key(versions), self._partitions(table))
+        kept = table.standing(versions) if table.revised else table.one_per_key(versions)
+        self._overwrite(table, kept, self._partitions(table))
 
     def expire(self, table: Table, cutoff: datetime) -> int:
         """Drop the rows whose layout column is at or before `cutoff`, and return their number."""
@@ -146,6 +157,14 @@ class Warehouse:
             self._overwrite(table, self._scan(table, set(counts)).where(~expired), set(counts))
         return sum(counts.values())
 
+    def _append_versions(self, table: Table, batch: DataFrame) -> None:
+        stored, marks, parts = self.stored_near(table, batch), batch.where(DELETED), [batch]
+        if table.identity and not marks.isEmpty():
+            # A row must have arrived on its new day before it is deleted from its former one.
+            parts = [batch.where(f"NOT {DELETED}"), marks]
+        for part in parts:
+            self._write(table, table.unbeaten(part, stored, ties_lose=True), "append")
+
     def _partitions(self, table: Table) -> set[str]:
         prefix = f"{table.layout.name}="
         names = folders.entries(self.spark, self.path(table))
@@ -181,13 +200,15 @@ class Warehouse:
         arranged = (
             _distribute(rows.withColumn(layout.name, F.expr(layout.expression)), layout)
             .observe(written, F.count("*").alias("rows"))
-            .sortWithinPartitions(layout.name, layout.source)
+            .sortWithinPartitions(layout.name, layout.source, *layout.then_by)
         )
         self._save(table, arranged, mode)
         self.rows_written[table.name] += written.get["rows"]
 
     def _save(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Under the usual number, a write would also publish what a dead one has left staged.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(table.layout.name).parquet(self.path(table))
 
 

@@ -15,6 +15,8 @@ from footlights.operators.versions import earliest_by, latest_by, only_new, same
 
 # True on rows that only record that a key or a whole partition is gone. Readers skip them.
 DELETED = "_deleted"
+# In a revised table, how often a row's key had been written before.
+REVISION = "_revision"
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,7 @@ class Layout:
         expression: SQL that computes the partition column from `source`.
         cluster: SQL for a finer grouping within a folder. A group's rows are written together.
         period: For layouts by time, how much of it one folder holds.
+        then_by: Columns that sort the rows of a file after `source`, for readers to skip by.
     """
 
     source: str
@@ -36,6 +39,7 @@ class Layout:
     expression: str
     cluster: str | None = None
     period: Literal["day", "month"] | None = None
+    then_by: tuple[str, ...] = ()
 
     def partition_of(self, day: date) -> str:
         """The partition that holds a day, in a layout by time."""
@@ -54,11 +58,11 @@ def by_load_day(column: str, name: str = "load_day") -> Layout:
     return Layout(column, name, "date", f"CAST({column} AS date)", period="day")
 
 
-def by_month(column: str) -> Layout:
+def by_month(column: str, *then_by: str) -> Layout:
     """One folder for each month of a date or timestamp column, its files holding whole days."""
     by_date = f"CAST({column} AS date)"
     expression = f"trunc({by_date}, 'month')"
-    return Layout(column, "month", "date", expression, by_date, period="month")
+    return Layout(column, "month", "date", expression, by_date, "month", then_by)
 
 
 def by_value(column: str) -> Layout:
@@ -91,6 +95,9 @@ class Table:
         first_wins: Whether the least version counts instead of the greatest.
         versioned: Whether upserts only append and readers pick each key's version. Otherwise
             upserts rewrite the partitions they touch, and reads are plain scans.
+        identity: In a versioned table whose rows can move to another day, the key without the day.
+        revised: For rows that are derived and so have no version to tell old from new. Upserts and
+            replacements append only what they change, and readers pick each key's last revision.
     """
 
     name: str
@@ -101,6 +108,8 @@ class Table:
     lineage: str = ""
     first_wins: bool = False
     versioned: bool = False
+    identity: tuple[str, ...] = ()
+    revised: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -110,13 +119,15 @@ class Table:
     @cached_property
     def stored_schema(self) -> StructType:
         """All stored columns, apart from a derived partition column."""
-        parts = (self.columns, self.lineage, f"{DELETED} boolean")
+        parts = self.columns, self.lineage, f"{DELETED} boolean", self.revised and f"{REVISION} int"
         return StructType.fromDDL(", ".join(filter(None, parts)))
 
     def as_stored(self, rows: DataFrame) -> DataFrame:
         """Select and cast the stored columns. Anything else, such as personal data, is dropped."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
+        if self.revised:
+            rows = rows.withColumn(REVISION, F.lit(0))
         return _conform(rows, self.stored_schema)
 
     def as_read(self, rows: DataFrame) -> DataFrame:
@@ -130,6 +141,29 @@ class Table:
             return rows.dropDuplicates(list(self.key))
         return (earliest_by if self.first_wins else latest_by)(rows, self.key, self.version)
 
+    def standing(self, stored: DataFrame) -> DataFrame:
+        """Of the rows in storage, the one that counts for each key. It may be a delete mark."""
+        if self.revised:
+            return latest_by(stored, self.key, [REVISION])
+        if self.identity:
+            # A moved row counts once even while the mark for its former day is still missing.
+            return latest_by(stored, self.identity, [*self.version, f"NOT {DELETED}"])
+        return self.one_per_key(stored) if self.versioned else stored
+
+    def revisions(self, standing: DataFrame, rows: DataFrame, delete_others: bool) -> DataFrame:
+        """The next revision of each key whose row in `rows` differs from its standing one."""
+        how = "full" if delete_others else "right"
+        both = standing.alias("old").join(rows.alias("new"), same_key("old", "new", self.key), how)
+        values = rows.drop(*self.key, DELETED, REVISION).columns
+        is_gone = F.when(F.isnull(f"new.{DELETED}"), ~F.col(f"old.{DELETED}"))
+        differs = is_gone.otherwise(~same_key("old", "new", [*values, DELETED]))
+        return both.where(differs).selectExpr(
+            *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in self.key),
+            *(f"new.{name}" for name in values),
+            f"coalesce(new.{DELETED}, true) AS {DELETED}",
+            f"coalesce(old.{REVISION} + 1, 0) AS {REVISION}",
+        )
+
     def unbeaten(self, rows: DataFrame, rivals: DataFrame, ties_lose: bool) -> DataFrame:
         """The rows for which `rivals` hold no better version of the same key."""
         if not self.version:

@@ -67,6 +67,10 @@ def order_copy(copy_id: int, order_id: int | None, **fields: object) -> Row:
     }
 
 
+def sold(copy_id: int, order_id: int | None, moment: datetime, **fields: object) -> Row:
+    return order_copy(copy_id, order_id, payed_at=f"{moment.isoformat()}+03:00", **fields)
+
+
 def change(change_id: int, order_id: int, **fields: object) -> Row:
     return {
         "change_id": change_id,

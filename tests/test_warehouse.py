@@ -146,3 +146,22 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_dir(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
+def test_a_revised_table_appends_only_what_changes(warehouse, notes):
+    table = replace(NOTES, version=(), revised=True)
+    warehouse.replace(table, notes((DECEMBER, "a", 1), (jan(1), None, 5), (jan(2), "b", 5)))
+    old_files = files_in(warehouse.root)
+    for _ in range(2):
+        warehouse.replace(table, notes((jan(1), None, 5), (jan(1), "c", 1)), [jan(1), jan(2)])
+    assert warehouse.stored(table).count() == 5 and old_files <= files_in(warehouse.root)
+    warehouse.compact(table)
+    warehouse.upsert(table, notes((jan(2), "b", 2), (jan(1), None, None)))
+    assert tuples(warehouse.read(table), "k", "v") == [(None, None), ("a", 1), ("b", 2), ("c", 1)]
+
+
+def test_files_that_a_dead_write_has_staged_are_never_published(warehouse, notes):
+    staged = f"{warehouse.path(NOTES)}/_temporary/0/task_0_0000_m_000000/month={DECEMBER}"
+    NOTES.as_stored(notes((DECEMBER, "ghost", 1))).write.parquet(staged)
+    warehouse.append(NOTES, notes((jan(1), "a", 1)))
+    assert tuples(warehouse.read(NOTES), "k") == [("a",)]
