@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footlights.functions.deep_json import folded
 from footlights.functions.numbers import MONEY, read_count, read_integer, read_number
 from footlights.functions.text import ColumnOrName, as_column, trimmed
 
@@ -26,11 +27,19 @@ _END_MARK = "footlights: end of document"
 def with_document(rows: DataFrame, text_column: str, name: str = "document") -> DataFrame:
     """Add the parsed JSON of `text_column`, null unless the text is valid as a whole.
 
-    Spark stops reading after the first value and would accept anything behind it. The text is
-    therefore parsed as the first element of an array whose second element must be an end mark.
+    A text that nests too deeply for Spark is replaced by its `folded` form, and that is parsed.
     """
     # A repeated key is valid JSON (the last one counts), but Spark refuses it by default.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    shallow = F.when(F.isnull(name), folded(text_column))
+    rows = _parsed(_parsed(rows, text_column, name).withColumn("_text", shallow), "_text", "_again")
+    settled = {name: F.coalesce(name, "_again"), text_column: F.coalesce("_text", text_column)}
+    return rows.withColumns(settled).drop("_text", "_again")
+
+
+def _parsed(rows: DataFrame, text_column: str, name: str) -> DataFrame:
+    # Spark stops reading after the first value and would accept anything behind it. The text is
+    # therefore parsed as the first element of an array whose second element must be an end mark.
     framed = F.try_parse_json(F.concat(F.lit("["), text_column, F.lit(f',"{_END_MARK}"]')))
     complete = F.try_variant_get(name, "$[1]", "string") == _END_MARK
     return rows.withColumn(name, framed).withColumn(

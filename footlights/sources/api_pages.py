@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footlights.functions import json_values as J
+from footlights.functions.deep_json import unfolded
 from footlights.sources.landing import Landing
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,7 @@ def page_items(responses: DataFrame, resources: Sequence[str] = LIST_RESOURCES)
         J.with_document(answered(responses, resources), "body")
         .select(*page, F.posexplode(objects).alias("position", "entry"))
         .select(*page, (F.col("position") + 1).alias("item_no"), "entry.item", "entry.item_json")
+        .withColumn("item_json", unfolded("item_json"))
     )
 
 

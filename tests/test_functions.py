@@ -6,6 +6,7 @@ import json
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -159,3 +160,14 @@ def test_html_takes_omitted_end_tags_scripts_and_huge_tables(spark):
 def test_an_absurd_entity_stays_as_written(spark):
     absurd = f"&#{'9' * 5000};"
     assert html_grids(texts(spark, [f"<table><tr><td>{absurd}"]), "text").first().grid == [[absurd]]
+
+
+@pytest.mark.parametrize("depth", [3, 999, 1000, 1501])
+def test_json_of_any_depth_is_valid_only_as_a_whole(spark, depth):
+    def nested(core, opening='[0, {"a\\"]": ', closing="}]"):
+        return f'{{"deep": {opening * depth}{core}{closing * depth}, "id": 7}}'
+
+    # All but the first two are corrupted on purpose.
+    cases = {nested('"[["'): 7, nested("[], {}", "[", "]"): 7, nested("tru"): None}
+    cases |= dict.fromkeys([nested("1", closing="]}"), nested("1")[:-1], nested("1") + "]"])
+    assert_reads_json(spark, J.as_integer(J.field("document", "id")), cases)
