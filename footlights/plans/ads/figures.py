@@ -46,11 +46,15 @@ def entry_versions(stats: DataFrame) -> DataFrame:
     return AD_ENTRIES.as_read(fetched_entries(stats).where("accepted"))
 
 
-def ad_figures(entries: DataFrame, objects: DataFrame) -> DataFrame:
-    """The latest entry per day, campaign, ad and city: the reported one, else the link's tag."""
+def located_entries(entries: DataFrame, objects: DataFrame) -> DataFrame:
+    """The entries with their ad's campaign, and their city: as reported, else the link's tag."""
     city = first_non_empty("city_tag", F.lower("utm_content"), default=UNKNOWN)
-    located = with_ad_details(entries, described_ads(objects)).withColumn("city", city)
-    latest = latest_by(located, FIGURE_KEY, ENTRY_VERSION)
+    return with_ad_details(entries, described_ads(objects)).withColumn("city", city)
+
+
+def ad_figures(entries: DataFrame, objects: DataFrame) -> DataFrame:
+    """The latest entry per day, city, campaign and ad."""
+    latest = latest_by(located_entries(entries, objects), FIGURE_KEY, ENTRY_VERSION)
     loaded_at = F.col("fetched_at").alias("loaded_at")
     return latest.select(*FIGURE_KEY, "impressions", "clicks", "spend", loaded_at)
 

@@ -14,8 +14,9 @@ from footlights.functions.tags import UTM_COLUMNS, UTM_SCHEMA, link_tags
 from footlights.functions.text import folded, or_default
 from footlights.functions.times import leading_date, within
 from footlights.operators.cities import SHOW_SCHEMA, with_advertised_show
-from footlights.operators.frames import days_in, stack, with_verdict
+from footlights.operators.frames import stack, with_verdict
 from footlights.operators.joins import lookup
+from footlights.plans.ads.changes import following_ads
 from footlights.sources.landing import Landing
 from footlights.warehouse import Table, by_month, job_run
 
@@ -31,6 +32,7 @@ SOCIAL_ADS = Table(
     key=AD_DAY_KEY,
     version=ENTRY_VERSION,
     lineage=f"{ENTRY_LINEAGE}, reported_campaign bigint",
+    revised=True,
 )
 
 
@@ -98,18 +100,19 @@ def social_ads_ingest(
     """Upsert daily social ad facts, with campaign and tags taken from each ad and its link.
 
     The campaign is part of the key and changes when an ad is moved or deleted. The stored rows of
-    the touched days are therefore keyed anew along with the fetched ones, so none counts twice.
+    the fetched days, and of the months in which a changed ad ran, are therefore keyed anew.
     """
     with job_run("social_ads_ingest", spark, output_dir, now) as run:
         landing, warehouse = Landing(spark, input_dir, since), run.warehouse
         ads, aliases = described_ads(landing.read("ad_objects")), landing.read("city_aliases")
         entries = fetched_entries(landing.read("ad_stats"))
         wanted = within("stat_date", date_from, date_to)
-        rows, days = run.accepted(entries, "dropped_entries").where(wanted), None
-        if warehouse.holds(SOCIAL_ADS):
-            days = days_in(entries.where(wanted), "stat_date")
+        details = with_advertised_show(ads.drop("ad_name", "cities"), aliases)
+        fetched = entries.where("accepted").where(wanted)
+        with following_ads(warehouse, SOCIAL_ADS, details, fetched) as days:
+            rows = run.accepted(entries, "dropped_entries").where(wanted)
             stored = warehouse.read(SOCIAL_ADS, days, lineage=True)
             rows = stack([rows, stored.select([c for c in stored.columns if c in rows.columns])])
-        latest = SOCIAL_ADS.one_per_key(with_ad_details(rows, ads))
-        warehouse.replace(SOCIAL_ADS, with_advertised_show(latest, aliases), days)
+            latest = SOCIAL_ADS.one_per_key(with_ad_details(rows, ads))
+            warehouse.replace(SOCIAL_ADS, with_advertised_show(latest, aliases), days)
     return run.warehouse.read(SOCIAL_ADS)

@@ -14,13 +14,17 @@ from footlights.clock import DEFAULT_NOW
 from footlights.functions.times import day_of, local_time
 from footlights.operators.frames import constant_rows, days_in, stack_labelled
 from footlights.plans.ads.figures import AD_ENTRIES
+from footlights.plans.ads.search import SEARCH_ADS
+from footlights.plans.ads.social import SOCIAL_ADS
 from footlights.plans.marts.order_state import ORDER_STATE
-from footlights.plans.ticketing.events import EVENTS
 from footlights.plans.ticketing.facts import RECENT_SALES_DAILY
-from footlights.plans.ticketing.full_load import LISTS
+from footlights.plans.ticketing.full_load import TABLES
+from footlights.plans.ticketing.inventory import KNOWN_STOCK
+from footlights.plans.ticketing.lists import LEGACY_SALES
 from footlights.plans.ticketing.orders import SALES
 from footlights.plans.ticketing.staging import day_index, sales_behind
-from footlights.plans.uploads.sheets import EVENTS_TAB, INVENTORY_TAB
+from footlights.plans.uploads.sales_plan import SALES_PLAN
+from footlights.plans.uploads.sheets import TABS
 from footlights.session import concurrently
 from footlights.sources.landing import ARRIVAL_TIMES, SCHEMAS, Landing
 from footlights.streaming.order_changes import DISTINCT_CHANGES
@@ -49,15 +53,19 @@ WORKING_COPIES = (
     WorkingCopy("sheet_staging", "sheet_reads", 7),
 )
 
-_SALES_TABLES = (SALES, *map(sales_behind, (RECENT_SALES_DAILY, CITY_TOTALS, EVENT_TOTALS)))
+_SALES_TABLES = tuple(map(sales_behind, (RECENT_SALES_DAILY, CITY_TOTALS, EVENT_TOTALS)))
 VERSIONED_TABLES = (
     ORDER_STATE,
     DISTINCT_CHANGES,
     AD_ENTRIES,
-    EVENTS,
+    SOCIAL_ADS,
+    SEARCH_ADS,
+    SALES_PLAN,
+    KNOWN_STOCK,
+    *TABLES,
     *_SALES_TABLES,
-    *map(day_index, _SALES_TABLES),
-    *(source.table for source in (*LISTS, EVENTS_TAB, INVENTORY_TAB)),
+    *map(day_index, (SALES, *_SALES_TABLES)),
+    *(source.table for source in (LEGACY_SALES, *TABS)),
 )
 
 

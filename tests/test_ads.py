@@ -1,12 +1,13 @@
 import csv
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 from footlights.plans.ads.export import AD_STAGING, social_ads_export
 from footlights.plans.ads.search import search_ads_ingest
-from footlights.plans.ads.social import social_ads_ingest
-from tests.inputs import ad, ad_fetch, jan, land, report_file
-from tests.support import last_run, tuples
+from footlights.plans.ads.social import SOCIAL_ADS, social_ads_ingest
+from tests.inputs import ad, ad_fetch, at, jan, land, report_file, restate
+from tests.support import last_run, stopping_at, tuples
 
 
 def exported(output):
@@ -56,3 +57,19 @@ def test_each_search_report_is_read_by_its_own_header(spark, inputs, output):
     facts = search_ads_ingest(spark, inputs, output, date_to=jan(18))
     assert tuples(facts, "stat_date", "clicks", "spend") == [(jan(17), 0, 5), (jan(18), 0, 8)]
     assert last_run(spark, output)["dropped_lines"] == 2
+
+
+def test_a_changed_ad_is_applied_to_days_that_were_not_fetched_again(spark, inputs, output):
+    def load(campaign_id, tag, **options):
+        restate(inputs, ad_objects=[ad(5, campaign_id=campaign_id, link_url=f"/?utm_term={tag}")])
+        facts = social_ads_ingest(spark, inputs, output, **options)
+        return tuples(facts, "stat_date", "campaign_id", "utm_term")
+
+    land(inputs, ad_stats=[ad_fetch(1, 5, {"2026-01-14": "1"}, fetched_at=at(15))])
+    load(900, "old")
+    land(inputs, ad_stats=[ad_fetch(2, 5, {"2026-01-19": "2"})])
+    assert load(901, "new", since=at(20, 0)) == [(jan(14), 901, "new"), (jan(19), 901, "new")]
+    # The facts have taken a further change when the run stops, and then the ad changes back.
+    with stopping_at(replace(SOCIAL_ADS, name=f"{SOCIAL_ADS.name}_ads"), write_no=2):
+        load(902, "brief", since=at(21))
+    assert load(901, "new", since=at(21)) == [(jan(14), 901, "new"), (jan(19), 901, "new")]
