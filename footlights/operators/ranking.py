@@ -1,13 +1,16 @@
-"""Top-n lists that never sort a whole table in one task."""
+"""Top-n lists and row numbers that never sort a whole table in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footlights.functions.text import ColumnOrName
+from footlights.operators.frames import constant_array
+from footlights.session import checkpointed
 
 _HEATS = 1024
 _FINAL = -1
@@ -41,3 +44,16 @@ def mark_top_n(
         .withColumn(name, F.when((F.col("_heat") == _FINAL) & (place <= n), place))
         .drop("_heat")
     )
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Number all rows by `order`. Each task sorts one range of them and reports its size."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = checkpointed(ranges.withColumns(places))
+    sizes = sorted(placed.groupBy("_range").agg(F.count("*"), F.min(name)).collect())
+    starts = accumulate((size for _, size, _ in sizes), initial=first)
+    shifts = {number: start - least for (number, _, least), start in zip(sizes, starts)}
+    listed = [(shifts.get(number),) for number in range(max(shifts, default=0) + 1)]
+    shift = F.get(constant_array("shift bigint", listed), "_range")["shift"]
+    return placed.withColumn(name, F.col(name) + shift).drop("_range")

@@ -24,3 +24,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file."""
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, as Spark reports it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()

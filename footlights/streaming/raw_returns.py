@@ -1,7 +1,7 @@
 """Return on ad spend, kept current from arriving raw pages through to both marts.
 
 Each batch is landed, its changes and ad entries are captured, and the dates that it touches are
-rebuilt in the marts. A new listing can move, retag or drop an ad, which touches every date on which
+rebuilt in the marts. A new listing can move, retag or drop an ad, which touches the months in which
 that ad has figures.
 """
 
@@ -20,7 +20,7 @@ from footlights.functions.numbers import from_minor, ratio
 from footlights.functions.text import or_default
 from footlights.operators.cities import canonical_city
 from footlights.operators.frames import days_in, stack, sums
-from footlights.operators.versions import differences
+from footlights.plans.ads.changes import following_ads
 from footlights.plans.ads.figures import AD_ENTRIES, ad_figures, entry_versions, is_finished
 from footlights.plans.ads.social import described_ads
 from footlights.plans.marts.incremental import (
@@ -31,22 +31,15 @@ from footlights.plans.marts.incremental import (
 )
 from footlights.plans.marts.order_state import CHANGE_LOG, live_orders, log_entries
 from footlights.plans.raw import pages
-from footlights.session import cached, concurrently
+from footlights.plans.raw.numbering import with_place
+from footlights.session import concurrently
 from footlights.sources.landing import Landing
-from footlights.sources.raw_pages import place_of
 from footlights.streaming.capture import consume
-from footlights.warehouse import DELETED, Table, Warehouse, by_hash, job_run
+from footlights.warehouse import Warehouse, job_run
 
 # Under the cities as reported, and with the unfinished day, so that neither a new alias nor the
 # passing of midnight calls for a rebuild.
 STREAMED_ADS_MART = replace(LIVE_ADS_MART, name="streamed_ads_mart")
-# What the ad mart's rows were last built with.
-ADS_IN_MART = Table(
-    "streamed_ads_mart_ads",
-    "ad_id bigint, campaign_id bigint, utm_content string",
-    by_hash("ad_id"),
-    key=("ad_id",),
-)
 
 _ROUTES = (pages.CHANGES, pages.LISTINGS, pages.STATISTICS)
 
@@ -55,7 +48,7 @@ def _landed_from(warehouse: Warehouse, route: pages.Route, batch: DataFrame) ->
     """The stored rows that came from a batch's pages, also if a stopped attempt stored them."""
     own = batch.where(F.col("feed").isin(*route.feeds))
     rows = route.table.as_read(warehouse.stored_near(route.table, own))
-    return rows.select("*", *place_of(route.table.key[0])).join(own, "page_id", "left_semi")
+    return with_place(warehouse, rows, route.table.key[0]).join(own, "page_id", "left_semi")
 
 
 def _update_sales(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -70,15 +63,11 @@ def _update_ads(warehouse: Warehouse, batch: DataFrame) -> None:
     entries = entry_versions(_landed_from(warehouse, pages.STATISTICS, batch))
     warehouse.upsert(AD_ENTRIES, entries)
     objects = warehouse.read(pages.AD_OBJECTS)
-    ads = ADS_IN_MART.as_read(described_ads(objects))
-    with cached(differences(warehouse.read(ADS_IN_MART), ads, ADS_IN_MART.key, DELETED)) as changed:
-        if any_changed := not changed.isEmpty():
-            entries = stack([entries, warehouse.stored(AD_ENTRIES).join(changed, "ad_id", "semi")])
-        touched = days_in(entries, "stat_date")
-        figures = ad_figures(warehouse.read(AD_ENTRIES, touched), objects)
-        warehouse.replace(STREAMED_ADS_MART, live_ads_rows(figures), touched)
-        if any_changed:
-            warehouse.upsert(ADS_IN_MART, changed, unique=True)
+    details = described_ads(objects).select("ad_id", "campaign_id", "utm_content")
+    with following_ads(warehouse, STREAMED_ADS_MART, details, entries) as days:
+        if days:
+            figures = ad_figures(warehouse.read(AD_ENTRIES, days), objects)
+            warehouse.replace(STREAMED_ADS_MART, live_ads_rows(figures), days)
 
 
 def returns_from_marts(warehouse: Warehouse, aliases: DataFrame, now: datetime) -> DataFrame:

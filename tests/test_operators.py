@@ -7,7 +7,7 @@ from footlights.operators.cities import canonical_city, decode_content_tags
 from footlights.operators.components import linked_groups
 from footlights.operators.frames import constant_rows
 from footlights.operators.joins import lookup
-from footlights.operators.ranking import mark_top_n
+from footlights.operators.ranking import mark_top_n, number_rows
 from footlights.operators.versions import (
     differences,
     earliest_by,
@@ -93,3 +93,10 @@ def test_linked_groups_equal_a_brute_force_search(spark, memberships):
         pair for pair in brute_force_groups(memberships).items() if pair[0] != pair[1]
     )
     assert tuples(linked_groups(rows, "node", "contact")) == expected
+
+
+@pytest.mark.parametrize("count", [0, 50_000])
+def test_rows_are_numbered_in_order_across_tasks(spark, count):
+    rows = spark.range(count, numPartitions=5).selectExpr("xxhash64(id) AS k")
+    numbers = [n for _, n in tuples(number_rows(rows, ["k"], "n", first=10))]
+    assert numbers == list(range(10, 10 + count))

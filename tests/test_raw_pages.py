@@ -7,20 +7,23 @@ from functools import partial
 import pytest
 
 from footlights.catalog import JOBS
+from footlights.plans.ads.figures import AD_ENTRIES
 from footlights.plans.raw import pages
 from footlights.plans.raw.landing import land_raw_input
 from footlights.plans.replays import land_raw_files
+from footlights.sources.api_pages import api_page_unwrap
 from footlights.sources.landing import Landing
 from footlights.streaming.raw_returns import STREAMED_ADS_MART, raw_to_roi_refresh
 from footlights.warehouse import Warehouse
 from tests import plain_pages
-from tests.inputs import at, jan, land
+from tests.inputs import at, jan, land, response
 from tests.messy_inputs import MessyInputs
 from tests.messy_pages import MessyPages
 from tests.support import (
     Definitions,
     assert_same_rows,
     computed_ahead,
+    files_in,
     last_run,
     stopping_at,
     tuples,
@@ -117,3 +120,53 @@ def test_an_ad_counts_by_its_final_state_and_today_shows_tomorrow(spark, inputs,
     assert retagged == [(jan(2), "bersk", 10), (jan(19), "bersk", 1)]
     dropped = report_after(page(13, "ads", [], 13), day=20)
     assert dropped == [(jan(2), "unknown", 10), (jan(19), "unknown", 1)]
+
+
+def changes_of(*order_ids):
+    return [{"id": order_id, "updated_at": "2026-01-19"} for order_id in order_ids]
+
+
+def test_any_page_id_lands_in_order_also_when_it_comes_late(spark, inputs, output):
+    first = [2**62, 2**63 - 1, -(2**63), 5, 2**42, 1_768_824_000_000_000]
+    late = [2**62 + 1, 2**62 - 1, 2**42 + 1, -(2**50), -3, 2**63 - 2]
+    for ids in (first, late):
+        land(inputs, raw_pages=[page(n, "order_changes", changes_of(1, 2)) for n in ids])
+        changes = JOBS["raw_changes_landing"](spark, inputs, output)
+    places = [row[1:] for row in tuples(changes, "change_id", "page_id", "item_no")]
+    assert places == [(n, item_no) for n in sorted(first + late) for item_no in (1, 2)]
+
+
+def test_pages_that_find_no_number_are_set_aside_and_block_nothing(spark, inputs, output):
+    for ids in ([2**50, 2**51], [7, *range(2**50 + 1, 2**50 + 2051)]):
+        land(inputs, raw_pages=[page(n, "order_changes", changes_of(1)) for n in ids])
+        changes = JOBS["raw_changes_landing"](spark, inputs, output)
+    aside = tuples(Warehouse(spark, output).read(pages.PAGE_QUARANTINE), "reason", "content")
+    assert aside == [("no_arrival_number", json.dumps(changes_of(1)))] * 3
+    assert changes.select("change_id").distinct().count() == 2050
+
+
+def test_a_page_nested_20_000_deep_gives_its_items(spark, inputs):
+    item = f'{{"id":1,"updated_at":"2026-01-19","extra":{"[" * 20_000}"é"{"]" * 20_000}}}'
+    body = f'{{"data": [{item}]}}'
+    land(inputs, raw_pages=[page(1, "order_changes", body)])
+    land(inputs, api_responses=[response(1, "clients", body)])
+    assert tuples(JOBS["raw_changes_landing"](spark, inputs), "order_id") == [(1,)]
+    assert tuples(api_page_unwrap(spark, inputs), "item_id", "item_json") == [("1", item)]
+
+
+def test_a_small_batch_with_a_new_ad_opens_no_old_month(spark, inputs, output):
+    def refresh(*raw):
+        land(inputs, raw_pages=raw)
+        return raw_to_roi_refresh(spark, inputs, output, now=at(20, raw[0]["page_id"]), batches=1)
+
+    def figures(page_id, ad_id, day):
+        return page(page_id, "ad_stats", [{"id": ad_id, "day": day, "spent": 1}])
+
+    refresh(figures(1, 5, "2025-11-05"), page(2, "ads", [{"id": 5}], 18))
+    november = files_in(f"{output}/{AD_ENTRIES.name}/month=2025-11-01")
+    for file in november:
+        # Corrupted on purpose, so that opening the file fails.
+        file.write_text("not Parquet")
+    refresh(figures(3, 6, "2026-01-18"), page(4, "ads", [{"id": 5}, {"id": 6}]))
+    assert november and refresh(figures(5, 6, "2026-01-19")).count() == 3
+    assert pages.AD_OBJECTS.name not in last_run(spark, output)["written"]
