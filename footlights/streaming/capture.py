@@ -1,8 +1,8 @@
 """Running a landed table through a job as a stream.
 
 Streams catch up with whatever has landed and then stop, so a scheduler can start them every few
-minutes. Spark's checkpoint remembers which files are done. State lives in warehouse tables and
-not in the state store: changes may arrive any time later, so no watermark could ever evict it.
+minutes. Spark's checkpoint remembers which files are done. The jobs that `consume` a table count a
+change however late it comes, so their state lives in tables; `deliveries` has the bounded kind.
 After a stop Spark repeats the unfinished batch, which every batch handler is written to allow.
 """
 
@@ -11,8 +11,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from footlights.functions.times import local_time
 from footlights.sources import folders
@@ -51,34 +53,40 @@ def consume(
     if batches > 1 and folders.is_file(spark, path):
         path = _sliced(table, ARRIVAL_TIMES[source], f"{home}/slices", batches)
     files = spark.read.schema(table.schema).parquet(path).inputFiles()
-    files_per_batch = math.ceil(len(files) / batches)
-    rows = (
-        spark.readStream.schema(table.schema)
-        .option("maxFilesPerTrigger", max(1, min(files_per_batch, MAX_FILES_PER_BATCH)))
-        .option("maxFileAge", MAX_FILE_AGE)
-        .option("recursiveFileLookup", True)
-        .parquet(_as_pattern(path))
-    )
+    files_per_batch = max(1, min(math.ceil(len(files) / batches), MAX_FILES_PER_BATCH))
+    rows = file_stream(spark, path, table.schema, maxFilesPerTrigger=files_per_batch)
     handled = set()
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch)
         handled.add(batch_id)
 
-    query = (
-        rows.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
     try:
-        query.awaitTermination()
+        drain(rows, f"{home}/checkpoint", handle_batch)
     finally:
-        query.stop()
         run.note(batches=len(handled))
     return len(handled)
 
 
+def file_stream(spark: SparkSession, path: str, schema: StructType, **options: int) -> DataFrame:
+    """A Parquet file, or all that ever land below a folder, as a stream."""
+    reader = spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **options)
+    return reader.parquet(_as_pattern(path), recursiveFileLookup=True)
+
+
+def drain(
+    rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
+) -> StreamingQuery:
+    """Run a stream until it has caught up, and return the finished query."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", checkpoint).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return query
+
+
 def mark_progress(run: Run, source: str, batch: DataFrame) -> None:
     """Store the latest arrival time that was captured. Call it after the batch is written."""
     mark = batch.select(

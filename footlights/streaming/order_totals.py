@@ -47,7 +47,8 @@ EVENT_TOTALS = Table(
 _UNUSED = ("client", "note", "price")
 
 
-def _city_totals(sales: DataFrame) -> DataFrame:
+def city_totals(sales: DataFrame) -> DataFrame:
+    """Orders, tickets and revenue per day and city."""
     return sales.groupBy(*CITY_TOTALS.key).agg(
         F.count("*").alias("order_count"), *sums("tickets_sold"), *money_sums("revenue")
     )
@@ -65,7 +66,7 @@ def stream_daily_city_totals(
     with job_run("stream_daily_city_totals", spark, output_dir, now) as run:
 
         def update(orders: DataFrame) -> None:
-            rollups = {CITY_TOTALS: _city_totals}
+            rollups = {CITY_TOTALS: city_totals}
             stage_sales(run.warehouse, assess_copies(orders), rollups, sales_behind(CITY_TOTALS))
 
         consume(run, Landing(spark, input_dir), "ticket_orders", update, batches, _UNUSED)
