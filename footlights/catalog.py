@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from footlights.plans import replays
+from footlights.plans import backfill, replays
 from footlights.plans.ads import export, search, social
 from footlights.plans.marts import incremental, order_state, rebuild, report_lines, retention
 from footlights.plans.models import buyers, city_models, estimates, forecast
@@ -29,10 +29,30 @@ from footlights.plans.reports import (
     reported_sales,
     sales_overview,
 )
-from footlights.plans.ticketing import events, facts, full_load, inventory, ledgers, lists, staging
+from footlights.plans.ticketing import (
+    events,
+    facts,
+    full_load,
+    inventory,
+    ledgers,
+    lists,
+    offline,
+    recovery,
+    staging,
+)
 from footlights.plans.uploads import mail, sales_plan, sheet_checks, sheets
 from footlights.sources import api_pages
-from footlights.streaming import ad_stats, order_changes, order_totals, raw_returns
+from footlights.streaming import (
+    ad_days,
+    ad_stats,
+    change_capture,
+    event_feed,
+    order_changes,
+    order_totals,
+    raw_returns,
+    sales_days,
+)
+from footlights.streaming import replays as stream_replays
 
 
 def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., DataFrame]]:
@@ -49,6 +69,7 @@ JOBS = _by_name(
     landing.raw_ad_stats_landing,
     raw_returns.raw_to_roi_refresh,
     full_load.ticketing_api_load,
+    offline.load_offline_folders,
     staging.orders_ingest,
     staging.orders_reject_report,
     facts.sales_daily_fact,
@@ -83,11 +104,16 @@ JOBS = _by_name(
     order_changes.stream_late_changes,
     order_totals.stream_daily_city_totals,
     order_totals.stream_event_totals,
+    change_capture.capture_changes,
+    sales_days.close_sales_days,
+    ad_days.close_ad_days,
+    event_feed.publish_event_changes,
     order_state.order_cdc_state,
     report_lines.sales_reports_compaction,
     rebuild.rebuild_sales_mart,
     rebuild.rebuild_ads_mart,
     rebuild.marts_backfill,
+    backfill.sources_backfill,
     incremental.refresh_sales_mart,
     incremental.refresh_ads_mart,
     retention.staging_retention,
@@ -114,6 +140,7 @@ REPORTS = _by_name(
     reported_sales.top_city_days,
     reported_sales.latest_loaded_reports,
     reported_sales.sales_combined,
+    order_sales.sales_in_window,
     order_sales.bi_sales_daily,
     order_sales.revenue_by_period,
     order_sales.named_period_totals,
@@ -172,4 +199,9 @@ REPORTS = _by_name(
     replays.ads_mart_rebuild,
     replays.sales_mart_incremental,
     replays.ads_mart_incremental,
+    recovery.interrupted_load_recovery,
+    stream_replays.stream_watermark_dedup,
+    stream_replays.stream_sales_day_close,
+    stream_replays.stream_ad_day_close,
+    stream_replays.stream_event_change_feed,
 )
