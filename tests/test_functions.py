@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from footlights.functions import json_values as J
 from footlights.functions import numbers, tags, times
 from footlights.functions.city_names import looks_like_city, standard_spelling
+from footlights.functions.deep_json import unfolded
 from footlights.functions.seat_maps import count_seats
 from footlights.functions.text import folded
 from footlights.operators.frames import constant_rows
@@ -170,4 +171,6 @@ def test_json_of_any_depth_is_valid_only_as_a_whole(spark, depth):
     # All but the first two are corrupted on purpose.
     cases = {nested('"[["'): 7, nested("[], {}", "[", "]"): 7, nested("tru"): None}
     cases |= dict.fromkeys([nested("1", closing="]}"), nested("1")[:-1], nested("1") + "]"])
-    assert_reads_json(spark, J.as_integer(J.field("document", "id")), cases)
+    parsed = J.with_document(texts(spark, cases), "text")
+    read = parsed.select(unfolded("text"), J.as_integer(J.field("document", "id")))
+    assert dict(read.collect()) == cases
