@@ -19,7 +19,8 @@ from footlights.llm.trie import ROOT, Trie
 
 MAX_EDITS = 2
 MAX_ENDING = 4
-MAX_TERM_LENGTH = 58
+# An automaton has the bits of one machine word.
+MAX_FUZZY_LENGTH = 58
 STEM_MARK = "*"
 
 _WALKERS = 1 << 17
@@ -34,21 +35,24 @@ class FuzzyLexicon:
     """Distinct terms, each of which matches the words within its `allowed_edits`.
 
     A term that ends in "*" is a stem. It allows no edits, and matches at distance 0 the words that
-    add an ending of up to MAX_ENDING characters to it.
+    add an ending of up to MAX_ENDING characters to it. A term of over MAX_FUZZY_LENGTH characters
+    allows no edits either.
     """
 
     def __init__(self, terms: Sequence[str]) -> None:
         paths = [term.removesuffix(STEM_MARK) for term in terms]
-        if not all(paths) or any(len(term) > MAX_TERM_LENGTH for term in terms):
-            raise ValueError(f"terms must have 1 to {MAX_TERM_LENGTH} characters")
-        trie = Trie(pa.array(paths, pa.string()))
+        if not all(paths):
+            raise ValueError("a term cannot be empty")
+        self._long = {term: n for n, term in enumerate(terms) if len(term) > MAX_FUZZY_LENGTH}
+        walked = [(number, term) for number, term in enumerate(terms) if term not in self._long]
+        trie = Trie(pa.array([paths[number] for number, _ in walked], pa.string()))
         self._children = trie.child_offsets()
         self._alphabet, self._letters = np.unique(trie.chars, return_inverse=True)
         self._terms, self._stems = np.full((2, len(trie)), -1)
         self._edits = np.array([allowed_edits(term) for term in terms], np.int64)
         # The lengths of the words that some term below each node can match.
         self._lengths = np.zeros(len(trie), np.int64)
-        for number, (node, term) in enumerate(zip(trie.terminals, terms, strict=True)):
+        for node, (number, term) in zip(trie.terminals, walked, strict=True):
             if term.endswith(STEM_MARK):
                 self._stems[node] = number
                 shortest, longest = len(term) - 1, len(term) - 1 + MAX_ENDING
@@ -66,13 +70,21 @@ class FuzzyLexicon:
         """The number of the word, the number of the term and the edit distance of every match."""
         lengths = np.minimum(pc.utf8_length(words).to_numpy(), 63)
         possible = np.flatnonzero(self._lengths[ROOT] >> lengths & 1)
-        found = [np.zeros((3, 0), np.int64)]
+        found = [self._long_matches(words, np.flatnonzero(lengths >= MAX_FUZZY_LENGTH))]
         for first in range(0, len(possible), self._words_at_once):
             some = possible[first : first + self._words_at_once]
             for word, term, distance in self._walk(words.take(some)):
                 found.append(np.stack([some[word], term, distance]))
         return tuple(np.concatenate(found, axis=1))
 
+    def _long_matches(self, words: pa.StringArray, numbers: np.ndarray) -> np.ndarray:
+        found = []
+        for number in numbers if self._long else ():
+            word = words[number].as_py()
+            stems = (word[: len(word) - ending] + STEM_MARK for ending in range(MAX_ENDING + 1))
+            found += [(number, self._long[term], 0) for term in self._long.keys() & {word, *stems}]
+        return np.array(found, np.int64).reshape(-1, 3).T
+
     def _walk(self, words: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         chars, lengths = code_points(words)
         letters = np.searchsorted(self._alphabet, chars)

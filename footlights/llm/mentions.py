@@ -6,20 +6,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footlights.llm.texts import Words
+from footlights.llm.arrays import owners, ranges
+from footlights.llm.texts import PUNCTUATION, Words
 
 QUOTE_WINDOW = 12
 CUE_WINDOW = 3
 
 OPENING_QUOTES = tuple("\"'“‘„‚«")
 CLOSING_QUOTES = tuple("\"'”’“‘»")
-# Words that introduce reported speech or a word as such, in English, German, French and Spanish.
-REPORTING_WORDS = (
-    *("said", "says", "wrote", "called", "quoted", "word", "words", "term", "insult", "slur"),
-    *("sagte", "schrieb", "nannte", "wort", "begriff"),
-    *("dit", "écrit", "traité", "mot", "terme"),
-    *("dijo", "escribió", "llamó", "palabra", "término"),
+# Words that introduce a word as such, in English, German, French and Spanish.
+NAMING_WORDS = (
+    *("called", "quoted", "word", "words", "term", "insult", "slur"),
+    *("nannte", "wort", "begriff"),
+    *("traité", "mot", "terme"),
+    *("llamó", "palabra", "término"),
 )
+# Verbs that report speech, and the speakers whose reported speech is still their own.
+SAYING_WORDS = ("said", "says", "wrote", "sagte", "schrieb", "dit", "écrit", "dijo", "escribió")
+OWN_VOICES = ("i", "we", "ich", "wir", "j'ai", "j’ai")
 # Forms of "you" in the same languages.
 ADDRESSING_WORDS = (
     *("you", "your", "you're", "you’re"),
@@ -27,47 +31,87 @@ ADDRESSING_WORDS = (
     *("tu", "toi", "vous"),
     *("tú", "eres", "usted"),
 )
+# Marks that may join two words without a space, but may also stand for a letter.
+_JOINTS = r",.;:!?/\\|()\[\]{}<>=+_…–—-"
 
 
 class Contexts:
-    """The terms of some texts, and the surroundings of any word by its place in `terms.codes`.
+    """The terms of some texts, and the surroundings of any of them by its place in `terms.codes`.
 
-    No window reaches into another text.
+    A word with marks inside gives its pieces and then itself. No window reaches into another text.
     """
 
     def __init__(self, texts: pa.StringArray) -> None:
-        words = Words.of(texts)
-        self.terms = words.folded()
+        spaced = Words.of(texts)
+        words, self.word_counts = _with_pieces(spaced), spaced.counts
+        self.terms = terms = words.folded()
         bare = pc.utf8_trim(words.vocabulary, "()[].,;:!?…")
         first, last = pc.utf8_slice_codeunits(bare, 0, 1), pc.utf8_slice_codeunits(bare, -1)
         self._openers = _places(first, OPENING_QUOTES, words)
         self._closers = _places(last, CLOSING_QUOTES, words)
-        self._reporting = _places(self.terms.vocabulary, REPORTING_WORDS, self.terms)
-        self._addressing = _places(self.terms.vocabulary, ADDRESSING_WORDS, self.terms)
+        self._naming = _places(terms.vocabulary, NAMING_WORDS, terms)
+        self._addressing = _places(terms.vocabulary, ADDRESSING_WORDS, terms)
+        saying, own = (_places(terms.vocabulary, cue, terms) for cue in (SAYING_WORDS, OWN_VOICES))
+        self._saying = saying[~np.isin(saying - 1, own) | np.isin(saying, terms.offsets)]
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.terms.offsets, places, side="right") - 1
 
-    def is_quoted(self, places: np.ndarray) -> np.ndarray:
-        """Between nearby quotation marks, or just after a reporting word with no "you" around."""
-        starts, ends = self._window(places, QUOTE_WINDOW)
-        opened, closed = _last(self._openers, places), _last(self._closers, places - 1)
-        closes = _last(self._closers, ends - 1) >= places
-        in_marks = (opened >= starts) & (opened > closed) & closes
-        reported = _last(self._reporting, places - 1) >= self._window(places, CUE_WINDOW)[0]
-        return in_marks | reported & ~self.is_addressed(places)
+    def quotation(self, places: np.ndarray) -> np.ndarray:
+        """How surely each term is only quoted, from 0 to 1.
+
+        Quotation marks and naming words make it sure, and reported speech less so with each word
+        between. Near a "you" only marks count, and less as they enclose over half of the text.
+        """
+        starts, is_addressed = self._window(places, CUE_WINDOW)[0], self.is_addressed(places)
+        said = _last(self._saying, places - 1)
+        reported = np.where(said >= starts, 1 - (places - said - 1) / CUE_WINDOW, 0)
+        cued = np.maximum(reported, _last(self._naming, places - 1) >= starts) * ~is_addressed
+        marked = self._is_in_marks(places).astype(float)
+        aimed = np.flatnonzero(marked * is_addressed)
+        marked[aimed] = np.minimum(1, 2 * (1 - self._quoted_shares(self.text_of(places[aimed]))))
+        return np.maximum(marked, cued)
 
     def is_addressed(self, places: np.ndarray) -> np.ndarray:
         """Within a few words of a form of "you"."""
         starts, ends = self._window(places, CUE_WINDOW)
         return _last(self._addressing, ends - 1) >= starts
 
+    def _is_in_marks(self, places: np.ndarray) -> np.ndarray:
+        starts, ends = self._window(places, QUOTE_WINDOW)
+        opened, closed = _last(self._openers, places), _last(self._closers, places - 1)
+        return (opened >= starts) & (opened > closed) & (_last(self._closers, ends - 1) >= places)
+
+    def _quoted_shares(self, texts: np.ndarray) -> np.ndarray:
+        distinct, number = np.unique(texts, return_inverse=True)
+        counts = self.terms.counts[distinct]
+        in_marks = self._is_in_marks(ranges(self.terms.offsets[distinct], counts))
+        return (np.bincount(owners(counts), in_marks) / counts)[number]
+
     def _window(self, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         texts, offsets = self.text_of(places), self.terms.offsets
         starts = np.maximum(places - width, offsets[texts])
         return starts, np.minimum(places + width + 1, offsets[texts + 1])
 
 
+def _with_pieces(words: Words) -> Words:
+    joined = pc.match_substring_regex(words.vocabulary, f"[{_JOINTS}][^{_JOINTS}]")
+    joined = joined.to_numpy(zero_copy_only=False)
+    pieces = pc.split_pattern_regex(words.vocabulary.filter(joined), f"[{_JOINTS}]+")
+    pieces = Words.of(pc.binary_join(pieces, " "))
+    has_term = pc.utf8_length(pc.utf8_trim(pieces.vocabulary, PUNCTUATION)).to_numpy() > 0
+    places = np.flatnonzero(joined[words.codes])
+    whole = (np.cumsum(joined) - 1)[words.codes[places]]
+    counts = (pieces.counts * (pieces.totals(has_term[pieces.codes]) > 1))[whole]
+    added = pieces.codes[ranges(pieces.offsets[whole], counts)] + len(words.vocabulary)
+    before = np.repeat(places, counts)
+    return Words(
+        pa.concat_arrays([words.vocabulary, pieces.vocabulary]),
+        np.insert(words.codes, before, added),
+        words.offsets + np.searchsorted(before, words.offsets),
+    )
+
+
 def _places(values: pa.StringArray, wanted: tuple[str, ...], words: Words) -> np.ndarray:
     """-1, and then the places of the words whose entry in `values` is wanted."""
     is_wanted = pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)

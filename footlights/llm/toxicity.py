@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footlights.llm.arrays import offsets_of, scramble, sigmoid
-from footlights.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LENGTH, FuzzyLexicon
+from footlights.llm.fuzzy_lexicon import MAX_EDITS, FuzzyLexicon
 from footlights.llm.mentions import Contexts
 from footlights.llm.scratch import Workspace
 from footlights.llm.texts import WordMemo, Words, bounded, id_and_text, shingle_sets, whole_text
@@ -103,7 +103,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows that score below `threshold`, unchanged, with all their columns and no shuffle."""
+    """The rows that score below `threshold`, unchanged, with all their columns and no shuffle.
+
+    Null and empty texts stay, long ones are read whole, and a score equal to `threshold` goes. Rows
+    are judged one by one, so repeated rows fare alike. An empty table stays empty.
+    """
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -133,11 +137,12 @@ class _Scorer:
 
     def __call__(self, texts: pa.StringArray) -> dict[str, np.ndarray]:
         contexts, model = Contexts(texts), self._model
-        codes, words = contexts.terms.codes, contexts.terms.counts
+        codes, words = contexts.terms.codes, contexts.word_counts
         weights = self._weight_of(contexts.terms.vocabulary).to_numpy()
         hits = np.flatnonzero((weights > 0)[codes])
-        text, is_quoted = contexts.text_of(hits), contexts.is_quoted(hits)
-        factors = np.where(is_quoted, model.quotation_weight, 1 + contexts.is_addressed(hits))
+        text, quotation = contexts.text_of(hits), contexts.quotation(hits)
+        is_quoted, as_abuse = quotation == 1, 1 + contexts.is_addressed(hits)
+        factors = quotation * model.quotation_weight + (1 - quotation) * as_abuse
         # One piece of evidence per text and word, and one for all of a text's quotations.
         kinds, kind = np.unique(text << 32 | (codes[hits] + 1) * ~is_quoted, return_inverse=True)
         strongest = np.zeros(len(kinds))
@@ -207,7 +212,7 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         contexts = Contexts(batch["text"])
         terms = contexts.terms
-        is_used = ~contexts.is_quoted(np.arange(len(terms.codes)))
+        is_used = contexts.quotation(np.arange(len(terms.codes))) < 1
         used = Words(terms.vocabulary, terms.codes[is_used], offsets_of(is_used)[terms.offsets])
         codes, texts, _ = used.postings()
         is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[texts]
@@ -222,7 +227,7 @@ def _lexicon(counts: DataFrame, known_terms: Iterable[str]) -> ToxicityModel:
     """Pick the terms from the documents that each word is in, and weigh their near spellings."""
     totals = (F.zeroifnull(F.sum(label)) + 1 for label in ("toxic", "clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
-    is_tested = (toxic + clean >= _MIN_DOCUMENTS) & F.length("word").between(1, MAX_TERM_LENGTH)
+    is_tested = (toxic + clean >= _MIN_DOCUMENTS) & (F.col("word") != "")
     tested, all_toxic, all_clean = counts.agg(F.count_if(is_tested), *totals).first()
     base_rate = all_toxic / (all_toxic + all_clean)
     odds = (toxic + base_rate) / (clean + 1 - base_rate)

@@ -3,6 +3,7 @@
 The insults, and the sentences around them, are made up for the tests.
 """
 
+import math
 import random
 
 import pyarrow as pa
@@ -81,6 +82,14 @@ def test_quotation_is_told_from_abuse(spark):
         'an "unclosed mark and a grobnik': 8,
         'or" he said': 0,
         "grobnik": 8,
+        "shut up,grobnik": 8,
+        "you—grobnik": 16,
+        "a gro!nik": 4,
+        'the note:"shut up,grobnik" was removed': 0.8,
+        "I said shut up grobnik": 8,
+        "they said grobnik": 0.8,
+        "they said shut up grobnik": 5.6,
+        '"you grobnik" ' * 150: 16,
     }
     found = scored(spark, expected, MODEL)
     assert [row.evidence for row in found] == pytest.approx(list(expected.values()))
@@ -112,6 +121,29 @@ def test_every_term_that_the_labels_support_is_learned(spark):
     assert [row.n_hits for row in scored(spark, [terms[0], terms[-1]], model)] == [1, 1]
 
 
+def test_very_long_terms_are_learned_and_matched_exactly(spark):
+    term, stem = "grobnik" * 14 + "ly", "zlubb" * 20
+    texts = [f"{n} {term}" for n in range(10)] + ["a fine day"] * 200
+    docs = documents(spark, enumerate(texts))
+    model = learn_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 10) toxic"), [f"{stem}*"])
+    found = scored(spark, [term, term[:-1], f"{stem}ed", f"{stem}ington"], model)
+    assert [row.n_hits for row in found] == [1, 0, 1, 0]
+
+
+def test_scores_equal_a_plain_comparison_of_every_word_with_every_term(spark):
+    rng = random.Random(8)
+    choices = ["grobnik", "Grobnik!", "gr0bnik", "grbnk", "grobnic", "you", *"abcdefghijklmnop"]
+    texts = [" ".join(rng.choices(choices, k=rng.randrange(15))) for _ in range(300)]
+    for text, row in zip(texts, scored(spark, texts, MODEL), strict=True):
+        words, strongest = text.lower().replace("!", "").split(), {}
+        for place, word in enumerate(words):
+            if word != "grobnic" and (edits := edit_distance(word, "grobnik")) <= 2:
+                aimed = "you" in words[max(0, place - 3) : place + 4]
+                strongest[word] = max(strongest.get(word, 0), (8, 4, 1)[edits] * (1 + aimed))
+        odds = math.exp(-5) * (1 + sum(strongest.values())) ** 3.2
+        assert row.score == pytest.approx(odds / (1 + odds))
+
+
 def test_a_known_stem_catches_its_forms_without_any_toxic_label(spark):
     docs = documents(spark, enumerate(["a fine day", "another fine day"]))
     model = learn_toxicity(docs, docs.selectExpr("doc_id", "0 AS toxic"), known_terms=["Zlubb*"])
