@@ -61,12 +61,16 @@ def measure(docs: DataFrame) -> DataFrame:
     return stored(docs.select(_doc_id(), _source(), size, row_identity()), "sizes")
 
 
-def source_sizes(sized: DataFrame) -> dict[Source, int]:
-    """The words of each source, in order of code points. Null is a source too, and comes last."""
+def source_sizes(sized: DataFrame, max_sources: int = MAX_SOURCES) -> dict[Source, int]:
+    """The words of each source, in order of code points. Null is a source too, and comes last.
+
+    The plan of a mix has a row per source, which is collected and broadcast. More than
+    `max_sources` are refused, never dropped; raise it as far as the application's memory allows.
+    """
     totals = sized.groupBy("source").agg(F.sum("size")).orderBy(F.asc_nulls_last("source"))
-    sizes = dict(totals.limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"a mix can weigh at most {MAX_SOURCES} sources; group them first")
+    sizes = dict(totals.limit(max_sources + 1).collect())
+    if len(sizes) > max_sources:
+        raise ValueError(f"there are over {max_sources} sources; group them or raise max_sources")
     return sizes
 
 
@@ -226,7 +230,7 @@ def _cutoffs(sized: DataFrame, needs: Mapping[Source, float], seed: int) -> dict
 
 
 def with_source_row(rows: DataFrame, schema: str, per_source: Sequence[tuple]) -> DataFrame:
-    """Join the one row that each source has; there are at most MAX_SOURCES of those."""
+    """Join the one row that each source has; `source_sizes` has bounded their number."""
     sources = constant_rows(rows.sparkSession, schema, per_source).withColumnRenamed("source", "of")
     return rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of")))
 

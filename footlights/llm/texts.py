@@ -152,12 +152,8 @@ def shingle_sets(texts: pa.StringArray, width: int) -> list[np.ndarray]:
 
 def word_count(text: Column) -> Column:
     """The number of words of a text; 0 for null."""
-
-    @F.arrow_udf("long")
-    def count_words(texts: pa.Array) -> pa.Array:
-        return pa.array([len(text.as_py().split()) for text in texts], pa.int64())
-
-    return count_words(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
+    words = F.regexp_count(text.cast("string"), F.lit(r"[^\x20\x09-\x0D]+"))
+    return F.zeroifnull(words).cast("long")
 
 
 class WordMemo:

@@ -87,7 +87,29 @@ def test_the_query_takes_half_as_much_again(spark, corpus_dir):
     assert sum(row.taken for row in found) == pytest.approx(1.5 * sum(r.size for r in found), 0.02)
 
 
+def test_the_number_of_sources_is_a_parameter(spark):
+    sized = spark.range(100_001).selectExpr("string(id) AS source", "1 AS size")
+    assert len(mixing.source_sizes(sized, max_sources=200_000)) == 100_001
+    with pytest.raises(ValueError, match="max_sources"):
+        mixing.source_sizes(sized)
+
+
+def plain_targets(sizes):
+    names = sorted(sizes, key=lambda source: (source is None, source))
+    weights, full = {source: (5, 2, 1)[n % 3] for n, source in enumerate(names)}, {}
+    while True:
+        rest = 1.5 * sum(sizes.values()) - sum(full.values())
+        sharing = {source: weight for source, weight in weights.items() if source not in full}
+        shares = {source: rest * w / sum(sharing.values()) for source, w in sharing.items()}
+        over = {s: 2 * sizes[s] for s, share in shares.items() if share > 2 * sizes[s]}
+        if not over:
+            return full | shares
+        full |= over
+
+
 def assert_near_targets(found):
+    targets = plain_targets({row.source: row.source_size for row in found})
+    assert {row.source: row.target for row in found} == pytest.approx(targets)
     by_source = defaultdict(list)
     for row in found:
         by_source[row.source].append(row)
