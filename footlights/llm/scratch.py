@@ -8,18 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footlights.session import scratch_dir
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_ROW_BY_ROW = {
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+}
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str, large_rows: bool = False) -> DataFrame:
     """Write `rows` and read them back. Spark may then drop the shuffle files behind them."""
-    spark = rows.sparkSession
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    spark, settings = rows.sparkSession, _SHUFFLE_CLEANUP | (_ROW_BY_ROW if large_rows else {})
+    former = {name: spark.conf.get(name) for name in settings}
+    # A value that is already in force may be another thread's to take back.
+    former = {name: value for name, value in former.items() if value != settings[name]}
     try:
+        for name in former:
+            spark.conf.set(name, settings[name])
         rows.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        for name, value in former.items():
+            spark.conf.set(name, value)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -36,9 +44,12 @@ class Workspace:
         self._folder = scratch_dir(spark, label)
         self._numbers = count()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once, for use inside the block."""
-        return _written(rows, f"{self._folder}/{next(self._numbers)}")
+    def keep(self, rows: DataFrame, large_rows: bool = False) -> DataFrame:
+        """Compute `rows` once, for use inside the block.
+
+        With `large_rows`, their input has rows of megabytes, which tasks must read one at a time.
+        """
+        return _written(rows, f"{self._folder}/{next(self._numbers)}", large_rows)
 
     def __enter__(self) -> Workspace:
         return self
