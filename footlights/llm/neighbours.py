@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine: one small-world graph per shard, results merged.
 
-Rows are dealt by a hash of id and vector into shards of bounded size, so a much repeated vector or
-id spreads over all of them. Within a shard, equal vectors are one node. The index is a table with
-one row per shard, which can be saved and searched again. Queries visit every shard in blocks.
+Each row goes to the cell of its nearest centroid. A cell that is too large for one shard is split
+by a hash of id and vector, so a much repeated vector or id overfills none. Within a shard, equal
+vectors are one node. The index is a table with one row per shard, which can be saved and searched
+again. A query visits the shards of its nearest cells only; `cells.Routing` says how many.
 
 A row takes no part if its vec_id is null, or its embedding is null, empty, zero, or holds a null or
 non-finite component. Vectors are compared only with those of the same length.
@@ -10,48 +11,82 @@ non-finite component. Vectors are compared only with those of the same length.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footlights.llm.arrays import offsets_of, ranges, runs
+from footlights.llm.cells import Routing, cells_by_nearness, fit_cells, home_cells
 from footlights.llm.small_world import Graph
+from footlights.llm.vectors import by_dimension, norms, scaled_rows, units, with_direction
 
 SHARD_SIZE = 8192
 DEGREE = 16
 BUILD_BEAM = 64
 SEARCH_BEAM = 96
 
+_SHARD_VALUES = 1 << 23
 _QUERY_BLOCK = 512
-# The arrays are stored as raw bytes: vectors as doubles, neighbours as 32-bit and the rest as
-# 64-bit integers. Node n stands for ids[id_offsets[n]:id_offsets[n + 1]].
+_SHARD = ("dimension", "cell", "part")
+_VECTORS = "vec_id long, vector array<double>, dimension int"
+# The arrays are stored as raw bytes: vectors as doubles, the centroid as floats, neighbours as
+# 32-bit and the rest as 64-bit integers. Node n stands for ids[id_offsets[n]:id_offsets[n + 1]].
 _INDEX = (
-    "dimension int, shard long, degree int, "
-    "vectors binary, neighbours binary, ids binary, id_offsets binary"
+    "dimension int, cell long, part long, degree int, probes long, distinct_ids long, "
+    "centroid binary, vectors binary, neighbours binary, ids binary, id_offsets binary"
 )
 _FOUND = "query_id long, vec_id long, score double"
 
 
 def build_index(
-    vectors: DataFrame, shard_size: int = SHARD_SIZE, degree: int = DEGREE, beam: int = BUILD_BEAM
+    vectors: DataFrame,
+    shard_size: int = SHARD_SIZE,
+    degree: int = DEGREE,
+    beam: int = BUILD_BEAM,
+    routing: Routing = Routing(),
 ) -> DataFrame:
     """One row per shard, with the graph of its rows of `vectors` (vec_id, embedding).
 
-    Other columns are ignored, a repeated row counts once, and an empty table gives no shards.
+    Every row is indexed. A shard has up to about `shard_size` rows, or fewer if their vectors would
+    pass 64 MB. Other columns are ignored, a repeated row counts once, and an empty table gives no
+    shards.
     """
     if degree < 2:
         raise ValueError("degree must be at least 2")
-
-    def build(rows: pa.Table) -> pa.Table:
-        return _build_shard(rows, degree, beam)
-
-    shards = _dealt(_usable(vectors), shard_size, "shard").repartition("dimension", "shard")
+    spark, rows = vectors.sparkSession, with_direction(vectors)
+    counts = dict(rows.groupBy("dimension").count().collect())
+
+    def shards_for(dimension: int, count: int) -> int:
+        return math.ceil(max(count / shard_size, count * dimension / _SHARD_VALUES))
+
+    wanted = {dimension: shards_for(dimension, count) for dimension, count in counts.items()}
+    fitted, probes = fit_cells(rows, counts, wanted, routing)
+    centroids = spark.sparkContext.broadcast(fitted)
+    placed = rows.mapInArrow(partial(_placed, centroids), f"{_VECTORS}, cell long")
+    # One row per cell, and the sample bounds their number.
+    sizes = placed.groupBy("dimension", "cell").count().collect()
+    splits = [(dimension, cell, shards_for(dimension, count)) for dimension, cell, count in sizes]
+    layout = spark.createDataFrame(splits, "dimension int, cell long, parts long")
+    dealt = placed.join(F.broadcast(layout), ["dimension", "cell"], "left")
+    dealt = dealt.withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("vec_id", "vector"), "parts")))
+
+    def build(shard: pa.Table) -> pa.Table:
+        dimension, cell = shard["dimension"][0].as_py(), shard["cell"][0].as_py()
+        centroid = centroids.value[dimension][cell]
+        return _build_shard(shard, centroid, probes[dimension], degree, beam)
+
+    tasks = max(1, sum(parts for *_, parts in splits))
     # Repeated rows go before a shard is loaded into memory, without a shuffle of their own.
-    return shards.distinct().groupBy("dimension", "shard").applyInArrow(build, _INDEX)
+    distinct = dealt.drop("parts").repartition(tasks, *_SHARD).distinct()
+    return distinct.groupBy(*_SHARD).applyInArrow(build, _INDEX)
 
 
 def search_index(
@@ -63,15 +98,11 @@ def search_index(
     vec_id. A query never finds its own id, and finds all other rows if there are fewer than `k`.
     The index is read twice, so pass a stored one.
     """
-    blocks = _dealt(_usable(queries), _QUERY_BLOCK, "block").groupBy("dimension", "block")
-    blocks = blocks.agg(F.collect_set(F.struct("vec_id", "vector")).alias("queries"))
-    shards = F.sequence(F.lit(0), _per_dimension(index, F.max("shard")))
-    visits = blocks.select("dimension", F.explode(shards).alias("shard"), "queries")
-    # Each task gets a shard's graph first and then streams the blocks of queries past it.
+    # Each task gets a shard's graph first and then streams its queries past it.
     found = (
-        index.unionByName(visits, allowMissingColumns=True)
-        .repartition("dimension", "shard")
-        .sortWithinPartitions("dimension", "shard", F.col("degree").isNull())
+        index.unionByName(shard_visits(index, queries, k), allowMissingColumns=True)
+        .repartition(*_SHARD)
+        .sortWithinPartitions(*_SHARD, F.col("degree").isNull())
         .mapInArrow(partial(_search, k, max(beam, k + 1)), _FOUND)
     )
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -79,57 +110,68 @@ def search_index(
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>").alias("vector")
-    is_finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return (
-        vectors.select(F.col("vec_id").cast("long"), vector)
-        .where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
-        .withColumn("dimension", F.size("vector"))
-    )
-
-
-def _dealt(vectors: DataFrame, size: int, name: str) -> DataFrame:
-    """Add a column that deals the vectors of each dimension into groups of about `size`."""
-    groups = _per_dimension(vectors, F.ceil(F.count("*") / size))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id", "vector"), groups))
-
-
-def _per_dimension(rows: DataFrame, figure: Column) -> Column:
-    """A figure of each of the few dimensions as a constant, so that no join has them as its key."""
-    pairs = rows.groupBy("dimension").agg(figure).collect()
-    figures = F.create_map(*(F.lit(value).cast("long") for pair in pairs for value in pair))
-    return figures.cast("map<int, long>")[F.col("dimension")]
-
+def shard_visits(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """Each query once for every shard (dimension, cell, part) in which it is searched.
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """The vectors as rows, each scaled by a power of two: that is exact and rules out overflow."""
-    rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-
-
-def _norms(rows: np.ndarray) -> np.ndarray:
-    return np.sqrt((rows * rows).sum(axis=-1))
-
-
-def _units(rows: np.ndarray) -> np.ndarray:
-    return (rows / _norms(rows)[:, None]).astype(np.float32)
-
-
-def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
-    distinct, nth = np.unique(_matrix(rows["vector"].combine_chunks()), axis=0, return_inverse=True)
+    If its nearest cells are small, a query goes on to the first that is sure to give `k` results.
+    """
+    figures = (F.max(name).alias(name) for name in ("centroid", "probes", "distinct_ids", "part"))
+    cells = defaultdict(list)
+    for cell in sorted(index.groupBy("dimension", "cell").agg(*figures).collect()):
+        cells[cell.dimension].append(cell.asDict())
+    tables = {dimension: pa.Table.from_pylist(rows) for dimension, rows in cells.items()}
+    route = partial(_routed, index.sparkSession.sparkContext.broadcast(tables), k)
+    known = with_direction(queries).where(F.col("dimension").isin(list(tables)))
+    routed = known.mapInArrow(route, f"{_VECTORS}, visits array<struct<cell: long, last: long>>")
+    parts = F.explode(F.sequence(F.lit(0), "last")).alias("part")
+    return routed.select("*", F.inline("visits")).select(*known.columns, "cell", parts)
+
+
+def _placed(centroids: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for dimension, rows in by_dimension(batches, SHARD_SIZE):
+        homes = home_cells(units(scaled_rows(rows["vector"])), centroids.value[dimension])
+        yield rows.append_column("cell", pa.array(homes))
+
+
+def _routed(
+    tables: Broadcast, k: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for dimension, rows in by_dimension(batches, _QUERY_BLOCK):
+        cells = tables.value[dimension]
+        centroids = np.frombuffer(b"".join(cells["centroid"].to_pylist()), np.float32)
+        queries = units(scaled_rows(rows["vector"]))
+        order = cells_by_nearness(queries, centroids.reshape(-1, dimension))
+        suffices = cells["distinct_ids"].to_numpy()[order] > k
+        suffices[:, -1] = True
+        reach = np.clip(cells["probes"][0].as_py(), suffices.argmax(axis=1) + 1, len(cells))
+        visited = order[np.arange(len(cells)) < reach[:, None]]
+        fields = [cells[name].to_numpy()[visited] for name in ("cell", "part")]
+        visits = pa.StructArray.from_arrays(fields, ["cell", "last"])
+        yield rows.append_column("visits", pa.ListArray.from_arrays(offsets_of(reach), visits))
+
+
+def _build_shard(
+    rows: pa.Table, centroid: np.ndarray, probes: int, degree: int, beam: int
+) -> pa.Table:
+    matrix = scaled_rows(rows["vector"].combine_chunks())
+    distinct, nth = np.unique(matrix, axis=0, return_inverse=True)
     order = np.random.default_rng(0).permutation(len(distinct))
     vectors, nodes = distinct[order], np.argsort(order)[nth.ravel()]
     nodes, ids = np.unique([nodes, rows["vec_id"].to_numpy()], axis=1)
+    figures = {
+        "degree": pa.array([degree], pa.int32()),
+        "probes": [probes],
+        "distinct_ids": [len(np.unique(ids))],
+    }
     arrays = {
+        "centroid": centroid,
         "vectors": vectors,
-        "neighbours": Graph.build(_units(vectors), degree, beam).neighbours,
+        "neighbours": Graph.build(units(vectors), degree, beam).neighbours,
         "ids": ids,
         "id_offsets": offsets_of(runs(nodes)[1]),
     }
-    keys = {"dimension": rows["dimension"][:1], "shard": rows["shard"][:1]}
     stored = {name: [values.tobytes()] for name, values in arrays.items()}
-    return pa.table(keys | {"degree": pa.array([degree], pa.int32())} | stored)
+    return pa.table({name: rows[name][:1] for name in _SHARD} | figures | stored)
 
 
 class _Shard:
@@ -140,15 +182,15 @@ class _Shard:
         self._ids = np.frombuffer(row["ids"], np.int64)
         self._id_offsets = np.frombuffer(row["id_offsets"], np.int64)
         neighbours = np.frombuffer(row["neighbours"], np.int32)
-        self._graph = Graph(_units(self._vectors), neighbours, row["degree"])
+        self._graph = Graph(units(self._vectors), neighbours, row["degree"])
 
-    def nearest(self, block: pa.StructArray, k: int, beam: int) -> pa.RecordBatch:
-        query_ids, queries = block.field("vec_id").to_numpy(), _matrix(block.field("vector"))
-        beams, found = self._graph.search(_units(queries), beam), []
+    def nearest(self, block: pa.RecordBatch, k: int, beam: int) -> pa.RecordBatch:
+        query_ids, queries = block["vec_id"].to_numpy(), scaled_rows(block["vector"])
+        beams, found = self._graph.search(units(queries), beam), []
         for query_id, query, nodes in zip(query_ids, queries, beams, strict=True):
             nodes = nodes[nodes >= 0]
             near = self._vectors[nodes]
-            cosines = (near * query).sum(axis=1) / (_norms(near) * _norms(query))
+            cosines = (near * query).sum(axis=1) / (norms(near) * norms(query))
             # A node's ids tie, so only its least k + 1 can be among the nearest.
             counts = np.minimum(self._id_offsets[nodes + 1] - self._id_offsets[nodes], k + 1)
             ids, scores = self._ids[ranges(self._id_offsets[nodes], counts)], cosines.repeat(counts)
@@ -161,10 +203,14 @@ class _Shard:
 
 def _search(k: int, beam: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     shard = loaded = None
-    for batch in batches:
-        for nth in range(len(batch)):
-            row = batch.drop_columns("queries").slice(nth, 1).to_pylist()[0]
-            if row["degree"] is not None:
-                shard, loaded = _Shard(row), (row["dimension"], row["shard"])
-            elif loaded == (row["dimension"], row["shard"]):
-                yield shard.nearest(batch["queries"][nth].values, k, beam)
+    for batch in filter(len, batches):
+        is_graph = batch["degree"].is_valid().to_numpy(zero_copy_only=False)
+        keys = np.stack([*(batch[name].to_numpy() for name in _SHARD), is_graph], axis=1)
+        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for start, end in pairwise([0, *changes.tolist(), len(batch)]):
+            rows, key = batch.slice(start, end - start), keys[start, :-1].tolist()
+            if is_graph[start]:
+                shard, loaded = _Shard(rows.to_pylist()[0]), key
+            elif key == loaded:
+                for first in range(0, len(rows), _QUERY_BLOCK):
+                    yield shard.nearest(rows.slice(first, _QUERY_BLOCK), k, beam)

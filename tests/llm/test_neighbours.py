@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from footlights.llm.neighbours import build_index, search_index
+from footlights.llm.cells import Routing
+from footlights.llm.neighbours import build_index, search_index, shard_visits
 from footlights.llm.queries import nearest_neighbours, table
 from footlights.llm.scratch import stored
 from footlights.llm.small_world import Graph
@@ -82,3 +83,33 @@ def test_a_much_used_id_does_not_overfill_a_shard(spark):
     vectors = spark.createDataFrame(rows * 2, SCHEMA)
     entries = [len(shard.ids) // 8 for shard in build_index(vectors, shard_size=200).collect()]
     assert sum(entries) == 600 and max(entries) <= 200
+
+
+def clustered(clusters):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(clusters, 24))[rng.integers(clusters, size=60 * clusters)]
+    return centres + 0.1 * rng.normal(size=centres.shape)
+
+
+@pytest.mark.parametrize("clusters", [30, 120])
+def test_queries_among_clusters_visit_few_shards_however_many_there_are(spark, clusters):
+    matrix = clustered(clusters)
+    vectors = spark.createDataFrame(list(enumerate(matrix.tolist())), SCHEMA)
+    index = stored(build_index(vectors, 300, routing=Routing(sample_values=40_000)), "index")
+    queries = vectors.where("vec_id % 50 = 0")
+    assert sum(shard.distinct_ids for shard in index.collect()) == len(matrix)
+    assert index.count() >= clusters / 5
+    assert shard_visits(index, queries, 5).count() <= 4 * queries.count()
+    assert_close_to_brute_force(search_index(index, queries, 5).collect(), matrix, 5)
+
+
+def test_full_coverage_visits_every_shard(spark):
+    vectors = spark.createDataFrame(list(enumerate(clustered(10).tolist())), SCHEMA)
+    index = stored(build_index(vectors, 100, routing=Routing(coverage=1)), "index")
+    assert shard_visits(index, vectors.where("vec_id = 0"), 5).count() == index.count() >= 6
+
+
+def test_a_query_goes_on_to_further_cells_until_it_has_enough_results(spark):
+    rows = [*enumerate(clustered(5).tolist()), (900, [1.0, 0.0]), (901, [1.0, 1.0])]
+    found = search(spark, rows, [0, 900], 400, shard_size=60)
+    assert tuples(found.groupBy("query_id").count()) == [(0, 299), (900, 1)]
