@@ -7,6 +7,8 @@
 3. A star settles its bucket if it leaves the members connected. Otherwise two members might be
    close to each other but not to the centre. Those members are regrouped by their rarest shared
    shingles, which loses no link among them, and more stars are drawn until each bucket is settled.
+   The full sets of a pair are compared at most once, and only if their narrow parity bitmaps leave
+   a link possible.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footlights.llm.arrays import offsets_of
+from footlights.llm.bitmaps import least_difference, parity_bitmaps
 from footlights.llm.minhash import band_keys, signatures
 from footlights.llm.scratch import Workspace, stored
 from footlights.llm.texts import bounded, id_and_text, shingle_sets
@@ -30,7 +33,7 @@ from footlights.operators.joins import lookup
 
 _CENTRE_GROWTH = 32
 _SKETCHES = "doc_id long, size long, digest binary, buckets array<long>"
-_SETS = "node long, shingles array<long>"
+_SETS = "node long, shingles array<long>, bitmap array<long>"
 _MEMBER = ("bucket", "node", "size", "pull", "label", "reach")
 
 
@@ -100,8 +103,9 @@ def _connect(stars: DataFrame, sets: DataFrame, percent: int, space: Workspace)
     sizes = F.col("size"), F.col("centre.size")
     rays = stars.where("node <> centre.node")
     edges = rays.where(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
-    links = space.keep(_confirmed(edges.selectExpr("node", "centre.node AS other"), sets, percent))
-    roots = _roots(links)
+    edges = space.keep(edges.selectExpr("node", "centre.node AS other").distinct())
+    tried = edges.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+    roots = _roots(space.keep(_confirmed(edges, sets, percent)))
 
     rays = _renamed(rays.withColumn("label", F.col("node")), "label", roots)
     is_mixed = (F.min("label") != F.max("label")).alias("is_mixed")
@@ -118,7 +122,9 @@ def _connect(stars: DataFrame, sets: DataFrame, percent: int, space: Workspace)
         is_drawn = F.pmod(F.xxhash64("node", F.lit(centres)), F.col("crowd")) < centres - 1
         is_settled = F.col("outsiders") <= centres
         is_centre = F.col("is_smallest") | is_drawn | (F.col("is_apart") & is_settled)
-        edges = _star_edges(members, members.where(is_centre))
+        edges = _plausible(_star_edges(members, members.where(is_centre)), sets, percent)
+        edges = space.keep(edges.join(tried, ["node", "other"], "left_anti"))
+        tried = tried.unionByName(edges.select("node", "other"))
         links = space.keep(_confirmed(edges, sets, percent))
         members = members.where(~is_centre & ~is_settled).select(*_MEMBER)
         has_members, centres = not members.isEmpty(), centres * _CENTRE_GROWTH
@@ -177,10 +183,20 @@ def _star_edges(members: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
+def _plausible(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The distinct edges, but for those whose bitmaps prove that their sets differ too much."""
+    ends = sets.select("node", "size", "bitmap")
+    others = ends.toDF("other", "other_size", "other_bitmap")
+    both = lookup(lookup(edges.distinct(), ends, "node"), others, "other")
+    allowed = (F.col("size") + F.col("other_size")) * (100 - percent)
+    difference = least_difference(F.col("bitmap"), F.col("other_bitmap"))
+    return both.where(difference * (100 + percent) <= allowed).select(edges.columns)
+
+
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The distinct edges (node, other) whose full sets are similar enough."""
+    """The edges (node, other) whose full sets are similar enough."""
     sets = sets.select("node", "shingles")
-    both = lookup(lookup(edges.distinct(), sets, "node"), sets.toDF("other", "others"), "other")
+    both = lookup(lookup(edges, sets, "node"), sets.toDF("other", "others"), "other")
     overlap = _size(F.array_intersect("shingles", "others"))
     is_similar = overlap * (100 + percent) >= (_size("shingles") + _size("others")) * percent
     return both.where(is_similar).select(edges.columns)
@@ -220,4 +236,5 @@ def _sets(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         sets = shingle_sets(batch["text"], width)
         offsets = offsets_of([len(members) for members in sets])
         shingles = pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-        yield pa.record_batch([batch["doc_id"], shingles], ["node", "shingles"])
+        columns = [batch["doc_id"], shingles, parity_bitmaps(sets)]
+        yield pa.record_batch(columns, ["node", "shingles", "bitmap"])

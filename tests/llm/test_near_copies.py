@@ -6,7 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from footlights.llm import near_copies
 from footlights.llm.arrays import scramble
+from footlights.llm.bitmaps import least_difference, parity_bitmaps
 from footlights.llm.minhash import signatures
 from footlights.llm.near_copies import Similarity, drop_near_copies, mark_near_copies
 from footlights.llm.queries import minhash_dedup, table
@@ -81,3 +83,36 @@ def test_no_link_is_lost_to_a_centre_that_is_unlike_the_pair(spark, similarity):
 def test_the_query_finds_the_groups_of_all_pairs(spark, sample_dir):
     rows = table(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert ordered(minhash_dedup(spark, sample_dir).collect()) == ordered(brute_force(rows, 2))
+
+
+def test_bitmaps_never_overstate_a_difference_and_mostly_come_close(spark):
+    spans = [(0, end) for end in (0, 1, 30, 120, 2000)]
+    spans += [(3, 34), (10, 135), (40, 160), (99, 2100)]
+    bitmaps = parity_bitmaps([scramble(np.arange(*span)) for span in spans]).to_pylist()
+    rows = [
+        (len(set(range(*spans[a])) ^ set(range(*spans[b]))), bitmaps[a], bitmaps[b])
+        for a in range(len(spans))
+        for b in range(len(spans))
+    ]
+    pairs = spark.createDataFrame(rows, "difference long, a array<long>, b array<long>")
+    found = pairs.select("difference", least_difference(pairs.a, pairs.b)).collect()
+    assert all(bound <= difference for difference, bound in found)
+    assert all(bound >= 0.7 * difference for difference, bound in found if difference in (25, 199))
+
+
+@pytest.mark.parametrize("size", [100, 400])
+def test_a_family_of_near_misses_compares_few_full_sets_and_none_twice(spark, monkeypatch, size):
+    rng, compared, confirmed = random.Random(6), [], near_copies._confirmed
+
+    def counted(edges, *arguments):
+        compared.extend(frozenset(row) for row in edges.select("node", "other").collect())
+        return confirmed(edges, *arguments)
+
+    def filled_template():
+        return " ".join(f"w{n}" if n % 4 else f"w{n}{rng.choice('ab')}" for n in range(160))
+
+    monkeypatch.setattr(near_copies, "_confirmed", counted)
+    rows = [(n, filled_template()) for n in range(size)]
+    found = mark_near_copies(documents(spark, rows), Similarity(width=2)).collect()
+    assert ordered(found) == ordered(brute_force(rows, 2))
+    assert len(set(compared)) == len(compared) <= 25 * size
