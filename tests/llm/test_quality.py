@@ -1,6 +1,9 @@
-"""The label model on simulated votes, and the scorer against labels that it never sees."""
+"""Votes, label model and scorer against plain versions, and against labels they never see."""
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +15,89 @@ from footlights.llm.text_profile import TextProfile
 from tests.llm.corpora import documents, ordered, prose, words_of
 
 
+def plain_measures(text):
+    words = words_of(text)
+    letters, pairs = "".join(words), list(pairwise(words))
+    of_letters = {
+        "letters": sum(map(str.isalpha, letters)),
+        "capitals": sum(map(str.isupper, letters)),
+        "digits": sum(map(str.isdigit, letters)),
+        "symbols": sum(not (c.isalpha() or c.isdigit()) for c in letters),
+    }
+    of_words = {
+        "word_length": len(letters),
+        "plain_words": sum(sum(map(str.isalpha, w)) >= max(1, len(w) - 1) for w in words),
+        "short_words": sum(word.isalpha() and len(word) <= 3 for word in words),
+        "sentence_ends": sum(word[-1] in ".!?…" for word in words),
+        "commonest_word": max(Counter(words).values(), default=1) - 1,
+        "echoed_words": sum(a == b for a, b in pairs),
+        "repeated_pairs": len(pairs) - len(set(pairs)),
+    }
+    return (
+        {"words": len(words)}
+        | {name: count / max(1, len(letters)) for name, count in of_letters.items()}
+        | {name: count / max(1, len(words)) for name, count in of_words.items()}
+    )
+
+
+def plain_vote(labeller, value):
+    sign = 1 if labeller.good > labeller.bad else -1
+    if sign * value <= sign * labeller.bad:
+        return BAD
+    return GOOD if sign * value >= sign * labeller.good else ABSTAIN
+
+
+def plain_posteriors(ballots):
+    """Expectation-maximisation document by document, without grouping equal ballots."""
+
+    def likelihoods(shares, smoothing):
+        tallies = [list(smoothing) for _ in ballots[0]]
+        for ballot, share in zip(ballots, shares, strict=True):
+            for tally, vote in zip(tallies, ballot, strict=True):
+                tally[vote] += share
+        prior = (sum(shares) + 1) / (len(shares) + 2)
+        chances = ((t[v] / sum(t) for t, v in zip(tallies, b, strict=True)) for b in ballots)
+        return [prior * math.prod(each) for each in chances]
+
+    good = [0.25 ** ballot.count(BAD) for ballot in ballots]
+    for _ in range(200):
+        if_bad = likelihoods([1 - share for share in good], (1, 0.5, 0.5))
+        good = [g / (g + b) for g, b in zip(likelihoods(good, (0.05, 0.5, 1)), if_bad, strict=True)]
+    return good
+
+
+def newton_scores(texts, labels, dimension):
+    """The optimum of the ridge logistic regression, found among the texts' own features."""
+    rows, slots, values = TextProfile(pa.array(texts)).features(dimension)
+    features = np.zeros((len(texts), dimension))
+    np.add.at(features, (rows, slots), values)
+    kernel, mix = features @ features.T, np.zeros(len(texts))
+    for _ in range(30):
+        scores = 1 / (1 + np.exp(-kernel @ mix))
+        bend = (scores * (1 - scores))[:, None] * kernel + 0.3 * np.eye(len(texts))
+        mix -= np.linalg.solve(bend, scores - labels + 0.3 * mix)
+    return scores.tolist()
+
+
+def test_posteriors_and_scores_equal_those_of_plain_versions(spark, sample_dir, monkeypatch):
+    docs = table(spark, sample_dir, "documents")
+    texts = [row.text or "" for row in docs.orderBy("doc_id").collect()]
+    model = learn_quality(docs)
+    ballots = [
+        [plain_vote(labeller, measures[labeller.measure]) for labeller in model.labellers]
+        for measures in map(plain_measures, texts)
+    ]
+    posteriors = plain_posteriors(ballots)
+    scores = newton_scores(texts, posteriors, len(model.weights))
+    found = sorted(score_quality(docs, model).collect())
+    assert [row.posterior for row in found] == pytest.approx(posteriors, abs=1e-6)
+    # The fit stops a little short of the optimum, which more steps reach.
+    assert [row.score for row in found] == pytest.approx(scores, abs=0.02)
+    monkeypatch.setattr("footlights.llm.quality._GRADIENT_STEPS", 1000)
+    found = sorted(score_quality(docs, learn_quality(docs)).collect())
+    assert [row.score for row in found] == pytest.approx(scores, abs=0.001)
+
+
 def test_accuracies_are_recovered_from_votes_alone():
     rng, accuracies = np.random.default_rng(1), np.array([0.95, 0.9, 0.8, 0.7, 0.55])
     is_good = rng.random((50_000, 1)) < 0.7

@@ -1,6 +1,7 @@
 """Secret scans against Python's regular expressions. All credentials are made up for the tests."""
 
 import hashlib
+import random
 import re
 
 from footlights.llm.queries import secret_scan, table
@@ -39,6 +40,23 @@ def brute_force(text, rules=RULES):
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
+def base_spans(text):
+    """The base rules in their plainest form: match greedily, then drop what is too short."""
+    name = "(?i)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", name + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
+    found = [
+        (kind, *match.span())
+        for kind, pattern, group, least in rules
+        for match in re.finditer(pattern, text or "", re.ASCII)
+        if len(match[group]) >= least
+    ]
+    return sorted(found, key=lambda span: span[1])
+
+
 def findings(rows):
     return ordered((row[0], list(map(tuple, row.findings))) for row in rows.collect())
 
@@ -51,6 +69,14 @@ def test_spans_count_code_points_and_failed_matches_hide_what_they_cover(spark):
     assert {kind for spans in found.values() for kind, *_ in spans} == {r.kind for r in RULES}
 
 
+def test_tangled_texts_give_the_spans_of_the_plain_rules(spark):
+    rng = random.Random(3)
+    parts = ["TOKEN", "apikey", "AKIA", "EXAMPLE0", HEX[:16], HEX[:15], *" =:'\"é😀\nZ0"]
+    texts = [*TEXTS, *("".join(rng.choices(parts, k=60)) for _ in range(300))]
+    found = find_secrets(documents(spark, enumerate(texts)), rules=BASE_RULES)
+    assert dict(findings(found)) == dict(enumerate(map(base_spans, texts)))
+
+
 def test_odd_rows_and_empty_tables(spark, edge_rows):
     rows = [(doc_id, text and f"{text} {HEX}") for doc_id, text, _ in edge_rows]
     expected = ordered((doc_id, brute_force(text)) for doc_id, text in rows)
@@ -86,7 +112,7 @@ def test_a_later_run_shuffles_only_the_new_texts(spark, tmp_path):
 
 def test_the_query_digests_the_base_spans_without_python(spark, corpus_dir):
     def expected(doc):
-        spans = brute_force(doc.text, BASE_RULES)
+        spans = base_spans(doc.text)
         counts = (sum(kind == rule.kind for kind, *_ in spans) for rule in BASE_RULES)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         return doc.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
