@@ -1,8 +1,8 @@
 """Exact deduplication that settles the most frequent texts without shuffling their rows.
 
 Misra-Gries summaries propose the frequent digests, an exact count verifies them, and their winners
-are broadcast, so that all their other copies are decided where they are read. Only the remaining
-rows are shuffled by digest, and no digest among those has more than 1 / (counters + 1) of all rows.
+are broadcast, so that all their copies are decided where they are read. Only the remaining rows
+are shuffled by digest, and no digest among those has more than 2 / (counters + 1) of all rows.
 Everything is a column expression.
 
 Two texts are equal if they are identical once each run of ASCII white space is one space.
@@ -17,7 +17,9 @@ from footlights.llm.scratch import stored
 
 COUNTERS = 4096
 
-_BLOCK_BITS = 16
+# Spark's summary of n rows overcounts by less than 3n / its size. With this many places for each
+# counter, that is under half of a counter's share.
+_PLACES_PER_COUNTER = 6
 # Runs of white space, other than the single spaces that need no replacing.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
@@ -35,14 +37,14 @@ def mark_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     rows that tie only one is kept. Null texts equal empty ones, texts of any length are read
     whole, other columns are ignored, and an empty table gives no rows.
     """
-    digests = stored(_digests(docs), "digests")
+    digests = _stored_digests(docs)
     rows = _with_winner(digests, frequent_winners(digests, counters))
-    settled = rows.where(_is_beaten()).withColumn("kept", F.lit(False))
+    settled = rows.where("keep_row IS NOT NULL").withColumn("kept", F.expr("row_no = keep_row"))
     group = _by_digest().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = rows.where(~_is_beaten()).withColumns(
+    shuffled = rows.where("keep_row IS NULL").withColumns(
         {
             "keep_id": F.min("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
+            "group_size": F.count("*").over(group),
             "kept": F.row_number().over(_by_digest()) == 1,
         }
     )
@@ -52,57 +54,55 @@ def mark_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The rows that `mark_exact_copies` keeps, unchanged and with all their columns."""
-    winners = frequent_winners(stored(_digests(docs), "digests"), counters)
+    winners = frequent_winners(_stored_digests(docs), counters)
     rows = _with_winner(_digests(docs, F.struct("*").alias("row")), winners).where(~_is_beaten())
     nth = F.row_number().over(_by_digest())
     return rows.withColumn("nth", nth).where("nth = 1").select("row.*")
 
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
-    """keep_id and group_size of the repeated digests that have over 1 / (counters + 1) of the rows.
+    """keep_id, keep_row and group_size of repeated digests with a share over 1 / (counters + 1).
 
-    There cannot be more than `counters` of them.
+    There cannot be more than `counters` of them. Those with twice that share are never missed.
     """
     keyed = digests.withColumn("key", F.xxhash64("text_sha256"))
     proposed = keyed.join(F.broadcast(misra_gries(keyed, counters)), "key", "left_semi")
     counted = proposed.groupBy("text_sha256").agg(
-        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        F.min("doc_id").alias("keep_id"),
+        F.coalesce(F.min_by("row_no", "doc_id"), F.min("row_no")).alias("keep_row"),
+        F.count("*").alias("group_size"),
     )
     share = max(1, digests.count() // (counters + 1))
     return stored(counted.where(F.col("group_size") > share), "frequent-digests")
 
 
 def misra_gries(rows: DataFrame, counters: int) -> DataFrame:
-    """At most `counters` values of `key`, among them all with over 1 / (counters + 1) of the rows.
+    """At most `counters` values of `key`, among them all with over 2 / (counters + 1) of the rows.
 
-    This is the mergeable form of Agarwal et al., "Mergeable Summaries" (2012). In each block of
-    65,536 rows, all counters are decremented until no more than `counters` are left. The blocks'
-    summaries are then added up and cut down in the same way. `tally` never exceeds the true count.
+    Each partition keeps a Misra-Gries summary as it is read, so only summaries are shuffled. This
+    is Spark's `approx_top_k`, the variant of Anderson et al. (2017) that decrements all counters by
+    their median. The summaries are then added up and cut down, as in Agarwal et al., "Mergeable
+    Summaries" (2012). `tally` never exceeds the true count.
     """
-    block = F.shiftright(F.monotonically_increasing_id(), _BLOCK_BITS)
-    blocks = rows.select(block.alias("block"), "key").groupBy("block")
-    keys, ends = F.col("keys"), F.col("ends")
-    run_ends = F.filter(
-        F.sequence(F.lit(1), F.size(keys)), lambda n: ~F.get(keys, n).eqNullSafe(keys[n - 1])
-    )
-    counts = F.arrays_zip(
-        F.transform(ends, lambda end: keys[end - 1]).alias("key"),
-        F.transform(ends, lambda end, n: end - F.zeroifnull(F.get(ends, n - 1))).alias("tally"),
-    )
-    decrement = F.zeroifnull(F.get(F.reverse(F.sort_array("counts.tally")), counters))
-    # Coming out of a generator, the decrement is computed once per block and not once per counter.
+    places = _PLACES_PER_COUNTER * (counters + 1)
     summaries = (
-        blocks.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .withColumn("ends", run_ends)
-        .select(counts.alias("counts"))
-        .select(F.explode(F.array(decrement)).alias("decrement"), "counts")
-        .select("decrement", F.inline_outer("counts"))
-        .where("tally > decrement")
+        rows.select(F.spark_partition_id().alias("part"), "key")
+        .groupBy("part")
+        .agg(
+            F.expr(f"approx_top_k(key, {places}, {places}) AS summary"),
+            F.expr(f"count(*) DIV {2 * (counters + 1)} AS overcount"),
+        )
+        .select("overcount", F.inline("summary").alias("key", "estimate"))
+        .where("estimate > overcount")
     )
-    merged = summaries.groupBy("key").agg(F.expr("sum(tally - decrement) AS tally"))
+    merged = summaries.groupBy("key").agg(F.expr("sum(estimate - overcount) AS tally"))
     return merged.orderBy(F.desc("tally"), "key").limit(counters)
 
 
+def _stored_digests(docs: DataFrame) -> DataFrame:
+    return stored(_digests(docs, F.monotonically_increasing_id().alias("row_no")), "digests")
+
+
 def _digests(docs: DataFrame, *more: Column) -> DataFrame:
     digest = text_digest(F.col("text")).alias("text_sha256")
     return docs.select(F.col("doc_id").cast("long"), digest, *more)

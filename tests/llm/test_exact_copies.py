@@ -52,6 +52,20 @@ def test_summaries_hold_every_frequent_key_and_never_overcount(spark):
     assert all(0 <= counts[key] - tally <= 200_000 / 10 for key, tally in summary.items())
 
 
+def test_keys_are_summarised_before_the_first_shuffle(spark):
+    plan = plan_of(misra_gries(spark.range(9, numPartitions=2).selectExpr("id AS key"), 9))
+    assert plan.index("partial_approx_top_k") < plan.index("hashpartitioning")
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_much_repeated_row_is_settled_where_it_is_read(spark, doc_id):
+    rows = [(doc_id, "same")] * 300 + [(8, "other")]
+    marked = mark_exact_copies(documents(spark, rows))
+    assert ordered(marked.collect()) == ordered(brute_force(rows))
+    tasks = Counter(marked.select(F.spark_partition_id(), "group_size").collect())
+    assert max(tasks.values()) < 300
+
+
 def test_the_query_matches_its_sql_without_python(spark, corpus_dir, assert_matches_sql):
     marked = exact_dedup(spark, corpus_dir)
     assert_matches_sql(marked, "exact_copy_groups")
