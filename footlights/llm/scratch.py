@@ -12,19 +12,23 @@ _SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "
 _ROW_BY_ROW = {
     "spark.sql.parquet.columnarReaderBatchSize": "1",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+    # One partition for each file. A row cannot be split, so further ones would be empty.
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.openCostInBytes": "1g",
 }
+_FILE_PER_ROW = {"spark.sql.files.maxRecordsPerFile": "1"}
 
 
-def _written(rows: DataFrame, path: str, large_rows: bool = False) -> DataFrame:
+def _written(rows: DataFrame, path: str, settings: dict[str, str], *folders: str) -> DataFrame:
     """Write `rows` and read them back. Spark may then drop the shuffle files behind them."""
-    spark, settings = rows.sparkSession, _SHUFFLE_CLEANUP | (_ROW_BY_ROW if large_rows else {})
+    spark, settings = rows.sparkSession, _SHUFFLE_CLEANUP | settings
     former = {name: spark.conf.get(name) for name in settings}
     # A value that is already in force may be another thread's to take back.
     former = {name: value for name, value in former.items() if value != settings[name]}
     try:
         for name in former:
             spark.conf.set(name, settings[name])
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=list(folders) or None, compression="zstd")
     finally:
         for name, value in former.items():
             spark.conf.set(name, value)
@@ -33,7 +37,7 @@ def _written(rows: DataFrame, path: str, large_rows: bool = False) -> DataFrame:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a new table, which stays for as long as results may be read."""
-    return _written(rows, scratch_dir(rows.sparkSession, label))
+    return _written(rows, scratch_dir(rows.sparkSession, label), {})
 
 
 class Workspace:
@@ -47,9 +51,16 @@ class Workspace:
     def keep(self, rows: DataFrame, large_rows: bool = False) -> DataFrame:
         """Compute `rows` once, for use inside the block.
 
-        With `large_rows`, their input has rows of megabytes, which tasks must read one at a time.
+        With `large_rows`, they come from a table of `keep_large`, which is read a row at a time.
         """
-        return _written(rows, f"{self._folder}/{next(self._numbers)}", large_rows)
+        return _written(rows, self._new_path(), _ROW_BY_ROW if large_rows else {})
+
+    def keep_large(self, rows: DataFrame, partition_by: str) -> DataFrame:
+        """Like `keep`, for rows of megabytes. Each gets a file of its own."""
+        return _written(rows, self._new_path(), _FILE_PER_ROW, partition_by)
+
+    def _new_path(self) -> str:
+        return f"{self._folder}/{next(self._numbers)}"
 
     def __enter__(self) -> Workspace:
         return self
