@@ -41,6 +41,7 @@ AD_STAGING = Table(
     key=AD_DAY_KEY,
     version=ENTRY_VERSION,
     lineage=ENTRY_LINEAGE,
+    revised=True,
 )
 
 

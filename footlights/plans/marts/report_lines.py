@@ -23,6 +23,7 @@ REPORT_LINES = Table(
     key=("report_date", "event_date", "event_id", "city", "event_name"),
     version=("ingested_at", "row_id"),
     lineage="row_id bigint, sheet_row int",
+    versioned=True,
 )
 
 

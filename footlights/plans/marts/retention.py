@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 from footlights.clock import DEFAULT_NOW
 from footlights.functions.times import day_of, local_time
 from footlights.operators.frames import constant_rows, days_in, stack_labelled
+from footlights.plans.ads.export import AD_STAGING
 from footlights.plans.ads.figures import AD_ENTRIES
 from footlights.plans.ads.search import SEARCH_ADS
 from footlights.plans.ads.social import SOCIAL_ADS
 from footlights.plans.marts.order_state import ORDER_STATE
+from footlights.plans.marts.report_lines import REPORT_LINES
 from footlights.plans.ticketing.facts import RECENT_SALES_DAILY
 from footlights.plans.ticketing.full_load import TABLES
 from footlights.plans.ticketing.inventory import KNOWN_STOCK
 from footlights.plans.ticketing.lists import LEGACY_SALES
 from footlights.plans.ticketing.orders import SALES
 from footlights.plans.ticketing.staging import day_index, sales_behind
+from footlights.plans.uploads.mail import MAIL_SALES
 from footlights.plans.uploads.sales_plan import SALES_PLAN
 from footlights.plans.uploads.sheets import TABS
 from footlights.session import concurrently
@@ -60,6 +63,9 @@ VERSIONED_TABLES = (
     AD_ENTRIES,
     SOCIAL_ADS,
     SEARCH_ADS,
+    AD_STAGING,
+    REPORT_LINES,
+    MAIL_SALES,
     SALES_PLAN,
     KNOWN_STOCK,
     *TABLES,

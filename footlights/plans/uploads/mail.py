@@ -42,12 +42,14 @@ MAIL_SALES = Table(
     version=("received_at", "content_id", "table_no", "row_no"),
     lineage="""city_key string, message_id string, row_hash string, received_at timestamp_ntz,
     content_id bigint, table_no int, row_no int""",
+    versioned=True,
 )
 MAIL_STAGING = replace(
     MAIL_SALES,
     name="mail_sales_staging",
     layout=by_month("received_at"),
     key=("content_id", "row_hash"),
+    versioned=False,
 )
 
 _ORIGIN = ("content_id", "message_id", "received_at")

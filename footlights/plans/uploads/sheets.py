@@ -15,7 +15,7 @@ from footlights.functions.numbers import DEFAULT_CURRENCY, MONEY
 from footlights.functions.text import first_non_empty, folded, or_default, trimmed
 from footlights.functions.times import within
 from footlights.operators.frames import with_verdict
-from footlights.operators.versions import latest_by, only_new
+from footlights.operators.versions import latest_by, same_key
 from footlights.plans.marts.report_lines import REPORT_LINES
 from footlights.sources.landing import Landing
 from footlights.sources.sheets import check_headers, sheet_amount, sheet_count, sheet_date, tab_rows
@@ -235,6 +235,12 @@ def sheet_reports_load(
         versions = REPORT_LINES.as_stored(lines).unionByName(stored)
         key, order = ("event_date", "event_id", "city"), (*REPORT_LINES.version, "sheet_row")
         latest = run.cache(latest_by(versions, key, order))
-        renamed = only_new(stored, latest, REPORT_LINES.key).withColumn(DELETED, F.lit(True))
+        # A line under a former name is deleted in the version that renames it.
+        both = stored.alias("former").join(latest.alias("now"), same_key("former", "now", key))
+        renamed = both.where("NOT former.event_name <=> now.event_name").select(
+            *(f"now.{name}" for name in latest.drop("event_name", DELETED).columns),
+            "former.event_name",
+            F.lit(True).alias(DELETED),
+        )
         run.warehouse.upsert(REPORT_LINES, latest.unionByName(renamed), unique=True)
     return run.warehouse.read(REPORT_LINES)

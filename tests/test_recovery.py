@@ -1,24 +1,29 @@
-"""A ticketing load that dies in the middle of a write loses no row."""
+"""A load that dies in the middle of a write loses no row."""
 
 from datetime import datetime
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
 import pytest
 
+from footlights.plans.ads.export import AD_STAGING, social_ads_export
+from footlights.plans.marts.report_lines import REPORT_LINES, sales_reports_compaction
 from footlights.plans.ticketing.full_load import TABLES
 from footlights.plans.ticketing.inventory import INVENTORY_LATEST, INVENTORY_SNAPSHOTS
 from footlights.plans.ticketing.orders import SALES
 from footlights.plans.ticketing.recovery import (
     LAST_GOOD_LOAD,
+    DyingWarehouse,
     SuddenDeath,
     interrupted_load_recovery,
     update_account,
 )
-from footlights.warehouse import job_run
-from tests.inputs import at, land, order_copy
+from footlights.plans.uploads.mail import MAIL_SALES, mail_sales_ingest
+from footlights.warehouse import Warehouse, job_run
+from tests.inputs import ad_fetch, at, jan, land, mail_part, order_copy, report_line
 from tests.messy_inputs import MessyInputs
-from tests.support import Definitions, computed_ahead, selected, tuples
+from tests.support import Definitions, computed_ahead, files_in, selected, tuples
 
 DEATHS = {
     "moved sales": (SALES.name, 1),
@@ -67,6 +72,49 @@ def test_every_row_survives_and_the_next_run_completes_the_update(drills, death)
     assert tuples(futures[death].result()) == expected
 
 
+def mailed(version, days):
+    lines = ["date;city;event_name;revenue", *(f"{jan(day)};Аск;Шоу;{version}" for day in days)]
+    return {"mail_contents": [mail_part(version, "\n".join(lines).encode(), "sales.csv")]}
+
+
+def reported(version, days):
+    lines = [report_line(100 * version + day, jan(day), revenue=Decimal(version)) for day in days]
+    return {"sales_reports": lines}
+
+
+def advertised(version, days):
+    return {"ad_stats": [ad_fetch(version, 5, {str(jan(day)): f"0.0{version}" for day in days})]}
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "landed", "figure"),
+    [
+        (mail_sales_ingest, MAIL_SALES, mailed, "revenue"),
+        (sales_reports_compaction, REPORT_LINES, reported, "revenue"),
+        (social_ads_export, AD_STAGING, advertised, "spend_minor"),
+    ],
+    ids=["mail", "reports", "ads"],
+)
+def test_a_half_written_restatement_leaves_every_day_old_or_new(
+    spark, inputs, output, monkeypatch, job, table, landed, figure
+):
+    def figures():
+        return tuples(Warehouse(spark, output).read(table), table.layout.source, figure)
+
+    job(spark, land(inputs, **landed(1, range(1, 19))), output)
+    first_files = files_in(f"{output}/{table.name}")
+    land(inputs, **landed(2, range(7, 19)))
+    with monkeypatch.context() as patch, pytest.raises(SuddenDeath):
+        dying = partial(DyingWarehouse, table_name=table.name, write_no=1)
+        patch.setattr("footlights.warehouse.runs.Warehouse", dying)
+        job(spark, inputs, output)
+    days, versions = zip(*figures())
+    assert days == tuple(map(jan, range(1, 19))) and set(versions[6:]) == {1, 2}
+    job(spark, inputs, output)
+    assert figures() == [(jan(day), 1 if day < 7 else 2) for day in range(1, 19)]
+    assert first_files <= files_in(output)
+
+
 def test_lost_doubled_and_half_updated_rows_do_not_count_as_survived(spark):
     def state(*rows):
         schema = "dataset string, key string, digest bigint"
