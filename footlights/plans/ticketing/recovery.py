@@ -17,7 +17,7 @@ from footlights.clock import DEFAULT_NOW
 from footlights.operators.frames import constant_rows, stack, stack_labelled
 from footlights.plans.ticketing.facts import SALES_DAILY
 from footlights.plans.ticketing.full_load import TABLES, load_tables, ticketing_api_load
-from footlights.session import checkpointed, scratch_dir
+from footlights.session import scratch_dir
 from footlights.sources.landing import Landing
 from footlights.warehouse import Table, Warehouse, job_run
 
@@ -55,7 +55,11 @@ def visible_rows(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
         key, digest = as_text(table.identity or table.key), F.xxhash64(as_text(table.schema.names))
         return warehouse.read(table).select(key.alias("key"), digest.alias("digest"))
 
-    return checkpointed(stack_labelled("dataset", {table.name: digests(table) for table in tables}))
+    # A checkpoint would compute every digest twice, and store the rows one by one.
+    rows = stack_labelled("dataset", {table.name: digests(table) for table in tables})
+    path = scratch_dir(warehouse.spark, "visible_rows")
+    rows.write.parquet(path)
+    return warehouse.spark.read.schema(rows.schema).parquet(path)
 
 
 def update_account(old: DataFrame, meanwhile: DataFrame, new: DataFrame) -> DataFrame:

@@ -51,8 +51,12 @@ LATE_ENTRIES = Table(
 _FIGURES = ("impressions", "clicks", "spend")
 
 
+def _is_late(mark: Column) -> Column:
+    return F.col("stat_date") < day_of(mark)
+
+
 def _route(arrived: DataFrame, settled: DataFrame, mark: Column) -> Outputs:
-    late = counted_copies(arrived.where(F.col("stat_date") < day_of(mark)))
+    late = counted_copies(arrived.where(_is_late(mark)))
     return {SETTLED_ENTRIES: settled, LATE_ENTRIES: late}
 
 
@@ -73,7 +77,7 @@ def close_ad_days(
         entries = entry_versions(arrivals(landing, "ad_stats")).where(is_finished(now))
         marked, delivery = with_mark(entries, "stat_date", FETCH_OVERLAP), Delivery(run)
         settling = last_of_each_day(marked, AD_ENTRIES.key, AD_ENTRIES.version)
-        delivery.take(entries, settling, _route, LATE_ENTRIES)
+        delivery.take(entries, settling, _route, LATE_ENTRIES, _is_late)
     in_time = run.warehouse.read(SETTLED_ENTRIES), delivery.checkpoint.open_rows(AD_ENTRIES.schema)
     late = run.warehouse.read(LATE_ENTRIES).dropDuplicates(["stat_id", "entry_no"])
     located = located_entries(stack([*in_time, late]), landing.read("ad_objects"))

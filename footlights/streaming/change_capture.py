@@ -39,8 +39,12 @@ CHANGES_BEHIND_MARK = Table(
 )
 
 
+def _is_late(mark: Column) -> Column:
+    return F.col("updated_at") <= mark
+
+
 def _route(arrived: DataFrame, accepted: DataFrame, mark: Column) -> Outputs:
-    late = counted_copies(arrived.where(F.col("updated_at") <= mark))
+    late = counted_copies(arrived.where(_is_late(mark)))
     return {ACCEPTED_CHANGES: accepted, CHANGES_BEHIND_MARK: late}
 
 
@@ -60,7 +64,7 @@ def capture_changes(
         changes = arrivals(Landing(spark, input_dir), "order_changes")
         marked = with_mark(changes, "updated_at", SAFETY_LAG)
         distinct = marked.dropDuplicatesWithinWatermark(list(CHANGE_KEY))
-        Delivery(run).take(changes, distinct, _route, CHANGES_BEHIND_MARK)
+        Delivery(run).take(changes, distinct, _route, CHANGES_BEHIND_MARK, _is_late)
     return change_outcomes(run.warehouse)
 
 

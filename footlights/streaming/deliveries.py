@@ -2,8 +2,8 @@
 
 Whatever has landed since a job's last run is one *delivery*, and is read as one batch. The *mark*
 is the greatest event time of the earlier deliveries less a delay. Spark forgets the state that the
-mark has passed, and silently drops rows that arrive behind it. So every row also bypasses the
-stateful step, and those behind the mark are stored apart. Nothing is lost, and no history is read.
+mark has passed, and silently drops rows that arrive behind it. So such rows also bypass the
+stateful step, to be stored apart. Nothing is lost, and no history is read.
 """
 
 from __future__ import annotations
@@ -125,19 +125,23 @@ class Delivery:
         results: DataFrame,
         route: Callable[[DataFrame, DataFrame, Column], Outputs],
         late: Table,
+        is_apart: Callable[[Column], Column],
     ) -> None:
         """Run the stream from the `arrived` rows to their stateful `results`, and finish.
 
         `route` is given a batch of both with its mark, which may be null. It must send the rows
         that the mark makes Spark drop to the table `late`, each with its number of `copies`.
+        `is_apart` says, for a mark, which arrived rows `route` stores. It may be spared the others.
         """
 
         def outputs(batch: DataFrame, batch_id: int) -> Outputs:
-            mark = self.checkpoint.mark_after(batch_id - 1)
-            mark = local_time(mark) if mark else F.lit(None).cast("timestamp_ntz")
+            mark = _as_column(self.checkpoint.mark_after(batch_id - 1))
             sides = (batch.where(side).drop("is_result") for side in ("NOT is_result", "is_result"))
             return route(*sides, mark)
 
+        # After a stop, the mark may move between the repeated batch and a further one.
+        if not self.has_arrived():
+            arrived = arrived.where(is_apart(_as_column(self.mark)))
         bypass = arrived.withColumn("is_result", F.lit(False))
         both = results.drop(_EVENT_TIME).withColumn("is_result", F.lit(True)).unionByName(bypass)
         self.store_stream(both, self.checkpoint, outputs)
@@ -193,6 +197,10 @@ class Delivery:
         return F.array_min(past["delivery"])
 
 
+def _as_column(mark: datetime | None) -> Column:
+    return local_time(mark) if mark else F.lit(None).cast("timestamp_ntz")
+
+
 def counted_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row with its number of `copies`."""
     return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))

@@ -98,11 +98,15 @@ def _signed_sales(run: Run, delivery: Delivery, first_day: date) -> DataFrame:
     """The orders that the delivery touches as they count now, and negated as they did before."""
     former_first_day = delivery.mark.date() if delivery.mark else first_day
     is_touched, day = F.col("delivery") == delivery.number, F.col("sales_date")
-    if former_first_day != first_day:
-        earlier, later = sorted([former_first_day, first_day])
+    earlier, later = sorted([former_first_day, first_day])
+    if earlier != later:
         is_touched |= (day >= earlier) & (day < later)
-    touched = run.warehouse.stored(ORDER_STANDINGS).where(is_touched).select("order_id")
-    history = run.warehouse.stored_near(ORDER_STANDINGS, touched).join(touched, "order_id", "semi")
+    stored = run.warehouse.stored(ORDER_STANDINGS)
+    # An order that was never a sale of the old or the new 14 days moves no total.
+    recent = stored.where(day >= earlier).select("order_id")
+    touched = run.cache(recent.join(stored.where(is_touched), "order_id", "semi"))
+    near = run.warehouse.stored_near(ORDER_STANDINGS, touched)
+    history = run.cache(near.join(touched, "order_id", "semi"))
     before = ORDER_STANDINGS.one_per_key(history.where(F.col("delivery") < delivery.number))
     lost = before.where(day >= former_first_day).withColumn("sign", F.lit(-1))
     gained = ORDER_STANDINGS.one_per_key(history).where(day >= first_day)

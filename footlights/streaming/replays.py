@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW
+from footlights.functions.times import local_time
 from footlights.session import scratch_dir
-from footlights.sources.landing import Landing
+from footlights.sources import folders
+from footlights.sources.landing import ARRIVAL_TIMES, Landing
 from footlights.streaming.ad_days import close_ad_days
 from footlights.streaming.change_capture import capture_changes
 from footlights.streaming.event_feed import publish_event_changes
@@ -30,6 +32,32 @@ SPLITS = (
     datetime(2026, 1, 19, 18),
 )
 
+# A delivery may come from a single file, and tasks can share a file only by its row groups.
+_ROW_GROUP_BYTES = 2 << 20
+
+
+def _cut(landing: Landing, source: str, splits: Sequence[datetime], folder: str) -> list[str]:
+    """Cut a table into deliveries in one pass, and name their subfolders in order."""
+    rows, arrival = landing.read(source), F.col(ARRIVAL_TIMES[source])
+    number = sum(((arrival >= local_time(split)).cast("int") for split in splits), F.lit(1))
+    writer = rows.withColumn("delivery", number).where("delivery IS NOT NULL").write
+    writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, partitionBy="delivery")
+    names = [f"delivery={n}" for n in range(1, len(splits) + 2)]
+    # A delivery without rows still takes place, as an empty file.
+    for name in set(names).difference(folders.entries(landing.spark, folder)):
+        rows.limit(0).write.parquet(f"{folder}/{name}")
+    return names
+
+
+def _hand_over(spark: SparkSession, delivery: str, table: str) -> None:
+    """Move the folder of a delivery that this replay has cut into the table that its job reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    origin, parent = path(delivery), path(table)
+    file_system = origin.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(parent)
+    if not file_system.rename(origin, path(parent, origin.getName())):
+        raise OSError(f"could not move {delivery} into {table}")
+
 
 def _replay(
     job: Callable[..., DataFrame],
@@ -43,9 +71,8 @@ def _replay(
     (source, *lookups), inbox = tables, Landing(spark, f"{home}/landing")
     for name in lookups:
         landing.read(name).write.parquet(inbox.path(name))
-    for since, before in pairwise([None, *sorted(splits), None]):
-        delivered = Landing(spark, landing.folder, since, before).read(source)
-        delivered.write.mode("append").parquet(inbox.path(source))
+    for name in _cut(landing, source, splits, f"{home}/pending"):
+        _hand_over(spark, f"{home}/pending/{name}", inbox.path(source))
         result = job(spark, inbox.folder, f"{home}/warehouse", now=now)
     return result
 

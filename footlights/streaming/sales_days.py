@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from footlights.clock import DEFAULT_NOW
 from footlights.functions.numbers import MONEY
-from footlights.functions.times import day_of
+from footlights.functions.text import or_default
+from footlights.functions.times import day_of, local_time
 from footlights.operators.frames import stack, stack_labelled
 from footlights.operators.versions import latest_by
 from footlights.plans.ticketing.orders import COPY_VERSION, ORDER_KEY, assess_copies
@@ -64,6 +65,12 @@ def _totals(copies: DataFrame) -> DataFrame:
     return city_totals(copies.where("reason IS NULL"))
 
 
+def _is_apart(mark: Column) -> Column:
+    """Whether a copy is late or undated. The day is named once, so that it is parsed only once."""
+    is_open = F.col("sales_date") >= day_of(F.coalesce(mark, local_time(datetime.min)))
+    return F.isnull("order_id") | ~or_default(is_open, False)
+
+
 def _route(arrived: DataFrame, closed: DataFrame, mark: Column) -> Outputs:
     late = arrived.where(_IS_DATED).where(F.col("sales_date") < day_of(mark))
     return {
@@ -90,7 +97,7 @@ def close_sales_days(
         copies = CLOSED_COPIES.as_read(copies.withColumn("sales_date", day_of("sale_ts")))
         marked, delivery = with_mark(copies.where(_IS_DATED), "sale_ts", SAFETY_LAG), Delivery(run)
         closing = last_of_each_day(marked, ORDER_KEY, COPY_VERSION)
-        delivery.take(copies, closing, _route, LATE_COPIES)
+        delivery.take(copies, closing, _route, LATE_COPIES, _is_apart)
     books = _with_corrections(run.warehouse, delivery.checkpoint.open_rows(CLOSED_COPIES.schema))
     closed_in = delivery.closed_in("sales_date").alias("closed_in")
     return books.select(*CITY_TOTALS.key, closed_in, *_CORRECTIONS, *_CORRECTIONS.values())
